@@ -7,7 +7,7 @@ from shelfmark.columns import CATEGORY
 from shelfmark.models.classifier import TrainingSet
 from shelfmark.models.experiments import concurrently
 from shelfmark.models.features import assemble_content
-from shelfmark.models.stored import influential_tokens
+from shelfmark.models.inspection import influential_tokens
 from shelfmark.operators import evaluation, sizes, tokens
 from shelfmark.operators.cleaning import store_clean_corpus
 from shelfmark.operators.sampling import assign_split, train_and_test

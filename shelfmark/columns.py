@@ -12,5 +12,6 @@ CONTENT = "content"
 # What an article consists of. Two rows are copies when they agree in all four.
 ARTICLE_FIELDS = (TITLE, SUMMARY, TEXT, CATEGORY)
 
-# What Spark, pandas and this package call the unnamed first column of a delivered CSV file.
-INDEX_COLUMNS = ("_c0", "Unnamed: 0", "source_index")
+# Columns that only say where a row was delivered: its file, and the unnamed first CSV column as
+# Spark, pandas and this package call it.
+INDEX_COLUMNS = ("file_id", "_c0", "Unnamed: 0", "source_index")

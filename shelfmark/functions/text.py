@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 # White space means these six characters, which are also what \s matches in a Spark pattern.
 WHITESPACE = " \t\n\x0b\f\r"
 
-# A tag is <[^>]+>. The second branch steps over everything after a "<" that is never closed, so
-# a text full of bare "<" is scanned once and not once per "<".
-_TAG_OR_UNCLOSED_TAIL = "<[^>]++>|(<[^>]++)"
+_TAG = "<[^>]+>"
 
-# The kept characters are spelled out: the JVM turns a plain list into one table lookup, and that
-# is over ten times faster than the same class written with ranges.
+# Character classes are spelled out. The JVM turns a plain list into one table lookup, which is
+# over ten times faster than the same class written with ranges.
 _SPECIAL_CHARACTER = rf"[^{string.ascii_letters}{string.digits} \t\n\x0B\f\r]"
+_WORD = r"[^ \t\n\x0B\f\r]+"
 
 
 def _column(text: Column | str) -> Column:
@@ -24,7 +23,11 @@ def _column(text: Column | str) -> Column:
 def strip_tags(text: Column | str) -> Column:
     """Delete HTML tags, leaving nothing in their place. Entities and script bodies stay."""
     text = _column(text)
-    stripped = F.regexp_replace(text, _TAG_OR_UNCLOSED_TAIL, "$1")
+    # No tag can begin after the last ">". Were that tail searched too, every bare "<" in it would
+    # cost a scan to the end of the text.
+    tail = F.substring_index(text, ">", -1)
+    head = F.left(text, F.length(text) - F.length(tail))
+    stripped = F.concat(F.regexp_replace(head, _TAG, ""), tail)
     return F.when(text.contains(">"), stripped).otherwise(text)
 
 
@@ -50,12 +53,12 @@ def join_fields(*fields: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased, non-empty pieces between white space."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def word_count(text: Column | str) -> Column:
     """The number of non-empty pieces between white space."""
-    return F.regexp_count(text, F.lit(r"\S+"))
+    return F.regexp_count(text, F.lit(_WORD))
 
 
 def tokenize(text: Column | str) -> Column:

@@ -66,7 +66,8 @@ def sum_members(
         cells = (categories[vectors.rows], subtopics[vectors.rows], vectors.terms)
         np.add.at(totals, cells, vectors.values)
         np.add.at(totals, (categories, subtopics, MEMBERS), 1)
-        np.add.at(totals, (categories, subtopics, NEWCOMERS), subtopics != vectors.nearest(previous))
+        moved = subtopics != vectors.nearest(previous)
+        np.add.at(totals, (categories, subtopics, NEWCOMERS), moved)
     filled = np.flatnonzero(totals)
     yield pa.record_batch({"cell": filled, "total": totals.ravel()[filled]})
 
@@ -74,7 +75,7 @@ def sum_members(
 def place_members(
     batches: Iterator[pa.RecordBatch], centres: np.ndarray, means: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Give each vector the ``slot`` of its nearest centre and its ``distance`` to that slot's mean."""
+    """Give each vector its nearest centre's ``slot`` and its ``distance`` to that slot's mean."""
     for batch in batches:
         vectors = _UnitVectors.of(batch)
         slots = vectors.nearest(centres)

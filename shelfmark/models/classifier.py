@@ -37,10 +37,8 @@ MAX_CLASSES = 2_000
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
-# In every iteration each task returns a dense gradient of classes x terms numbers. A task needs
-# about this many rows before its own work outweighs that.
-_ROWS_PER_TASK = 10_000
-_TASKS_PER_CORE = 2
+_MIN_ROWS_PER_TASK = 3_000
+_MAX_ROWS_PER_TASK = 1_000_000
 _GRADIENTS_PER_MERGE = 32
 
 _CLASS = "_class"
@@ -72,6 +70,11 @@ class TextClassifier:
     def _stage[Stage: Transformer](self, kind: type[Stage]) -> Stage:
         return next(stage for stage in self.pipeline.stages if isinstance(stage, kind))
 
+    @property
+    def regression(self) -> LogisticRegressionModel:
+        """The stage that holds coefficients and intercepts."""
+        return self._stage(LogisticRegressionModel)
+
     @cached_property
     def labels(self) -> list[str]:
         """The class names in index order."""
@@ -106,7 +109,7 @@ class TextClassifier:
 
     def class_table(self, spark: SparkSession) -> DataFrame:
         """The classes in the layout of a stored model: ``label``, name and ``intercept``."""
-        intercepts = self._stage(LogisticRegressionModel).interceptVector.toArray()
+        intercepts = self.regression.interceptVector.toArray()
         return spark.createDataFrame(
             pa.table(
                 {
@@ -120,7 +123,7 @@ class TextClassifier:
     def term_table(self, spark: SparkSession) -> DataFrame:
         """The terms in the layout of a stored model, with one scaled coefficient per class."""
         size = len(self.vocabulary)
-        matrix = self._per_class(self._stage(LogisticRegressionModel).coefficientMatrix.toArray())
+        matrix = self._per_class(self.regression.coefficientMatrix.toArray())
         return spark.createDataFrame(
             pa.table(
                 {
@@ -133,6 +136,16 @@ class TextClassifier:
         )
 
 
+def _solver_tasks(spark: SparkSession, rows: int) -> int:
+    """How many tasks share the vectors: one per core, unless they would be tiny or huge.
+
+    In every iteration each task returns a dense gradient of classes x terms numbers, so tasks
+    beyond what keeps the cores busy only add traffic.
+    """
+    busy = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(rows / _MAX_ROWS_PER_TASK))
+
+
 def _take_losses(fitted: LogisticRegressionModel) -> list[float]:
     """Read the training summary's losses, then detach the summary from the model.
 
@@ -181,8 +194,7 @@ class TrainingSet:
         stop_words = language_stop_words() if stop_words is None else stop_words
         vocabulary = features.learn_vocabulary(labelled, stop_words, size=vocab_size)
 
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = min(math.ceil(sum(class_sizes.values()) / _ROWS_PER_TASK), cores * _TASKS_PER_CORE)
+        tasks = _solver_tasks(examples.sparkSession, sum(class_sizes.values()))
         indexer = StringIndexerModel.from_labels(list(class_sizes), CATEGORY, _CLASS)
         counted = features.count_terms(indexer.transform(labelled), vocabulary)
         vectors = materialize(counted.select(_CLASS, COUNTS)).coalesce(tasks)
@@ -238,6 +250,40 @@ class TrainingSet:
         ]
         return TextClassifier(PipelineModel(stages), losses)
 
+    def steepest_slope(self, model: TextClassifier, penalty: float) -> float:
+        """The largest absolute partial derivative of the unweighted, penalised mean loss."""
+        indices, values = features.sparse_parts(SCALED)
+        # The intercept is a feature at index -1 that is 1 in every row.
+        entries = F.arrays_zip(F.array_append(indices, -1), F.array_append(values, 1.0))
+        errors = F.transform(
+            vector_to_array(_CHANCES), lambda chance, at: chance - (F.col(_CLASS) == at).cast("int")
+        )
+        sums = ", ".join(f"sum(value * errors[{label}])" for label in range(len(model.labels)))
+        slopes = (
+            model.regression.transform(self.scaler.transform(self.vectors))
+            .withColumn("errors", errors)
+            .select("errors", F.inline(entries).alias("term_index", "value"))
+            .groupBy("term_index")
+            .agg(F.expr(f"array({sums})"))
+        )
+        coefficients = model.regression.coefficientMatrix.toArray().T
+        gradient = np.vstack([penalty * coefficients, np.zeros(len(model.labels))])
+        for term_index, totals in slopes.collect():
+            gradient[term_index] += np.array(totals) / self.size
+        return float(np.abs(gradient).max())
+
+    def fit_to_optimum(self, *, penalty: float, max_slope: float = 1e-3) -> TextClassifier:
+        """Fit until no partial derivative of the objective exceeds ``max_slope``.
+
+        The solver stops on a flat loss, which says little about the gradient. A loose tolerance
+        mostly suffices and takes a fraction of the passes, so it is tried and checked first.
+        """
+        for tolerance in (max_slope * 1e-1, max_slope * 1e-3, max_slope * 1e-7):
+            model = self.fit(penalty=penalty, max_iterations=2_000, tolerance=tolerance)
+            if self.steepest_slope(model, penalty) <= max_slope:
+                return model
+        raise RuntimeError(f"The fit did not get within a slope of {max_slope} of its optimum.")
+
 
 def coefficient_table(spark: SparkSession, model: TextClassifier) -> DataFrame:
     """One row per class and term. A class's intercept has ``term_index`` -1 and no token."""
@@ -257,5 +303,5 @@ def loss_table(
     """The ``loss`` after each ``iteration``. Those that never ``ran`` repeat the last loss."""
     steps = np.arange(iterations + 1, dtype=np.int32)
     last = len(model.losses) - 1
-    losses = np.array(model.losses)[np.minimum(steps, last)]
-    return spark.createDataFrame(pa.table({"iteration": steps, "loss": losses, "ran": steps <= last}))
+    losses, ran = np.array(model.losses)[np.minimum(steps, last)], steps <= last
+    return spark.createDataFrame(pa.table({"iteration": steps, "loss": losses, "ran": ran}))

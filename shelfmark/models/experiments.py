@@ -1,8 +1,7 @@
 """Comparing classifiers on held-out rows: variants, class weights and cross-validation.
 
-Each function takes examples with ``content``, a category and the ``split`` of
-:func:`shelfmark.operators.sampling.assign_split`. They are read many times, so they should be
-materialized.
+The functions take examples such as :func:`split_corpus` gives: ``content``, a category and the
+``split``. They are read many times, so they should be materialized.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -16,12 +15,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.columns import CATEGORY
+from shelfmark.columns import CATEGORY, CONTENT, ID, SUMMARY, TEXT, TITLE
 from shelfmark.models.classifier import TextClassifier, TrainingSet
-from shelfmark.models.features import assemble_content
+from shelfmark.models.features import VOCAB_SIZE, assemble_content
+from shelfmark.operators.cleaning import clean_articles
 from shelfmark.operators.evaluation import METRICS, weighted_metrics
-from shelfmark.operators.sampling import TEST, assign_folds, train_and_test
+from shelfmark.operators.sampling import TEST, assign_folds, assign_split, train_and_test
 from shelfmark.operators.stop_words import StopWords, stop_tokens
+from shelfmark.sources.storage import materialize
 
 # One fit alternates between work on the executors and a solver step that leaves them idle.
 _CONCURRENT_FITS = 6
@@ -52,18 +53,33 @@ def concurrently[Item, Result](
         return [future.result() for future in running]
 
 
+def split_corpus(raw: DataFrame, *, label_col: str = CATEGORY) -> DataFrame:
+    """Clean raw articles into materialized examples: id if any, label, ``split``, ``content``."""
+    fields = [TITLE, SUMMARY, TEXT, label_col]
+    relevant = raw.select(*[name for name in raw.columns if name in (ID, *fields)])
+    return materialize(assemble_content(assign_split(clean_articles(relevant, required=fields))))
+
+
 def measure(model: TextClassifier, examples: DataFrame, *, label_col: str = CATEGORY) -> DataFrame:
     """One row: the number of ``predictions`` on ``examples`` and the four weighted metrics."""
-    return weighted_metrics(model.predict(examples), label_col=label_col, prediction_col="predicted")
+    actual = F.col(label_col).cast("string").alias("actual")
+    scored = model.predict(examples.select(CONTENT, actual))
+    return weighted_metrics(scored, label_col="actual", prediction_col="predicted")
 
 
-def train_and_measure(examples: DataFrame, stop_words: StopWords) -> tuple[TextClassifier, DataFrame]:
+def train_and_measure(
+    examples: DataFrame,
+    stop_words: StopWords | None = None,
+    *,
+    vocab_size: int = VOCAB_SIZE,
+    label_col: str = CATEGORY,
+) -> tuple[TextClassifier, DataFrame]:
     """Fit on the training rows. Return the model, and the split's sizes with the test metrics."""
     train, test = train_and_test(examples)
-    training_set = TrainingSet.learn(train, stop_words)
+    training_set = TrainingSet.learn(train, stop_words, vocab_size=vocab_size, label_col=label_col)
     model = training_set.fit()
     train_rows = F.lit(training_set.size).cast("bigint")
-    return model, measure(model, test).select(
+    return model, measure(model, test, label_col=label_col).select(
         (train_rows + F.col("predictions")).alias("clean_rows"),
         train_rows.alias("train_rows"),
         F.col("predictions").alias("test_rows"),
@@ -75,11 +91,12 @@ def compare_stop_word_removal(examples: DataFrame, stop_words: StopWords) -> Dat
     """Test metrics of the ``filtered`` and the ``unfiltered`` variant, with their stop terms."""
     spark = examples.sparkSession
     variants = {"filtered": stop_words, "unfiltered": []}
+    stop = stop_tokens(spark, stop_words)
 
     def run(variant: str) -> DataFrame:
         model, metrics = train_and_measure(examples, variants[variant])
-        stop_terms = model.term_table(spark).join(stop_tokens(spark, stop_words), "token", "semi")
-        return metrics.withColumns({"variant": F.lit(variant), "stop_terms": F.lit(stop_terms.count())})
+        stop_terms = model.term_table(spark).join(stop, "token", "left_semi").count()
+        return metrics.withColumns({"variant": F.lit(variant), "stop_terms": F.lit(stop_terms)})
 
     return reduce(DataFrame.unionByName, concurrently(spark, run, variants))
 

@@ -17,6 +17,7 @@ from shelfmark.functions.text import join_fields, normalize, tokenize
 from shelfmark.operators.ranking import top_overall
 from shelfmark.operators.stop_words import StopWords, without_stop_words
 from shelfmark.operators.tokens import Splitter, explode_tokens
+from shelfmark.sources.storage import materialize
 
 VOCAB_SIZE = 10_000
 
@@ -49,7 +50,8 @@ def index_labels(examples: DataFrame, *, label_col: str = CATEGORY) -> DataFrame
 
 
 def _most_frequent(counts: DataFrame, stop_words: StopWords, size: int) -> DataFrame:
-    terms = top_overall(without_stop_words(counts, stop_words), [F.desc("occurrences"), "token"], size)
+    candidates = without_stop_words(counts, stop_words)
+    terms = top_overall(candidates, [F.desc("occurrences"), "token"], size)
     return terms.select((F.col("rank") - 1).alias("term_index"), *counts.columns)
 
 
@@ -58,14 +60,14 @@ def vocabulary_table(
 ) -> DataFrame:
     """The ``size`` most frequent tokens of ``content``, with their uses and their articles."""
     # Every article lists its distinct tokens and then all of them, so one pass gives both counts.
-    lists = F.transform(F.array(tokenize(CONTENT)), lambda uses: F.array(F.array_distinct(uses), uses))
     counts = (
-        examples.select(F.posexplode(lists[0]).alias("with_repeats", TOKENS))
-        .select("with_repeats", F.explode(TOKENS).alias("token"))
+        examples.select(tokenize(CONTENT).alias("uses"))
+        .select(F.posexplode(F.array(F.array_distinct("uses"), "uses")).alias("repeats", TOKENS))
+        .select("repeats", F.explode(TOKENS).alias("token"))
         .groupBy("token")
         .agg(
-            F.sum("with_repeats").alias("occurrences"),
-            F.expr("sum(1 - with_repeats)").alias("article_count"),
+            F.sum("repeats").alias("occurrences"),
+            F.expr("sum(1 - repeats)").alias("article_count"),
         )
     )
     return _most_frequent(counts, stop_words, size)
@@ -91,8 +93,8 @@ def term_counter(spark: SparkSession, vocabulary: Sequence[str]) -> CountVectori
     # than learning the vocabulary of a small corpus. One string carries them all.
     lines = "\n".join(vocabulary or [_NO_TERM])
     terms = spark._jvm.java.util.regex.Pattern.compile("\n").split(lines, -1)
-    counter = CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-    return counter.setInputCol(TOKENS).setOutputCol(COUNTS)
+    counter = spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms)
+    return CountVectorizerModel(counter).setInputCol(TOKENS).setOutputCol(COUNTS)
 
 
 def terms_of(counter: CountVectorizerModel) -> list[str]:
@@ -120,24 +122,32 @@ def fit_scaler(counts: DataFrame) -> StandardScalerModel:
     return StandardScaler(inputCol=COUNTS, outputCol=SCALED, withMean=False).fit(counts)
 
 
-def term_deviations(
-    spark: SparkSession, vocabulary: Sequence[str], scaler: StandardScalerModel
-) -> DataFrame:
-    """What a scaler learned, as a table: each term's ``mean_count`` and ``std_dev``."""
-    size = len(vocabulary)
-    return spark.createDataFrame(
-        pa.table(
-            {
-                "term_index": pa.array(range(size), pa.int32()),
-                "token": pa.array(vocabulary, pa.string()),
-                "mean_count": scaler.mean.toArray()[:size],
-                "std_dev": scaler.std.toArray()[:size],
-            }
-        )
-    )
-
-
 def sparse_parts(vector: str) -> tuple[Column, Column]:
     """The ascending indices and the values of a column of sparse vectors, as two arrays."""
     stored = F.unwrap_udt(vector)
     return stored["indices"], stored["values"]
+
+
+def term_deviations(counts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Each term's ``mean_count`` and ``std_dev`` over all rows, those without it counting 0."""
+    means, deviations = [], []
+    if vocabulary:
+        scaler = fit_scaler(counts)
+        means, deviations = scaler.mean.toArray(), scaler.std.toArray()
+    table = {
+        "term_index": pa.array(range(len(vocabulary)), pa.int32()),
+        "token": pa.array(vocabulary, pa.string()),
+        "mean_count": pa.array(means, pa.float64()),
+        "std_dev": pa.array(deviations, pa.float64()),
+    }
+    return counts.sparkSession.createDataFrame(pa.table(table))
+
+
+def scaled_entries(counts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """One row per row and term that it holds, with the count divided by the term's deviation."""
+    scaled = counts.withColumn(SCALED, F.col(COUNTS))
+    if vocabulary:
+        stored = materialize(counts)
+        scaled = fit_scaler(stored).transform(stored)
+    entries = F.inline(F.arrays_zip(*sparse_parts(SCALED))).alias("term_index", "scaled_count")
+    return scaled.select(*counts.drop(COUNTS).columns, entries)

@@ -1,8 +1,8 @@
-"""Applying and explaining linear models that are stored as two tables.
+"""Linear models that are stored as two tables, and scoring with them.
 
 ``classes`` has a ``label``, a name and an ``intercept`` per class. ``terms`` has, per ``token``,
 the ``std_dev`` that its count is divided by and its ``coefficients`` by label. Several versions
-share the tables and are told apart by ``model_id``.
+share the tables and are told apart by ``model_id``; the greatest is the one in use.
 """
 
 from collections.abc import Sequence
@@ -13,22 +13,29 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT
-from shelfmark.functions.numbers import mean_absolute
-from shelfmark.functions.text import tokenize, words
-from shelfmark.models.classifier import MAX_CLASSES
+from shelfmark.functions.text import tokenize
+from shelfmark.models.classifier import MAX_CLASSES, TextClassifier
 from shelfmark.operators.bounds import collect_bounded, join_lookup
-from shelfmark.operators.ranking import top_per_group
-from shelfmark.operators.stop_words import StopWords, stop_tokens
-from shelfmark.operators.tokens import explode_tokens
-from shelfmark.sources.storage import materialize
 
 MODEL_ID = "model_id"
-TOP_K = 20
 
 
-def newest_model_id(table: DataFrame) -> int | None:
-    """The greatest ``model_id`` of a model table, which is the version in use."""
-    return table.agg(F.max(MODEL_ID)).first()[0]
+def newest_version(table: DataFrame) -> DataFrame:
+    """The rows of a model table that have its greatest ``model_id``."""
+    return table.where(F.col(MODEL_ID) == table.agg(F.max(MODEL_ID)).scalar())
+
+
+def add_version(
+    classes: DataFrame, terms: DataFrame, model: TextClassifier
+) -> tuple[DataFrame, DataFrame]:
+    """Both model tables with a freshly trained classifier added as their newest version."""
+    spark = classes.sparkSession
+    [[version]] = classes.agg(F.zeroifnull(F.max(MODEL_ID)) + 1).collect()
+
+    def extend(table: DataFrame, rows: DataFrame) -> DataFrame:
+        return table.union(rows.withColumn(MODEL_ID, F.lit(version)).select(*table.columns))
+
+    return extend(classes, model.class_table(spark)), extend(terms, model.term_table(spark))
 
 
 @dataclass(frozen=True)
@@ -39,22 +46,15 @@ class StoredModel:
     weights: DataFrame
 
     @classmethod
-    def from_tables(cls, classes: DataFrame, terms: DataFrame) -> Self:
-        """Load the tables of a single model. Missing coefficients and constant terms add 0."""
-        listed = collect_bounded(classes.select("label", CATEGORY, "intercept"), MAX_CLASSES, "classes")
+    def newest(cls, classes: DataFrame, terms: DataFrame) -> Self:
+        """Load the version in use. Missing coefficients and constant terms add nothing."""
+        listed = collect_bounded(newest_version(classes), MAX_CLASSES, "classes")
         if not listed:
-            raise ValueError("The stored model has no classes.")
+            raise ValueError("There is no stored model.")
         listed.sort(key=lambda row: row.label)
-        per_use = ", ".join(
-            f"try_divide(get(coefficients, {row.label}), std_dev)" for row in listed
-        )
-        return cls(listed, terms.selectExpr("token", f"array({per_use}) AS weights"))
-
-    @classmethod
-    def newest(cls, classes: DataFrame, terms: DataFrame) -> Self:
-        """Load the version in use from tables that hold several."""
-        in_use = F.col(MODEL_ID) == newest_model_id(classes)
-        return cls.from_tables(classes.where(in_use), terms.where(in_use))
+        per_use = [F.expr(f"try_divide(get(coefficients, {row.label}), std_dev)") for row in listed]
+        own_terms = terms.where(F.col(MODEL_ID) == listed[0][MODEL_ID])
+        return cls(listed, own_terms.select("token", F.array(*per_use).alias("weights")))
 
     def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """For each row's ``content``: the winning ``prediction``, its name and its ``probability``.
@@ -63,16 +63,17 @@ class StoredModel:
         Empty content gives nulls. A row's tokens are summed in the task that reads the row, so
         only its scores are shuffled.
         """
-        keyed = rows.withColumn("_has_content", F.octet_length(CONTENT) > 0)
-        tokens = keyed.select(*keys, "_has_content", F.explode_outer(tokenize(CONTENT)).alias("token"))
+        tokens = rows.withColumn("has_content", F.octet_length(CONTENT) > 0).select(
+            *keys, "has_content", F.explode_outer(tokenize(CONTENT)).alias("token")
+        )
         sums = ", ".join(
             f"double('{row.intercept!r}') + zeroifnull(sum(weights[{position}]))"
             for position, row in enumerate(self.classes)
         )
         scores = (
             join_lookup(tokens, self.weights, ["token"], "left")
-            .groupBy(*keys, "_has_content")
-            .agg(F.expr(f"if(_has_content, array({sums}), NULL)").alias("scores"))
+            .groupBy(*keys, "has_content")
+            .agg(F.expr(f"if(has_content, array({sums}), NULL)").alias("scores"))
             .withColumn("best", F.array_max("scores"))
         )
         winner = F.expr("int(array_position(scores, best)) - 1")
@@ -84,83 +85,3 @@ class StoredModel:
             F.get(F.lit([row[CATEGORY] for row in self.classes]), winner).alias("predicted"),
             F.expr(f"1 / {total_odds}").alias("probability"),
         )
-
-
-def influential_tokens(terms: DataFrame, by: Sequence[str] = (), *, top_k: int = TOP_K) -> DataFrame:
-    """The ``top_k`` tokens by ``weight``, their mean absolute coefficient over the classes."""
-    weighted = terms.select(*by, "token", mean_absolute("coefficients").alias("weight"))
-    ranked = top_per_group(weighted, by, [F.desc("weight"), "token"], top_k, "token_rank")
-    return ranked.where("weight IS NOT NULL").select(*by, "token_rank", "token", "weight")
-
-
-def supporting_tokens(classes: DataFrame, terms: DataFrame, *, top_k: int = TOP_K) -> DataFrame:
-    """For each class of each model, the ``top_k`` tokens with the highest positive coefficient."""
-    coefficients = terms.select(
-        MODEL_ID, "token", F.posexplode("coefficients").alias("label", "coefficient")
-    ).where("coefficient > 0")
-    per_class = [MODEL_ID, "label"]
-    order = [F.desc("coefficient"), "token"]
-    ranked = top_per_group(coefficients, per_class, order, top_k, "token_rank")
-    return ranked.join(classes, per_class).select(
-        *per_class, CATEGORY, "token_rank", "token", "coefficient"
-    )
-
-
-def token_origins(terms: DataFrame, examples: DataFrame, *, top_k: int = TOP_K) -> DataFrame:
-    """For a model's most influential tokens, the category whose ``content`` uses each the most."""
-    influential = materialize(influential_tokens(terms, top_k=top_k))
-    uses = (
-        explode_tokens(examples, CATEGORY, text_col=CONTENT, split=tokenize)
-        .join(F.broadcast(influential.limit(top_k)), "token", "left_semi")
-        .groupBy("token", CATEGORY)
-        .agg(F.count("*").alias("uses"))
-    )
-    origins = uses.groupBy("token").agg(
-        F.sum("uses").alias("occurrences"),
-        F.min_by(CATEGORY, F.struct(F.negative("uses"), CATEGORY)).alias("main_category"),
-        F.expr("max(uses) / sum(uses)").alias("main_share"),
-    )
-    return influential.join(origins, "token", "left").select(
-        "token_rank",
-        "token",
-        F.zeroifnull("occurrences").alias("occurrences"),
-        "main_category",
-        "main_share",
-    )
-
-
-def vocabulary_coverage(
-    submissions: DataFrame, terms: DataFrame, stop_words: StopWords, *, id_col: str = "submission_id"
-) -> DataFrame:
-    """Per model, how many content tokens it knows, and in how many submissions it knows none.
-
-    ``submissions`` has one row per ``id_col``. Stop words and empty tokens are not counted.
-    """
-    stop = stop_tokens(submissions.sparkSession, stop_words)
-    lexicon = (
-        terms.select("token", MODEL_ID)
-        .unionByName(stop, allowMissingColumns=True)
-        .groupBy("token")
-        .agg(F.collect_set(MODEL_ID).alias("models"), F.bool_or(F.isnull(MODEL_ID)).alias("is_stop"))
-    )
-    tokens = submissions.select(id_col, F.explode_outer(words(CONTENT)).alias("token"))
-
-    # Each token is counted for the models that know it, and under a null id for the totals.
-    counted = F.expr("token IS NOT NULL AND is_stop IS NOT TRUE")
-    readers = F.expr("array_append(if(is_stop IS FALSE, models, array()), NULL)")
-    tallies = materialize(
-        join_lookup(tokens, lexicon, ["token"], "left")
-        .select(id_col, counted.alias("counted"), F.explode(readers).alias(MODEL_ID))
-        .groupBy(MODEL_ID)
-        .agg(F.count_if("counted").alias("tokens"), F.count_distinct(id_col).alias("submissions"))
-    )
-    all_tokens, all_submissions = tallies.where(F.isnull(MODEL_ID)).drop(MODEL_ID).first() or (0, 0)
-
-    total, known = F.lit(all_tokens).cast("bigint"), F.zeroifnull("tokens")
-    return terms.select(MODEL_ID).distinct().join(tallies, MODEL_ID, "left").select(
-        MODEL_ID,
-        total.alias("total_tokens"),
-        known.alias("known_tokens"),
-        F.try_divide(known, total).alias("coverage"),
-        (all_submissions - F.zeroifnull("submissions")).alias("blind_submissions"),
-    )

@@ -31,7 +31,9 @@ MAX_CATEGORIES = 100_000
 _CENTRE_CELLS = 4_000_000
 
 
-def _with_centres(vectors: DataFrame, step: Callable, schema: str, *centres: np.ndarray) -> DataFrame:
+def _with_centres(
+    vectors: DataFrame, step: Callable, schema: str, *centres: np.ndarray
+) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
     return vectors.mapInArrow(lambda batches: step(batches, *shared.value), schema)
 
@@ -61,9 +63,8 @@ def _seed_centres(vectors: DataFrame, shape: tuple[int, int, int], seed: int) ->
 
 def _sum_members(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
     """One pass over the vectors. See :func:`centroids.sum_members` for the result's layout."""
-    partial = _with_centres(
-        vectors.drop(ID, CATEGORY), centroids.sum_members, "cell long, total double", centres, previous
-    )
+    bare, schema = vectors.drop(ID, CATEGORY), "cell long, total double"
+    partial = _with_centres(bare, centroids.sum_members, schema, centres, previous)
     cells = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
     totals = np.zeros(np.add(centres.shape, (0, 0, 2)))
     totals.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
@@ -84,7 +85,9 @@ def _refill(vectors: DataFrame, means: np.ndarray, emptied: np.ndarray) -> None:
             _set_centre(means, emptied[article.category_index].argmax(), article)
 
 
-def _cluster(vectors: DataFrame, seeds: np.ndarray, unsettled_share: float, max_passes: int) -> DataFrame:
+def _cluster(
+    vectors: DataFrame, seeds: np.ndarray, unsettled_share: float, max_passes: int
+) -> DataFrame:
     """Run Lloyd's passes until the means of a grouping would draw hardly any article elsewhere."""
     in_use = seeds.any(axis=2)
     centres, totals = seeds, _sum_members(vectors, seeds, seeds)

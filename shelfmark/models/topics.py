@@ -1,8 +1,9 @@
 """Themes that run through the corpus, learned without labels by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, TEXT
@@ -11,6 +12,15 @@ from shelfmark.models.features import COUNTS, count_terms, learn_vocabulary, spa
 from shelfmark.operators.sampling import SEED
 from shelfmark.operators.stop_words import StopWords
 from shelfmark.sources.storage import materialize
+from shelfmark.sources.tables import spread
+
+
+def _top_tokens(spark: SparkSession, model: LDAModel, vocabulary: list[str], k: int) -> DataFrame:
+    """One row per ``topic`` with its ``k`` most probable tokens, the most probable first."""
+    by_topic = model.topicsMatrix().toArray().T
+    tokens = [[vocabulary[term] for term in (-weights).argsort()[:k]] for weights in by_topic]
+    numbers = pa.array(range(len(tokens)), pa.int32())
+    return spark.createDataFrame(pa.table({"topic": numbers, "top_tokens": tokens}))
 
 
 def find_topics(
@@ -18,20 +28,52 @@ def find_topics(
     stop_words: StopWords,
     *,
     topics: int = 15,
-    vocab_size: int = 5_000,
+    vocab_size: int = 2_000,
     top_k: int = 10,
-    iterations: int = 20,
+    passes: int = 10,
+    stray_share: float = 0.1,
     seed: int = SEED,
 ) -> DataFrame:
-    """One row per topic and category."""
+    """Learn topics from stored clean articles, and give one row per topic and category.
+
+    ``share_of_category`` is how much of the category's average article is about the topic, and
+    ``share_of_topic`` how much of the topic lies in the category. The topic is at home in
+    ``main_category``, where most of it lies. It ``contaminates`` any other category of which it
+    makes up ``stray_share`` or more. Articles without any term of the vocabulary have no topics.
+    """
     vocabulary = learn_vocabulary(articles, stop_words, size=vocab_size, text_col=TEXT, split=words)
-    counts = count_terms(articles.select(CATEGORY, TEXT), vocabulary, text_col=TEXT, split=words)
-    counts = materialize(counts).where(F.size(sparse_parts(COUNTS)[0]) > 0)
-    model = LDA(featuresCol=COUNTS, k=topics, maxIter=iterations, seed=seed).fit(counts)
-    shares = (
+    if not vocabulary:
+        raise ValueError("There are no tokens to learn topics from.")
+    texts = spread(articles.select(CATEGORY, TEXT))
+    counts = materialize(count_terms(texts, vocabulary, text_col=TEXT, split=words))
+    counts = counts.where(F.size(sparse_parts(COUNTS)[0]) > 0)
+
+    # Every pass sees the whole corpus, so the first ones need not be damped as mini-batches are.
+    model = LDA(
+        featuresCol=COUNTS,
+        topicDistributionCol="mixture",
+        k=topics,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        seed=seed,
+    ).fit(counts)
+
+    mass = (
         model.transform(counts)
-        .select(CATEGORY, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
+        .select(CATEGORY, F.posexplode(vector_to_array("mixture")).alias("topic", "part"))
         .groupBy("topic", CATEGORY)
-        .agg(F.avg("share").alias("share_of_category"), F.sum("share").alias("articles"))
+        .agg(F.sum("part").alias("mass"))
+    )
+    category, topic = Window.partitionBy(CATEGORY), Window.partitionBy("topic")
+    top_tokens = _top_tokens(articles.sparkSession, model, vocabulary, top_k)
+    shares = mass.join(top_tokens, "topic").select(
+        "topic",
+        "top_tokens",
+        F.max_by(CATEGORY, "mass").over(topic).alias("main_category"),
+        CATEGORY,
+        (F.col("mass") / F.sum("mass").over(category)).alias("share_of_category"),
+        (F.col("mass") / F.sum("mass").over(topic)).alias("share_of_topic"),
     )
-    return shares.withColumn("x", F.sum("articles").over(Window.partitionBy("topic")))
+    is_away = F.col(CATEGORY) != F.col("main_category")
+    return shares.withColumn("contaminates", is_away & (F.col("share_of_category") >= stray_share))

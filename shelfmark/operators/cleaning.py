@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfmark.columns import ARTICLE_FIELDS, CATEGORY, ID, INDEX_COLUMNS, TEXT
+from shelfmark.columns import ARTICLE_FIELDS, CATEGORY, ID, INDEX_COLUMNS, SUMMARY, TEXT, TITLE
 from shelfmark.functions.hashing import fingerprint
 from shelfmark.functions.text import normalize, normalized_length
 from shelfmark.sources.tables import write_table
@@ -48,7 +48,7 @@ def drop_incomplete(rows: DataFrame, required: Sequence[str] = ARTICLE_FIELDS) -
 
 
 def explain_incomplete(rows: DataFrame, required: Sequence[str] = ARTICLE_FIELDS) -> DataFrame:
-    """Add ``accepted`` and ``missing_fields``, the comma-separated required fields that are null."""
+    """Add ``accepted`` and ``missing_fields``, the null required fields joined by commas."""
     require_columns(rows, required)
     missing = [F.when(F.isnull(name), name) for name in required]
     return rows.withColumns(
@@ -58,7 +58,7 @@ def explain_incomplete(rows: DataFrame, required: Sequence[str] = ARTICLE_FIELDS
 
 def drop_index(rows: DataFrame) -> DataFrame:
     """Drop what only says where a row was delivered: its CSV index and its file, if present."""
-    return rows.drop(*INDEX_COLUMNS, "file_id")
+    return rows.drop(*INDEX_COLUMNS)
 
 
 def collapse_copies(rows: DataFrame, *, id_col: str = ID) -> DataFrame:
@@ -101,6 +101,12 @@ def article_facts(raw: DataFrame, *fields: str, **measures: Column) -> DataFrame
     return groups.agg(*facts, F.count("*").alias("copies")).drop("_article")
 
 
+def clean_view(raw: DataFrame) -> DataFrame:
+    """The clean articles in a form for ad-hoc SQL: a query shuffles only the texts it asks for."""
+    texts = {SUMMARY: F.col(SUMMARY), TEXT: normalize(TEXT)}
+    return article_facts(raw, TITLE, CATEGORY, **texts).select(ID, *ARTICLE_FIELDS)
+
+
 def store_clean_corpus(raw: DataFrame, destination: str) -> StoredCorpus:
     """Clean ``raw`` into a table at ``destination``, counting rows in and out in the same pass."""
     require_columns(raw)
@@ -117,7 +123,7 @@ def store_clean_corpus(raw: DataFrame, destination: str) -> StoredCorpus:
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """Per category, the rows left after each cleaning step and those whose text cleans to nothing."""
+    """Per category, the rows left after each cleaning step, and those left without any text."""
     require_columns(raw)
     distinct = raw.groupBy(fingerprint(*ARTICLE_FIELDS), CATEGORY).agg(
         F.count("*").alias("copies"),

@@ -34,7 +34,7 @@ def _distinct_estimate(value: Column | str) -> Column:
 
 def _content_tokens(articles: DataFrame, stop_words: StopWords) -> DataFrame:
     stop = stop_tokens(articles.sparkSession, stop_words)
-    # The hash of its text lets a frequent token be salted, should the list be too long to broadcast.
+    # The text's hash gives a frequent token its salt, should the list be too long to broadcast.
     marked = articles.withColumn("_text", F.xxhash64(TEXT))
     tokens = explode_tokens(marked, CATEGORY, "_text")
     return join_lookup(tokens, stop, ["token"], "left_anti")

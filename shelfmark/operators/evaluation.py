@@ -14,6 +14,7 @@ from shelfmark.columns import CATEGORY, ID
 from shelfmark.functions.numbers import ratio_or_zero
 from shelfmark.operators.cleaning import drop_incomplete
 from shelfmark.operators.ranking import top_per_group
+from shelfmark.sources.storage import materialize
 
 LABEL = "label"
 PREDICTION = "prediction"
@@ -116,17 +117,17 @@ def _zero_filled(
 
 def confusion_by_index(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The square confusion matrix over the class indices from 0 to the highest one seen."""
-    indices = predictions.withColumns({name: F.col(name).cast("int") for name in (LABEL, PREDICTION)})
-    cells = confusion_cells(indices.where(f"{LABEL} >= 0 AND {PREDICTION} >= 0"), by)
+    indices = predictions.select(*by, F.col(LABEL).cast("int"), F.col(PREDICTION).cast("int"))
+    cells = materialize(confusion_cells(indices.where(f"{LABEL} >= 0 AND {PREDICTION} >= 0"), by))
     highest = F.max(F.greatest(LABEL, PREDICTION))
-    axes = cells.where("cell_count > 0").groupBy(*by).agg(F.sequence(F.lit(0), highest).alias("axis"))
+    axes = cells.groupBy(*by).agg(F.sequence(F.lit(0), highest).alias("axis"))
     return _zero_filled(cells, axes, by, LABEL, PREDICTION)
 
 
 def confusion_by_name(
     predictions: DataFrame, categories: DataFrame, *, label_col: str = CATEGORY
 ) -> DataFrame:
-    """The square confusion matrix, ``actual`` by ``predicted``, over the names in ``categories``."""
+    """The square confusion matrix, ``actual`` by ``predicted``, over all of ``categories``."""
     named = predictions.select(F.col(label_col).alias("actual"), "predicted")
     cells = confusion_cells(named, label_col="actual", prediction_col="predicted")
     axes = categories.agg(F.collect_set(label_col).alias("axis"))
@@ -229,3 +230,24 @@ def accuracy_by_trait(
         .agg(F.sum("predictions").alias("predictions"), F.sum("correct").alias("correct"))
         .withColumn("accuracy", F.try_divide("correct", "predictions"))
     )
+
+
+def accuracy_by_confidence(
+    predictions: DataFrame, *, label_col: str = LABEL, prediction_col: str = PREDICTION
+) -> DataFrame:
+    """Accuracy per tenth of ``probability``, and what trusting all from that tenth up would give.
+
+    ``accepted_share`` is the share of all predictions at or above the ``threshold``, and
+    ``accepted_accuracy`` the accuracy among them.
+    """
+    threshold = F.expr("least(floor(probability * 10), 9) / 10").alias("threshold")
+    bands = accuracy(predictions, [threshold], label_col=label_col, prediction_col=prediction_col)
+    from_the_top = Window.orderBy(F.desc("threshold"))
+    everything = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    accepted = F.sum("predictions").over(from_the_top)
+    return bands.withColumns(
+        {
+            "accepted_share": accepted / F.sum("predictions").over(everything),
+            "accepted_accuracy": F.sum("correct").over(from_the_top) / accepted,
+        }
+    )

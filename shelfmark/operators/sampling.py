@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfmark.columns import ARTICLE_FIELDS, CATEGORY, ID
 from shelfmark.functions.hashing import seeded_bucket, seeded_order
 from shelfmark.operators.bounds import broadcast_if_small
-from shelfmark.operators.cleaning import drop_index
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.sources.csv_files import read_csv, write_csv
 from shelfmark.sources.storage import materialize
@@ -67,12 +66,12 @@ def write_balanced_sample(
 ) -> DataFrame:
     """Sample the corpus at ``source`` into CSV files sorted by category, and return the sample.
 
-    The files have a header and no index, and replace an earlier sample. ``source_format`` is
+    The files hold the four article fields and replace an earlier sample. ``source_format`` is
     ``parquet`` or ``csv``. A missing source raises ``FileNotFoundError``.
     """
     read = {"parquet": read_parquet, "csv": read_csv}[source_format]
     sample = materialize(balanced_sample(read(spark, source), rows_per_category, seed=seed))
-    write_csv(drop_index(sample).orderBy(CATEGORY, "draw").drop(ID, "draw"), destination)
+    write_csv(sample.orderBy(CATEGORY, "draw").select(*ARTICLE_FIELDS), destination)
     if log.isEnabledFor(logging.INFO):
         for category, size in sample.groupBy(CATEGORY).count().orderBy(CATEGORY).toLocalIterator():
             log.info("Sampled %d rows of %r into %s", size, category, destination)

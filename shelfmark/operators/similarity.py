@@ -57,7 +57,7 @@ def _inner_products(usage: DataFrame, categories: list[str]) -> DataFrame:
 
 
 def vocabulary_similarity(counts: DataFrame, *, category_col: str = CATEGORY) -> DataFrame:
-    """For every two categories, their ``shared_tokens`` and the ``cosine`` of their token counts."""
+    """For every two categories, their ``shared_tokens`` and the ``cosine`` of their counts."""
     counts = materialize(counts.where(F.isnotnull(category_col)))
     found = collect_bounded(counts.select(category_col).distinct(), MAX_CATEGORIES, "categories")
     uses = F.collect_list(F.struct(category_col, "occurrences")).alias("uses")

@@ -42,6 +42,24 @@ def category_sizes(articles: DataFrame, *, category_col: str = CATEGORY) -> Data
     ).orderBy("size_rank")
 
 
+def compare_shares(articles: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Each category's number and share of the articles, next to those of the submissions."""
+    both = articles.selectExpr(CATEGORY, "false AS is_new").union(
+        submissions.selectExpr(CATEGORY, "true AS is_new")
+    )
+    counts = both.groupBy(CATEGORY).agg(
+        F.expr(f"count({CATEGORY}) FILTER (WHERE NOT is_new)").alias("documents_cnt"),
+        F.expr(f"count({CATEGORY}) FILTER (WHERE is_new)").alias("submissions"),
+    )
+
+    def share(count: str) -> Column:
+        return F.try_divide(count, F.sum(count).over(Window.partitionBy()))
+
+    return counts.where("documents_cnt + submissions > 0").withColumns(
+        {"corpus_share": share("documents_cnt"), "submission_share": share("submissions")}
+    )
+
+
 def length_measures(length: Column | str) -> list[Column]:
     """The aggregates that describe a group of lengths: greatest, least and mean."""
     return [

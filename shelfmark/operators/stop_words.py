@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def profile_stop_words(language: str = "english", *, extra: Iterable[str] = ())
 def stop_tokens(spark: SparkSession, stop_words: StopWords, *scope: str) -> DataFrame:
     """A stop list as a table of lower-cased ``token`` values, with any ``scope`` columns."""
     if not isinstance(stop_words, DataFrame):
-        stop_words = spark.createDataFrame([(word,) for word in stop_words], "word string")
+        stop_words = spark.createDataFrame(pa.table({"word": pa.array(stop_words, pa.string())}))
     return stop_words.select(*scope, F.lower("word").alias("token"))
 
 

@@ -4,3 +4,40 @@
 to a new folder under ``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the
 same results in DuckDB's SQL wherever SQL can; the tests hold the jobs to those statements.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+JOB_MODULES = (
+    "loading",
+    "cleaning",
+    "sampling",
+    "sizes",
+    "tokens",
+    "estimates",
+    "features",
+    "training",
+    "experiments",
+    "stored_models",
+    "monitoring",
+    "discovery",
+    "upkeep",
+    "streams",
+    "overviews",
+)
+
+
+def jobs() -> dict[str, Job]:
+    """Every job by name: the public functions that the job modules define."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in JOB_MODULES]
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }

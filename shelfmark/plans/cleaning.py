@@ -22,7 +22,7 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look at the first three clean articles through SQL."""
-    register_views(clean_articles=inputs.cleaned_corpus(spark, data_dir))
+    register_views(clean_articles=cleaning.clean_view(inputs.raw_corpus(spark, data_dir)))
     return spark.sql("SELECT row_id, title, categoria FROM clean_articles ORDER BY row_id LIMIT 3")
 
 

@@ -60,12 +60,10 @@ def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scaling: the mean and the deviation of each term's count per article."""
     terms, counts = _counted_terms(spark, data_dir)
-    return features.term_deviations(spark, terms, features.fit_scaler(counts))
+    return features.term_deviations(counts, terms)
 
 
 def scaled_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the classifier's features: term counts over their deviation, one row per entry."""
-    counts = materialize(_counted_terms(spark, data_dir)[1])
-    scaled = features.fit_scaler(counts).transform(counts)
-    entries = F.arrays_zip(*features.sparse_parts(features.SCALED))
-    return scaled.select(ID, F.inline(entries).alias("term_index", "scaled_count"))
+    terms, counts = _counted_terms(spark, data_dir)
+    return features.scaled_entries(counts, terms)

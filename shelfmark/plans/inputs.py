@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.columns import SUMMARY, TEXT, TITLE
+from shelfmark.models.experiments import split_corpus
 from shelfmark.models.features import assemble_content, prepare_submissions
 from shelfmark.models.stored import StoredModel
 from shelfmark.operators.cleaning import clean_articles
-from shelfmark.operators.sampling import assign_split
 from shelfmark.sources.deliveries import unpack_deliveries
-from shelfmark.sources.storage import materialize, new_folder
+from shelfmark.sources.storage import new_folder
 from shelfmark.sources.tables import read_stop_words, read_table
 
 
@@ -29,7 +29,7 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples with their 80/20 ``split``, computed once for the many passes of training."""
-    return materialize(assign_split(examples(spark, data_dir)))
+    return split_corpus(raw_corpus(spark, data_dir))
 
 
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give precision, recall and F1 per model and category, to see if large ones are favoured."""
     metrics = evaluation.class_metrics(_log(spark, data_dir), PER_MODEL)
-    named = evaluation.name_classes(metrics, _classes(spark, data_dir), PER_MODEL, "label", CATEGORY)
+    classes = _classes(spark, data_dir)
+    named = evaluation.name_classes(metrics, classes, PER_MODEL, "label", CATEGORY)
     return named.select(MODEL_ID, "label", CATEGORY, *metrics.drop(MODEL_ID, "label").columns)
 
 
@@ -47,13 +48,12 @@ def named_confusion_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_confused_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten pairs of categories that each model mixes up most often."""
     classes = _classes(spark, data_dir)
+    pair = ("label_a", "label_b", "category_a", "category_b")
     return (
         evaluation.confused_pairs(_log(spark, data_dir), PER_MODEL)
         .transform(evaluation.name_classes, classes, PER_MODEL, "label_a", "category_a")
         .transform(evaluation.name_classes, classes, PER_MODEL, "label_b", "category_b")
-        .select(
-            MODEL_ID, "pair_rank", "label_a", "label_b", "category_a", "category_b", "a_as_b", "b_as_a"
-        )
+        .select(MODEL_ID, "pair_rank", *pair, "a_as_b", "b_as_a")
     )
 
 

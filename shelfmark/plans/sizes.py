@@ -26,7 +26,8 @@ def length_stats_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_stats_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each category's total, greatest, least and mean number of words per article."""
     raw = inputs.raw_corpus(spark, data_dir)
-    return sizes.word_stats(article_facts(raw, CATEGORY, words=word_count(normalize(TEXT))), "words")
+    counted = article_facts(raw, CATEGORY, words=word_count(normalize(TEXT)))
+    return sizes.word_stats(counted, "words")
 
 
 def longest_and_shortest_articles(spark: SparkSession, data_dir: str) -> DataFrame:

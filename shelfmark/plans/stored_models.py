@@ -5,50 +5,81 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT, ID, SUMMARY, TEXT, TITLE
 from shelfmark.functions.text import join_fields
-from shelfmark.models import stored
-from shelfmark.models.stored import MODEL_ID
+from shelfmark.models import inspection
+from shelfmark.models.stored import MODEL_ID, newest_version
+from shelfmark.operators.cleaning import article_facts
+from shelfmark.operators.evaluation import accuracy_by_confidence
+from shelfmark.operators.sizes import compare_shares
 from shelfmark.plans import inputs
 from shelfmark.sources.storage import new_folder
 from shelfmark.sources.tables import read_table, write_table
 
 
+def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_terms")
+
+
+def _scored_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = inputs.stored_model(spark, data_dir)
+    return model.score(inputs.submissions(spark, data_dir), ["submission_id"])
+
+
+def _scored_corpus(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    articles = inputs.cleaned_corpus(spark, data_dir)
+    examples = articles.withColumn(CONTENT, join_fields(SUMMARY, TEXT))
+    return inputs.stored_model(spark, data_dir).score(examples, [ID, *fields])
+
+
 def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorise all submissions with the newest stored model, and store the result."""
-    model = inputs.stored_model(spark, data_dir)
-    scored = model.score(inputs.submissions(spark, data_dir), ["submission_id"])
-    return write_table(scored, new_folder(spark, "categorized"))
+    return write_table(_scored_submissions(spark, data_dir), new_folder(spark, "categorized"))
+
+
+def submission_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the submissions' predicted categories against the corpus, to see where it grows."""
+    predicted = _scored_submissions(spark, data_dir).select(F.col("predicted").alias(CATEGORY))
+    return compare_shares(article_facts(inputs.raw_corpus(spark, data_dir), CATEGORY), predicted)
 
 
 def off_topic_audit(spark: SparkSession, data_dir: str, *, confidence: float = 0.8) -> DataFrame:
     """Find the articles that the newest stored model confidently places in another category."""
-    articles = inputs.cleaned_corpus(spark, data_dir).withColumn(CONTENT, join_fields(SUMMARY, TEXT))
-    scored = inputs.stored_model(spark, data_dir).score(articles, [ID, TITLE, CATEGORY])
+    scored = _scored_corpus(spark, data_dir, TITLE, CATEGORY)
     misfiled = (F.col("probability") >= confidence) & (F.col("predicted") != F.col(CATEGORY))
     return scored.where(misfiled).drop("prediction").withColumnRenamed("predicted", "suggested")
 
 
+def confidence_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from which probability on the newest stored model can file articles unattended."""
+    scored = _scored_corpus(spark, data_dir, CATEGORY)
+    return accuracy_by_confidence(scored, label_col=CATEGORY, prediction_col="predicted")
+
+
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the newly arriving text each stored model's vocabulary covers."""
-    return stored.vocabulary_coverage(
-        inputs.submissions(spark, data_dir),
-        read_table(spark, data_dir, "model_terms"),
-        inputs.model_stop_list(spark, data_dir),
-    )
+    submissions = inputs.submissions(spark, data_dir)
+    stop_words = inputs.model_stop_list(spark, data_dir)
+    return inspection.vocabulary_coverage(submissions, _terms(spark, data_dir), stop_words)
+
+
+def unknown_submission_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 50 most frequent tokens of the submissions that the newest model cannot see."""
+    submissions = inputs.submissions(spark, data_dir)
+    terms = newest_version(_terms(spark, data_dir))
+    return inspection.unknown_tokens(submissions, terms, inputs.model_stop_list(spark, data_dir))
 
 
 def stored_model_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 most influential tokens of each stored model."""
-    return stored.influential_tokens(read_table(spark, data_dir, "model_terms"), [MODEL_ID])
+    return inspection.influential_tokens(_terms(spark, data_dir), [MODEL_ID])
 
 
 def class_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 tokens that speak most for each category in each stored model."""
     classes = read_table(spark, data_dir, "model_classes")
-    return stored.supporting_tokens(classes, read_table(spark, data_dir, "model_terms"))
+    return inspection.supporting_tokens(classes, _terms(spark, data_dir))
 
 
 def influential_token_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the newest model for bias: which category uses each of its top 20 tokens the most."""
-    terms = read_table(spark, data_dir, "model_terms")
-    newest = terms.where(F.col(MODEL_ID) == terms.agg(F.max(MODEL_ID)).scalar())
-    return stored.token_origins(newest, inputs.examples(spark, data_dir))
+    terms = newest_version(_terms(spark, data_dir))
+    return inspection.token_origins(terms, inputs.examples(spark, data_dir))

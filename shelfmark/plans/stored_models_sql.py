@@ -1,6 +1,7 @@
 """What the jobs on stored models return, in DuckDB's SQL."""
 
 from shelfmark.plans.inputs_sql import (
+    CLEAN,
     EXAMPLES,
     SUBMISSIONS,
     statement,
@@ -18,6 +19,20 @@ SCORE_WITH_STORED_MODEL = statement(
     """,
 )
 
+SUBMISSION_CATEGORY_MIX = statement(
+    CLEAN,
+    SUBMISSIONS,
+    stored_model_verdicts("submissions", "submission_id"),
+    """
+    SELECT categoria, coalesce(filed, 0) AS documents_cnt, coalesce(sent, 0) AS submissions,
+           coalesce(filed, 0) / sum(filed) OVER () AS corpus_share,
+           coalesce(sent, 0) / sum(sent) OVER () AS submission_share
+    FROM (SELECT categoria, count(*) AS filed FROM clean GROUP BY ALL)
+    FULL JOIN (SELECT predicted AS categoria, count(*) AS sent FROM verdicts GROUP BY ALL)
+        USING (categoria)
+    """,
+)
+
 OFF_TOPIC_AUDIT = statement(
     EXAMPLES,
     stored_model_verdicts("examples", "row_id"),
@@ -28,14 +43,40 @@ OFF_TOPIC_AUDIT = statement(
     """,
 )
 
-VOCABULARY_COVERAGE = statement(
-    SUBMISSIONS,
-    f"""
-    uses AS (
-        SELECT * FROM (
-            SELECT submission_id, unnest({tokenized("content")}) AS token FROM submissions)
-        WHERE token <> '' AND token NOT IN {stop_list("english")})
+CONFIDENCE_THRESHOLDS = statement(
+    EXAMPLES,
+    stored_model_verdicts("examples", "row_id"),
+    """
+    SELECT *, correct / predictions AS accuracy,
+           sum(predictions) OVER accepted / sum(predictions) OVER () AS accepted_share,
+           sum(correct) OVER accepted / sum(predictions) OVER accepted AS accepted_accuracy
+    FROM (SELECT least(floor(probability * 10), 9) / 10 AS threshold, count(*) AS predictions,
+                 count(*) FILTER (predicted = categoria) AS correct
+          FROM examples JOIN verdicts USING (row_id) GROUP BY ALL)
+    WINDOW accepted AS (ORDER BY threshold DESC)
     """,
+)
+
+_SUBMITTED_TOKENS = f"""{SUBMISSIONS.rstrip()},
+uses AS (
+    SELECT * FROM (SELECT submission_id, unnest({tokenized("content")}) AS token FROM submissions)
+    WHERE token <> '' AND token NOT IN {stop_list("english")})
+"""
+
+UNKNOWN_SUBMISSION_TOKENS = statement(
+    _SUBMITTED_TOKENS,
+    """
+    SELECT (row_number() OVER (ORDER BY count(*) DESC, token))::INT AS token_rank, token,
+           count(*) AS occurrences
+    FROM uses
+    WHERE token NOT IN (
+        SELECT token FROM model_terms WHERE model_id = (SELECT max(model_id) FROM model_terms))
+    GROUP BY token QUALIFY token_rank <= 50
+    """,
+)
+
+VOCABULARY_COVERAGE = statement(
+    _SUBMITTED_TOKENS,
     """
     SELECT model_id, (SELECT count(*) FROM uses) AS total_tokens,
            count(submission_id) AS known_tokens,

@@ -11,7 +11,8 @@ from shelfmark.operators.cleaning import article_facts, drop_incomplete
 from shelfmark.operators.similarity import vocabulary_similarity
 from shelfmark.operators.stop_words import without_stop_words
 from shelfmark.plans import inputs
-from shelfmark.sources.tables import read_stop_words, read_table
+from shelfmark.sources.catalog import register_views
+from shelfmark.sources.tables import read_stop_words, read_table, spread
 
 # The language code that each language's stop list serves.
 LANGUAGE_CODES = {"english": "en", "french": "fr", "german": "de", "spanish": "es"}
@@ -34,6 +35,17 @@ def top_tokens_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.top_token_maps(articles, stop_words=stop_words, split=words)
 
 
+def profiled_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List by name, through SQL, the categories with a word cloud under the built-in stop list."""
+    register_views(token_maps=tokens.top_token_maps(inputs.cleaned_corpus(spark, data_dir)))
+    return spark.sql(
+        """
+        SELECT categoria, size(freqs) AS cloud_tokens, array_max(map_values(freqs)) AS top_count
+        FROM token_maps ORDER BY categoria
+        """
+    )
+
+
 def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the table behind each word cloud: ranked tokens with their size relative to the top."""
     return tokens.cloud_weights(tokens.rank_tokens(_token_counts(spark, data_dir)))
@@ -55,7 +67,7 @@ def top_summary_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tokens_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the tokens of the ``documents`` table per language, each under its own stop list."""
-    documents = drop_incomplete(read_table(spark, data_dir, "documents"), ["text", "lang"])
+    documents = drop_incomplete(spread(read_table(spark, data_dir, "documents")), ["text", "lang"])
     common = read_stop_words(spark, data_dir, "profile")
     own = (
         read_stop_words(spark, data_dir, *LANGUAGE_CODES)

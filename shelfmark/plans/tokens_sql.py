@@ -22,6 +22,16 @@ TOP_TOKENS_BY_CATEGORY = statement(
     """,
 )
 
+# This holds where the stop_words table's english and profile lists equal the built-in ones.
+PROFILED_CATEGORIES = statement(
+    TOKEN_COUNTS,
+    CLOUDS,
+    """
+    SELECT categoria, count(*)::INT AS cloud_tokens, max(occurrences) AS top_count
+    FROM clouds GROUP BY ALL ORDER BY categoria
+    """,
+)
+
 WORD_CLOUD_WEIGHTS = statement(
     TOKEN_COUNTS,
     CLOUDS,

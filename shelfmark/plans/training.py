@@ -5,20 +5,28 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT, ID, TITLE
 from shelfmark.models.classifier import TextClassifier, TrainingSet, coefficient_table, loss_table
-from shelfmark.models.experiments import train_and_measure
+from shelfmark.models.experiments import split_corpus, train_and_measure
 from shelfmark.models.features import VOCAB_SIZE
-from shelfmark.models.stored import influential_tokens
+from shelfmark.models.inspection import influential_tokens
+from shelfmark.models.stored import add_version, newest_version
 from shelfmark.operators.cleaning import clean_articles
 from shelfmark.operators.evaluation import confusion_by_name
 from shelfmark.operators.sampling import assign_split, train_and_test
 from shelfmark.plans import inputs
 from shelfmark.sources.storage import materialize, new_folder
-from shelfmark.sources.tables import read_parquet, table_path, write_table
+from shelfmark.sources.tables import read_parquet, read_table, table_path, write_table
 
 
-def _training_rows(spark: SparkSession, data_dir: str, examples: DataFrame, **options) -> TrainingSet:
+def _training_rows(
+    spark: SparkSession,
+    data_dir: str,
+    examples: DataFrame,
+    label_col: str = CATEGORY,
+    vocab_size: int = VOCAB_SIZE,
+) -> TrainingSet:
     train, _ = train_and_test(examples)
-    return TrainingSet.learn(train, inputs.model_stop_list(spark, data_dir), **options)
+    stop_words = inputs.model_stop_list(spark, data_dir)
+    return TrainingSet.learn(train, stop_words, label_col=label_col, vocab_size=vocab_size)
 
 
 def _all_rows(spark: SparkSession, data_dir: str) -> TrainingSet:
@@ -26,13 +34,18 @@ def _all_rows(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.learn(examples, inputs.model_stop_list(spark, data_dir))
 
 
+def _trained_model(spark: SparkSession, data_dir: str) -> TextClassifier:
+    return _training_rows(spark, data_dir, inputs.split_examples(spark, data_dir)).fit()
+
+
 def train_classifier(
     spark: SparkSession, data_dir: str, *, vocab_size: int = VOCAB_SIZE, label_col: str = CATEGORY
 ) -> DataFrame:
     """Train on 80% of the clean corpus and score every article."""
-    examples = inputs.split_examples(spark, data_dir)
-    rows = _training_rows(spark, data_dir, examples, vocab_size=vocab_size, label_col=label_col)
-    return rows.fit().predict(examples).select(ID, label_col, "split", "predicted", "probability")
+    raw = read_parquet(spark, table_path(data_dir, "articles"))
+    examples = split_corpus(raw, label_col=label_col)
+    model = _training_rows(spark, data_dir, examples, label_col, vocab_size).fit()
+    return model.predict(examples).select(ID, label_col, "split", "predicted", "probability")
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,27 +58,40 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, and give the held-out confusion matrix over all categories of the corpus."""
     examples = inputs.split_examples(spark, data_dir)
+    model = _training_rows(spark, data_dir, examples).fit()
     _, test = train_and_test(examples)
-    return confusion_by_name(_training_rows(spark, data_dir, examples).fit().predict(test), examples)
+    return confusion_by_name(model.predict(test), examples)
 
 
 def explain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, and list the 20 tokens that influence the classifier most."""
-    model = _training_rows(spark, data_dir, inputs.split_examples(spark, data_dir)).fit()
-    return influential_tokens(model.term_table(spark))
+    return influential_tokens(_trained_model(spark, data_dir).term_table(spark))
 
 
 def categorize_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier, then load it to name the category of each submission."""
     folder = new_folder(spark, "categorized")
-    examples = inputs.split_examples(spark, data_dir)
-    _training_rows(spark, data_dir, examples).fit().save(f"{folder}/model")
+    _trained_model(spark, data_dir).save(f"{folder}/model")
     named = TextClassifier.load(f"{folder}/model").categorize(inputs.submissions(spark, data_dir))
     return write_table(
         named.select("submission_id", TITLE, "predicted", "probability"), f"{folder}/articles"
     )
 
 
+def register_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, store the model tables with the result as their newest version, and give its terms."""
+    folder = new_folder(spark, "models")
+    classes, terms = add_version(
+        read_table(spark, data_dir, "model_classes"),
+        read_table(spark, data_dir, "model_terms"),
+        _trained_model(spark, data_dir),
+    )
+    # The classes say which version is in use, so they are written last.
+    stored_terms = write_table(terms, table_path(folder, "model_terms"))
+    write_table(classes, table_path(folder, "model_classes"))
+    return newest_version(stored_terms)
+
+
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the loss on all clean articles falls, to see whether 100 iterations are enough."""
     return loss_table(spark, _all_rows(spark, data_dir).fit())
@@ -73,8 +99,7 @@ def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_penalized_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all clean articles to convergence under a penalty, and export every coefficient."""
-    model = _all_rows(spark, data_dir).fit(penalty=0.1, max_iterations=1_000)
-    return coefficient_table(spark, model)
+    return coefficient_table(spark, _all_rows(spark, data_dir).fit_to_optimum(penalty=0.1))
 
 
 def two_class_classifier(

@@ -4,14 +4,16 @@ A delivery has the header ``,title,summary,documents,categoria``; its first fiel
 """
 
 import logging
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.columns import ARTICLE_FIELDS
 from shelfmark.sources.csv_files import READ_OPTIONS
-from shelfmark.sources.storage import is_finished, require_path
-from shelfmark.sources.tables import ARTICLE_SCHEMA, write_table
+from shelfmark.sources.storage import is_finished, mounted_path, require_path
+from shelfmark.sources.tables import ARTICLE_SCHEMA, spread, write_table
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +27,7 @@ LANDED_SCHEMA = f"file_id bigint, {RECORD_SCHEMA}"
 _OPTIONS = {**READ_OPTIONS, "lineSep": "\n", "comment": "\r", "recursiveFileLookup": True}
 
 # A delivery's number is in the name of its folder (file_id=7/...) or ends its own (dump_7.csv).
-_FILE_ID = r"(?<=/file_id=)-?\d+(?=/[^/]*$)|\d+(?=\.csv$)"
+_FILE_ID = r"(?<=/file_id=)-?\d+(?=/[^/]*$)|(?:(?<=/)-)?\d+(?=\.csv$)"
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,\n]*+)'
 _FILLED_QUOTED_FIELD = r'"(?<![^,\n]")(?:[^"]++|"")++"'
@@ -35,6 +37,11 @@ _EXPECTED_HEADER = (
     + r"(?:\r?\n|\z)"
 )
 
+# Masked records with fewer than five fields, with more, and with the second to fifth all filled.
+_SHORT_RECORD = r"\A(?!(?:[^,]*+,){4})"
+_LONG_RECORD = r"\A(?:[^,]*+,){5}"
+_COMPLETE_RECORD = r'\A[^,]*+(?:,(?!""(?:,|\z))[^,]++){4}'
+
 
 def check_deliveries(files: DataFrame) -> DataFrame:
     """Check the header of each (``file_id``, ``content``) and count its records by shape.
@@ -53,22 +60,37 @@ def check_deliveries(files: DataFrame) -> DataFrame:
     def count_matching(pattern: str) -> Column:
         return F.size(F.filter("lines", lambda line: line.rlike(pattern))).cast("bigint")
 
-    commas = len(ARTICLE_FIELDS)
     return shapes.select(
         "file_id",
         "header_ok",
         F.size("lines").cast("bigint").alias("records"),
-        count_matching(rf"\A(?!(?:[^,]*+,){{{commas}}})").alias("short_records"),
-        count_matching(rf"\A(?:[^,]*+,){{{commas + 1}}}").alias("long_records"),
-        count_matching(rf'\A[^,]*+(?:,(?!""(?:,|\z))[^,]++){{{commas}}}').alias("complete_records"),
+        count_matching(_SHORT_RECORD).alias("short_records"),
+        count_matching(_LONG_RECORD).alias("long_records"),
+        count_matching(_COMPLETE_RECORD).alias("complete_records"),
     )
 
 
 def unpack_deliveries(files: DataFrame, folder: str) -> str:
-    """Write each (``file_id``, ``content``) as one file under the new ``folder``, and return it."""
-    writers = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select("file_id", "content").repartition(writers, "file_id")
-    spread.write.partitionBy("file_id").text(folder)
+    """Write each (``file_id``, ``content``) as one file under the new ``folder``, and return it.
+
+    Spark's own writer needs a subfolder per file. On a mounted file system, where Hadoop may start
+    a process for every file and folder it creates, the tasks write ``<file_id>.csv`` directly.
+    """
+    deliveries = files.select("file_id", "content")
+    mount = mounted_path(files.sparkSession, folder)
+    if mount is None:
+        spread(deliveries).write.partitionBy("file_id").text(folder)
+        return folder
+
+    def write_files(rows: Iterable[Row]) -> None:
+        # Readers skip hidden files, so neither a lost nor a repeated task shows them half a file.
+        for file_id, content in rows:
+            unfinished = mount / f".{file_id}-{uuid.uuid4().hex}"
+            unfinished.write_bytes(content.encode())
+            unfinished.replace(mount / f"{file_id}.csv")
+
+    mount.mkdir(parents=True)
+    deliveries.foreachPartition(write_files)
     return folder
 
 

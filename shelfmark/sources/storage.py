@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,13 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """``path`` as an ordinary path if it lies on a mounted file system, and None otherwise."""
+    file_system, hadoop_path = _resolve(spark, path)
+    location = file_system.makeQualified(hadoop_path).toUri()
+    return Path(location.getPath()) if location.getScheme() == "file" else None
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a path or glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)

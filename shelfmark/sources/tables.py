@@ -65,6 +65,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Share a table among all cores if it is stored in fewer pieces. A large one is left alone."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier table, and return the stored rows."""
     rows.write.mode("overwrite").parquet(path)

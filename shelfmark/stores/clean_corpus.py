@@ -10,6 +10,8 @@ from shelfmark.operators.cleaning import drop_incomplete
 from shelfmark.sources.batch_tables import BatchTable
 from shelfmark.sources.tables import ARTICLE_SCHEMA
 
+_SCHEMA = f"fingerprint binary, {ARTICLE_SCHEMA}, origin string"
+
 
 class CleanCorpusStore:
     """Clean articles with their ``origin``, and the fingerprint of the raw row each came from.
@@ -18,12 +20,13 @@ class CleanCorpusStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path, f"fingerprint binary, {ARTICLE_SCHEMA}, origin string")
+        self._table = BatchTable(spark, path, _SCHEMA)
 
     def merge(self, raw: DataFrame, origin: str) -> None:
         """Clean and add the complete raw articles that the store has not seen yet."""
         identity = fingerprint(*ARTICLE_FIELDS).alias("fingerprint")
-        unseen = drop_incomplete(raw).select(identity, *ARTICLE_FIELDS).dropDuplicates(["fingerprint"])
+        offered = drop_incomplete(raw).select(identity, *ARTICLE_FIELDS)
+        unseen = offered.dropDuplicates(["fingerprint"])
         if stored := self._table.batches():
             unseen = unseen.join(self._table.read(stored), "fingerprint", "left_anti")
         self._table.append(unseen.withColumns({TEXT: normalize(TEXT), "origin": F.lit(origin)}))

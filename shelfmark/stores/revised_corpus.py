@@ -65,7 +65,7 @@ class RevisedCorpus:
             self._append(articles.select(ID, *ARTICLE_FIELDS))
 
     def merge(self, revisions: DataFrame) -> int:
-        """Apply a batch of revisions, in any order and however often, and return the new version."""
+        """Apply revisions, in any order and however often, and return the new version."""
         winners = winning_revisions(revisions)
         if merges := self._merges():
             outdated = F.expr(

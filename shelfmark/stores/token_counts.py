@@ -16,6 +16,10 @@ from shelfmark.stores.revised_corpus import RevisedCorpus
 COUNT_SCHEMA = f"{CATEGORY} string, token string, occurrences bigint"
 
 
+def _totals(entries: DataFrame, amount_col: str) -> DataFrame:
+    return entries.groupBy(CATEGORY, "token").agg(F.sum(amount_col).alias("occurrences"))
+
+
 class TokenCountStore:
     """The token counts of a corpus's clean articles, stored under the corpus's version number."""
 
@@ -43,8 +47,7 @@ class TokenCountStore:
             self._table.write(count_tokens(articles, self._stop_words), version)
         elif counted < version:
             entries = self.read().unionByName(self._corrections(counted, version))
-            totals = entries.groupBy(CATEGORY, "token").agg(F.sum("occurrences").alias("occurrences"))
-            self._table.write(totals.where("occurrences > 0"), version)
+            self._table.write(_totals(entries, "occurrences").where("occurrences > 0"), version)
         return version
 
     def _corrections(self, old: int, new: int) -> DataFrame:
@@ -62,9 +65,12 @@ class TokenCountStore:
             .join(broadcast_if_small(moved.select("fingerprint")), "fingerprint", "left_semi")
         )
         sign = F.expr("int(zeroifnull(copies) + added > 0) - int(copies IS NOT NULL)")
-        flipped = moved.join(copies, "fingerprint", "left").withColumn("sign", sign).where("sign != 0")
-        tokens = explode_tokens(flipped.withColumn(TEXT, normalize(TEXT)), CATEGORY, "sign")
-        corrections = tokens.groupBy(CATEGORY, "token").agg(F.sum("sign").alias("occurrences"))
+        flipped = (
+            moved.join(copies, "fingerprint", "left")
+            .withColumns({"sign": sign, TEXT: normalize(TEXT)})
+            .where("sign != 0")
+        )
+        corrections = _totals(explode_tokens(flipped, CATEGORY, "sign"), "sign")
         return without_stop_words(corrections, self._stop_words)
 
     def changes(self, old: int, new: int) -> DataFrame:

@@ -27,5 +27,6 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 def new_articles(raw: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of each complete raw article, the first time that it comes."""
-    identified = drop_incomplete(raw).select(fingerprint(*ARTICLE_FIELDS).alias("_article"), *columns)
+    identity = fingerprint(*ARTICLE_FIELDS).alias("_article")
+    identified = drop_incomplete(raw).select(identity, *columns)
     return first_arrivals(identified, "_article").drop("_article")

@@ -1,10 +1,35 @@
 """What all streams share: a folder with a stored table and the progress that lets them resume."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# The state grows with the corpus, so it belongs in RocksDB on disk and not on the executors' heap.
+# The files of a batch are looked up by 64 tasks rather than by one task each.
+_STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, and leave them open again afterwards."""
+    open_settings = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, _STREAM_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
 
 class LiveTable(ABC):
     """A stored table that a stream keeps current.
@@ -38,16 +63,18 @@ class LiveTable(ABC):
     def start(self, source: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Follow ``source`` at an interval such as ``"5 minutes"``, or else to its present end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes(source)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .start()
         )
+        with _stream_defaults(self.spark):
+            return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the table."""
-        self.start(source).awaitTermination()
+        with _stream_defaults(self.spark):
+            self.start(source).awaitTermination()
         return self.read()

@@ -8,7 +8,6 @@ from shelfmark.models.features import prepare_submissions
 from shelfmark.models.stored import MODEL_ID, StoredModel
 from shelfmark.operators.evaluation import accuracy
 from shelfmark.sources.batch_tables import BATCH, BatchTable, KeyedTable
-from shelfmark.sources.storage import materialize
 from shelfmark.streaming.arrivals import first_arrivals
 from shelfmark.streaming.live_table import LiveTable
 
@@ -33,10 +32,13 @@ class LiveCategorization(LiveTable):
         return first_arrivals(submissions, "submission_id")
 
     def store(self, changed: DataFrame, batch: int) -> None:
-        # Scoring may read its input twice, but a batch must update the stream's state only once.
-        submissions = materialize(prepare_submissions(changed).drop(SUMMARY, TEXT))
-        scored = self._model.score(submissions, ["submission_id", TITLE])
-        self._articles.write(scored.drop("prediction"), batch)
+        # Scoring may read its input twice, and each reading would go through the stream's state.
+        submissions = prepare_submissions(changed).drop(SUMMARY, TEXT).persist()
+        try:
+            scored = self._model.score(submissions, ["submission_id", TITLE])
+            self._articles.write(scored.drop("prediction"), batch)
+        finally:
+            submissions.unpersist()
 
     def read(self) -> DataFrame:
         return self._articles.read().drop(BATCH)
