@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY
+from shelfmark.concurrency import concurrently
 from shelfmark.models.classifier import TrainingSet
-from shelfmark.models.experiments import concurrently
 from shelfmark.models.features import assemble_content
 from shelfmark.models.inspection import influential_tokens
 from shelfmark.operators import evaluation, sizes, tokens
@@ -66,10 +66,10 @@ def run_analysis(
         **model_reports(articles, model_stop_words),
     }
 
-    def deliver(name: str) -> tuple[str, DataFrame]:
-        return name, write_table(reports[name], f"{destination}/reports/{name}")
+    def deliver(name: str) -> DataFrame:
+        return write_table(reports[name], f"{destination}/reports/{name}")
 
-    return dict(concurrently(spark, deliver, reports))
+    return concurrently(spark, deliver, reports)
 
 
 def summarize(reports: Reports) -> DataFrame:

@@ -17,6 +17,7 @@ from shelfmark.operators.stop_words import profile_stop_words
 from shelfmark.sources.catalog import publish_corpus
 from shelfmark.sources.csv_files import write_csv
 from shelfmark.sources.deliveries import land_deliveries, read_deliveries, stream_deliveries
+from shelfmark.sources.storage import require_apart
 from shelfmark.sources.tables import read_parquet, write_table
 from shelfmark.stores.clean_corpus import CleanCorpusStore
 from shelfmark.stores.revised_corpus import RevisedCorpus
@@ -25,6 +26,7 @@ from shelfmark.streaming.corpus import LiveCleanCorpus
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 50
+_OUTPUT_HELP = "write Parquet here instead of showing the result"
 
 
 def _deliver(result: DataFrame, destination: str | None = None) -> None:
@@ -34,6 +36,12 @@ def _deliver(result: DataFrame, destination: str | None = None) -> None:
         result.show(_SHOWN_ROWS, truncate=80)
 
 
+def _source_table(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.destination:
+        require_apart(spark, args.source, args.destination)
+    return read_parquet(spark, args.source)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land delivered CSV files once as a raw Parquet table."""
     land_deliveries(spark, args.source, args.destination, force=args.force)
@@ -41,17 +49,17 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """Clean a raw Parquet table."""
-    store_clean_corpus(read_parquet(spark, args.source), args.destination)
+    store_clean_corpus(_source_table(spark, args), args.destination)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a Parquet table of articles as multi-line CSV."""
-    write_csv(read_parquet(spark, args.source).select(*ARTICLE_FIELDS), args.destination)
+    write_csv(_source_table(spark, args).select(*ARTICLE_FIELDS), args.destination)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Save a Parquet table of articles as a named catalog table."""
-    publish_corpus(read_parquet(spark, args.source), args.name, path=args.path)
+    publish_corpus(_source_table(spark, args), args.name, path=args.destination)
 
 
 def _sample(spark: SparkSession, args: Arguments) -> None:
@@ -72,14 +80,14 @@ def _top_tokens(spark: SparkSession, args: Arguments) -> None:
     if stop_words is None:
         stop_words = profile_stop_words(args.language)
     maps = tokens.top_token_maps(
-        read_parquet(spark, args.source),
+        _source_table(spark, args),
         top_k=args.top,
         min_count=args.min_count,
         stop_words=[*stop_words, *args.extra_stop_words],
         category_col=args.category_column,
         text_col=args.text_column,
     )
-    _deliver(maps.orderBy(args.category_column), args.output)
+    _deliver(maps.orderBy(args.category_column), args.destination)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -94,7 +102,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _categorize(spark: SparkSession, args: Arguments) -> None:
     """Name the category of each article in a Parquet table with a saved model."""
-    articles = prepare_submissions(read_parquet(spark, args.source))
+    articles = prepare_submissions(_source_table(spark, args))
     named = TextClassifier.load(args.model).categorize(articles)
     write_table(named.drop(SUMMARY, TEXT, CONTENT, "probabilities"), args.destination)
 
@@ -125,7 +133,9 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job on a data folder."""
-    _deliver(plans.jobs()[args.job](spark, args.data_dir), args.output)
+    if args.destination:
+        require_apart(spark, args.data_dir, args.destination)
+    _deliver(plans.jobs()[args.job](spark, args.data_dir), args.destination)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -144,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     command("clean", _clean, "source", "destination")
     command("export", _export, "source", "destination")
     publish = command("publish", _publish, "source", "name")
-    publish.add_argument("--path", help="folder for the table's files instead of the warehouse")
+    publish.add_argument("--path", dest="destination", help="a folder instead of the warehouse")
 
     sample = command("sample", _sample, "source", "destination")
     sample.add_argument("--rows-per-category", type=int, default=sampling.ROWS_PER_CATEGORY)
@@ -159,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     top.add_argument("--extra-stop-words", nargs="*", default=[])
     top.add_argument("--category-column", default=CATEGORY)
     top.add_argument("--text-column", default=TEXT)
-    top.add_argument("--output", help="write Parquet here instead of showing the result")
+    top.add_argument("--output", dest="destination", help=_OUTPUT_HELP)
 
     train = command("train", _train, "source", "model")
     train.add_argument("--vocab-size", type=int, default=VOCAB_SIZE)
@@ -178,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=sorted(plans.jobs()), metavar="job", help="%(choices)s")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="write Parquet here instead of showing the result")
+    run.add_argument("--output", dest="destination", help=_OUTPUT_HELP)
     return parser
 
 

@@ -6,7 +6,6 @@ used one never has, since term counts are not negative.
 
 import sys
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +22,34 @@ NEWCOMERS = -1
 _DECIMALS = 12
 
 
-class _UnitVectors(NamedTuple):
-    """A batch of non-empty sparse vectors, scaled to length 1, with one entry per held term."""
+class _UnitVectors:
+    """A batch of non-empty sparse vectors, scaled to length 1 and laid end to end."""
 
-    categories: np.ndarray
-    rows: np.ndarray
-    terms: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "_UnitVectors":
-        indices = batch["term_indices"]
-        rows = np.repeat(np.arange(batch.num_rows), indices.value_lengths().to_numpy())
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.categories = batch["category_index"].to_numpy().astype(np.intp)
+        self._terms = batch["term_indices"].flatten().to_numpy()
+        self._sizes = batch["term_indices"].value_lengths().to_numpy()
+        self._starts = np.cumsum(self._sizes) - self._sizes
         counts = batch["term_counts"].flatten().to_numpy()
-        values = counts / np.sqrt(np.bincount(rows, counts**2))[rows]
-        return cls(batch["category_index"].to_numpy(), rows, indices.flatten().to_numpy(), values)
+        self.values = counts / np.sqrt(self._per_vector(counts**2)).repeat(self._sizes)
+
+    def _per_vector(self, entries: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(entries, self._starts)
+
+    def cells(self, subtopics: np.ndarray | int, shape: tuple[int, ...]) -> np.ndarray:
+        """Where each entry belongs in a flattened categories x subtopics x terms array."""
+        first_cells = (self.categories * shape[1] + subtopics) * shape[2]
+        return first_cells.repeat(self._sizes) + self._terms
 
     def squared_distances(self, centres: np.ndarray) -> np.ndarray:
         """Vectors x subtopics, to the centres of each vector's own category."""
         squared_norms = np.einsum("cst,cst->cs", centres, centres)
         squared_norms[squared_norms == 0] = np.inf
-        matching = centres[self.categories[self.rows], :, self.terms]
-        products = np.column_stack([np.bincount(self.rows, at * self.values) for at in matching.T])
-        distances = 1 - 2 * products + squared_norms[self.categories]
+        products = [
+            self._per_vector(self.values * centres.take(self.cells(subtopic, centres.shape)))
+            for subtopic in range(centres.shape[1])
+        ]
+        distances = 1 - 2 * np.column_stack(products) + squared_norms[self.categories]
         return np.maximum(distances.round(_DECIMALS), 0)
 
     def nearest(self, centres: np.ndarray) -> np.ndarray:
@@ -61,10 +65,9 @@ def sum_members(
     """
     totals = np.zeros(np.add(centres.shape, (0, 0, 2)))
     for batch in batches:
-        vectors = _UnitVectors.of(batch)
+        vectors = _UnitVectors(batch)
         categories, subtopics = vectors.categories, vectors.nearest(centres)
-        cells = (categories[vectors.rows], subtopics[vectors.rows], vectors.terms)
-        np.add.at(totals, cells, vectors.values)
+        np.add.at(totals.reshape(-1), vectors.cells(subtopics, totals.shape), vectors.values)
         np.add.at(totals, (categories, subtopics, MEMBERS), 1)
         moved = subtopics != vectors.nearest(previous)
         np.add.at(totals, (categories, subtopics, NEWCOMERS), moved)
@@ -77,7 +80,7 @@ def place_members(
 ) -> Iterator[pa.RecordBatch]:
     """Give each vector its nearest centre's ``slot`` and its ``distance`` to that slot's mean."""
     for batch in batches:
-        vectors = _UnitVectors.of(batch)
+        vectors = _UnitVectors(batch)
         slots = vectors.nearest(centres)
         distances = vectors.squared_distances(means)[np.arange(batch.num_rows), slots]
         placed = batch.drop_columns(["category_index", "term_indices", "term_counts"])

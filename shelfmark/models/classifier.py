@@ -6,7 +6,7 @@ scores rows where they lie, in a batch or in a stream.
 """
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT
 from shelfmark.models import features
-from shelfmark.models.features import COUNTS, SCALED, TOKENS, VOCAB_SIZE
+from shelfmark.models.features import SCALED, TOKENS, VOCAB_SIZE
 from shelfmark.operators.bounds import collect_bounded
 from shelfmark.operators.cleaning import drop_incomplete
 from shelfmark.operators.stop_words import StopWords, language_stop_words
@@ -164,11 +164,10 @@ class TrainingSet:
     Any number of models can be fitted from one training set without reading the text again.
     """
 
-    vectors: DataFrame
+    counts: DataFrame
     class_sizes: dict[str, int]
     vocabulary: list[str]
     scaler: StandardScalerModel
-    tasks: int
 
     @classmethod
     def learn(
@@ -179,32 +178,40 @@ class TrainingSet:
         vocab_size: int = VOCAB_SIZE,
         label_col: str = CATEGORY,
     ) -> Self:
-        """Learn from the ``content`` and ``label_col`` of ``examples``, which are read thrice.
+        """Learn from the ``content`` and ``label_col`` of ``examples``, which are read twice.
 
         The default stop list is Spark's plain English one.
         """
         labelled = drop_incomplete(examples, [CONTENT, label_col]).select(
             CONTENT, F.col(label_col).cast("string").alias(CATEGORY)
         )
-        classes = sorted(collect_bounded(features.index_labels(labelled), MAX_CLASSES, "classes"))
-        if not classes:
-            raise ValueError("There are no labelled rows to train on.")
-        class_sizes = {row[CATEGORY]: row.documents_cnt for row in classes}
-
         stop_words = language_stop_words() if stop_words is None else stop_words
         vocabulary = features.learn_vocabulary(labelled, stop_words, size=vocab_size)
+        counts = materialize(features.count_terms(labelled, vocabulary))
 
-        tasks = _solver_tasks(examples.sparkSession, sum(class_sizes.values()))
-        indexer = StringIndexerModel.from_labels(list(class_sizes), CATEGORY, _CLASS)
-        counted = features.count_terms(indexer.transform(labelled), vocabulary)
-        vectors = materialize(counted.select(_CLASS, COUNTS)).coalesce(tasks)
-        return cls(vectors, class_sizes, vocabulary, features.fit_scaler(vectors), tasks)
+        classes = sorted(collect_bounded(features.index_labels(counts), MAX_CLASSES, "classes"))
+        if not classes:
+            raise ValueError("There are no labelled rows to train on.")
+        class_sizes = {row[CATEGORY]: row.documents_cnt for row in classes}
+        return cls(counts, class_sizes, vocabulary, features.fit_scaler(counts))
 
     @property
     def size(self) -> int:
         """The number of examples."""
         return sum(self.class_sizes.values())
 
+    def narrowed(self, vocab_size: int) -> Self:
+        """What :meth:`learn` would give with a smaller vocabulary, without reading the text."""
+        if vocab_size >= len(self.vocabulary):
+            return self
+        counts = materialize(features.keep_first_terms(self.counts, vocab_size))
+        vocabulary, scaler = self.vocabulary[:vocab_size], features.fit_scaler(counts)
+        return replace(self, counts=counts, vocabulary=vocabulary, scaler=scaler)
+
+    def _scaled(self) -> DataFrame:
+        indexer = StringIndexerModel.from_labels(list(self.class_sizes), CATEGORY, _CLASS)
+        return self.scaler.transform(indexer.transform(self.counts))
+
     def fit(
         self,
         *,
@@ -220,6 +227,8 @@ class TrainingSet:
         ``balanced`` weights the examples so that every class counts the same. ``binary`` fits
         one set of coefficients for two classes instead of one set per class.
         """
+        spark = self.counts.sparkSession
+        tasks = _solver_tasks(spark, self.size)
         regression = LogisticRegression(
             featuresCol=SCALED,
             labelCol=_CLASS,
@@ -230,9 +239,9 @@ class TrainingSet:
             regParam=penalty,
             maxIter=max_iterations,
             tol=tolerance,
-            aggregationDepth=max(2, math.ceil(math.log(self.tasks, _GRADIENTS_PER_MERGE))),
+            aggregationDepth=max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))),
         )
-        scaled = self.scaler.transform(self.vectors)
+        scaled = self._scaled().coalesce(tasks)
         if balanced:
             even_share = self.size / len(self.class_sizes)
             weights = F.lit([even_share / size for size in self.class_sizes.values()])
@@ -243,7 +252,7 @@ class TrainingSet:
         losses = _take_losses(fitted)
         stages = [
             Tokenizer(inputCol=CONTENT, outputCol=TOKENS),
-            features.term_counter(self.vectors.sparkSession, self.vocabulary),
+            features.term_counter(spark, self.vocabulary),
             self.scaler,
             fitted,
             IndexToString(inputCol=_WINNER, outputCol="predicted", labels=list(self.class_sizes)),
@@ -260,7 +269,7 @@ class TrainingSet:
         )
         sums = ", ".join(f"sum(value * errors[{label}])" for label in range(len(model.labels)))
         slopes = (
-            model.regression.transform(self.scaler.transform(self.vectors))
+            model.regression.transform(self._scaled())
             .withColumn("errors", errors)
             .select("errors", F.inline(entries).alias("term_index", "value"))
             .groupBy("term_index")

@@ -4,18 +4,17 @@ The functions take examples such as :func:`split_corpus` gives: ``content``, a c
 ``split``. They are read many times, so they should be materialized.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT, ID, SUMMARY, TEXT, TITLE
+from shelfmark.concurrency import concurrently
 from shelfmark.models.classifier import TextClassifier, TrainingSet
 from shelfmark.models.features import VOCAB_SIZE, assemble_content
 from shelfmark.operators.cleaning import clean_articles
@@ -24,9 +23,6 @@ from shelfmark.operators.sampling import TEST, assign_folds, assign_split, train
 from shelfmark.operators.stop_words import StopWords, stop_tokens
 from shelfmark.sources.storage import materialize
 
-# One fit alternates between work on the executors and a solver step that leaves them idle.
-_CONCURRENT_FITS = 6
-
 
 class Setting(NamedTuple):
     """One point of the search grid."""
@@ -43,16 +39,6 @@ class Tuning(NamedTuple):
     model: TextClassifier
 
 
-def concurrently[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit the Spark jobs of several independent pieces of work side by side."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        # Wrapped once per item, so that no two threads share one set of job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]
-
-
 def split_corpus(raw: DataFrame, *, label_col: str = CATEGORY) -> DataFrame:
     """Clean raw articles into materialized examples: id if any, label, ``split``, ``content``."""
     fields = [TITLE, SUMMARY, TEXT, label_col]
@@ -98,7 +84,7 @@ def compare_stop_word_removal(examples: DataFrame, stop_words: StopWords) -> Dat
         stop_terms = model.term_table(spark).join(stop, "token", "left_semi").count()
         return metrics.withColumns({"variant": F.lit(variant), "stop_terms": F.lit(stop_terms)})
 
-    return reduce(DataFrame.unionByName, concurrently(spark, run, variants))
+    return reduce(DataFrame.unionByName, concurrently(spark, run, variants).values())
 
 
 def compare_text_fields(
@@ -110,7 +96,8 @@ def compare_text_fields(
         _, metrics = train_and_measure(assemble_content(articles, variants[variant]), stop_words)
         return metrics.withColumn("text_field", F.lit(variant))
 
-    return reduce(DataFrame.unionByName, concurrently(articles.sparkSession, run, variants))
+    results = concurrently(articles.sparkSession, run, variants)
+    return reduce(DataFrame.unionByName, results.values())
 
 
 def compare_class_weighting(examples: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -127,7 +114,7 @@ def compare_class_weighting(examples: DataFrame, stop_words: StopWords) -> DataF
     sizes = examples.groupBy(CATEGORY).agg(
         F.count("*").alias("documents_cnt"), F.count_if(F.col("split") == TEST).alias("test_rows")
     )
-    plain, balanced = concurrently(examples.sparkSession, recall, variants)
+    plain, balanced = concurrently(examples.sparkSession, recall, variants).values()
     return sizes.join(plain, CATEGORY, "left").join(balanced, CATEGORY, "left")
 
 
@@ -141,7 +128,7 @@ def tune(
 ) -> Tuning:
     """Choose vocabulary size and penalty by cross-validated weighted F1, then refit on ``train``.
 
-    Vocabulary and scaling are learned anew without each measured fold; the penalties share them.
+    Vocabulary and scaling are learned anew without each measured fold.
     Ties go to the smaller vocabulary and then to the lower penalty.
     """
     spark = train.sparkSession
@@ -151,21 +138,20 @@ def tune(
         raise ValueError("There are too few rows to cross-validate.")
     settings = [Setting(*point) for point in product(sorted(vocab_sizes), sorted(penalties))]
 
-    def learn(key: tuple[int, int]) -> TrainingSet:
-        vocab_size, fold = key
-        return TrainingSet.learn(folded.where(f"fold != {fold}"), stop_words, vocab_size=vocab_size)
+    def learn_without(fold: int) -> dict[int, TrainingSet]:
+        others = folded.where(f"fold != {fold}")
+        widest = TrainingSet.learn(others, stop_words, vocab_size=max(vocab_sizes))
+        return {size: widest.narrowed(size) for size in vocab_sizes}
 
-    keys = list(product(vocab_sizes, filled_folds))
-    training_sets = dict(zip(keys, concurrently(spark, learn, keys), strict=True))
+    training_sets = concurrently(spark, learn_without, filled_folds)
 
     def fold_f1(trial: tuple[Setting, int]) -> float:
         setting, fold = trial
-        model = training_sets[setting.vocab_size, fold].fit(penalty=setting.penalty)
+        model = training_sets[fold][setting.vocab_size].fit(penalty=setting.penalty)
         return measure(model, folded.where(f"fold = {fold}")).first().f1
 
     # The slowest fits, those with the large vocabulary, start first.
-    trials = list(product(reversed(settings), filled_folds))
-    f1 = dict(zip(trials, concurrently(spark, fold_f1, trials), strict=True))
+    f1 = concurrently(spark, fold_f1, product(reversed(settings), filled_folds))
     scores = {setting: fmean(f1[setting, fold] for fold in filled_folds) for setting in settings}
     chosen = max(settings, key=scores.get)
     refit = TrainingSet.learn(train, stop_words, vocab_size=chosen.vocab_size)

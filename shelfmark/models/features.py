@@ -8,7 +8,12 @@ token, and then handed to the stock ``CountVectorizerModel``.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, StandardScaler, StandardScalerModel
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    StandardScaler,
+    StandardScalerModel,
+    VectorSlicer,
+)
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +107,11 @@ def terms_of(counter: CountVectorizerModel) -> list[str]:
     return [term for term in counter.vocabulary if term != _NO_TERM]
 
 
+def _state_only_width(counts: DataFrame, terms: int) -> DataFrame:
+    """Drop Spark ML's description of every single term, which each task would have to carry."""
+    return counts.withMetadata(COUNTS, {"ml_attr": {"num_attrs": max(terms, 1)}})
+
+
 def count_terms(
     examples: DataFrame,
     vocabulary: Sequence[str],
@@ -112,9 +122,14 @@ def count_terms(
     """Replace ``text_col`` with ``counts``, its sparse vector of term counts."""
     tokenized = examples.withColumn(TOKENS, split(text_col))
     counted = term_counter(examples.sparkSession, vocabulary).transform(tokenized)
-    # The stage describes every single term in the column's metadata, which each task would carry.
-    width = {"ml_attr": {"num_attrs": max(len(vocabulary), 1)}}
-    return counted.withMetadata(COUNTS, width).drop(text_col, TOKENS)
+    return _state_only_width(counted, len(vocabulary)).drop(text_col, TOKENS)
+
+
+def keep_first_terms(counts: DataFrame, terms: int) -> DataFrame:
+    """Cut the vectors in ``counts`` down to their first, and so most frequent, ``terms``."""
+    slicer = VectorSlicer(inputCol="_all_counts", outputCol=COUNTS, indices=list(range(terms)))
+    sliced = slicer.transform(counts.withColumnRenamed(COUNTS, "_all_counts"))
+    return _state_only_width(sliced, terms).drop("_all_counts")
 
 
 def fit_scaler(counts: DataFrame) -> StandardScalerModel:

@@ -38,6 +38,11 @@ def _with_centres(
     return vectors.mapInArrow(lambda batches: step(batches, *shared.value), schema)
 
 
+def _fetch(vectors: DataFrame, chosen: DataFrame) -> list[Row]:
+    """The vectors of chosen ids, of which there is at most one per centre."""
+    return vectors.join(F.broadcast(chosen), ID).collect()
+
+
 def _set_centre(centres: np.ndarray, slot: int, article: Row) -> None:
     counts = np.array(article.term_counts)
     centres[article.category_index, slot, article.term_indices] = counts / np.linalg.norm(counts)
@@ -56,7 +61,7 @@ def _seed_centres(vectors: DataFrame, shape: tuple[int, int, int], seed: int) ->
         .where(F.col("turn") <= shape[1])
     )
     centres = np.zeros(shape)
-    for article in vectors.join(F.broadcast(drawn), ID).collect():
+    for article in _fetch(vectors, drawn):
         _set_centre(centres, article.turn - 1, article)
     return centres
 
@@ -80,7 +85,7 @@ def _refill(vectors: DataFrame, means: np.ndarray, emptied: np.ndarray) -> None:
     """Restart one emptied subtopic per category at the article farthest from all the others."""
     placed = _place_members(vectors, means, means)
     farthest = top_per_group(placed, [CATEGORY], [F.desc("distance"), ID], 1).select(ID)
-    for article in vectors.join(F.broadcast(farthest), ID).collect():
+    for article in _fetch(vectors, farthest):
         if emptied[article.category_index].any():
             _set_centre(means, emptied[article.category_index].argmax(), article)
 

@@ -10,7 +10,7 @@ from shelfmark.functions.hashing import seeded_bucket, seeded_order
 from shelfmark.operators.bounds import broadcast_if_small
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.sources.csv_files import read_csv, write_csv
-from shelfmark.sources.storage import materialize
+from shelfmark.sources.storage import materialize, require_apart
 from shelfmark.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
@@ -69,6 +69,7 @@ def write_balanced_sample(
     The files hold the four article fields and replace an earlier sample. ``source_format`` is
     ``parquet`` or ``csv``. A missing source raises ``FileNotFoundError``.
     """
+    require_apart(spark, source, destination)
     read = {"parquet": read_parquet, "csv": read_csv}[source_format]
     sample = materialize(balanced_sample(read(spark, source), rows_per_category, seed=seed))
     write_csv(sample.orderBy(CATEGORY, "draw").select(*ARTICLE_FIELDS), destination)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfmark.columns import ID, INDEX_COLUMNS
+from shelfmark.sources.storage import require_replaceable
 
 
 def publish_corpus(articles: DataFrame, name: str, *, path: str | None = None) -> DataFrame:
@@ -12,6 +13,7 @@ def publish_corpus(articles: DataFrame, name: str, *, path: str | None = None) -
     """
     writer = articles.drop(ID, *INDEX_COLUMNS).write.format("parquet").mode("overwrite")
     if path is not None:
+        require_replaceable(articles.sparkSession, path)
         writer = writer.option("path", path)
     writer.saveAsTable(name)
     return articles.sparkSession.table(name)

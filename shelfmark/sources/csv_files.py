@@ -7,7 +7,7 @@ Large corpora should come as many files and be converted to Parquet once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmark.sources.storage import require_path
+from shelfmark.sources.storage import require_path, require_replaceable
 
 # The quote is the only character that escapes anything. Backslashes and NULs are ordinary text.
 READ_OPTIONS = {
@@ -46,9 +46,10 @@ def read_csv(
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of what ``path`` held, and return them as the files read back.
+    """Write ``rows`` in place of an earlier output, and return them as the files read back.
 
     Every value comes back as it was, except that empty strings come back null.
     """
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema, line_ending=_WRITE_OPTIONS["lineSep"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import ARTICLE_FIELDS
 from shelfmark.sources.csv_files import READ_OPTIONS
-from shelfmark.sources.storage import is_finished, mounted_path, require_path
+from shelfmark.sources.storage import is_finished, mounted_path, require_apart, require_path
 from shelfmark.sources.tables import ARTICLE_SCHEMA, spread, write_table
 
 log = logging.getLogger(__name__)
@@ -134,4 +134,5 @@ def land_deliveries(
     if not force and is_finished(spark, destination):
         log.info("Reusing the finished load at %s", destination)
         return spark.read.schema(LANDED_SCHEMA).parquet(destination)
+    require_apart(spark, source, destination)
     return write_table(read_deliveries(spark, source), destination)

@@ -12,6 +12,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark writes this marker last, once every file of a table is in place.
 FINISHED_MARKER = "_SUCCESS"
 
+# What a finished or interrupted Spark write leaves in its folder.
+_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -67,6 +70,27 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Nothing to read at {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is free or holds only an earlier Spark output.
+
+    Spark's overwrite mode would empty any folder, so a mistyped path must not get that far.
+    """
+    file_system, folder = _resolve(spark, path)
+    if not file_system.exists(folder):
+        return
+    written_by_spark = file_system.globStatus(folder.suffix(f"/{_SPARK_OUTPUT}")) or []
+    if len(file_system.listStatus(folder)) > len(written_by_spark):
+        raise FileExistsError(f"{path} holds files that Spark did not write; not replacing them.")
+
+
+def require_apart(spark: SparkSession, source: str, destination: str) -> None:
+    """Raise ``ValueError`` if either path lies within the other."""
+    qualified = [_resolve(spark, path) for path in (source, destination)]
+    outer, inner = sorted(f"{system.makeQualified(path).toString()}/" for system, path in qualified)
+    if inner.startswith(outer):
+        raise ValueError(f"The destination {destination} overlaps the source {source}.")
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end. A folder that merely exists may be half full."""
     file_system, marker = _resolve(spark, f"{path}/{FINISHED_MARKER}")

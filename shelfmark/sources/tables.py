@@ -6,7 +6,7 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.sources.storage import require_path
+from shelfmark.sources.storage import require_path, require_replaceable
 
 ARTICLE_SCHEMA = "title string, summary string, documents string, categoria string"
 
@@ -73,5 +73,6 @@ def spread(table: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier table, and return the stored rows."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

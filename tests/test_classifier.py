@@ -58,6 +58,14 @@ def test_classes_and_terms_are_ordered_by_frequency_and_then_by_name(labelled):
         assert learned.vocabulary == ["z", "x"]
 
 
+def test_narrowing_equals_learning_a_smaller_vocabulary(examples):
+    narrowed = TrainingSet.learn(examples).narrowed(9)
+    learned = TrainingSet.learn(examples, vocab_size=9)
+    assert narrowed.vocabulary == learned.vocabulary
+    assert list(narrowed.scaler.std) == pytest.approx(list(learned.scaler.std))
+    assert_same_rows(narrowed.counts, learned.counts)
+
+
 def test_scaling_divides_by_the_sample_deviation_and_zeroes_constants(labelled):
     rows = labelled(("a b", "1"), ("a a a b", "2"), ("b", "3"))
     entries = features.scaled_entries(features.count_terms(rows, ["a", "b"]), ["a", "b"])

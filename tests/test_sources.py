@@ -11,6 +11,7 @@ from shelfmark.sources import deliveries, storage
 from shelfmark.sources.batch_tables import BatchTable, KeyedTable
 from shelfmark.sources.catalog import publish_corpus
 from shelfmark.sources.csv_files import read_csv, write_csv
+from shelfmark.sources.tables import write_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.corpora import HEADER, to_arrow
 
@@ -127,6 +128,23 @@ def test_a_load_that_stopped_midway_is_done_again(spark, tmp_path):
     assert deliveries.land_deliveries(spark, source, str(tmp_path / "raw")).count() == 1
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_load_never_replaces_its_own_source(spark, tmp_path):
+    source = deliver(tmp_path / "in", "1,t,s,d,c")
+    storage.require_apart(spark, source, f"{source}-landed")
+    for destination in (source, str(tmp_path), f"file:{source}/landed"):
+        with pytest.raises(ValueError, match="overlaps"):
+            deliveries.land_deliveries(spark, source, destination)
+
+
 def test_publishing_again_does_not_double_the_rows(spark, articles):
     rows = [("t", None, "", "c")] * 2
     publish_corpus(articles(*rows), "published")
