@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY
 from shelfmark.concurrency import concurrently
-from shelfmark.models.classifier import TrainingSet
 from shelfmark.models.features import assemble_content
 from shelfmark.models.inspection import influential_tokens
+from shelfmark.models.training import TrainingSet
 from shelfmark.operators import evaluation, sizes, tokens
 from shelfmark.operators.cleaning import store_clean_corpus
 from shelfmark.operators.sampling import assign_split, train_and_test
@@ -31,7 +31,7 @@ def profile_reports(articles: DataFrame, stop_words: StopWords | None = None) ->
 
 def model_reports(articles: DataFrame, stop_words: StopWords | None = None) -> Reports:
     """Train one model on one split, and give its metrics, confusion table and top tokens."""
-    train, test = train_and_test(materialize(assemble_content(assign_split(articles))))
+    train, test = train_and_test(assemble_content(assign_split(articles)))
     model = TrainingSet.learn(train, stop_words).fit()
     scored = materialize(model.predict(test).select(CATEGORY, "predicted"))
     return {

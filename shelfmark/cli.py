@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import analysis, plans
 from shelfmark.columns import ARTICLE_FIELDS, CATEGORY, CONTENT, SUMMARY, TEXT
-from shelfmark.models import experiments
 from shelfmark.models.classifier import TextClassifier
+from shelfmark.models.experiments import train_and_measure
 from shelfmark.models.features import VOCAB_SIZE, prepare_submissions
+from shelfmark.models.training import split_corpus
 from shelfmark.operators import sampling, tokens
 from shelfmark.operators.cleaning import store_clean_corpus
 from shelfmark.operators.stop_words import profile_stop_words
@@ -92,10 +93,8 @@ def _top_tokens(spark: SparkSession, args: Arguments) -> None:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Clean a raw Parquet table, train on 80% of it, save the model and show its test metrics."""
-    examples = experiments.split_corpus(read_parquet(spark, args.source), label_col=args.label)
-    model, metrics = experiments.train_and_measure(
-        examples, vocab_size=args.vocab_size, label_col=args.label
-    )
+    examples = split_corpus(read_parquet(spark, args.source), label_col=args.label)
+    model, metrics = train_and_measure(examples, vocab_size=args.vocab_size, label_col=args.label)
     model.save(args.model)
     _deliver(metrics)
 

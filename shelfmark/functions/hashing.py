@@ -22,6 +22,12 @@ def seeded_order(key: Column | str, seed: int | str) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), key))
 
 
+def seeded_fraction(key: Column | str, seed: int | str) -> Column:
+    """A number strictly between 0 and 1, drawn evenly by seed and ``key`` alone."""
+    draw = F.conv(F.substring(seeded_order(key, seed), 1, 13), 16, 10).cast("bigint")
+    return (draw + 0.5) / 16**13
+
+
 def seeded_bucket(key: Column | str, seed: int | str, buckets: int) -> Column:
     """A bucket from 0 to ``buckets - 1``, drawn evenly by seed and ``key`` alone."""
     draw = F.conv(F.substring(seeded_order(key, seed), 1, 8), 16, 10).cast("bigint")

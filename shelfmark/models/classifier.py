@@ -1,50 +1,27 @@
-"""The bag-of-words classifier: logistic regression on scaled term counts.
+"""A trained category classifier: applying it, saving it and exporting it as tables.
 
-Training reads the text twice, once for the vocabulary and once to vectorise it. The solver then
-iterates over the stored vectors alone. The result is a plain Spark ML ``PipelineModel``, which
-scores rows where they lie, in a batch or in a stream.
+It is a plain Spark ML ``PipelineModel`` inside, which scores rows where they lie, in a batch or in
+a stream. :mod:`shelfmark.models.training` makes one.
 """
 
-import math
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    IndexToString,
-    StandardScalerModel,
-    StringIndexerModel,
-    Tokenizer,
-)
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StandardScalerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT
 from shelfmark.models import features
-from shelfmark.models.features import SCALED, TOKENS, VOCAB_SIZE
-from shelfmark.operators.bounds import collect_bounded
-from shelfmark.operators.cleaning import drop_incomplete
-from shelfmark.operators.stop_words import StopWords, language_stop_words
-from shelfmark.sources.storage import materialize
 
-MAX_CLASSES = 2_000
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-6
-
-_MIN_ROWS_PER_TASK = 3_000
-_MAX_ROWS_PER_TASK = 1_000_000
-_GRADIENTS_PER_MERGE = 32
-
-_CLASS = "_class"
-_WEIGHT = "_weight"
-_CHANCES = "_chances"
-_WINNER = "_winner"
+# The pipeline's column with the vector of class probabilities.
+CHANCES = "_chances"
 
 
 @dataclass(frozen=True)
@@ -89,7 +66,7 @@ class TextClassifier:
         """Add ``predicted``, its ``probability``, and all ``probabilities`` in label order."""
         scored = self.pipeline.transform(rows.fillna("", [CONTENT]))
         named = scored.select(
-            *rows.columns, "predicted", vector_to_array(_CHANCES).alias("probabilities")
+            *rows.columns, "predicted", vector_to_array(CHANCES).alias("probabilities")
         )
         return named.withColumn("probability", F.array_max("probabilities"))
 
@@ -135,182 +112,19 @@ class TextClassifier:
             )
         )
 
-
-def _solver_tasks(spark: SparkSession, rows: int) -> int:
-    """How many tasks share the vectors: one per core, unless they would be tiny or huge.
-
-    In every iteration each task returns a dense gradient of classes x terms numbers, so tasks
-    beyond what keeps the cores busy only add traffic.
-    """
-    busy = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(busy, math.ceil(rows / _MAX_ROWS_PER_TASK))
-
-
-def _take_losses(fitted: LogisticRegressionModel) -> list[float]:
-    """Read the training summary's losses, then detach the summary from the model.
-
-    A summary travels to every scoring task, and that of a two-class model holds the session,
-    which Spark 4.1 can no longer serialise once the session has used an ``Observation``.
-    """
-    losses = list(fitted.summary.objectiveHistory)
-    fitted._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
-    return losses
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Vectorised examples with the classes, vocabulary and scaling that were learned from them.
-
-    Any number of models can be fitted from one training set without reading the text again.
-    """
-
-    counts: DataFrame
-    class_sizes: dict[str, int]
-    vocabulary: list[str]
-    scaler: StandardScalerModel
-
-    @classmethod
-    def learn(
-        cls,
-        examples: DataFrame,
-        stop_words: StopWords | None = None,
-        *,
-        vocab_size: int = VOCAB_SIZE,
-        label_col: str = CATEGORY,
-    ) -> Self:
-        """Learn from the ``content`` and ``label_col`` of ``examples``, which are read twice.
-
-        The default stop list is Spark's plain English one.
-        """
-        labelled = drop_incomplete(examples, [CONTENT, label_col]).select(
-            CONTENT, F.col(label_col).cast("string").alias(CATEGORY)
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """One row per class and term. A class's intercept has ``term_index`` -1 and no token."""
+        intercepts = self.class_table(spark).selectExpr(
+            "-1 AS term_index", "string(NULL) AS token", "label", "intercept AS coefficient"
         )
-        stop_words = language_stop_words() if stop_words is None else stop_words
-        vocabulary = features.learn_vocabulary(labelled, stop_words, size=vocab_size)
-        counts = materialize(features.count_terms(labelled, vocabulary))
-
-        classes = sorted(collect_bounded(features.index_labels(counts), MAX_CLASSES, "classes"))
-        if not classes:
-            raise ValueError("There are no labelled rows to train on.")
-        class_sizes = {row[CATEGORY]: row.documents_cnt for row in classes}
-        return cls(counts, class_sizes, vocabulary, features.fit_scaler(counts))
-
-    @property
-    def size(self) -> int:
-        """The number of examples."""
-        return sum(self.class_sizes.values())
-
-    def narrowed(self, vocab_size: int) -> Self:
-        """What :meth:`learn` would give with a smaller vocabulary, without reading the text."""
-        if vocab_size >= len(self.vocabulary):
-            return self
-        counts = materialize(features.keep_first_terms(self.counts, vocab_size))
-        vocabulary, scaler = self.vocabulary[:vocab_size], features.fit_scaler(counts)
-        return replace(self, counts=counts, vocabulary=vocabulary, scaler=scaler)
-
-    def _scaled(self) -> DataFrame:
-        indexer = StringIndexerModel.from_labels(list(self.class_sizes), CATEGORY, _CLASS)
-        return self.scaler.transform(indexer.transform(self.counts))
-
-    def fit(
-        self,
-        *,
-        penalty: float = 0.0,
-        max_iterations: int = MAX_ITERATIONS,
-        tolerance: float = TOLERANCE,
-        balanced: bool = False,
-        binary: bool = False,
-    ) -> TextClassifier:
-        """Fit a logistic regression with intercepts.
-
-        Half of ``penalty`` times the sum of the squared coefficients is added to the mean loss.
-        ``balanced`` weights the examples so that every class counts the same. ``binary`` fits
-        one set of coefficients for two classes instead of one set per class.
-        """
-        spark = self.counts.sparkSession
-        tasks = _solver_tasks(spark, self.size)
-        regression = LogisticRegression(
-            featuresCol=SCALED,
-            labelCol=_CLASS,
-            rawPredictionCol="",
-            probabilityCol=_CHANCES,
-            predictionCol=_WINNER,
-            family="binomial" if binary else "multinomial",
-            regParam=penalty,
-            maxIter=max_iterations,
-            tol=tolerance,
-            aggregationDepth=max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))),
-        )
-        scaled = self._scaled().coalesce(tasks)
-        if balanced:
-            even_share = self.size / len(self.class_sizes)
-            weights = F.lit([even_share / size for size in self.class_sizes.values()])
-            scaled = scaled.withColumn(_WEIGHT, weights[F.col(_CLASS).cast("int")])
-            # Left to itself the solver would penalise by the weighted deviations, not by ours.
-            regression.setWeightCol(_WEIGHT).setStandardization(False)
-        fitted = regression.fit(scaled)
-        losses = _take_losses(fitted)
-        stages = [
-            Tokenizer(inputCol=CONTENT, outputCol=TOKENS),
-            features.term_counter(spark, self.vocabulary),
-            self.scaler,
-            fitted,
-            IndexToString(inputCol=_WINNER, outputCol="predicted", labels=list(self.class_sizes)),
-        ]
-        return TextClassifier(PipelineModel(stages), losses)
-
-    def steepest_slope(self, model: TextClassifier, penalty: float) -> float:
-        """The largest absolute partial derivative of the unweighted, penalised mean loss."""
-        indices, values = features.sparse_parts(SCALED)
-        # The intercept is a feature at index -1 that is 1 in every row.
-        entries = F.arrays_zip(F.array_append(indices, -1), F.array_append(values, 1.0))
-        errors = F.transform(
-            vector_to_array(_CHANCES), lambda chance, at: chance - (F.col(_CLASS) == at).cast("int")
-        )
-        sums = ", ".join(f"sum(value * errors[{label}])" for label in range(len(model.labels)))
-        slopes = (
-            model.regression.transform(self._scaled())
-            .withColumn("errors", errors)
-            .select("errors", F.inline(entries).alias("term_index", "value"))
-            .groupBy("term_index")
-            .agg(F.expr(f"array({sums})"))
-        )
-        coefficients = model.regression.coefficientMatrix.toArray().T
-        gradient = np.vstack([penalty * coefficients, np.zeros(len(model.labels))])
-        for term_index, totals in slopes.collect():
-            gradient[term_index] += np.array(totals) / self.size
-        return float(np.abs(gradient).max())
-
-    def fit_to_optimum(self, *, penalty: float, max_slope: float = 1e-3) -> TextClassifier:
-        """Fit until no partial derivative of the objective exceeds ``max_slope``.
-
-        The solver stops on a flat loss, which says little about the gradient. A loose tolerance
-        mostly suffices and takes a fraction of the passes, so it is tried and checked first.
-        """
-        for tolerance in (max_slope * 1e-1, max_slope * 1e-3, max_slope * 1e-7):
-            model = self.fit(penalty=penalty, max_iterations=2_000, tolerance=tolerance)
-            if self.steepest_slope(model, penalty) <= max_slope:
-                return model
-        raise RuntimeError(f"The fit did not get within a slope of {max_slope} of its optimum.")
-
-
-def coefficient_table(spark: SparkSession, model: TextClassifier) -> DataFrame:
-    """One row per class and term. A class's intercept has ``term_index`` -1 and no token."""
-    intercepts = model.class_table(spark).selectExpr(
-        "label", "-1 AS term_index", CATEGORY, "string(NULL) AS token", "intercept AS coefficient"
-    )
-    coefficients = model.term_table(spark).select(
-        "term_index", "token", F.posexplode("coefficients").alias("label", "coefficient")
-    )
-    name = F.get(F.lit(model.labels), "label")
-    return intercepts.unionByName(coefficients.withColumn(CATEGORY, name))
-
-
-def loss_table(
-    spark: SparkSession, model: TextClassifier, iterations: int = MAX_ITERATIONS
-) -> DataFrame:
-    """The ``loss`` after each ``iteration``. Those that never ``ran`` repeat the last loss."""
-    steps = np.arange(iterations + 1, dtype=np.int32)
-    last = len(model.losses) - 1
-    losses, ran = np.array(model.losses)[np.minimum(steps, last)], steps <= last
-    return spark.createDataFrame(pa.table({"iteration": steps, "loss": losses, "ran": ran}))
+        terms = self.term_table(spark).select("term_index", "token", F.posexplode("coefficients"))
+        name = F.get(F.lit(self.labels), "label").alias(CATEGORY)
+        return intercepts.union(terms).select("label", "term_index", name, "token", "coefficient")
+
+    def loss_table(self, spark: SparkSession, iterations: int) -> DataFrame:
+        """The ``loss`` after each ``iteration``. Those that never ``ran`` repeat the last loss."""
+        if not self.losses:
+            raise ValueError("A loaded model has no training history.")
+        steps, last = np.arange(iterations + 1, dtype=np.int32), len(self.losses) - 1
+        losses, ran = np.array(self.losses)[np.minimum(steps, last)], steps <= last
+        return spark.createDataFrame(pa.table({"iteration": steps, "loss": losses, "ran": ran}))

@@ -1,7 +1,7 @@
 """Comparing classifiers on held-out rows: variants, class weights and cross-validation.
 
-The functions take examples such as :func:`split_corpus` gives: ``content``, a category and the
-``split``. They are read many times, so they should be materialized.
+The functions take examples such as :func:`shelfmark.models.training.split_corpus` gives:
+``content``, a category and the ``split``. They are read many times, so they should be stored.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,15 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.columns import CATEGORY, CONTENT, ID, SUMMARY, TEXT, TITLE
+from shelfmark.columns import CATEGORY, CONTENT
 from shelfmark.concurrency import concurrently
-from shelfmark.models.classifier import TextClassifier, TrainingSet
+from shelfmark.models.classifier import TextClassifier
 from shelfmark.models.features import VOCAB_SIZE, assemble_content
-from shelfmark.operators.cleaning import clean_articles
+from shelfmark.models.training import TrainingSet
 from shelfmark.operators.evaluation import METRICS, weighted_metrics
-from shelfmark.operators.sampling import TEST, assign_folds, assign_split, train_and_test
+from shelfmark.operators.sampling import TEST, assign_folds, train_and_test
 from shelfmark.operators.stop_words import StopWords, stop_tokens
-from shelfmark.sources.storage import materialize
 
 
 class Setting(NamedTuple):
@@ -39,13 +38,6 @@ class Tuning(NamedTuple):
     model: TextClassifier
 
 
-def split_corpus(raw: DataFrame, *, label_col: str = CATEGORY) -> DataFrame:
-    """Clean raw articles into materialized examples: id if any, label, ``split``, ``content``."""
-    fields = [TITLE, SUMMARY, TEXT, label_col]
-    relevant = raw.select(*[name for name in raw.columns if name in (ID, *fields)])
-    return materialize(assemble_content(assign_split(clean_articles(relevant, required=fields))))
-
-
 def measure(model: TextClassifier, examples: DataFrame, *, label_col: str = CATEGORY) -> DataFrame:
     """One row: the number of ``predictions`` on ``examples`` and the four weighted metrics."""
     actual = F.col(label_col).cast("string").alias("actual")
@@ -128,8 +120,8 @@ def tune(
 ) -> Tuning:
     """Choose vocabulary size and penalty by cross-validated weighted F1, then refit on ``train``.
 
-    Vocabulary and scaling are learned anew without each measured fold.
-    Ties go to the smaller vocabulary and then to the lower penalty.
+    Vocabulary and scaling are learned anew without each measured fold. Ties go to the smaller
+    vocabulary and then to the lower penalty.
     """
     spark = train.sparkSession
     folded = assign_folds(train, folds)

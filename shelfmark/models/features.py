@@ -25,6 +25,7 @@ from shelfmark.operators.tokens import Splitter, explode_tokens
 from shelfmark.sources.storage import materialize
 
 VOCAB_SIZE = 10_000
+MAX_CLASSES = 2_000
 
 TOKENS = "tokens"
 COUNTS = "counts"

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT
 from shelfmark.functions.text import tokenize
-from shelfmark.models.classifier import MAX_CLASSES, TextClassifier
+from shelfmark.models.classifier import TextClassifier
+from shelfmark.models.features import MAX_CLASSES
 from shelfmark.operators.bounds import collect_bounded, join_lookup
 
 MODEL_ID = "model_id"

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.columns import ARTICLE_FIELDS, CATEGORY, ID
-from shelfmark.functions.hashing import seeded_bucket, seeded_order
+from shelfmark.functions.hashing import seeded_bucket, seeded_fraction, seeded_order
 from shelfmark.operators.bounds import broadcast_if_small
+from shelfmark.operators.cleaning import collapse_copies, require_columns
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.sources.csv_files import read_csv, write_csv
 from shelfmark.sources.storage import materialize, require_apart
@@ -28,6 +29,24 @@ def _row_key(rows: DataFrame, id_col: str) -> Column:
     return F.col(id_col) if id_col in rows.columns else F.to_json(F.struct("*"))
 
 
+def _lots_without_ids(rows: DataFrame, at_most: int, seed: int) -> DataFrame:
+    """Give a ``_lot`` to rows that only their values tell apart, as if every copy drew its own.
+
+    Only the lowest ``at_most`` lots of a group of copies can win. They are generated directly:
+    the gaps between n sorted exponential draws are exponential with rates n, n - 1, and so on.
+    """
+    groups = collapse_copies(rows).withColumn("_key", F.md5(F.to_json(F.struct("*"))))
+    contenders = F.sequence(F.lit(0), F.least("copies", F.lit(at_most)) - 1)
+    copies = groups.withColumn("_copy", F.explode(contenders))
+
+    def add_gap(lot: Column, step: Column) -> Column:
+        fraction = seeded_fraction(F.concat_ws(":", "_key", step), seed)
+        return lot - F.log(fraction) / (F.col("copies") - step)
+
+    lot = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), add_gap)
+    return copies.select(*rows.columns, lot.alias("_lot"))
+
+
 def balanced_sample(
     rows: DataFrame,
     rows_per_category: int = ROWS_PER_CATEGORY,
@@ -38,20 +57,21 @@ def balanced_sample(
 ) -> DataFrame:
     """Draw exactly ``rows_per_category`` rows from each category, or all of a smaller one.
 
-    ``draw`` numbers each category's rows from 1. Rows with a null or empty category are skipped.
-    If the table has the unique ``id_col``, only ids take part in the draw and the rest of the
-    winning rows is fetched afterwards, so that no text is sorted or shuffled.
+    Every row is equally likely, copies included, and ``draw`` numbers each category's rows from 1.
+    Rows with a null or empty category are skipped. If the table has the unique ``id_col``, only
+    ids take part in the draw and the winning rows are fetched afterwards, so no text is shuffled.
     """
+    if rows_per_category < 1:
+        raise ValueError(f"rows_per_category must be positive, not {rows_per_category}.")
     labelled = rows.where(F.length(category_col) > 0)
-    key = _row_key(rows, id_col)
 
-    def draw_from(candidates: DataFrame) -> DataFrame:
-        lots = candidates.withColumn("_lot", seeded_order(key, seed))
+    def lowest(lots: DataFrame) -> DataFrame:
         return top_per_group(lots, [category_col], ["_lot"], rows_per_category, "draw").drop("_lot")
 
     if id_col not in rows.columns:
-        return draw_from(labelled)
-    winners = materialize(draw_from(labelled.select(id_col, category_col)).drop(category_col))
+        return lowest(_lots_without_ids(labelled, rows_per_category, seed))
+    lots = labelled.select(id_col, category_col, seeded_order(id_col, seed).alias("_lot"))
+    winners = materialize(lowest(lots).drop(category_col))
     return labelled.join(broadcast_if_small(winners), id_col)
 
 
@@ -70,8 +90,9 @@ def write_balanced_sample(
     ``parquet`` or ``csv``. A missing source raises ``FileNotFoundError``.
     """
     require_apart(spark, source, destination)
-    read = {"parquet": read_parquet, "csv": read_csv}[source_format]
-    sample = materialize(balanced_sample(read(spark, source), rows_per_category, seed=seed))
+    corpus = {"parquet": read_parquet, "csv": read_csv}[source_format](spark, source)
+    require_columns(corpus)
+    sample = materialize(balanced_sample(corpus, rows_per_category, seed=seed))
     write_csv(sample.orderBy(CATEGORY, "draw").select(*ARTICLE_FIELDS), destination)
     if log.isEnabledFor(logging.INFO):
         for category, size in sample.groupBy(CATEGORY).count().orderBy(CATEGORY).toLocalIterator():

@@ -17,11 +17,11 @@ MAX_STOP_WORDS = 1_000_000
 # What word clouds leave out besides a language's function words: numbers written as words,
 # words common to every subject, and fragments of punctuation and links.
 PROFILE_ADDITIONS = (
-    *"zero one two three four five six seven eight nine ten eleven twelve thirteen".split(),
-    *"fourteen fifteen sixteen seventeen eighteen nineteen twenty".split(),
-    *"new also first second later".split(),
-    *"’s “ ” — http https".split(),
-    "",
+    "zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten",
+    "eleven", "twelve", "thirteen", "fourteen", "fifteen", "sixteen", "seventeen", "eighteen",
+    "nineteen", "twenty",
+    "new", "also", "first", "second", "later",
+    "’s", "“", "”", "—", "http", "https", "",
 )
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.columns import SUMMARY, TEXT, TITLE
-from shelfmark.models.experiments import split_corpus
 from shelfmark.models.features import assemble_content, prepare_submissions
 from shelfmark.models.stored import StoredModel
+from shelfmark.models.training import split_corpus
 from shelfmark.operators.cleaning import clean_articles
 from shelfmark.sources.deliveries import unpack_deliveries
 from shelfmark.sources.storage import new_folder

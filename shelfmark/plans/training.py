@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT, ID, TITLE
-from shelfmark.models.classifier import TextClassifier, TrainingSet, coefficient_table, loss_table
-from shelfmark.models.experiments import split_corpus, train_and_measure
+from shelfmark.models.classifier import TextClassifier
+from shelfmark.models.experiments import train_and_measure
 from shelfmark.models.features import VOCAB_SIZE
 from shelfmark.models.inspection import influential_tokens
 from shelfmark.models.stored import add_version, newest_version
+from shelfmark.models.training import MAX_ITERATIONS, TrainingSet, split_corpus
 from shelfmark.operators.cleaning import clean_articles
 from shelfmark.operators.evaluation import confusion_by_name
 from shelfmark.operators.sampling import assign_split, train_and_test
@@ -94,12 +95,12 @@ def register_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the loss on all clean articles falls, to see whether 100 iterations are enough."""
-    return loss_table(spark, _all_rows(spark, data_dir).fit())
+    return _all_rows(spark, data_dir).fit().loss_table(spark, MAX_ITERATIONS)
 
 
 def fit_penalized_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all clean articles to convergence under a penalty, and export every coefficient."""
-    return coefficient_table(spark, _all_rows(spark, data_dir).fit_to_optimum(penalty=0.1))
+    return _all_rows(spark, data_dir).fit_to_optimum(penalty=0.1).coefficient_table(spark)
 
 
 def two_class_classifier(

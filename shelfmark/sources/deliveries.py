@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.columns import ARTICLE_FIELDS
 from shelfmark.sources.csv_files import READ_OPTIONS
 from shelfmark.sources.storage import is_finished, mounted_path, require_apart, require_path
-from shelfmark.sources.tables import ARTICLE_SCHEMA, spread, write_table
+from shelfmark.sources.tables import ARTICLE_SCHEMA, file_stream, spread, write_table
 
 log = logging.getLogger(__name__)
 
@@ -119,8 +119,8 @@ def stream_deliveries(
     spark: SparkSession, folder: str, *, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The records of the files in ``folder``, those present and those still to come."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).options(**_OPTIONS)
-    return reader.option("maxFilesPerTrigger", files_per_batch).csv(folder).select(*_records())
+    reader = file_stream(spark, RECORD_SCHEMA, files_per_batch)
+    return reader.options(**_OPTIONS).csv(folder).select(*_records())
 
 
 def land_deliveries(

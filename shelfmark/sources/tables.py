@@ -5,6 +5,7 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfmark.sources.storage import require_path, require_replaceable
 
@@ -44,14 +45,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader for files as they arrive. Spark's default would skip those dated over a week ago."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int = 1_000
 ) -> DataFrame:
     """Read a known table as a stream of its files, those present and those still to come."""
     # A file stream accepts a folder or a pattern, and the pattern also covers a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(pattern)
 
 
 def read_stop_words(spark: SparkSession, data_dir: str, *list_names: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The raw corpus under the editors' revisions: edits, refilings, new articles and deletions."""
 
+import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,15 @@ from shelfmark.operators.ranking import top_per_group
 from shelfmark.sources.batch_tables import BATCH, BatchTable
 from shelfmark.sources.tables import SCHEMAS
 
-# The version that holds the corpus as it was loaded. Every merge adds one.
-LOADED = 0
+_SCHEMA = f"{SCHEMAS['article_revisions']}, fingerprint binary"
 
-_COLUMNS = (ID, *ARTICLE_FIELDS, "revision_id", "fingerprint")
+_OUTDATED = (
+    f"new.{ID} = old.{ID} AND (new.edited_at, new.revision_id) <= (old.edited_at, old.revision_id)"
+)
+
+
+def _fingerprinted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fingerprint", fingerprint(*ARTICLE_FIELDS))
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
@@ -37,59 +43,69 @@ def revision_batches(revisions: DataFrame, count: int) -> list[DataFrame]:
 class RevisedCorpus:
     """A stored corpus into which revisions are merged without rewriting it.
 
-    A merge stores just the revisions that beat everything stored for their row. Deletions are
-    kept as well, so that an older revision arriving late cannot bring a row back. Rows carry the
-    ``fingerprint`` of their article, which finds copies without reading any text.
+    A merge stores just the revisions that beat everything stored for their row, as a new version.
+    Deletions are kept as well, so that an older revision arriving late cannot bring a row back.
+    Rows carry the ``fingerprint`` of their article, which finds copies without reading any text.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path, f"{SCHEMAS['article_revisions']}, fingerprint binary")
-
-    def versions(self) -> list[int]:
-        """The stored versions, ascending."""
-        return self._table.batches()
-
-    def _append(self, rows: DataFrame) -> int:
-        return self._table.append(rows.withColumn("fingerprint", fingerprint(*ARTICLE_FIELDS)))
-
-    def _merges(self, after: int = LOADED, through: int | None = None) -> list[int]:
-        versions = self.versions()
-        if LOADED not in versions:
-            raise FileNotFoundError(f"No corpus has been loaded at {self._table.path}")
-        through = versions[-1] if through is None else through
-        return [version for version in versions if after < version <= through]
+        self._bases = BatchTable(spark, f"{path}/bases", _SCHEMA)
+        self._merges = BatchTable(spark, f"{path}/merges", _SCHEMA)
+
+    def _parts(self, version: int | None = None) -> tuple[int, list[int]]:
+        """The base and the later merges that make up the newest or a given version."""
+        through = math.inf if version is None else version
+        base = max((base for base in self._bases.batches() if base <= through), default=None)
+        if base is None:
+            raise FileNotFoundError(f"No corpus has been loaded at {self._bases.path}")
+        return base, [merge for merge in self._merges.batches() if base < merge <= through]
+
+    def version(self) -> int:
+        """The newest version: 0 after loading, and one more after each merge."""
+        base, merges = self._parts()
+        return max(merges, default=base)
 
     def load(self, articles: DataFrame) -> None:
         """Store the unrevised corpus, unless that has been done."""
-        if not self.versions():
-            self._append(articles.select(ID, *ARTICLE_FIELDS))
+        if not self._bases.batches():
+            self._bases.write(_fingerprinted(articles.select(ID, *ARTICLE_FIELDS)), 0)
 
     def merge(self, revisions: DataFrame) -> int:
         """Apply revisions, in any order and however often, and return the new version."""
+        base, merges = self._parts()
+        version = max(merges, default=base) + 1
         winners = winning_revisions(revisions)
-        if merges := self._merges():
-            outdated = F.expr(
-                f"new.{ID} = old.{ID} AND "
-                "(new.edited_at, new.revision_id) <= (old.edited_at, old.revision_id)"
-            )
-            stored = self._table.read(merges).alias("old")
-            winners = winners.alias("new").join(stored, outdated, "left_anti")
-        return self._append(winners)
+        if version > 1:
+            stored = self._merges.read(merges)
+            if base > 0:
+                stored = stored.union(self._bases.read([base]))
+            winners = winners.alias("new").join(stored.alias("old"), F.expr(_OUTDATED), "left_anti")
+        self._merges.write(_fingerprinted(winners), version)
+        return version
+
+    def _with_deletions(self, version: int | None = None) -> DataFrame:
+        base, merges = self._parts(version)
+        rows = self._bases.read([base])
+        if merges:
+            revisions = self._merges.read(merges)
+            untouched = rows.join(broadcast_if_small(revisions.select(ID)), ID, "left_anti")
+            rows = untouched.unionByName(winning_revisions(revisions))
+        return rows.drop(BATCH)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the newest or a given version. ``revision_id`` is null if never revised."""
-        merges = self._merges(through=version)
-        loaded = self._table.read([LOADED]).select(*_COLUMNS)
-        if not merges:
-            return loaded
-        revisions = self._table.read(merges).drop(BATCH)
-        untouched = loaded.join(broadcast_if_small(revisions.select(ID)), ID, "left_anti")
-        revised = winning_revisions(revisions).where("NOT is_deleted")
-        return untouched.unionByName(revised.select(*_COLUMNS))
+        present = self._with_deletions(version).where("is_deleted IS NOT TRUE")
+        return present.select(ID, *ARTICLE_FIELDS, "revision_id", "fingerprint")
+
+    def compact(self) -> None:
+        """Write the newest version out in full, so that reading it needs no earlier merges."""
+        _, merges = self._parts()
+        if merges:
+            self._bases.write(self._with_deletions(), merges[-1])
 
     def changes(self, old: int, new: int) -> DataFrame:
-        """The rows revised between two versions: ``sign`` -1 as they were and +1 as they are."""
-        touched = broadcast_if_small(self._table.read(self._merges(old, new)).select(ID))
-        before = self.read(old).withColumn("sign", F.lit(-1))
-        after = self.read(new).where("revision_id IS NOT NULL").withColumn("sign", F.lit(1))
-        return before.unionByName(after).join(touched, ID, "left_semi")
+        """The articles revised between two versions: ``sign`` -1 as they were, +1 as they are."""
+        revisions = self._merges.read(range(old + 1, new + 1))
+        before = self.read(old).join(broadcast_if_small(revisions.select(ID)), ID, "left_semi")
+        after = winning_revisions(revisions).where("NOT is_deleted").select(*before.columns)
+        return before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))

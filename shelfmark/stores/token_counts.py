@@ -1,4 +1,4 @@
-"""Token counts per category that follow a revised corpus, at the cost of the revisions only."""
+"""Token counts per category that follow a revised corpus, tokenising only what has changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ class TokenCountStore:
         The first refresh counts everything. Later ones tokenise only the articles that have
         entered or left the clean corpus since.
         """
-        version = self._corpus.versions()[-1]
+        version = self._corpus.version()
         counted = max(self._table.batches(), default=None)
         if counted is None:
             articles = clean_articles(self._corpus.read(version).select(*ARTICLE_FIELDS))

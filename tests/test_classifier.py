@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.models import features
-from shelfmark.models.classifier import TextClassifier, TrainingSet
+from shelfmark.models.classifier import TextClassifier
 from shelfmark.models.inspection import influential_tokens
 from shelfmark.models.stored import StoredModel, add_version
+from shelfmark.models.training import TrainingSet
 from shelfmark.plans import features_sql, inputs, sampling_sql, training
 from shelfmark.sources.tables import read_table
 from tests import corpora

@@ -35,6 +35,14 @@ def test_copies_are_drawn_like_any_other_row(articles):
     assert abs(sum(row.title == "hub" for row in sample) - 600) < 60
 
 
+def test_copies_are_drawn_like_any_other_row_without_ids_too(spark):
+    rows = spark.range(30_000).selectExpr("'c' AS categoria", "if(id < 10000, -1, id) AS title")
+    titles = Counter(row.title for row in sampling.balanced_sample(rows, 600).collect())
+    assert titles.total() == 600
+    assert abs(titles.pop(-1) - 200) < 40
+    assert set(titles.values()) == {1}
+
+
 def test_the_written_sample_is_sorted_and_replaces_an_earlier_one(spark, tmp_path):
     lines = [f"{at},t{at},s,d,{'beta' if at < 3 else 'alpha'}" for at in range(8)]
     (tmp_path / "full.csv").write_text("\n".join(["idx,title,summary,documents,categoria", *lines]))

@@ -54,6 +54,18 @@ def test_the_order_and_batching_of_revisions_do_not_matter(corpus, revisions, od
     assert_matches_sql(corpus.read().drop("fingerprint"), odd_dir, upkeep_sql.UPSERT_REVISIONS)
 
 
+def test_compacting_keeps_rows_versions_and_the_memory_of_deletions(corpus, revisions, odd_dir):
+    loaded = rows_of(corpus.read())
+    corpus.merge(revisions(REVISIONS[:8]))
+    merged = rows_of(corpus.read())
+    corpus.compact()
+    assert (rows_of(corpus.read(0)), rows_of(corpus.read())) == (loaded, merged)
+    assert not any("/merges/" in file for file in corpus.read().inputFiles())
+
+    assert corpus.merge(revisions(REVISIONS[8:])) == 2
+    assert_matches_sql(corpus.read().drop("fingerprint"), odd_dir, upkeep_sql.UPSERT_REVISIONS)
+
+
 def test_a_stopped_or_replayed_merge_changes_nothing(corpus, revisions):
     corpus.merge(revisions(REVISIONS[:8]))
     before = rows_of(corpus.read())

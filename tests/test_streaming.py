@@ -1,5 +1,7 @@
 """Streams over several batches, with a crash and a restart, against the SQL over whole tables."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -92,6 +94,15 @@ def test_refilings(spark, follow_table, odd_dir):
     assert_matches_sql(counts, odd_dir, streams_sql.STREAM_REFILING_COUNTS)
 
 
+def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
+    table = LiveCleanCorpus(spark, str(tmp_path / "live"))
+    add_file(tmp_path, "articles", [(1, "recent", "s", "d", "c")])
+    table.catch_up(stream_table(spark, str(tmp_path), "articles"))
+    add_file(tmp_path, "articles", [(2, "from the archive", "s", "d", "c")])
+    os.utime(tmp_path / "articles.parquet" / "1.parquet", (10**9, 10**9))
+    assert table.catch_up(stream_table(spark, str(tmp_path), "articles")).count() == 2
+
+
 def test_copies_of_a_hot_article_do_not_reach_the_state(spark, tmp_path):
     add_file(tmp_path, "articles", [(row_id, "hub", "s", "d", "c") for row_id in range(5_000)])
     settings = spark.conf.getAll
