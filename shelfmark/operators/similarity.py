@@ -1,10 +1,7 @@
 """How alike the vocabularies of the categories are."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,47 +9,30 @@ from shelfmark.columns import CATEGORY
 from shelfmark.operators.bounds import collect_bounded
 from shelfmark.sources.storage import materialize
 
-# Every task holds two square matrices of this order, 128 MB each at the limit.
+# The result has a row for every two categories, eight million at this limit.
 MAX_CATEGORIES = 4_096
-_TOKENS_PER_BLOCK = 2_048
-
-_PRODUCT_SCHEMA = "category_a string, category_b string, shared_tokens bigint, product double"
 
 
-def _inner_products(usage: DataFrame, categories: list[str]) -> DataFrame:
-    """The upper triangle of XᵀX, where X has one row per token and one column per category.
+def _inner_products(counts: DataFrame, categories: list[str], category_col: str) -> DataFrame:
+    """The cells of XᵀX, where X has one row per token and one column per category.
 
-    Each task multiplies its own rows of X and emits one partial matrix. What is shuffled thus
-    depends on the number of categories and not on the size of the vocabulary.
+    A category's row of XᵀX is the sum of the rows of X, each weighted by the category's count of
+    that token. Tasks form these sums for their own tokens, so one vector per category and task is
+    all that leaves them. The non-zero terms of a sum are the tokens that two categories share.
     """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(categories, pa.string())
-        shared, products = np.zeros((2, len(names), len(names)))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _TOKENS_PER_BLOCK):
-                tokens = batch["uses"].slice(start, _TOKENS_PER_BLOCK)
-                category, occurrences = tokens.flatten().flatten()
-                rows = np.repeat(np.arange(len(tokens)), tokens.value_lengths().to_numpy())
-                block = np.zeros((len(tokens), len(names)))
-                block[rows, pc.index_in(category, names).to_numpy()] = occurrences.to_numpy()
-                used = np.sign(block)
-                shared += used.T @ used
-                products += block.T @ block
-        a, b = np.triu_indices(len(names))
-        yield pa.record_batch(
-            {
-                "category_a": names.take(a),
-                "category_b": names.take(b),
-                "shared_tokens": shared[a, b].astype(np.int64),
-                "product": products[a, b],
-            }
-        )
-
+    names = F.lit(categories).cast("array<string>")
+    uses = F.map_from_entries(F.collect_list(F.struct(category_col, "occurrences")))
+    token_row = F.transform(names, lambda name: F.zeroifnull(F.try_element_at("uses", name)))
+    sums = Summarizer.metrics("sum", "numNonZeros").summary(F.col("token_row"), F.col("weight"))
+    cells = F.arrays_zip(names, vector_to_array("sums.numNonZeros"), vector_to_array("sums.sum"))
     return (
-        usage.mapInArrow(multiply, _PRODUCT_SCHEMA)
-        .groupBy("category_a", "category_b")
-        .agg(F.sum("shared_tokens").alias("shared_tokens"), F.sum("product").alias("product"))
+        counts.groupBy("token")
+        .agg(uses.alias("uses"))
+        .withColumn("token_row", array_to_vector(token_row))
+        .select("token_row", F.explode("uses").alias("category_a", "weight"))
+        .groupBy("category_a")
+        .agg(sums.alias("sums"))
+        .select("category_a", F.inline(cells).alias("category_b", "shared_tokens", "product"))
     )
 
 
@@ -60,9 +40,7 @@ def vocabulary_similarity(counts: DataFrame, *, category_col: str = CATEGORY) ->
     """For every two categories, their ``shared_tokens`` and the ``cosine`` of their counts."""
     counts = materialize(counts.where(F.isnotnull(category_col)))
     found = collect_bounded(counts.select(category_col).distinct(), MAX_CATEGORIES, "categories")
-    uses = F.collect_list(F.struct(category_col, "occurrences")).alias("uses")
-    usage = counts.groupBy("token").agg(uses).select("uses")
-    products = _inner_products(usage, sorted(row[category_col] for row in found))
+    products = _inner_products(counts, [row[category_col] for row in found], category_col)
 
     squared_norm = F.expr("max(if(category_a = category_b, product, NULL))")
     norm_a = F.sqrt(squared_norm.over(Window.partitionBy("category_a")))
@@ -70,5 +48,5 @@ def vocabulary_similarity(counts: DataFrame, *, category_col: str = CATEGORY) ->
     return (
         products.withColumn("cosine", F.col("product") / (norm_a * norm_b))
         .where("category_a < category_b")
-        .drop("product")
+        .select("category_a", "category_b", F.col("shared_tokens").cast("bigint"), "cosine")
     )

@@ -6,7 +6,8 @@ from shelfmark import analysis
 from shelfmark.operators.tokens import frequency_maps
 from shelfmark.plans import inputs
 from shelfmark.sources.catalog import register_views
-from shelfmark.sources.storage import materialize, new_folder
+from shelfmark.sources.storage import new_folder
+from shelfmark.sources.tables import write_table
 
 
 def explore_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,7 @@ def explore_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     The views are ``clean_articles``, ``category_counts``, ``length_stats``, ``word_clouds`` and
     ``token_maps``.
     """
-    articles = materialize(inputs.cleaned_corpus(spark, data_dir))
+    articles = write_table(inputs.cleaned_corpus(spark, data_dir), new_folder(spark, "clean"))
     profiles = analysis.profile_reports(articles, inputs.profile_stop_list(spark, data_dir))
     token_maps = frequency_maps(profiles["word_clouds"])
     register_views(clean_articles=articles, token_maps=token_maps, **profiles)

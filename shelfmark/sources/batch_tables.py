@@ -53,46 +53,46 @@ class BatchTable:
         return self.read(self.batches()[-1:]).drop(BATCH)
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, which is updated by storing only the rows that changed.
 
     Readers take each key's newest row. Every ``fold_every`` updates are folded into a new base,
-    so that reading does not get slower for ever.
+    after which the earlier bases and updates are no longer read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        *,
-        fold_every: int = 24,
-    ) -> None:
-        self._bases = BatchTable(spark, f"{path}/bases", schema)
-        self._updates = BatchTable(spark, f"{path}/updates", schema)
-        self._keys = list(keys)
-        self._fold_every = fold_every
-
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        base = self._bases.batches()[-1:]
-        return base, [batch for batch in self._updates.batches() if batch > max(base, default=-1)]
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    fold_every: int = 24
+
+    def _bases(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/bases", self.schema)
+
+    def _updates(self, bases: Sequence[int]) -> BatchTable:
+        """The updates since the last of the given bases."""
+        first = max(bases, default=-1) + 1
+        return BatchTable(self.spark, f"{self.path}/updates-from-{first}", self.schema)
 
     def write(self, changed: DataFrame, batch: int) -> None:
         """Store the new values of some keys. Writing the same batch again changes nothing."""
-        self._updates.write(changed, batch)
-        _, updates = self._live_batches()
-        if len(updates) >= self._fold_every:
-            self._bases.write(self.read(), updates[-1])
+        bases = self._bases().batches()
+        updates = self._updates(bases)
+        updates.write(changed, batch)
+        if batch not in bases and len(updates.batches()) >= self.fold_every:
+            self._bases().write(self.read(), batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        base, updates = self._live_batches()
-        rows = self._updates.read(updates)
+        base = self._bases().batches()[-1:]
+        updates = self._updates(base)
+        batches = updates.batches()
+        rows = updates.read(batches)
         if base:
-            rows = rows.unionByName(self._bases.read(base))
-        if len(base) + len(updates) <= 1:
+            rows = rows.unionByName(self._bases().read(base))
+        if len(base) + len(batches) <= 1:
             return rows.drop(BATCH)
         columns = rows.drop(BATCH).columns
-        newest = [F.max_by(name, BATCH).alias(name) for name in columns if name not in self._keys]
-        return rows.groupBy(*self._keys).agg(*newest).select(*columns)
+        newest = [F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*newest).select(*columns)

@@ -16,6 +16,11 @@ FINISHED_MARKER = "_SUCCESS"
 _SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc}"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, without executors of its own."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -26,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmark-"))
     return context.getCheckpointDir()

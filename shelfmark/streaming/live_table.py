@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.sources.storage import is_single_machine
+
 # The state grows with the corpus, so it belongs in RocksDB on disk and not on the executors' heap.
 # The files of a batch are looked up by 64 tasks rather than by one task each.
 _STREAM_DEFAULTS = {
@@ -21,9 +23,13 @@ _STREAM_DEFAULTS = {
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, and leave them open again afterwards."""
-    open_settings = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_STREAM_DEFAULTS)
+    if is_single_machine(spark):
+        # Every shuffle partition is a state store, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in open_settings:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

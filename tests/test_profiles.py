@@ -61,7 +61,7 @@ def test_ties_go_to_the_lower_token_and_never_extend_the_cut(spark):
     assert rows_of(maps) == [("x", {"a": 2, "b": 1})]
 
 
-def test_similarity_adds_up_over_many_tasks_and_blocks(spark):
+def test_similarity_adds_up_over_many_tasks_without_overflow(spark):
     shared = spark.range(30_000).select(F.col("id").cast("string").alias("token"))
     counts = (
         shared.selectExpr("'a' AS categoria", "token", "3L AS occurrences")
