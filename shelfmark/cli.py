@@ -18,7 +18,7 @@ from shelfmark.operators.stop_words import profile_stop_words
 from shelfmark.sources.catalog import publish_corpus
 from shelfmark.sources.csv_files import write_csv
 from shelfmark.sources.deliveries import land_deliveries, read_deliveries, stream_deliveries
-from shelfmark.sources.storage import require_apart
+from shelfmark.sources.storage import find_paths, require_apart
 from shelfmark.sources.tables import read_parquet, write_table
 from shelfmark.stores.clean_corpus import CleanCorpusStore
 from shelfmark.stores.revised_corpus import RevisedCorpus
@@ -93,6 +93,8 @@ def _top_tokens(spark: SparkSession, args: Arguments) -> None:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Clean a raw Parquet table, train on 80% of it, save the model and show its test metrics."""
+    if find_paths(spark, args.model):
+        raise FileExistsError(f"{args.model} exists already; a model needs a new folder.")
     examples = split_corpus(read_parquet(spark, args.source), label_col=args.label)
     model, metrics = train_and_measure(examples, vocab_size=args.vocab_size, label_col=args.label)
     model.save(args.model)

@@ -6,14 +6,18 @@ them, so several at once finish sooner than one after the other.
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item", bound=Hashable)
+Result = TypeVar("Result")
+
 _THREADS = 8
 
 
-def concurrently[Item: Hashable, Result](
+def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Call ``work`` on every item, and return the results in the items' order."""

@@ -6,7 +6,7 @@ a stream. :mod:`shelfmark.models.training` makes one.
 
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from shelfmark.models import features
 # The pipeline's column with the vector of class probabilities.
 CHANCES = "_chances"
 
+Stage = TypeVar("Stage", bound=Transformer)
+
 
 @dataclass(frozen=True)
 class TextClassifier:
@@ -44,7 +46,7 @@ class TextClassifier:
         """Write vocabulary, scaling, coefficients and class names to the new folder ``path``."""
         self.pipeline.save(path)
 
-    def _stage[Stage: Transformer](self, kind: type[Stage]) -> Stage:
+    def _stage(self, kind: type[Stage]) -> Stage:
         return next(stage for stage in self.pipeline.stages if isinstance(stage, kind))
 
     @property

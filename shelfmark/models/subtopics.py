@@ -8,7 +8,6 @@ shuffled. A category that holds most of the corpus thus spreads over the cluster
 import logging
 from collections.abc import Callable
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
@@ -53,16 +52,16 @@ def _seed_centres(vectors: DataFrame, shape: tuple[int, int, int], seed: int) ->
     # Proportional counts give the very same quotients, and so the same lot.
     direction = F.expr("transform(term_counts, count -> count / term_counts[0])")
     lots = vectors.withColumn("lot", F.xxhash64(F.lit(seed), "term_indices", direction))
-    turn = F.dense_rank().over(Window.partitionBy("category_index").orderBy("lot"))
+    draw = F.dense_rank().over(Window.partitionBy("category_index").orderBy("lot"))
     drawn = (
         lots.groupBy("category_index", "lot")
         .agg(F.min(ID).alias(ID))
-        .select(ID, turn.alias("turn"))
-        .where(F.col("turn") <= shape[1])
+        .select(ID, draw.alias("draw"))
+        .where(F.col("draw") <= shape[1])
     )
     centres = np.zeros(shape)
     for article in _fetch(vectors, drawn):
-        _set_centre(centres, article.turn - 1, article)
+        _set_centre(centres, article.draw - 1, article)
     return centres
 
 
@@ -140,13 +139,15 @@ def find_subtopics(
     if not found:
         return unplaced
 
-    def cluster_together(names: tuple[str, ...]) -> DataFrame:
-        index = (F.array_position(F.lit(list(names)), F.col(CATEGORY)) - 1).cast("int")
+    def cluster_together(names: list[str]) -> DataFrame:
+        index = (F.array_position(F.lit(names), F.col(CATEGORY)) - 1).cast("int")
         members = vectors.withColumn("category_index", index).where("category_index >= 0")
         seeds = _seed_centres(members, (len(names), k, terms), seed)
         return _cluster(members, seeds, unsettled_share, max_passes)
 
-    turns = batched(sorted(row[CATEGORY] for row in found), max(1, _CENTRE_CELLS // (k * terms)))
+    categories = sorted(row[CATEGORY] for row in found)
+    per_turn = max(1, _CENTRE_CELLS // (k * terms))
+    turns = [categories[start : start + per_turn] for start in range(0, len(categories), per_turn)]
     placed = materialize(reduce(DataFrame.unionByName, map(cluster_together, turns)))
 
     by_size = Window.partitionBy(CATEGORY).orderBy(F.desc("members"), "least_id")

@@ -1,7 +1,8 @@
 """How many articles each category has, and how long they are.
 
 The length operators take a ``length`` column or expression, so they work on a clean corpus
-(``F.length("documents")``) as well as on the narrow rows of :func:`clean_lengths`.
+(``F.length("documents")``) as well as on the narrow rows of :func:`clean_lengths`. Ranks and
+shares across categories are taken only after the corpus has been reduced to one row per category.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -1,6 +1,7 @@
 """What the exploration returns, in DuckDB's SQL."""
 
-from shelfmark.plans.inputs_sql import CLOUDS, TOKEN_COUNTS, statement
+from shelfmark.plans.inputs_sql import CLOUDS, TOKEN_COUNTS, statement, stop_list
+from shelfmark.plans.loading_sql import DUMP_TO_CLEAN_TABLE
 
 EXPLORE_CORPUS = statement(
     TOKEN_COUNTS,
@@ -20,3 +21,22 @@ EXPLORE_CORPUS = statement(
     """,
     "SELECT * FROM sizes LEFT JOIN token_maps USING (categoria)",
 )
+
+# The columns of the full run that do not depend on the fitted model.
+DELIVERED_CORPUS_PROFILE = statement(
+    f"corpus AS ({DUMP_TO_CLEAN_TABLE})",
+    f"""
+    counts AS (
+        SELECT categoria, token, count(*) AS occurrences
+        FROM (SELECT categoria, unnest(regexp_extract_all(documents, '[a-z0-9]+')) AS token
+              FROM corpus)
+        WHERE token NOT IN {stop_list("english", "profile")} GROUP BY ALL)
+    """,
+    CLOUDS,
+    """
+    SELECT categoria, count(*) AS documents_cnt, avg(length(documents)) AS avg_documents_len,
+           token AS top_token
+    FROM corpus LEFT JOIN (SELECT * FROM clouds WHERE token_rank = 1) USING (categoria)
+    GROUP BY ALL
+    """,
+)

@@ -18,8 +18,10 @@ from shelfmark.sources.tables import ARTICLE_SCHEMA, file_stream, spread, write_
 log = logging.getLogger(__name__)
 
 RECORD_FIELDS = ("source_index", *ARTICLE_FIELDS)
-RECORD_SCHEMA = f"source_index string, {ARTICLE_SCHEMA}"
-LANDED_SCHEMA = f"file_id bigint, {RECORD_SCHEMA}"
+LANDED_SCHEMA = f"file_id bigint, source_index string, {ARTICLE_SCHEMA}"
+
+# The index is unnamed as in the header. Spark would otherwise log a mismatch for every file.
+_FILE_SCHEMA = f"`` string, {ARTICLE_SCHEMA}"
 
 # Spark expects one line ending per file, but a delivery may mix LF and CRLF. Records are
 # therefore cut at LF, an empty CRLF line is skipped as a comment, and _records() takes the
@@ -94,14 +96,15 @@ def unpack_deliveries(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def _records() -> list[Column]:
+def _records(files: DataFrame, *leading: Column) -> DataFrame:
+    """Name the fields, and take the CR of a CRLF ending off whichever field ends the record."""
     fields = []
     for position, name in enumerate(RECORD_FIELDS, start=1):
         ends_record = "".join(f" AND {later} IS NULL" for later in RECORD_FIELDS[position:])
         without_return = f"nullif(left({name}, length({name}) - 1), '')"
         value = rf"if(endswith({name}, '\r'){ends_record}, {without_return}, {name})"
         fields.append(F.expr(value).alias(name))
-    return fields
+    return files.toDF(*RECORD_FIELDS).select(*leading, *fields)
 
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
@@ -110,17 +113,17 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     Fields are taken by position. Empty and missing ones are null and extra ones are dropped.
     """
     require_path(spark, source)
-    files = spark.read.schema(RECORD_SCHEMA).options(**_OPTIONS).csv(source)
+    files = spark.read.schema(_FILE_SCHEMA).options(**_OPTIONS).csv(source)
     file_id = F.regexp_extract("_metadata.file_path", _FILE_ID, 0).try_cast("bigint")
-    return files.select(file_id.alias("file_id"), *_records())
+    return _records(files, file_id.alias("file_id"))
 
 
 def stream_deliveries(
     spark: SparkSession, folder: str, *, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The records of the files in ``folder``, those present and those still to come."""
-    reader = file_stream(spark, RECORD_SCHEMA, files_per_batch)
-    return reader.options(**_OPTIONS).csv(folder).select(*_records())
+    reader = file_stream(spark, _FILE_SCHEMA, files_per_batch)
+    return _records(reader.options(**_OPTIONS).csv(folder))
 
 
 def land_deliveries(

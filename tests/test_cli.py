@@ -42,6 +42,8 @@ def test_export_sample_and_publish(spark, work):
 def test_train_and_categorize(spark, work, capsys):
     run("train", work / "raw", work / "model", "--vocab-size", 30)
     assert "weighted_precision" in capsys.readouterr().out
+    with pytest.raises(FileExistsError):
+        run("train", work / "raw", work / "model")
     run("categorize", work / "model", work / "raw", work / "named")
     assert spark.read.parquet(str(work / "named")).where("predicted = categoria").count() == 480
 

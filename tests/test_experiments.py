@@ -4,7 +4,7 @@ import pytest
 
 from shelfmark import analysis
 from shelfmark.models.experiments import Setting, tune
-from shelfmark.plans import experiments, inputs, loading_sql, overviews
+from shelfmark.plans import experiments, inputs, overviews, overviews_sql
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.corpora import HEADER, themed_articles
 
@@ -56,11 +56,8 @@ def test_tuning_prefers_a_vocabulary_that_can_tell_the_classes_apart(spark, them
 
 def test_the_full_run_sums_up_the_delivered_corpus(spark, data_dir):
     summary = overviews.full_analysis_run(spark, data_dir)
-    profile = f"""
-        SELECT categoria, count(*) AS documents_cnt, avg(length(documents)) AS avg_documents_len
-        FROM ({loading_sql.DUMP_TO_CLEAN_TABLE}) GROUP BY ALL
-    """
-    assert_matches_sql(summary.select(summary.columns[:3]), data_dir, profile)
+    profile = summary.select(summary.columns[:4])
+    assert_matches_sql(profile, data_dir, overviews_sql.DELIVERED_CORPUS_PROFILE)
     rows = summary.collect()
     assert sum(row.test_rows for row in rows) == sum(row.predicted_rows for row in rows) > 0
     assert all(row.test_correct <= min(row.test_rows, row.predicted_rows) for row in rows)
