@@ -22,7 +22,9 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Call ``work`` on every item, and return the results in the items' order."""
     with ThreadPoolExecutor(_THREADS) as pool:
-        # Wrapped once per item, so that no two threads share one set of job properties.
-        inheriting = inheritable_thread_target(spark)
-        running = {item: pool.submit(inheriting(work), item) for item in items}
+        # inheritable_thread_target(spark) copies the job properties, so it is called once per item.
+        # Threads that shared one copy would overwrite each other's query ids.
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+        }
         return {item: future.result() for item, future in running.items()}

@@ -52,15 +52,10 @@ def _seed_centres(vectors: DataFrame, shape: tuple[int, int, int], seed: int) ->
     # Proportional counts give the very same quotients, and so the same lot.
     direction = F.expr("transform(term_counts, count -> count / term_counts[0])")
     lots = vectors.withColumn("lot", F.xxhash64(F.lit(seed), "term_indices", direction))
-    draw = F.dense_rank().over(Window.partitionBy("category_index").orderBy("lot"))
-    drawn = (
-        lots.groupBy("category_index", "lot")
-        .agg(F.min(ID).alias(ID))
-        .select(ID, draw.alias("draw"))
-        .where(F.col("draw") <= shape[1])
-    )
+    distinct = lots.groupBy("category_index", "lot").agg(F.min(ID).alias(ID))
+    drawn = top_per_group(distinct, ["category_index"], ["lot"], shape[1], "draw")
     centres = np.zeros(shape)
-    for article in _fetch(vectors, drawn):
+    for article in _fetch(vectors, drawn.select(ID, "draw")):
         _set_centre(centres, article.draw - 1, article)
     return centres
 

@@ -29,7 +29,7 @@ from shelfmark.sources.storage import materialize
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
-_MIN_ROWS_PER_TASK = 3_000
+_MIN_ROWS_PER_TASK = 1_500
 _MAX_ROWS_PER_TASK = 1_000_000
 _GRADIENTS_PER_MERGE = 32
 

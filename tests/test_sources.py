@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -175,14 +176,29 @@ def test_a_keyed_table_keeps_the_newest_row_across_folds(spark, tmp_path):
     assert not any("batch=0" in file for file in table.read().inputFiles())
 
 
-def test_work_goes_to_the_configured_shared_folder(spark):
-    folder = storage.new_folder(spark, "job")
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert folder != storage.new_folder(spark, "job")
+def session_on(master, settings):
+    """A stand-in for a session, since one process can have only one real master."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_work_goes_to_the_configured_shared_folder():
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    folder = storage.new_folder(session, "job")
+    assert folder.startswith("hdfs:///shared/job-")
+    assert folder != storage.new_folder(session, "job")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        storage.shared_folder(session_on(master, {}))
+
+
+def test_a_single_machine_gets_one_temporary_folder():
+    session = session_on("local[2]", {})
+    assert storage.shared_folder(session) == storage.shared_folder(session)
+    assert Path(storage.shared_folder(session)).is_dir()
