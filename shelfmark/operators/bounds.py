@@ -1,5 +1,6 @@
 """Size checks for everything that is broadcast or collected, and joins that survive hot keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -24,15 +25,28 @@ def salt(rows: DataFrame) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), _SALT_BUCKETS)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes they take in a hash table."""
+    row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
+    return tuple(rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` stay within ``spark.shelfmark.maxBroadcastBytes``.
 
     This runs ``rows``, so they should be stored or materialized.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
-    [[total_bytes]] = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return total_bytes <= limit
+    return _measure(rows)[1] <= _broadcast_limit(rows)
+
+
+def broadcast_shares(rows: DataFrame) -> int:
+    """Measure into how many even shares ``rows`` must be dealt for each to fit a broadcast."""
+    n_rows, total_bytes = _measure(rows)
+    return max(1, min(n_rows, math.ceil(total_bytes / max(_broadcast_limit(rows), 1))))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

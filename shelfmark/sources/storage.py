@@ -50,6 +50,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table in the shared folder, and read it.
+
+    Unlike a checkpoint, the table is compressed and lets later steps skip columns and partitions.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -63,6 +75,18 @@ def mounted_path(spark: SparkSession, path: str) -> Path | None:
     return Path(location.getPath()) if location.getScheme() == "file" else None
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume for it."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a path or glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
