@@ -19,7 +19,14 @@ from shelfmark.llm.personal_data import DETECTORS
 from shelfmark.llm.sanitisation import TERM_KIND, sensitive_spans
 from shelfmark.llm.tables import held_out, read_documents, read_table, tokenizer_file
 from shelfmark.llm.token_packing import pack_corpus
-from shelfmark.sources.storage import new_folder
+from shelfmark.llm.toxicity import (
+    DEFAULT_THRESHOLD,
+    calibrate,
+    flag_toxic,
+    score_toxicity,
+    train_toxicity,
+)
+from shelfmark.sources.storage import new_folder, store
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -72,6 +79,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of those that are not held out.
+
+    ``predicted`` applies one fixed threshold to the score, and ``flagged`` that of the language.
+    """
+    documents = read_documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    scored = score_toxicity(documents, train_toxicity(documents, labels))
+    scored = store(scored.select("doc_id", "lang", "score"), "toxicity-scores")
+    return flag_toxic(scored, calibrate(scored, labels)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model of the documents that are not held out."""
     documents = read_documents(spark, data_dir)
