@@ -21,7 +21,7 @@ from shelfmark.sources.storage import store
 DEFAULT_THRESHOLD = 0.3
 DEFAULT_SETTINGS = Settings()
 
-_BYTES_AT_ONCE = 2**23
+_BYTES_AT_ONCE = 2**21
 _SCORE_STEPS = 100
 
 
@@ -70,7 +70,7 @@ def train_toxicity(
     sample = sample.sort_by([("lot", "ascending"), ("text", "ascending")])
 
     texts, keyed = sample["text"].combine_chunks(), []
-    for part in text_portions(texts, _BYTES_AT_ONCE // 4):
+    for part in text_portions(texts, _BYTES_AT_ONCE):
         words = letter_words(texts[part], letter_table())
         keys = word_keys(words.vocabulary)[words.codes.values]
         keyed.append(Ragged(keys, words.codes.offsets).to_lists())
