@@ -14,6 +14,7 @@ from shelfmark.columns import CATEGORY, ID
 from shelfmark.functions.numbers import ratio_or_zero
 from shelfmark.operators.cleaning import drop_incomplete
 from shelfmark.operators.ranking import top_per_group
+from shelfmark.operators.squares import index_square, value_square
 from shelfmark.sources.storage import materialize
 
 LABEL = "label"
@@ -104,14 +105,8 @@ def confusion_cells(
     return usable.groupBy(*by, label_col, prediction_col).agg(F.count("*").alias("cell_count"))
 
 
-def _zero_filled(
-    cells: DataFrame, axes: DataFrame, by: Sequence[str], label_col: str, prediction_col: str
-) -> DataFrame:
-    """Lay the cells out on the square that each array ``axis`` of classes spans."""
-    square = axes.withColumn(label_col, F.explode("axis")).select(
-        *by, label_col, F.explode("axis").alias(prediction_col)
-    )
-    filled = square.join(cells, [*by, label_col, prediction_col], "left")
+def _zero_filled(square: DataFrame, cells: DataFrame) -> DataFrame:
+    filled = square.join(cells, square.columns, "left")
     return filled.withColumn("cell_count", F.zeroifnull("cell_count"))
 
 
@@ -119,9 +114,8 @@ def confusion_by_index(predictions: DataFrame, by: Sequence[str] = ()) -> DataFr
     """The square confusion matrix over the class indices from 0 to the highest one seen."""
     indices = predictions.select(*by, F.col(LABEL).cast("int"), F.col(PREDICTION).cast("int"))
     cells = materialize(confusion_cells(indices.where(f"{LABEL} >= 0 AND {PREDICTION} >= 0"), by))
-    highest = F.max(F.greatest(LABEL, PREDICTION))
-    axes = cells.groupBy(*by).agg(F.sequence(F.lit(0), highest).alias("axis"))
-    return _zero_filled(cells, axes, by, LABEL, PREDICTION)
+    sizes = cells.groupBy(*by).agg(F.max(F.greatest(LABEL, PREDICTION)).alias("highest"))
+    return _zero_filled(index_square(sizes, LABEL, PREDICTION), cells)
 
 
 def confusion_by_name(
@@ -130,8 +124,7 @@ def confusion_by_name(
     """The square confusion matrix, ``actual`` by ``predicted``, over all of ``categories``."""
     named = predictions.select(F.col(label_col).alias("actual"), "predicted")
     cells = confusion_cells(named, label_col="actual", prediction_col="predicted")
-    axes = categories.agg(F.collect_set(label_col).alias("axis"))
-    return _zero_filled(cells, axes, (), "actual", "predicted")
+    return _zero_filled(value_square(categories.select(label_col), "actual", "predicted"), cells)
 
 
 def confusion_rows(

@@ -1,52 +1,39 @@
 """How alike the vocabularies of the categories are."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY
-from shelfmark.operators.bounds import collect_bounded
-from shelfmark.sources.storage import materialize
+from shelfmark.operators.squares import value_square
+from shelfmark.sources.storage import store
 
-# The result has a row for every two categories, eight million at this limit.
-MAX_CATEGORIES = 4_096
 
+def vocabulary_similarity(counts: DataFrame, *, category_col: str = CATEGORY) -> DataFrame:
+    """For every two categories, their ``shared_tokens`` and the ``cosine`` of their counts.
 
-def _inner_products(counts: DataFrame, categories: list[str], category_col: str) -> DataFrame:
-    """The cells of XᵀX, where X has one row per token and one column per category.
-
-    A category's row of XᵀX is the sum of the rows of X, each weighted by the category's count of
-    that token. Tasks form these sums for their own tokens, so one vector per category and task is
-    all that leaves them. The non-zero terms of a sum are the tokens that two categories share.
+    This is a sparse matrix product. Counts meet by token, and each task adds up its products before
+    they are shuffled, so the work spreads over the vocabulary however uneven the categories are.
     """
-    names = F.lit(categories).cast("array<string>")
-    uses = F.map_from_entries(F.collect_list(F.struct(category_col, "occurrences")))
-    token_row = F.transform(names, lambda name: F.zeroifnull(F.try_element_at("uses", name)))
-    sums = Summarizer.metrics("sum", "numNonZeros").summary(F.col("token_row"), F.col("weight"))
-    cells = F.arrays_zip(names, vector_to_array("sums.numNonZeros"), vector_to_array("sums.sum"))
-    return (
-        counts.groupBy("token")
-        .agg(uses.alias("uses"))
-        .withColumn("token_row", array_to_vector(token_row))
-        .select("token_row", F.explode("uses").alias("category_a", "weight"))
-        .groupBy("category_a")
-        .agg(sums.alias("sums"))
-        .select("category_a", F.inline(cells).alias("category_b", "shared_tokens", "product"))
+    labelled = counts.where(F.isnotnull(category_col))
+    uses = F.col("occurrences").cast("double").alias("uses")
+    counts = store(labelled.select(F.col(category_col).alias("name"), "token", uses), "counts")
+    products = (
+        counts.toDF("category_a", "token", "uses_a")
+        .join(counts.toDF("category_b", "token", "uses_b"), "token")
+        .where("category_a < category_b")
+        .groupBy("category_a", "category_b")
+        .agg(F.count("*").alias("shared_tokens"), F.expr("sum(uses_a * uses_b)").alias("product"))
     )
-
-
-def vocabulary_similarity(counts: DataFrame, *, category_col: str = CATEGORY) -> DataFrame:
-    """For every two categories, their ``shared_tokens`` and the ``cosine`` of their counts."""
-    counts = materialize(counts.where(F.isnotnull(category_col)))
-    found = collect_bounded(counts.select(category_col).distinct(), MAX_CATEGORIES, "categories")
-    products = _inner_products(counts, [row[category_col] for row in found], category_col)
-
-    squared_norm = F.expr("max(if(category_a = category_b, product, NULL))")
-    norm_a = F.sqrt(squared_norm.over(Window.partitionBy("category_a")))
-    norm_b = F.sqrt(squared_norm.over(Window.partitionBy("category_b")))
+    norms = counts.groupBy("name").agg(F.expr("sqrt(sum(uses * uses))").alias("norm"))
     return (
-        products.withColumn("cosine", F.col("product") / (norm_a * norm_b))
+        value_square(norms.select(F.struct("name", "norm")), "a", "b")
+        .selectExpr("a.name AS category_a", "b.name AS category_b", "a.norm * b.norm AS norms")
         .where("category_a < category_b")
-        .select("category_a", "category_b", F.col("shared_tokens").cast("bigint"), "cosine")
+        .join(products, ["category_a", "category_b"], "left")
+        .select(
+            "category_a",
+            "category_b",
+            F.zeroifnull("shared_tokens").alias("shared_tokens"),
+            (F.zeroifnull("product") / F.col("norms")).alias("cosine"),
+        )
     )

@@ -7,13 +7,12 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.bounds import collect_bounded
+from shelfmark.columns import ID
+from shelfmark.operators.bounds import fits_broadcast, join_lookup
 
 # A stop list is either a table with a column ``word`` or plain strings. Case never matters.
 StopWords = DataFrame | Sequence[str]
 
-MAX_STOP_WORDS = 1_000_000
-
 # What word clouds leave out besides a language's function words: numbers written as words,
 # words common to every subject, and fragments of punctuation and links.
 PROFILE_ADDITIONS = (
@@ -53,14 +52,20 @@ def without_stop_words(tokens: DataFrame, stop_words: StopWords, *scope: str) ->
 
 
 def filter_token_arrays(
-    rows: DataFrame, stop_words: StopWords, input_col: str, output_col: str
+    rows: DataFrame, stop_words: StopWords, input_col: str, output_col: str, *, id_col: str = ID
 ) -> DataFrame:
-    """Add ``output_col``: the lower-case tokens of ``input_col`` in order, less the stop words."""
-    listed = collect_bounded(stop_tokens(rows.sparkSession, stop_words), MAX_STOP_WORDS, "words")
-    remover = StopWordsRemover(
-        inputCol=input_col,
-        outputCol=output_col,
-        stopWords=sorted({row.token for row in listed if row.token is not None}),
-        caseSensitive=True,
-    )
-    return remover.transform(rows)
+    """Add ``output_col``: the lower-case tokens of ``input_col`` in order, less the stop words.
+
+    A list that fits a broadcast is applied to each row in place. A longer one is joined to the
+    tokens, which are then put together again by the unique ``id_col``.
+    """
+    stop = stop_tokens(rows.sparkSession, stop_words).dropna().distinct()
+    if fits_broadcast(stop):
+        listed = [row.token for row in stop.collect()]
+        remover = StopWordsRemover(inputCol=input_col, outputCol=output_col, caseSensitive=True)
+        return remover.setStopWords(listed).transform(rows)
+    tokens = rows.select(id_col, F.posexplode(input_col).alias("position", "token"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
+    kept = join_lookup(tokens, stop, ["token"], "left_anti").groupBy(id_col)
+    filtered = rows.join(kept.agg(in_order.alias(output_col)), id_col, "left")
+    return filtered.withColumn(output_col, F.coalesce(output_col, F.array()))

@@ -72,6 +72,15 @@ def test_similarity_adds_up_over_many_tasks_without_overflow(spark):
     assert_same_rows(vocabulary_similarity(counts), expected)
 
 
+def test_similarity_of_thousands_of_categories(spark):
+    counts = spark.range(4_097).selectExpr(
+        "string(id) AS categoria", "string(id div 2) AS token", "3L AS occurrences"
+    )
+    pairs = vocabulary_similarity(counts)
+    totals = pairs.selectExpr("count(*)", "sum(shared_tokens)", "sum(cosine)")
+    assert totals.first() == (4_097 * 4_096 // 2, 2_048, 2_048)
+
+
 def test_collecting_more_than_the_bound_fails_clearly(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="at most 3 things"):
