@@ -16,7 +16,6 @@ from shelfmark.operators.ranking import top_per_group
 from shelfmark.operators.sizes import LENGTH
 from shelfmark.operators.stop_words import StopWords, stop_tokens
 from shelfmark.operators.tokens import TOP_K, explode_tokens
-from shelfmark.sources.storage import materialize
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
@@ -26,6 +25,9 @@ _REGISTER_BITS = 14
 # A frequent-items sketch with m counters is off by at most this times (all occurrences) / m.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# Each level of tokens is this many times smaller than the one before it.
+_LEVEL_RATIO = 32
+
 
 def _distinct_estimate(value: Column | str) -> Column:
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _REGISTER_BITS))
@@ -80,26 +82,18 @@ def frequent_tokens(
 ) -> DataFrame:
     """Each category's ``top_k`` tokens, with counts that are off by at most ``error`` of its total.
 
-    A sketch only names the tokens that stand out from its error. The rare category whose tokens
-    are too evenly spread for ``top_k`` of them to do so is counted exactly instead.
+    An overfull sketch names only the tokens that stand out from its error, which may be none. So
+    tokens are dealt by hash to ever smaller levels with a sketch each. The first level that fits
+    its sketch is exact, and has enough tokens to fill the list. The text is read once.
     """
-    tokens = _content_tokens(articles, stop_words)
-    counters = max(top_k, math.ceil(_FREQUENT_ITEMS_ERROR / error))
-    sketched = materialize(
-        tokens.groupBy(CATEGORY).agg(
-            F.expr(f"approx_top_k(token, {top_k}, {counters})").alias("top"),
-            F.count("*").alias("total"),
-        )
+    counters = max(4 * _LEVEL_RATIO * top_k, math.ceil(_FREQUENT_ITEMS_ERROR / error))
+    lot = (F.shiftrightunsigned(F.xxhash64("token"), 11) + 1) / 2**53
+    estimates = (
+        _content_tokens(articles, stop_words)
+        .groupBy(CATEGORY, F.floor(-F.log(lot) / math.log(_LEVEL_RATIO)))
+        .agg(F.expr(f"approx_top_k(token, {top_k}, {counters})").alias("top"))
+        .select(CATEGORY, F.inline("top").alias("token", "estimate"))
     )
-    listed = F.expr("aggregate(top, 0L, (so_far, entry) -> so_far + entry.count)")
-    is_full = (F.size("top") == top_k) | (listed == F.col("total"))
-    estimates = sketched.where(is_full).select(CATEGORY, F.inline("top").alias("token", "estimate"))
-
-    too_even = sketched.where(~is_full).select(CATEGORY)
-    if not too_even.isEmpty():
-        counts = tokens.groupBy(CATEGORY, "token").agg(F.count("*").alias("estimate"))
-        estimates = estimates.unionByName(join_lookup(counts, too_even, [CATEGORY], "left_semi"))
-
     order = [F.desc("estimate"), "token"]
     ranked = top_per_group(estimates, [CATEGORY], order, top_k, "token_rank")
     return ranked.select(CATEGORY, "token_rank", "token", "estimate")

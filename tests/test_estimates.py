@@ -74,7 +74,11 @@ def test_top_tokens(spark, folder):
 def test_a_full_sketch_still_lists_enough_tokens(articles):
     singles = " ".join(f"w{number}" for number in range(2_000))
     corpus = articles(("t", "s", singles, "even"), ("t", "s", "a b c " * 900 + singles, "peaked"))
-    top = sorted(frequent_tokens(corpus, [], top_k=3, error=0.05).collect())
-    assert top[:3] == [("even", 1, "w0", 1), ("even", 2, "w1", 1), ("even", 3, "w10", 1)]
+    listed = frequent_tokens(corpus, [], top_k=3, error=0.05)
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "LogicalRDD" not in plan
+    top = sorted(listed.collect())
+    even = sorted({row.token for row in top[:3]} & set(singles.split()))
+    assert top[:3] == [("even", rank, even[rank - 1], 1) for rank in (1, 2, 3)]
     assert {row.token for row in top[3:]} == {"a", "b", "c"}
     assert all(abs(row.estimate - 900) <= 0.05 * 4_700 for row in top[3:])
