@@ -83,6 +83,6 @@ def place_members(
         vectors = _UnitVectors(batch)
         slots = vectors.nearest(centres)
         distances = vectors.squared_distances(means)[np.arange(batch.num_rows), slots]
-        placed = batch.drop_columns(["category_index", "term_indices", "term_counts"])
+        placed = batch.drop_columns(["term_indices", "term_counts"])
         placed = placed.append_column("slot", pa.array(slots, pa.int32()))
         yield placed.append_column("distance", pa.array(np.sqrt(distances)))

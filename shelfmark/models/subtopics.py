@@ -1,108 +1,36 @@
 """K-means subtopics within every category, on term counts scaled to length 1.
 
-Spark ML would need one fit per category. Here all categories share each pass over the vectors:
-tasks add up their own vectors per centre, whatever the category, and only those sums are
-shuffled. A category that holds most of the corpus thus spreads over the cluster like any other.
+Spark ML would need one fit per category. Here as many categories share each pass as their centres
+fit in memory. Further ones take turns, and every turn's vectors lie in a folder of their own.
 """
 
-import logging
-from collections.abc import Callable
-from functools import reduce
-
-import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, ID
-from shelfmark.models import centroids
-from shelfmark.models.centroids import MEMBERS, NEWCOMERS
+from shelfmark.models import kmeans
 from shelfmark.models.features import COUNTS, sparse_parts
-from shelfmark.operators.bounds import collect_bounded, join_lookup
-from shelfmark.operators.ranking import top_per_group
+from shelfmark.operators.bounds import join_lookup
 from shelfmark.operators.sampling import SEED
-from shelfmark.sources.storage import materialize
-
-log = logging.getLogger(__name__)
-
-MAX_CATEGORIES = 100_000
-
-# The most numbers in one set of broadcast centres. Further categories take turns.
-_CENTRE_CELLS = 4_000_000
-
-
-def _with_centres(
-    vectors: DataFrame, step: Callable, schema: str, *centres: np.ndarray
-) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    return vectors.mapInArrow(lambda batches: step(batches, *shared.value), schema)
-
-
-def _fetch(vectors: DataFrame, chosen: DataFrame) -> list[Row]:
-    """The vectors of chosen ids, of which there is at most one per centre."""
-    return vectors.join(F.broadcast(chosen), ID).collect()
-
-
-def _set_centre(centres: np.ndarray, slot: int, article: Row) -> None:
-    counts = np.array(article.term_counts)
-    centres[article.category_index, slot, article.term_indices] = counts / np.linalg.norm(counts)
-
-
-def _seed_centres(vectors: DataFrame, shape: tuple[int, int, int], seed: int) -> np.ndarray:
-    """Start each category from k random articles that differ in direction, or all if fewer."""
-    # Proportional counts give the very same quotients, and so the same lot.
-    direction = F.expr("transform(term_counts, count -> count / term_counts[0])")
-    lots = vectors.withColumn("lot", F.xxhash64(F.lit(seed), "term_indices", direction))
-    distinct = lots.groupBy("category_index", "lot").agg(F.min(ID).alias(ID))
-    drawn = top_per_group(distinct, ["category_index"], ["lot"], shape[1], "draw")
-    centres = np.zeros(shape)
-    for article in _fetch(vectors, drawn.select(ID, "draw")):
-        _set_centre(centres, article.draw - 1, article)
-    return centres
-
-
-def _sum_members(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    """One pass over the vectors. See :func:`centroids.sum_members` for the result's layout."""
-    bare, schema = vectors.drop(ID, CATEGORY), "cell long, total double"
-    partial = _with_centres(bare, centroids.sum_members, schema, centres, previous)
-    cells = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    totals = np.zeros(np.add(centres.shape, (0, 0, 2)))
-    totals.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    return totals
-
-
-def _place_members(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    schema = f"{ID} long, {CATEGORY} string, slot int, distance double"
-    return _with_centres(vectors, centroids.place_members, schema, centres, means)
-
-
-def _refill(vectors: DataFrame, means: np.ndarray, emptied: np.ndarray) -> None:
-    """Restart one emptied subtopic per category at the article farthest from all the others."""
-    placed = _place_members(vectors, means, means)
-    farthest = top_per_group(placed, [CATEGORY], [F.desc("distance"), ID], 1).select(ID)
-    for article in _fetch(vectors, farthest):
-        if emptied[article.category_index].any():
-            _set_centre(means, emptied[article.category_index].argmax(), article)
-
-
-def _cluster(
-    vectors: DataFrame, seeds: np.ndarray, unsettled_share: float, max_passes: int
-) -> DataFrame:
-    """Run Lloyd's passes until the means of a grouping would draw hardly any article elsewhere."""
-    in_use = seeds.any(axis=2)
-    centres, totals = seeds, _sum_members(vectors, seeds, seeds)
-    for passes in range(1, max_passes + 1):
-        members = totals[..., MEMBERS]
-        means = totals[..., :MEMBERS] / np.maximum(members, 1)[..., None]
-        emptied = in_use & (members == 0)
-        if emptied.any():
-            _refill(vectors, means, emptied)
-        totals = _sum_members(vectors, means, centres)
-        moving = totals[..., NEWCOMERS].sum()
-        log.info("Pass %d would move %d of %d articles", passes, moving, members.sum())
-        if not emptied.any() and moving <= unsettled_share * members.sum():
-            return _place_members(vectors, centres, means)
-        centres = means
-    raise RuntimeError(f"The subtopics did not settle within {max_passes} passes.")
+from shelfmark.sources.storage import materialize, new_folder, store
+
+CENTRE_CELLS = 4_000_000
+
+
+def store_by_turn(vectors: DataFrame, per_turn: int) -> tuple[DataFrame, int]:
+    """Store vectors by ``turn`` and ``category_index`` within it. Also count the categories."""
+    place = F.row_number().over(Window.orderBy(CATEGORY)) - 1
+    places = materialize(vectors.select(CATEGORY).distinct().withColumn("place", place))
+    indexed = join_lookup(vectors, places, [CATEGORY]).select(
+        ID,
+        CATEGORY,
+        (F.col("place") % per_turn).alias("category_index"),
+        "term_indices",
+        "term_counts",
+        F.floor(F.col("place") / per_turn).alias("turn"),
+    )
+    ordered = indexed.sortWithinPartitions("turn", "category_index")
+    return store(ordered, "vectors-by-turn", "turn"), places.count()
 
 
 def find_subtopics(
@@ -113,37 +41,34 @@ def find_subtopics(
     unsettled_share: float = 0.01,
     max_passes: int = 100,
     seed: int = SEED,
+    centre_cells: int = CENTRE_CELLS,
 ) -> DataFrame:
     """Give every article a ``subtopic`` within its category and its ``distance`` to the mean.
 
     ``counts`` holds id, category and term count vectors that are ``terms`` wide. A category gets
     ``k`` subtopics, or as many as it has distinct vectors, numbered from 1 by size and then by
-    least id. At most ``unsettled_share`` of the articles are nearer to another subtopic's mean.
-    Articles without any term get nulls.
+    least id. At most ``unsettled_share`` of its articles are nearer to another subtopic's mean.
+    Articles without any term get nulls. ``centre_cells`` bounds the numbers in one turn's centres,
+    and does not change the result.
     """
-    indices, values = sparse_parts(COUNTS)
-    articles = materialize(
-        counts.select(ID, CATEGORY, indices.alias("term_indices"), values.alias("term_counts"))
-    )
+    spark, (indices, values) = counts.sparkSession, sparse_parts(COUNTS)
+    parts = counts.select(ID, CATEGORY, indices.alias("term_indices"), values.alias("term_counts"))
+    articles = store(parts, "vectors")
     has_terms = (F.size("term_indices") > 0) & F.isnotnull(CATEGORY)
     unplaced = articles.where(~has_terms).selectExpr(
         ID, CATEGORY, "int(NULL) AS subtopic", "double(NULL) AS distance"
     )
-    vectors = articles.where(has_terms)
-    found = collect_bounded(vectors.select(CATEGORY).distinct(), MAX_CATEGORIES, "categories")
-    if not found:
+    per_turn = max(1, centre_cells // (k * max(terms, 1)))
+    vectors, n_categories = store_by_turn(articles.where(has_terms), per_turn)
+    if not n_categories:
         return unplaced
 
-    def cluster_together(names: list[str]) -> DataFrame:
-        index = (F.array_position(F.lit(names), F.col(CATEGORY)) - 1).cast("int")
-        members = vectors.withColumn("category_index", index).where("category_index >= 0")
-        seeds = _seed_centres(members, (len(names), k, terms), seed)
-        return _cluster(members, seeds, unsettled_share, max_passes)
-
-    categories = sorted(row[CATEGORY] for row in found)
-    per_turn = max(1, _CENTRE_CELLS // (k * terms))
-    turns = [categories[start : start + per_turn] for start in range(0, len(categories), per_turn)]
-    placed = materialize(reduce(DataFrame.unionByName, map(cluster_together, turns)))
+    path = new_folder(spark, "subtopics")
+    for turn, first in enumerate(range(0, n_categories, per_turn)):
+        own = vectors.where(F.col("turn") == turn).drop("turn")
+        seeds = kmeans.seed_centres(own, (min(per_turn, n_categories - first), k, terms), seed)
+        kmeans.write_places(own, kmeans.settle(own, seeds, unsettled_share, max_passes), path)
+    placed = spark.read.schema(kmeans.PLACED_SCHEMA).parquet(path)
 
     by_size = Window.partitionBy(CATEGORY).orderBy(F.desc("members"), "least_id")
     numbers = (

@@ -1,26 +1,111 @@
-"""Themes that run through the corpus, learned without labels by latent Dirichlet allocation."""
+"""Themes that run through the corpus, learned without labels.
 
-import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+Every token of an article is hashed into a vector, so nothing is cut. A token weighs most if it is
+neither corpus-wide filler nor confined to one article. K-means from a few random seeds tends to
+split one theme and fuse two others. It is therefore run with several times too many groups, which
+are then merged into topics and settled once more.
+"""
+
+import numpy as np
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.columns import CATEGORY, TEXT
+from shelfmark.columns import CATEGORY, ID, TEXT
 from shelfmark.functions.text import words
-from shelfmark.models.features import COUNTS, count_terms, learn_vocabulary, sparse_parts
+from shelfmark.models import kmeans
+from shelfmark.models.features import TOKENS, sparse_parts
+from shelfmark.operators.bounds import join_lookup
+from shelfmark.operators.ranking import top_per_group
 from shelfmark.operators.sampling import SEED
-from shelfmark.operators.stop_words import StopWords
-from shelfmark.sources.storage import materialize
-from shelfmark.sources.tables import spread
+from shelfmark.operators.stop_words import StopWords, filter_token_arrays
+from shelfmark.sources.storage import materialize, new_folder, store
+
+_GROUPS_PER_TOPIC = 4
+_UNSETTLED_SHARE = 0.01
+_MAX_PASSES = 100
+
+# Two groups are one theme if articles are this nearly as alike across them as within them.
+_SAME_THEME = 0.6
+
+# Fewer articles than this are no theme. They join the nearest topic.
+_LEAST_GROUP = 4
+
+# Keeps an article from vanishing if each of its tokens is in all other articles or in none.
+_LEAST_WEIGHT = 0.01
 
 
-def _top_tokens(spark: SparkSession, model: LDAModel, vocabulary: list[str], k: int) -> DataFrame:
-    """One row per ``topic`` with its ``k`` most probable tokens, the most probable first."""
-    by_topic = model.topicsMatrix().toArray().T
-    tokens = [[vocabulary[term] for term in (-weights).argsort()[:k]] for weights in by_topic]
-    numbers = pa.array(range(len(tokens)), pa.int32())
-    return spark.createDataFrame(pa.table({"topic": numbers, "top_tokens": tokens}))
+def _vectors(tokenized: DataFrame, features: int) -> DataFrame:
+    hasher = HashingTF(numFeatures=features, binary=True, inputCol=TOKENS, outputCol="present")
+    present = hasher.transform(tokenized)
+    frequencies = IDF(inputCol="present").fit(present)
+    rarity = frequencies.idf.toArray()
+    holders = np.maximum((frequencies.numDocs + 1) / np.exp(rarity) - 1, 1)
+    telling = rarity * np.log(holders) + _LEAST_WEIGHT
+    weighting = ElementwiseProduct(scalingVec=telling, inputCol="present", outputCol="weights")
+    vectors = weighting.transform(present).select(ID, CATEGORY, F.lit(0), *sparse_parts("weights"))
+    named = vectors.toDF(ID, CATEGORY, "category_index", "term_indices", "term_counts")
+    return store(named, "vectors")
+
+
+def _affinities(sums: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every two groups, their articles' likeness across over that within, and Ward's cost.
+
+    Likeness is measured from the corpus's mean, so that what all articles share does not count.
+    """
+    means = sums / sizes[:, None]
+    centred = means - sums.sum(axis=0) / sizes.sum()
+    across = centred @ centred.T
+    # An article's likeness to itself is taken out of its group's.
+    pairs = sizes * (sizes - 1)
+    inner = pairs * across.diagonal() - sizes * (1 - (means**2).sum(axis=1))
+    within = np.add.outer(inner, inner) / np.maximum(np.add.outer(pairs, pairs), 1)
+    distances = np.add.outer(across.diagonal(), across.diagonal()) - 2 * across
+    costs = distances / np.add.outer(1 / sizes, 1 / sizes)
+    return across / np.where(within > 1e-9, within, 1), costs
+
+
+def _merge_groups(means: np.ndarray, sizes: np.ndarray, topics: int) -> np.ndarray:
+    """Merge groups of one theme, then the cheapest until ``topics`` are left. Give their means."""
+    is_theme = sizes >= min(_LEAST_GROUP, sizes.max())
+    sums, sizes = (means * sizes[:, None])[is_theme], sizes[is_theme]
+    while len(sizes) > 1:
+        left, right = np.triu_indices(len(sizes), 1)
+        # Rounding keeps the order of floating-point sums from deciding a tie.
+        affinity, cost = (table[left, right].round(9) for table in _affinities(sums, sizes))
+        if affinity.max() < _SAME_THEME and len(sizes) <= topics:
+            break
+        pair = affinity.argmax() if affinity.max() >= _SAME_THEME else cost.argmin()
+        sums[left[pair]] += sums[right[pair]]
+        sizes[left[pair]] += sizes[right[pair]]
+        sums, sizes = np.delete(sums, right[pair], axis=0), np.delete(sizes, right[pair])
+    return (sums / sizes[:, None])[np.argsort(-sizes, kind="stable")]
+
+
+def _assign_topics(tokenized: DataFrame, topics: int, features: int, seed: int) -> DataFrame:
+    """The id and ``topic`` of every article that has a token."""
+    spark, worded = tokenized.sparkSession, tokenized.where(F.size(TOKENS) > 0)
+    if worded.isEmpty():
+        return worded.select(ID, F.lit(0).alias("topic"))
+    vectors = _vectors(worded, features)
+    seeds = kmeans.seed_centres(vectors, (1, _GROUPS_PER_TOPIC * topics, features), seed)
+    fine = kmeans.settle(vectors, seeds, _UNSETTLED_SHARE, _MAX_PASSES)
+    merged = _merge_groups(fine.means[0], fine.sizes[0], topics)
+    grouping = kmeans.settle(vectors, merged[None], _UNSETTLED_SHARE / 10, _MAX_PASSES)
+    kmeans.write_places(vectors, grouping, path := new_folder(spark, "topics"))
+    return spark.read.schema(kmeans.PLACED_SCHEMA).parquet(path).selectExpr(ID, "slot AS topic")
+
+
+def _top_tokens(articles: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """Per ``topic``, the ``k`` tokens whose share of its articles most exceeds that of the rest."""
+    held = articles.select("topic", F.explode(F.array_distinct(TOKENS)).alias("token"))
+    counts = join_lookup(held.groupBy("topic", "token").count(), sizes, ["topic"])
+    inside = F.col("count") / F.col("size")
+    everywhere = F.sum("count").over(Window.partitionBy("token")) / F.col("corpus_size")
+    scored = counts.withColumn("score", inside * F.log(inside / everywhere)).where("score > 0")
+    top = top_per_group(scored, ["topic"], [F.desc("score"), "token"], k)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "token")))["token"]
+    return top.groupBy("topic").agg(in_order.alias("top_tokens"))
 
 
 def find_topics(
@@ -28,52 +113,40 @@ def find_topics(
     stop_words: StopWords,
     *,
     topics: int = 15,
-    vocab_size: int = 2_000,
+    features: int = 2**15,
     top_k: int = 10,
-    passes: int = 10,
     stray_share: float = 0.1,
+    stray_articles: int = 3,
     seed: int = SEED,
 ) -> DataFrame:
-    """Learn topics from stored clean articles, and give one row per topic and category.
+    """Group clean articles into at most ``topics`` topics, and give a row per topic and category.
 
-    ``share_of_category`` is how much of the category's average article is about the topic, and
-    ``share_of_topic`` how much of the topic lies in the category. The topic is at home in
-    ``main_category``, where most of it lies. It ``contaminates`` any other category of which it
-    makes up ``stray_share`` or more. Articles without any term of the vocabulary have no topics.
+    ``share_of_category`` is the share of the category's articles that are on the topic, and
+    ``share_of_topic`` the share of the topic's that are in the category. The topic is at home in
+    ``main_category``, where most of it lies. It ``contaminates`` any other category in which it has
+    ``stray_articles`` articles that make up ``stray_share`` or more. Articles without any token are
+    counted under the null topic.
     """
-    vocabulary = learn_vocabulary(articles, stop_words, size=vocab_size, text_col=TEXT, split=words)
-    if not vocabulary:
-        raise ValueError("There are no tokens to learn topics from.")
-    texts = spread(articles.select(CATEGORY, TEXT))
-    counts = materialize(count_terms(texts, vocabulary, text_col=TEXT, split=words))
-    counts = counts.where(F.size(sparse_parts(COUNTS)[0]) > 0)
-
-    # Every pass sees the whole corpus, so the first ones need not be damped as mini-batches are.
-    model = LDA(
-        featuresCol=COUNTS,
-        topicDistributionCol="mixture",
-        k=topics,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(counts)
-
-    mass = (
-        model.transform(counts)
-        .select(CATEGORY, F.posexplode(vector_to_array("mixture")).alias("topic", "part"))
-        .groupBy("topic", CATEGORY)
-        .agg(F.sum("part").alias("mass"))
-    )
+    split = articles.select(ID, CATEGORY, words(TEXT).alias("words"))
+    tokenized = filter_token_arrays(split, stop_words, "words", TOKENS).drop("words")
+    tokenized = store(tokenized, "tokens")
+    assigned = tokenized.join(_assign_topics(tokenized, topics, features, seed), ID, "left")
+    cells = materialize(assigned.groupBy("topic", CATEGORY).agg(F.count("*").alias("articles")))
+
+    count = F.col("articles")
+    sizes = cells.groupBy("topic").agg(F.sum(count).alias("size"))
+    sizes = sizes.where("topic IS NOT NULL")
+    sizes = sizes.withColumn("corpus_size", F.sum("size").over(Window.partitionBy()))
     category, topic = Window.partitionBy(CATEGORY), Window.partitionBy("topic")
-    top_tokens = _top_tokens(articles.sparkSession, model, vocabulary, top_k)
-    shares = mass.join(top_tokens, "topic").select(
+    shares = cells.join(_top_tokens(assigned, sizes, top_k), "topic", "left").select(
         "topic",
-        "top_tokens",
-        F.max_by(CATEGORY, "mass").over(topic).alias("main_category"),
+        F.coalesce("top_tokens", F.array()).alias("top_tokens"),
+        F.min_by(CATEGORY, F.struct(-count, CATEGORY)).over(topic).alias("main_category"),
         CATEGORY,
-        (F.col("mass") / F.sum("mass").over(category)).alias("share_of_category"),
-        (F.col("mass") / F.sum("mass").over(topic)).alias("share_of_topic"),
+        "articles",
+        (count / F.sum(count).over(category)).alias("share_of_category"),
+        (count / F.sum(count).over(topic)).alias("share_of_topic"),
     )
-    is_away = F.col(CATEGORY) != F.col("main_category")
-    return shares.withColumn("contaminates", is_away & (F.col("share_of_category") >= stray_share))
+    is_away = F.isnotnull("topic") & (F.col(CATEGORY) != F.col("main_category"))
+    is_notable = (F.col("share_of_category") >= stray_share) & (count >= stray_articles)
+    return shares.withColumn("contaminates", is_away & is_notable)

@@ -2,22 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.columns import CATEGORY, TEXT
 from shelfmark.models.features import count_terms, learn_vocabulary
 from shelfmark.models.subtopics import find_subtopics
 from shelfmark.models.topics import find_topics
 from shelfmark.plans import inputs
-from shelfmark.sources.storage import materialize
+from shelfmark.sources.storage import store
 
 
 def cluster_category_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide each category's articles into three subtopics, to show what might be split off."""
-    examples = materialize(inputs.examples(spark, data_dir))
+    examples = store(inputs.examples(spark, data_dir), "examples")
     vocabulary = learn_vocabulary(examples, inputs.model_stop_list(spark, data_dir))
     return find_subtopics(count_terms(examples, vocabulary), len(vocabulary))
 
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn topics without the labels, and show how far each reaches into every category."""
-    articles = materialize(inputs.cleaned_corpus(spark, data_dir).select(CATEGORY, TEXT))
+    articles = inputs.cleaned_corpus(spark, data_dir)
     return find_topics(articles, inputs.profile_stop_list(spark, data_dir))

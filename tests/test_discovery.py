@@ -1,13 +1,15 @@
 """Subtopics against a brute-force check of the k-means conditions, and topics on clear themes."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from shelfmark.models import subtopics
+from shelfmark.models import kmeans, subtopics
+from shelfmark.models.features import count_terms, learn_vocabulary
 from shelfmark.models.topics import find_topics
-from shelfmark.plans import discovery, features_sql
+from shelfmark.plans import discovery, features_sql, inputs
 from tests import corpora
 from tests.comparing import assert_same_rows, run_sql
 
@@ -76,19 +78,31 @@ def test_subtopics_do_not_depend_on_the_order_or_files_of_the_input(spark, theme
     )
 
 
-def test_categories_take_turns_when_their_centres_are_too_large(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(subtopics, "_CENTRE_CELLS", 400)
-    assert_k_means(discovery.cluster_category_subtopics(spark, odd_dir).collect(), odd_dir)
+def test_taking_turns_does_not_change_the_subtopics(spark, data_dir):
+    examples = inputs.examples(spark, data_dir)
+    terms = learn_vocabulary(examples, inputs.model_stop_list(spark, data_dir))
+    five_at_a_time = subtopics.find_subtopics(
+        count_terms(examples, terms), len(terms), centre_cells=5 * 3 * len(terms)
+    )
+    assert_same_rows(five_at_a_time, discovery.cluster_category_subtopics(spark, data_dir))
+
+
+def test_a_turn_reads_only_its_own_categories(spark):
+    rows = [(row_id, category, [0], [1.0]) for row_id, category in enumerate("abcde")]
+    vectors = spark.createDataFrame(rows, ["row_id", "categoria", "term_indices", "term_counts"])
+    second = subtopics.store_by_turn(vectors, 2)[0].where("turn = 1")
+    assert "PartitionFilters: [isnotnull(turn" in second._jdf.queryExecution().toString()
+    assert_same_rows(second.select("categoria", "category_index"), [("c", 0), ("d", 1)])
 
 
 def test_a_subtopic_that_loses_all_members_is_restarted(spark, odd_dir, monkeypatch):
-    draw_seeds = subtopics._seed_centres
+    draw_seeds = kmeans.seed_centres
 
     def equal_seeds(*arguments):
         seeds = draw_seeds(*arguments)
         return seeds[:, :1] * seeds.any(axis=2, keepdims=True)
 
-    monkeypatch.setattr(subtopics, "_seed_centres", equal_seeds)
+    monkeypatch.setattr(kmeans, "seed_centres", equal_seeds)
     assert_k_means(discovery.cluster_category_subtopics(spark, odd_dir).collect(), odd_dir)
 
 
@@ -106,10 +120,43 @@ def test_topics_reveal_a_theme_that_strays_into_another_category(articles):
     assert stray.share_of_category == pytest.approx(0.25, abs=0.05)
 
 
+def planted_corpus():
+    """Five made-up themes amid filler and rare words. A fifth of "b" is about the theme of "a"."""
+    draw, rows = random.Random(0), []
+    for category, theme, size in [*zip("abcde", "abcde", (90, 60, 50, 40, 20)), ("b", "a", 15)]:
+        for _ in range(size):
+            words = [f"{theme}word{draw.randrange(40)}" for _ in range(15)]
+            words += [f"filler{draw.randrange(12)}" for _ in range(40)]
+            words += [f"rare{draw.randrange(5_000)}" for _ in range(15)]
+            rows.append((len(rows), "t", "s", " ".join(words), category))
+    return [*rows, (len(rows), "t", "s", "unheard of", "lonely")]
+
+
+def test_the_job_finds_a_planted_theme_in_any_layout(spark, tmp_path):
+    results = []
+    for n_files in (1, 5):
+        folder = tmp_path / str(n_files)
+        for start in range(n_files):
+            corpora.add_file(folder, "articles", planted_corpus()[start::n_files])
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_files)
+        session.conf.set("spark.sql.files.minPartitionNum", n_files)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        data_dir = corpora.write_tables(folder, stop_words=[])
+        results.append(discovery.discover_topics(session, data_dir).collect())
+    assert_same_rows(*results)
+
+    [stray] = [row for row in results[0] if row.contaminates]
+    assert (stray.main_category, stray.categoria, stray.articles) == ("a", "b", 15)
+    assert {token[:5] for token in stray.top_tokens} == {"aword"}
+    assert not any("filler" in token for row in results[0] for token in row.top_tokens)
+    assert sum(row.articles for row in results[0]) == len(planted_corpus())
+
+
 def test_topic_shares_add_up(spark, themed_dir):
     of_category, of_topic = Counter(), Counter()
     for row in discovery.discover_topics(spark, themed_dir).collect():
         of_category[row.categoria] += row.share_of_category
         of_topic[row.topic] += row.share_of_topic
-    assert len(of_topic) == 15
+    assert 6 <= len(of_topic.keys() - {None}) <= 15
     assert all(total == pytest.approx(1) for total in [*of_category.values(), *of_topic.values()])
