@@ -46,9 +46,11 @@ class RevisedCorpus:
     A merge stores just the revisions that beat everything stored for their row, as a new version.
     Deletions are kept as well, so that an older revision arriving late cannot bring a row back.
     Rows carry the ``fingerprint`` of their article, which finds copies without reading any text.
+    After ``compact_every`` merges the corpus is written out anew, so reads do not slow down.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, *, compact_every: int = 16) -> None:
+        self._compact_every = compact_every
         self._bases = BatchTable(spark, f"{path}/bases", _SCHEMA)
         self._merges = BatchTable(spark, f"{path}/merges", _SCHEMA)
 
@@ -81,6 +83,8 @@ class RevisedCorpus:
                 stored = stored.union(self._bases.read([base]))
             winners = winners.alias("new").join(stored.alias("old"), F.expr(_OUTDATED), "left_anti")
         self._merges.write(_fingerprinted(winners), version)
+        if len(merges) + 1 >= self._compact_every:
+            self.compact()
         return version
 
     def _with_deletions(self, version: int | None = None) -> DataFrame:

@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from shelfmark.columns import CATEGORY, ID
 from shelfmark.operators.bounds import broadcast_if_small
 from shelfmark.sources.batch_tables import BatchTable, KeyedTable
+from shelfmark.sources.storage import materialize
 from shelfmark.streaming.live_table import LiveTable
 
-_FILING_SCHEMA = f"{ID} bigint, to_category string"
+_FILING_SCHEMA = f"{ID} bigint, from_category string, to_category string"
 _COUNT_SCHEMA = "from_category string, to_category string, refiled_rows bigint"
 
 
 class LiveRefilingCounts(LiveTable):
     """How many rows of ``articles`` now stand under another category, per pair of categories.
 
-    The stream's state holds each revised row's winning revision, without its text. A batch stores
-    the rows' present categories and counts from those, so a move that was undone drops out.
+    The stream's state holds each revised row's winning revision, without its text. A row's original
+    category is looked up once and stored with its filing. A batch fetches only its own rows, and
+    changes the counts by -1 for each move that it supersedes and +1 for each that it brings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, articles: DataFrame) -> None:
@@ -30,11 +32,29 @@ class LiveRefilingCounts(LiveTable):
         latest = F.max_by(category, F.struct("edited_at", "revision_id"))
         return source.groupBy(ID).agg(latest.alias("to_category"))
 
+    def _moves(self, changed: DataFrame) -> DataFrame:
+        """The changed rows with ``from_category`` and ``last_category`` as filed so far."""
+        ids = broadcast_if_small(changed.select(ID))
+        filed = materialize(self._filings.read().join(ids, ID, "left_semi"))
+        first_revised = changed.select(ID).join(filed, ID, "left_anti")
+        looked_up = self._original.join(broadcast_if_small(first_revised), ID, "left_semi")
+        before = filed.unionByName(looked_up, allowMissingColumns=True)
+        return changed.join(before.withColumnRenamed("to_category", "last_category"), ID, "left")
+
     def store(self, changed: DataFrame, batch: int) -> None:
-        self._filings.write(changed, batch)
-        moves = self._original.join(broadcast_if_small(self._filings.read()), ID)
-        pairs = moves.where("from_category != to_category").groupBy("from_category", "to_category")
-        self._counts.write(pairs.agg(F.count("*").alias("refiled_rows")), batch)
+        moves = materialize(self._moves(materialize(changed)))
+        # The counts go first. A repeated batch that finds them missing still sees the old filings.
+        if batch not in self._counts.batches():
+            steps = moves.selectExpr("from_category", "stack(2, last_category, -1, to_category, 1)")
+            totals = (
+                self._counts.read_last()
+                .union(steps)
+                .where("from_category != to_category")
+                .groupBy("from_category", "to_category")
+                .agg(F.sum("refiled_rows").alias("refiled_rows"))
+            )
+            self._counts.write(totals.where("refiled_rows > 0"), batch)
+        self._filings.write(moves.select(ID, "from_category", "to_category"), batch)
 
     def read(self) -> DataFrame:
         return self._counts.read_last()
