@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.columns import CATEGORY
+from shelfmark.columns import CATEGORY, TEXT
 from shelfmark.concurrency import concurrently
 from shelfmark.models.features import assemble_content
 from shelfmark.models.inspection import influential_tokens
 from shelfmark.models.training import TrainingSet
 from shelfmark.operators import evaluation, sizes, tokens
-from shelfmark.operators.cleaning import store_clean_corpus
+from shelfmark.operators.cleaning import identified, store_clean_corpus
 from shelfmark.operators.sampling import assign_split, train_and_test
 from shelfmark.operators.stop_words import StopWords
+from shelfmark.sources.csv_files import MAX_FIELDS
 from shelfmark.sources.deliveries import land_deliveries
 from shelfmark.sources.storage import materialize
 from shelfmark.sources.tables import write_table
@@ -20,12 +21,22 @@ Reports = dict[str, DataFrame]
 
 
 def profile_reports(articles: DataFrame, stop_words: StopWords | None = None) -> Reports:
-    """The size, the text lengths and the word cloud of each category of a stored clean corpus."""
+    """The size, the text lengths and the word cloud of each category of a stored clean corpus.
+
+    The reports are small and are computed at once, so querying them never reads the corpus again.
+    """
+    measures = sizes.length_measures(F.length(TEXT))
     ranked = tokens.rank_tokens(tokens.count_tokens(articles, stop_words))
+    scans = {
+        "sizes": articles.groupBy(CATEGORY).agg(F.count("*").alias("documents_cnt"), *measures),
+        "clouds": tokens.cloud_weights(ranked),
+    }
+    done = concurrently(articles.sparkSession, lambda name: materialize(scans[name]), scans)
+    counts = done["sizes"].select(CATEGORY, "documents_cnt")
     return {
-        "category_counts": sizes.count_articles(articles),
-        "length_stats": sizes.length_stats(articles),
-        "word_clouds": tokens.cloud_weights(ranked),
+        "category_counts": counts.orderBy(F.desc("documents_cnt"), CATEGORY),
+        "length_stats": sizes.rank_by_length(done["sizes"].drop("documents_cnt")),
+        "word_clouds": done["clouds"],
     }
 
 
@@ -51,14 +62,18 @@ def run_analysis(
     profile_stop_words: StopWords | None = None,
     model_stop_words: StopWords | None = None,
     force_load: bool = False,
+    by_header: bool = False,
+    max_fields: int = MAX_FIELDS,
 ) -> Reports:
     """Load, clean, profile, train, measure and explain. Return the stored reports by name.
 
     ``destination`` receives ``raw``, ``clean`` and one table per report under ``reports``. A
     restart reuses a finished ``raw`` unless ``force_load`` is set, and replaces the rest.
+    ``by_header`` and ``max_fields`` are those of :func:`land_deliveries`.
     """
-    raw = land_deliveries(spark, source, f"{destination}/raw", force=force_load)
-    articles, raw_rows, clean_rows = store_clean_corpus(raw, f"{destination}/clean")
+    reading = {"force": force_load, "by_header": by_header, "max_fields": max_fields}
+    raw = land_deliveries(spark, source, f"{destination}/raw", **reading)
+    articles, raw_rows, clean_rows = store_clean_corpus(identified(raw), f"{destination}/clean")
     row_counts = spark.sql(f"SELECT {raw_rows}L AS raw_rows, {clean_rows}L AS clean_rows")
     reports = {
         "row_counts": row_counts,

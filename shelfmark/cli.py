@@ -16,8 +16,9 @@ from shelfmark.operators import sampling, tokens
 from shelfmark.operators.cleaning import store_clean_corpus
 from shelfmark.operators.stop_words import profile_stop_words
 from shelfmark.sources.catalog import publish_corpus
-from shelfmark.sources.csv_files import write_csv
+from shelfmark.sources.csv_files import MAX_FIELDS, write_csv
 from shelfmark.sources.deliveries import land_deliveries, read_deliveries, stream_deliveries
+from shelfmark.sources.named_csv import read_by_header
 from shelfmark.sources.storage import find_paths, require_apart
 from shelfmark.sources.tables import read_parquet, write_table
 from shelfmark.stores.clean_corpus import CleanCorpusStore
@@ -28,6 +29,8 @@ Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 50
 _OUTPUT_HELP = "write Parquet here instead of showing the result"
+_MAX_FIELDS_HELP = "room for the CSV record with the most fields"
+_BY_POSITION_HELP = "take index, title, summary, documents and categoria whatever the header says"
 
 
 def _deliver(result: DataFrame, destination: str | None = None) -> None:
@@ -43,14 +46,26 @@ def _source_table(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_parquet(spark, args.source)
 
 
+def _csv_records(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.by_header:
+        return read_by_header(spark, args.source, max_fields=args.max_fields).records.drop("file")
+    return read_deliveries(spark, args.source, max_fields=args.max_fields)
+
+
+def _csv_reading(args: Arguments) -> dict[str, int]:
+    return {"by_header": args.by_header, "max_fields": args.max_fields}
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
-    """Land delivered CSV files once as a raw Parquet table."""
-    land_deliveries(spark, args.source, args.destination, force=args.force)
+    """Land CSV files once as a raw Parquet table."""
+    land_deliveries(spark, args.source, args.destination, force=args.force, **_csv_reading(args))
 
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
-    """Clean a raw Parquet table."""
-    store_clean_corpus(_source_table(spark, args), args.destination)
+    """Clean a raw Parquet table or CSV files into a Parquet table."""
+    require_apart(spark, args.source, args.destination)
+    raw = _csv_records(spark, args) if args.format == "csv" else read_parquet(spark, args.source)
+    store_clean_corpus(raw, args.destination)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -65,7 +80,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _sample(spark: SparkSession, args: Arguments) -> None:
     """Write a sample with equally many articles per category as CSV."""
-    sampling.write_balanced_sample(
+    sample = sampling.write_balanced_sample(
         spark,
         args.source,
         args.destination,
@@ -73,6 +88,7 @@ def _sample(spark: SparkSession, args: Arguments) -> None:
         seed=args.seed,
         source_format=args.format,
     )
+    _deliver(sample.sizes)
 
 
 def _top_tokens(spark: SparkSession, args: Arguments) -> None:
@@ -105,18 +121,21 @@ def _categorize(spark: SparkSession, args: Arguments) -> None:
     """Name the category of each article in a Parquet table with a saved model."""
     articles = prepare_submissions(_source_table(spark, args))
     named = TextClassifier.load(args.model).categorize(articles)
-    write_table(named.drop(SUMMARY, TEXT, CONTENT, "probabilities"), args.destination)
+    bulky = (SUMMARY, TEXT, CONTENT, "raw_prediction", "probabilities")
+    write_table(named.drop(*bulky), args.destination)
 
 
 def _analyze(spark: SparkSession, args: Arguments) -> None:
     """Go from delivered CSV files to all reports."""
-    reports = analysis.run_analysis(spark, args.source, args.destination, force_load=args.force)
+    reports = analysis.run_analysis(
+        spark, args.source, args.destination, force_load=args.force, **_csv_reading(args)
+    )
     _deliver(analysis.summarize(reports).orderBy(CATEGORY))
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Add the unseen articles of delivered CSV files to a growing clean corpus."""
-    CleanCorpusStore(spark, args.store).merge(read_deliveries(spark, args.source), args.origin)
+    CleanCorpusStore(spark, args.store).merge(_csv_records(spark, args), args.origin)
 
 
 def _revise(spark: SparkSession, args: Arguments) -> None:
@@ -129,14 +148,16 @@ def _revise(spark: SparkSession, args: Arguments) -> None:
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Stream the CSV files of a folder into a clean corpus, from where the last run stopped."""
     corpus = LiveCleanCorpus(spark, args.destination)
-    corpus.start(stream_deliveries(spark, args.source), every=args.every).awaitTermination()
+    records = stream_deliveries(spark, args.source, max_fields=args.max_fields)
+    corpus.start(records, every=args.every).awaitTermination()
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job on a data folder."""
     if args.destination:
         require_apart(spark, args.data_dir, args.destination)
-    _deliver(plans.jobs()[args.job](spark, args.data_dir), args.destination)
+    options = {"model_dir": args.model_dir} if args.model_dir else {}
+    _deliver(plans.jobs()[args.job](spark, args.data_dir, **options), args.destination)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -152,7 +173,8 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest, "source", "destination")
     ingest.add_argument("--force", action="store_true", help="replace a finished load")
-    command("clean", _clean, "source", "destination")
+    clean = command("clean", _clean, "source", "destination")
+    clean.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     command("export", _export, "source", "destination")
     publish = command("publish", _publish, "source", "name")
     publish.add_argument("--path", dest="destination", help="a folder instead of the warehouse")
@@ -186,9 +208,17 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "source", "destination")
     watch.add_argument("--every", help='keep running at an interval such as "5 minutes"')
 
+    for reader in (ingest, clean, analyze, merge, watch):
+        reader.add_argument("--max-fields", type=int, default=MAX_FIELDS, help=_MAX_FIELDS_HELP)
+    for reader in (ingest, clean, analyze, merge):
+        reader.add_argument(
+            "--by-position", dest="by_header", action="store_false", help=_BY_POSITION_HELP
+        )
+
     run = command("run", _run)
     run.add_argument("job", choices=sorted(plans.jobs()), metavar="job", help="%(choices)s")
     run.add_argument("data_dir")
+    run.add_argument("--model-dir", help="where a job that registers or scores keeps the models")
     run.add_argument("--output", dest="destination", help=_OUTPUT_HELP)
     return parser
 

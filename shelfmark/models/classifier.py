@@ -4,6 +4,7 @@ It is a plain Spark ML ``PipelineModel`` inside, which scores rows where they li
 a stream. :mod:`shelfmark.models.training` makes one.
 """
 
+import logging
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Self, TypeVar
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT
 from shelfmark.models import features
+from shelfmark.operators.bounds import join_lookup
 
-# The pipeline's column with the vector of class probabilities.
-CHANCES = "_chances"
+log = logging.getLogger(__name__)
+
+# The pipeline's own columns: the true and the winning class index, raw scores and probabilities.
+CLASS, WINNER, SCORES, CHANCES = "_class", "_winner", "_scores", "_chances"
 
 Stage = TypeVar("Stage", bound=Transformer)
 
@@ -45,6 +49,7 @@ class TextClassifier:
     def save(self, path: str) -> None:
         """Write vocabulary, scaling, coefficients and class names to the new folder ``path``."""
         self.pipeline.save(path)
+        log.info("Saved the classifier at %s", path)
 
     def _stage(self, kind: type[Stage]) -> Stage:
         return next(stage for stage in self.pipeline.stages if isinstance(stage, kind))
@@ -65,17 +70,33 @@ class TextClassifier:
         return features.terms_of(self._stage(CountVectorizerModel))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted``, its ``probability``, and all ``probabilities`` in label order."""
+        """Add the winning index ``prediction``, its name ``predicted`` and its ``probability``.
+
+        ``raw_prediction`` and ``probabilities`` give the scores of all classes in index order.
+        """
+        results = {
+            "prediction": F.col(WINNER).cast("int"),
+            "predicted": F.col("predicted"),
+            "raw_prediction": vector_to_array(SCORES),
+            "probabilities": vector_to_array(CHANCES),
+            "probability": F.array_max(vector_to_array(CHANCES)),
+        }
+        rows = rows.drop(*results)
         scored = self.pipeline.transform(rows.fillna("", [CONTENT]))
-        named = scored.select(
-            *rows.columns, "predicted", vector_to_array(CHANCES).alias("probabilities")
-        )
-        return named.withColumn("probability", F.array_max("probabilities"))
+        return scored.withColumns(results).select(*rows.columns, *results)
+
+    def with_labels(self, rows: DataFrame, label_col: str = CATEGORY) -> DataFrame:
+        """Add ``label``, this model's index of each row's class, or null if it has not seen it."""
+        indices = pa.array(range(len(self.labels)), pa.int32())
+        known = pa.table({"_name": self.labels, "label": indices})
+        known = rows.sparkSession.createDataFrame(known)
+        named = rows.drop("label").withColumn("_name", F.col(label_col).cast("string"))
+        return join_lookup(named, known, ["_name"], "left").drop("_name")
 
     def categorize(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`predict`, but rows without any content get nulls instead of a guess."""
         has_content = F.length(CONTENT) > 0
-        results = ("predicted", "probability", "probabilities")
+        results = ("prediction", "predicted", "raw_prediction", "probabilities", "probability")
         return self.predict(rows).withColumns(
             {name: F.when(has_content, F.col(name)) for name in results}
         )

@@ -22,10 +22,8 @@ from shelfmark.functions.text import join_fields, normalize, tokenize
 from shelfmark.operators.ranking import top_overall
 from shelfmark.operators.stop_words import StopWords, without_stop_words
 from shelfmark.operators.tokens import Splitter, explode_tokens
-from shelfmark.sources.storage import materialize
 
 VOCAB_SIZE = 10_000
-MAX_CLASSES = 2_000
 
 TOKENS = "tokens"
 COUNTS = "counts"
@@ -160,10 +158,12 @@ def term_deviations(counts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
 
 
 def scaled_entries(counts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """One row per row and term that it holds, with the count divided by the term's deviation."""
+    """One row per row and term that it holds, with the count divided by the term's deviation.
+
+    ``counts`` are computed twice, so they should derive from a stored table.
+    """
     scaled = counts.withColumn(SCALED, F.col(COUNTS))
     if vocabulary:
-        stored = materialize(counts)
-        scaled = fit_scaler(stored).transform(stored)
+        scaled = fit_scaler(counts).transform(counts)
     entries = F.inline(F.arrays_zip(*sparse_parts(SCALED))).alias("term_index", "scaled_count")
     return scaled.select(*counts.drop(COUNTS).columns, entries)

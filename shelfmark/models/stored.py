@@ -1,88 +1,167 @@
 """Linear models that are stored as two tables, and scoring with them.
 
-``classes`` has a ``label``, a name and an ``intercept`` per class. ``terms`` has, per ``token``,
-the ``std_dev`` that its count is divided by and its ``coefficients`` by label. Several versions
-share the tables and are told apart by ``model_id``; the greatest is the one in use.
+``model_classes`` has a ``label``, a name and an ``intercept`` per class. ``model_terms`` has, per
+``token``, the ``std_dev`` that its count is divided by and its ``coefficients`` by label. Several
+versions share the tables and are told apart by ``model_id``; the greatest is the one in use.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT
 from shelfmark.functions.text import tokenize
 from shelfmark.models.classifier import TextClassifier
-from shelfmark.models.features import MAX_CLASSES
-from shelfmark.operators.bounds import collect_bounded, join_lookup
+from shelfmark.operators.bounds import join_lookup
+from shelfmark.operators.ranking import top_per_group
+from shelfmark.sources.storage import count_paths
+from shelfmark.sources.tables import read_table, table_path, write_table
+
+log = logging.getLogger(__name__)
 
 MODEL_ID = "model_id"
 
+# The classes say which version is in use, so they are written last.
+_TABLES = _TERMS, _CLASSES = "model_terms", "model_classes"
+
+# Classes are scored in blocks of this many labels, so the plan is the same for any number of them.
+_BLOCK = 16
+
+# Added to every row, so that it reaches every block. No real token holds white space.
+_EVERY_BLOCK = " "
+
 
 def newest_version(table: DataFrame) -> DataFrame:
     """The rows of a model table that have its greatest ``model_id``."""
     return table.where(F.col(MODEL_ID) == table.agg(F.max(MODEL_ID)).scalar())
 
 
-def add_version(
-    classes: DataFrame, terms: DataFrame, model: TextClassifier
-) -> tuple[DataFrame, DataFrame]:
-    """Both model tables with a freshly trained classifier added as their newest version."""
-    spark = classes.sparkSession
-    [[version]] = classes.agg(F.zeroifnull(F.max(MODEL_ID)) + 1).collect()
+def copy_models(spark: SparkSession, source: str, folder: str) -> None:
+    """Give ``folder`` the model tables of ``source``, unless it has some."""
+    if not count_paths(spark, f"{table_path(folder, _CLASSES)}/*.parquet"):
+        for name in _TABLES:
+            write_table(read_table(spark, source, name), table_path(folder, name))
 
-    def extend(table: DataFrame, rows: DataFrame) -> DataFrame:
-        return table.union(rows.withColumn(MODEL_ID, F.lit(version)).select(*table.columns))
 
-    return extend(classes, model.class_table(spark)), extend(terms, model.term_table(spark))
+def add_version(spark: SparkSession, folder: str, model: TextClassifier) -> int:
+    """Append a classifier to the model tables of ``folder``, and return its ``model_id``.
+
+    The id is above all in both tables, so terms that an interrupted run left are never adopted.
+    """
+    tables = {name: read_table(spark, folder, name) for name in _TABLES}
+    ids = tables[_TERMS].select(MODEL_ID).union(tables[_CLASSES].select(MODEL_ID))
+    [[version]] = ids.agg(F.zeroifnull(F.max(MODEL_ID)) + 1).collect()
+    for name, rows in ((_TERMS, model.term_table(spark)), (_CLASSES, model.class_table(spark))):
+        numbered = rows.withColumn(MODEL_ID, F.lit(version).cast("bigint"))
+        numbered.select(*tables[name].columns).write.parquet(table_path(folder, name), "append")
+    log.info("Stored model %d in %s", version, folder)
+    return version
 
 
 @dataclass(frozen=True)
 class StoredModel:
-    """One model version: its classes in label order, and what each use of a token adds to them."""
+    """The ``classes`` and ``terms`` of one model version. Neither is ever collected."""
 
-    classes: list[Row]
-    weights: DataFrame
+    classes: DataFrame
+    terms: DataFrame
 
     @classmethod
     def newest(cls, classes: DataFrame, terms: DataFrame) -> Self:
-        """Load the version in use. Missing coefficients and constant terms add nothing."""
-        listed = collect_bounded(newest_version(classes), MAX_CLASSES, "classes")
-        if not listed:
+        """The version in use. Missing coefficients and constant terms add nothing to its scores."""
+        [[version]] = classes.agg(F.max(MODEL_ID)).collect()
+        if version is None:
             raise ValueError("There is no stored model.")
-        listed.sort(key=lambda row: row.label)
-        per_use = [F.expr(f"try_divide(get(coefficients, {row.label}), std_dev)") for row in listed]
-        own_terms = terms.where(F.col(MODEL_ID) == listed[0][MODEL_ID])
-        return cls(listed, own_terms.select("token", F.array(*per_use).alias("weights")))
+        return cls(*(table.where(F.col(MODEL_ID) == version) for table in (classes, terms)))
 
-    def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """For each row's ``content``: the winning ``prediction``, its name and its ``probability``.
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The version in use among the model tables of ``folder``."""
+        return cls.newest(read_table(spark, folder, _CLASSES), read_table(spark, folder, _TERMS))
 
-        ``keys`` must identify a row, and are all that is kept of it. Ties go to the lowest label.
-        Empty content gives nulls. A row's tokens are summed in the task that reads the row, so
-        only its scores are shuffled.
+    def _ranking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each row's classes as ``ranking``, by falling score and then by label.
+
+        A row's tokens are summed in the task that reads the row, so only its sums are shuffled.
         """
-        tokens = rows.withColumn("has_content", F.octet_length(CONTENT) > 0).select(
-            *keys, "has_content", F.explode_outer(tokenize(CONTENT)).alias("token")
+        blocks = self.classes.withColumn("first", F.expr(f"label - pmod(label, {_BLOCK})"))
+        members = blocks.groupBy("first").agg(
+            F.collect_list(F.struct("label", CATEGORY, "intercept")).alias("members")
         )
-        sums = ", ".join(
-            f"double('{row.intercept!r}') + zeroifnull(sum(weights[{position}]))"
-            for position, row in enumerate(self.classes)
+        firsts = F.expr(f"explode(sequence(0, greatest(size(coefficients) - 1, 0), {_BLOCK}))")
+        in_block = F.slice("coefficients", F.col("first") + 1, _BLOCK)
+        per_use = F.transform(in_block, lambda coefficient: F.try_divide(coefficient, "std_dev"))
+        weights = (
+            self.terms.withColumn("first", firsts)
+            .select("token", "first", per_use.alias("weights"))
+            .union(blocks.select(F.lit(_EVERY_BLOCK), "first", F.array()))
         )
-        scores = (
-            join_lookup(tokens, self.weights, ["token"], "left")
+        has_content = F.octet_length(CONTENT) > 0
+        tokens = F.array_append(F.coalesce(tokenize(CONTENT), F.array()), _EVERY_BLOCK)
+        uses = rows.select(*keys, has_content.alias("has_content"), tokens.alias("tokens"))
+        uses = uses.select(*keys, "has_content", F.explode_outer("tokens").alias("token"))
+        sums = ", ".join(f"zeroifnull(sum(get(weights, {place})))" for place in range(_BLOCK))
+        by_block = (
+            join_lookup(uses, weights, ["token"])
+            .groupBy(*keys, "has_content", "first")
+            .agg(F.expr(f"array({sums})").alias("sums"))
+        )
+
+        def scored(member: Column) -> Column:
+            score = member["intercept"] + F.col("sums")[member["label"] - F.col("first")]
+            tie = -member["label"]
+            return F.struct(score.alias("score"), tie.alias("tie"), member.alias("of"))
+
+        ranking = F.sort_array(F.flatten(F.collect_list(F.transform("members", scored))), asc=False)
+        return (
+            join_lookup(by_block, members, ["first"])
             .groupBy(*keys, "has_content")
-            .agg(F.expr(f"if(has_content, array({sums}), NULL)").alias("scores"))
-            .withColumn("best", F.array_max("scores"))
+            .agg(F.when(F.col("has_content"), ranking).alias("ranking"))
         )
-        winner = F.expr("int(array_position(scores, best)) - 1")
+
+    def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For each row's ``content``: the winning ``prediction``, its name and its ``probability``.
+
+        ``keys`` must identify a row, and are all that is kept of it. Ties go to the lowest label.
+        Empty content gives nulls.
+        """
         # Subtracting the best score first keeps every exponential between 0 and 1.
-        total_odds = "aggregate(scores, 0D, (so_far, score) -> so_far + exp(score - best))"
-        return scores.select(
+        odds = "aggregate(ranking, 0D, (sum, other) -> sum + exp(other.score - ranking[0].score))"
+        return self._ranking(rows, keys).selectExpr(
+            *keys,
+            "ranking[0].of.label AS prediction",
+            f"ranking[0].of.{CATEGORY} AS predicted",
+            f"1 / {odds} AS probability",
+        )
+
+    def explain(self, rows: DataFrame, keys: Sequence[str], top_k: int = 20) -> DataFrame:
+        """For each row, the ``top_k`` tokens that most favour its class over the ``runner_up``.
+
+        ``margin`` is the lead in score, and ``contribution`` what a token's ``occurrences`` add to
+        it. Only positive contributions are listed. ``rows`` are read twice and should be stored.
+        """
+        duels = self._ranking(rows, keys).where(F.array_size("ranking") > 1)
+        duels = duels.selectExpr(*keys, "get(ranking, 0) AS best", "get(ranking, 1) AS second")
+        counts = (
+            rows.select(*keys, F.explode(tokenize(CONTENT)).alias("token"))
+            .groupBy(*keys, "token")
+            .agg(F.count("*").alias("occurrences"))
+        )
+        best, second = (f"zeroifnull(get(coefficients, {c}.of.label))" for c in ("best", "second"))
+        known = join_lookup(counts, self.terms, ["token"])
+        contributions = known.join(duels, list(keys)).selectExpr(
             *keys,
-            F.get(F.lit([row.label for row in self.classes]), winner).alias("prediction"),
-            F.get(F.lit([row[CATEGORY] for row in self.classes]), winner).alias("predicted"),
-            F.expr(f"1 / {total_odds}").alias("probability"),
+            f"best.of.{CATEGORY} AS predicted",
+            f"second.of.{CATEGORY} AS runner_up",
+            "best.score - second.score AS margin",
+            "token",
+            "occurrences",
+            f"try_divide(occurrences * ({best} - {second}), std_dev) AS contribution",
         )
+        order = [F.desc("contribution"), "token"]
+        favouring = contributions.where("contribution > 0")
+        top = top_per_group(favouring, keys, order, top_k, "token_rank")
+        return top.select(*keys, "token_rank", *contributions.drop(*keys).columns)

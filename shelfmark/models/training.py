@@ -9,8 +9,8 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StandardScalerModel, StringIndexerModel, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT, ID, SUMMARY, TEXT, TITLE
 from shelfmark.models import features
-from shelfmark.models.classifier import CHANCES, TextClassifier
-from shelfmark.models.features import MAX_CLASSES, SCALED, TOKENS, VOCAB_SIZE, assemble_content
+from shelfmark.models.classifier import CHANCES, CLASS, SCORES, WINNER, TextClassifier
+from shelfmark.models.features import SCALED, TOKENS, VOCAB_SIZE, assemble_content
 from shelfmark.operators.bounds import collect_bounded
-from shelfmark.operators.cleaning import clean_articles, drop_incomplete
-from shelfmark.operators.sampling import assign_split
+from shelfmark.operators.cleaning import clean_articles, drop_incomplete, identified
+from shelfmark.operators.sampling import store_split
 from shelfmark.operators.stop_words import StopWords, language_stop_words
 from shelfmark.sources.storage import materialize
 
@@ -33,16 +33,36 @@ _MIN_ROWS_PER_TASK = 1_500
 _MAX_ROWS_PER_TASK = 1_000_000
 _GRADIENTS_PER_MERGE = 32
 
-_CLASS = "_class"
+# Spark ML keeps all coefficients of a model in one array, which can be no longer than this.
+_JVM_ARRAY_LENGTH = 2**31 - 1
+
 _WEIGHT = "_weight"
-_WINNER = "_winner"
 
 
 def split_corpus(raw: DataFrame, *, label_col: str = CATEGORY) -> DataFrame:
-    """Clean raw articles into materialized examples: id if any, label, ``split``, ``content``."""
+    """Clean raw articles into stored examples: id if any, label, ``split``, ``content``."""
     fields = [TITLE, SUMMARY, TEXT, label_col]
     relevant = raw.select(*[name for name in raw.columns if name in (ID, *fields)])
-    return materialize(assemble_content(assign_split(clean_articles(relevant, required=fields))))
+    clean = clean_articles(identified(relevant, fields), required=fields)
+    return store_split(assemble_content(clean))
+
+
+def labelled_content(examples: DataFrame, label_col: str) -> DataFrame:
+    """The ``content`` and the label, as a category name, of the examples that have both."""
+    complete = drop_incomplete(examples, [CONTENT, label_col])
+    return complete.select(CONTENT, F.col(label_col).cast("string").alias(CATEGORY))
+
+
+def size_of_classes(examples: DataFrame, n_features: int) -> dict[str, int]:
+    """The number of examples of each class, in index order.
+
+    The classes are part of the model, so the only limit on them is Spark ML's on a model's size.
+    """
+    most = _JVM_ARRAY_LENGTH // (n_features + 2)
+    classes = collect_bounded(features.index_labels(examples), most, "classes in a Spark ML model")
+    if not classes:
+        raise ValueError("There are no labelled rows to train on.")
+    return {row[CATEGORY]: row.documents_cnt for row in sorted(classes)}
 
 
 def _solver_tasks(spark: SparkSession, rows: int) -> int:
@@ -55,12 +75,14 @@ def _solver_tasks(spark: SparkSession, rows: int) -> int:
     return max(busy, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
-def _take_losses(fitted: LogisticRegressionModel) -> list[float]:
-    """Read the training summary's losses, then detach the summary from the model.
+def take_losses(fitted: Transformer) -> list[float]:
+    """Read the losses of the training summary, if any, then detach it from the model.
 
     A summary travels to every scoring task, and that of a two-class model holds the session,
     which Spark 4.1 can no longer serialise once the session has used an ``Observation``.
     """
+    if not getattr(fitted, "hasSummary", False):
+        return []
     losses = list(fitted.summary.objectiveHistory)
     fitted._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
     return losses
@@ -91,17 +113,11 @@ class TrainingSet:
 
         The default stop list is Spark's plain English one.
         """
-        labelled = drop_incomplete(examples, [CONTENT, label_col]).select(
-            CONTENT, F.col(label_col).cast("string").alias(CATEGORY)
-        )
+        labelled = labelled_content(examples, label_col)
         stop_words = language_stop_words() if stop_words is None else stop_words
         vocabulary = features.learn_vocabulary(labelled, stop_words, size=vocab_size)
         counts = materialize(features.count_terms(labelled, vocabulary))
-
-        classes = sorted(collect_bounded(features.index_labels(counts), MAX_CLASSES, "classes"))
-        if not classes:
-            raise ValueError("There are no labelled rows to train on.")
-        class_sizes = {row[CATEGORY]: row.documents_cnt for row in classes}
+        class_sizes = size_of_classes(counts, len(vocabulary))
         return cls(counts, class_sizes, vocabulary, features.fit_scaler(counts))
 
     @property
@@ -118,7 +134,7 @@ class TrainingSet:
         return replace(self, counts=counts, vocabulary=vocabulary, scaler=scaler)
 
     def _scaled(self) -> DataFrame:
-        indexer = StringIndexerModel.from_labels(list(self.class_sizes), CATEGORY, _CLASS)
+        indexer = StringIndexerModel.from_labels(list(self.class_sizes), CATEGORY, CLASS)
         return self.scaler.transform(indexer.transform(self.counts))
 
     def fit(
@@ -140,10 +156,10 @@ class TrainingSet:
         tasks = _solver_tasks(spark, self.size)
         regression = LogisticRegression(
             featuresCol=SCALED,
-            labelCol=_CLASS,
-            rawPredictionCol="",
+            labelCol=CLASS,
+            rawPredictionCol=SCORES,
             probabilityCol=CHANCES,
-            predictionCol=_WINNER,
+            predictionCol=WINNER,
             family="binomial" if binary else "multinomial",
             regParam=penalty,
             maxIter=max_iterations,
@@ -154,17 +170,17 @@ class TrainingSet:
         if balanced:
             even_share = self.size / len(self.class_sizes)
             weights = F.lit([even_share / size for size in self.class_sizes.values()])
-            scaled = scaled.withColumn(_WEIGHT, weights[F.col(_CLASS).cast("int")])
+            scaled = scaled.withColumn(_WEIGHT, weights[F.col(CLASS).cast("int")])
             # Left to itself the solver would penalise by the weighted deviations, not by ours.
             regression.setWeightCol(_WEIGHT).setStandardization(False)
         fitted = regression.fit(scaled)
-        losses = _take_losses(fitted)
+        losses = take_losses(fitted)
         stages = [
             Tokenizer(inputCol=CONTENT, outputCol=TOKENS),
             features.term_counter(spark, self.vocabulary),
             self.scaler,
             fitted,
-            IndexToString(inputCol=_WINNER, outputCol="predicted", labels=list(self.class_sizes)),
+            IndexToString(inputCol=WINNER, outputCol="predicted", labels=list(self.class_sizes)),
         ]
         return TextClassifier(PipelineModel(stages), losses)
 
@@ -174,20 +190,20 @@ class TrainingSet:
         # The intercept is a feature at index -1 that is 1 in every row.
         entries = F.arrays_zip(F.array_append(indices, -1), F.array_append(values, 1.0))
         errors = F.transform(
-            vector_to_array(CHANCES), lambda chance, at: chance - (F.col(_CLASS) == at).cast("int")
+            vector_to_array(CHANCES), lambda chance, at: chance - (F.col(CLASS) == at).cast("int")
         )
-        sums = ", ".join(f"sum(value * errors[{label}])" for label in range(len(model.labels)))
         slopes = (
             model.regression.transform(self._scaled())
             .withColumn("errors", errors)
             .select("errors", F.inline(entries).alias("term_index", "value"))
-            .groupBy("term_index")
-            .agg(F.expr(f"array({sums})"))
+            .select("term_index", "value", F.posexplode("errors").alias("label", "error"))
+            .groupBy("term_index", "label")
+            .agg(F.sum(F.col("value") * F.col("error")))
         )
         coefficients = model.regression.coefficientMatrix.toArray().T
         gradient = np.vstack([penalty * coefficients, np.zeros(len(model.labels))])
-        for term_index, totals in slopes.collect():
-            gradient[term_index] += np.array(totals) / self.size
+        terms, labels, totals = map(np.asarray, slopes.toArrow().columns)
+        gradient[terms, labels] += totals / self.size
         return float(np.abs(gradient).max())
 
     def fit_to_optimum(self, *, penalty: float, max_slope: float = 1e-3) -> TextClassifier:

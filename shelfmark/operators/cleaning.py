@@ -61,6 +61,14 @@ def drop_index(rows: DataFrame) -> DataFrame:
     return rows.drop(*INDEX_COLUMNS)
 
 
+def identified(raw: DataFrame, fields: Sequence[str] = ARTICLE_FIELDS) -> DataFrame:
+    """Give a table without ids a hash of the raw ``fields`` as its id.
+
+    Articles that become equal only by cleaning thus still draw their own lots in a split.
+    """
+    return raw if ID in raw.columns else raw.withColumn(ID, F.xxhash64(*fields))
+
+
 def collapse_copies(rows: DataFrame, *, id_col: str = ID) -> DataFrame:
     """Merge rows that agree in everything but ``id_col``, and count them in ``copies``.
 
@@ -107,8 +115,13 @@ def clean_view(raw: DataFrame) -> DataFrame:
     return article_facts(raw, TITLE, CATEGORY, **texts).select(ID, *ARTICLE_FIELDS)
 
 
-def store_clean_corpus(raw: DataFrame, destination: str) -> StoredCorpus:
-    """Clean ``raw`` into a table at ``destination``, counting rows in and out in the same pass."""
+def store_clean_corpus(
+    raw: DataFrame, destination: str, *, count_copies: bool = False
+) -> StoredCorpus:
+    """Clean ``raw`` into a table at ``destination``, counting rows in and out in the same pass.
+
+    With ``count_copies``, the table says in ``copies`` how often each article was delivered.
+    """
     require_columns(raw)
     counts = Observation()
     distinct = collapse_copies(drop_index(raw)).observe(
@@ -116,8 +129,9 @@ def store_clean_corpus(raw: DataFrame, destination: str) -> StoredCorpus:
         F.zeroifnull(F.sum("copies")).alias("raw_rows"),
         F.count_if(is_complete()).alias("clean_rows"),
     )
-    clean = distinct.where(is_complete()).drop("copies").withColumn(TEXT, normalize(TEXT))
-    corpus = StoredCorpus(write_table(clean, destination), **counts.get)
+    clean = distinct.where(is_complete()).withColumn(TEXT, normalize(TEXT))
+    stored = write_table(clean if count_copies else clean.drop("copies"), destination)
+    corpus = StoredCorpus(stored, **counts.get)
     log.info("Cleaned %d rows to %d, stored at %s", corpus.raw_rows, corpus.clean_rows, destination)
     return corpus
 

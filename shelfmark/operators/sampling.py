@@ -1,6 +1,7 @@
 """Samples, splits and folds that depend on the seed and the rows, never on their partitioning."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shelfmark.operators.bounds import broadcast_if_small
 from shelfmark.operators.cleaning import collapse_copies, require_columns
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.sources.csv_files import read_csv, write_csv
-from shelfmark.sources.storage import materialize, require_apart
+from shelfmark.sources.storage import materialize, require_apart, store
 from shelfmark.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,13 @@ TRAIN = "train"
 TEST = "test"
 
 
+class WrittenSample(NamedTuple):
+    """The drawn ``rows``, and their ``sizes``: the ``sampled_rows`` of each category, by name."""
+
+    rows: DataFrame
+    sizes: DataFrame
+
+
 def _row_key(rows: DataFrame, id_col: str) -> Column:
     """What a row's luck depends on: its id, or all of its values in a table without ids."""
     return F.col(id_col) if id_col in rows.columns else F.to_json(F.struct("*"))
@@ -83,8 +91,8 @@ def write_balanced_sample(
     rows_per_category: int = ROWS_PER_CATEGORY,
     seed: int = SEED,
     source_format: str = "parquet",
-) -> DataFrame:
-    """Sample the corpus at ``source`` into CSV files sorted by category, and return the sample.
+) -> WrittenSample:
+    """Sample the corpus at ``source`` into CSV files sorted by category, and log their sizes.
 
     The files hold the four article fields and replace an earlier sample. ``source_format`` is
     ``parquet`` or ``csv``. A missing source raises ``FileNotFoundError``.
@@ -94,10 +102,10 @@ def write_balanced_sample(
     require_columns(corpus)
     sample = materialize(balanced_sample(corpus, rows_per_category, seed=seed))
     write_csv(sample.orderBy(CATEGORY, "draw").select(*ARTICLE_FIELDS), destination)
-    if log.isEnabledFor(logging.INFO):
-        for category, size in sample.groupBy(CATEGORY).count().orderBy(CATEGORY).toLocalIterator():
-            log.info("Sampled %d rows of %r into %s", size, category, destination)
-    return sample
+    sizes = sample.groupBy(CATEGORY).agg(F.count("*").alias("sampled_rows"))
+    for category, size in sizes.toLocalIterator():
+        log.info("Sampled %d rows of %r into %s", size, category, destination)
+    return WrittenSample(sample, sizes.orderBy(CATEGORY))
 
 
 def sample_balance(raw: DataFrame, sample: DataFrame) -> DataFrame:
@@ -125,6 +133,11 @@ def assign_split(
     return rows.withColumn("split", F.when(bucket < 100 - test_percent, TRAIN).otherwise(TEST))
 
 
+def store_split(rows: DataFrame, *, id_col: str = ID) -> DataFrame:
+    """Store rows with their ``split``, each side in a folder of its own that can be read alone."""
+    return store(assign_split(rows, id_col=id_col), "examples", "split")
+
+
 def train_and_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two disjoint sides of a table that went through :func:`assign_split`."""
     return rows.where(F.col("split") == TRAIN), rows.where(F.col("split") == TEST)

@@ -78,8 +78,12 @@ def length_stats(
     The length is that of ``documents`` in characters unless another is given.
     """
     measures = length_measures(F.length(TEXT) if length is None else length)
+    return rank_by_length(articles.groupBy(category_col).agg(*measures), category_col)
+
+
+def rank_by_length(stats: DataFrame, category_col: str = CATEGORY) -> DataFrame:
+    """Sort categories by their mean length, the longest first, and number them in that order."""
     by_mean = Window.orderBy(F.desc("avg_documents_len"), category_col)
-    stats = articles.groupBy(category_col).agg(*measures)
     return stats.withColumn("length_rank", F.row_number().over(by_mean)).orderBy("length_rank")
 
 

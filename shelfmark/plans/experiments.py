@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.columns import SUMMARY, TEXT, TITLE
 from shelfmark.models import experiments
-from shelfmark.operators.sampling import assign_split, train_and_test
+from shelfmark.operators.sampling import store_split, train_and_test
 from shelfmark.plans import inputs
-from shelfmark.sources.storage import materialize, new_folder
+from shelfmark.sources.storage import new_folder
 
 TEXT_FIELDS = {"summary": [SUMMARY], "documents": [TEXT], "both": [SUMMARY, TEXT]}
 
@@ -26,7 +26,7 @@ def stop_word_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_field_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out whether summaries, full texts or both together predict the category best."""
-    articles = materialize(assign_split(inputs.cleaned_corpus(spark, data_dir)).drop(TITLE))
+    articles = store_split(inputs.cleaned_corpus(spark, data_dir).drop(TITLE))
     stop_words = inputs.model_stop_list(spark, data_dir)
     variants = experiments.compare_text_fields(articles, stop_words, TEXT_FIELDS)
     return variants.select("text_field", "clean_rows", "test_rows", "accuracy", "f1")
@@ -39,11 +39,16 @@ def class_weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose vocabulary size and penalty by cross-validation, then save and test that model."""
+def tune_classifier(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
+    """Choose vocabulary size and penalty by cross-validation, then save and test that model.
+
+    It is saved at ``model_path``, or else in a new shared folder, whose path is logged.
+    """
     train, test = train_and_test(inputs.split_examples(spark, data_dir))
     scores, chosen, model = experiments.tune(train, inputs.model_stop_list(spark, data_dir))
-    model.save(new_folder(spark, "tuned-model"))
+    model.save(model_path or new_folder(spark, "tuned-model"))
     accuracy = {chosen: experiments.measure(model, test).first().accuracy}
     rows = [
         (number, *setting, score, setting == chosen, accuracy.get(setting))

@@ -9,12 +9,12 @@ from shelfmark.models import features
 from shelfmark.operators.cleaning import article_facts
 from shelfmark.operators.stop_words import filter_token_arrays
 from shelfmark.plans import inputs
-from shelfmark.sources.storage import materialize
+from shelfmark.sources.storage import store
 
 
 def _counted_terms(spark: SparkSession, data_dir: str) -> tuple[list[str], DataFrame]:
     """The vocabulary of all clean articles, and each article's count vector over it."""
-    examples = materialize(inputs.examples(spark, data_dir).select(ID, CONTENT))
+    examples = store(inputs.examples(spark, data_dir).select(ID, CONTENT), "examples")
     terms = features.learn_vocabulary(examples, inputs.model_stop_list(spark, data_dir))
     return terms, features.count_terms(examples, terms)
 

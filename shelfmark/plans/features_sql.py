@@ -2,7 +2,7 @@
 
 from shelfmark.plans.inputs_sql import CLEAN, EXAMPLES, SUBMISSIONS, statement, stop_list, tokenized
 
-_TERMS = f"""{EXAMPLES.rstrip()},
+TERMS = f"""{EXAMPLES.rstrip()},
 uses AS (
     SELECT row_id, token, count(*)::INT AS n
     FROM (SELECT row_id, unnest({tokenized("content")}) AS token FROM examples)
@@ -48,10 +48,10 @@ LABEL_INDEX = statement(
     """,
 )
 
-VOCABULARY = statement(_TERMS, "SELECT * FROM terms")
+VOCABULARY = statement(TERMS, "SELECT * FROM terms")
 
 TERM_COUNT_VECTORS = statement(
-    _TERMS,
+    TERMS,
     """
     vectors AS (
         SELECT row_id, list(term_index ORDER BY term_index) AS indices,
@@ -64,10 +64,10 @@ TERM_COUNT_VECTORS = statement(
     """,
 )
 
-FEATURE_DEVIATIONS = statement(_TERMS, _DEVIATIONS, "SELECT * FROM deviations")
+FEATURE_DEVIATIONS = statement(TERMS, _DEVIATIONS, "SELECT * FROM deviations")
 
 SCALED_TERM_VECTORS = statement(
-    _TERMS,
+    TERMS,
     _DEVIATIONS,
     """
     SELECT row_id, term_index, if(std_dev = 0, 0, n / std_dev) AS scaled_count

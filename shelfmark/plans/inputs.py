@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.columns import SUMMARY, TEXT, TITLE
 from shelfmark.models.features import assemble_content, prepare_submissions
-from shelfmark.models.stored import StoredModel
 from shelfmark.models.training import split_corpus
 from shelfmark.operators.cleaning import clean_articles
-from shelfmark.sources.deliveries import unpack_deliveries
+from shelfmark.sources.deliveries import fields_needed, read_deliveries, unpack_deliveries
 from shelfmark.sources.storage import new_folder
 from shelfmark.sources.tables import read_stop_words, read_table
 
@@ -32,16 +31,27 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_corpus(raw_corpus(spark, data_dir))
 
 
+def raw_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unlabelled submission once, as it was handed in."""
+    feed = read_table(spark, data_dir, "new_articles")
+    return feed.select("submission_id", TITLE, SUMMARY, TEXT).distinct()
+
+
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabelled submission once, with its ``content``."""
-    feed = read_table(spark, data_dir, "new_articles")
-    return prepare_submissions(feed.select("submission_id", TITLE, SUMMARY, TEXT).distinct())
+    return prepare_submissions(raw_submissions(spark, data_dir))
 
 
-def delivery_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the delivered CSV files into a new folder, and return its path."""
+def delivery_folder(spark: SparkSession, data_dir: str) -> tuple[str, int]:
+    """Unpack the delivered CSV files. Return their new folder and the ``max_fields`` they need."""
     files = read_table(spark, data_dir, "dump_files")
-    return unpack_deliveries(files, new_folder(spark, "deliveries"))
+    return unpack_deliveries(files, new_folder(spark, "deliveries")), fields_needed(files)
+
+
+def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the delivered CSV files."""
+    folder, max_fields = delivery_folder(spark, data_dir)
+    return read_deliveries(spark, folder, max_fields=max_fields)
 
 
 def model_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +62,3 @@ def model_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that profiles ignore: English function words and the word-cloud additions."""
     return read_stop_words(spark, data_dir, "english", "profile")
-
-
-def stored_model(spark: SparkSession, data_dir: str) -> StoredModel:
-    """The newest of the stored linear models."""
-    classes = read_table(spark, data_dir, "model_classes")
-    return StoredModel.newest(classes, read_table(spark, data_dir, "model_terms"))

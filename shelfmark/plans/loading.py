@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.columns import ID
+from shelfmark.columns import ARTICLE_FIELDS, CATEGORY, ID, SUMMARY, TEXT, TITLE
 from shelfmark.operators.cleaning import store_clean_corpus
 from shelfmark.plans import inputs
 from shelfmark.sources.catalog import publish_corpus
 from shelfmark.sources.csv_files import write_csv
-from shelfmark.sources.deliveries import check_deliveries, land_deliveries, read_deliveries
+from shelfmark.sources.deliveries import check_deliveries, land_deliveries
+from shelfmark.sources.named_csv import read_by_header
 from shelfmark.sources.storage import new_folder
 from shelfmark.sources.tables import read_table
 
@@ -19,16 +20,27 @@ def validate_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_dump_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered CSV files as a stored raw table, one row per record."""
-    source = inputs.delivery_folder(spark, data_dir)
-    return land_deliveries(spark, source, new_folder(spark, "raw"))
+    source, max_fields = inputs.delivery_folder(spark, data_dir)
+    return land_deliveries(spark, source, new_folder(spark, "raw"), max_fields=max_fields)
 
 
 def dump_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered CSV files to a stored clean corpus in one pass."""
-    records = read_deliveries(spark, inputs.delivery_folder(spark, data_dir))
+    records = inputs.delivered_records(spark, data_dir)
     return store_clean_corpus(records, new_folder(spark, "clean")).articles
 
 
+def clean_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the deliveries together with corpus exports of two layouts, each file by its header."""
+    source, max_fields = inputs.delivery_folder(spark, data_dir)
+    corpus = inputs.raw_corpus(spark, data_dir)
+    for parity, layout in enumerate([ARTICLE_FIELDS, (CATEGORY, TEXT, TITLE, SUMMARY)]):
+        exported = corpus.where(f"pmod({ID}, 2) = {parity}").select(*layout)
+        write_csv(exported, f"{source}/export-{parity}")
+    records = read_by_header(spark, source, max_fields=max_fields).records.drop("file")
+    return store_clean_corpus(records, new_folder(spark, "clean"), count_copies=True).articles
+
+
 def publish_corpus_table(spark: SparkSession, data_dir: str, *, name: str = "corpus") -> DataFrame:
     """Save the raw corpus, less its index, as a catalog table that others can query by name."""
     return publish_corpus(inputs.raw_corpus(spark, data_dir), name, path=new_folder(spark, "table"))

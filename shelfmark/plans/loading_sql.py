@@ -1,5 +1,6 @@
 """What the loading jobs return, in DuckDB's SQL."""
 
+from shelfmark.columns import ARTICLE_FIELDS
 from shelfmark.plans.inputs_sql import COMPLETE, DELIVERED, DELIVERED_FIELDS, normalized, statement
 
 VALIDATE_DUMP_FILES = statement(
@@ -26,6 +27,25 @@ DUMP_TO_CLEAN_TABLE = statement(
     """,
 )
 
+_BY_NAME = ", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in ARTICLE_FIELDS)
+_EXPORTED = ", ".join(f"nullif({name}, '')" for name in ARTICLE_FIELDS)
+
+CLEAN_CSV_BY_HEADER = statement(
+    DELIVERED_FIELDS,
+    f"""
+    headers AS (
+        SELECT file_id, list_transform(fields, lambda name: lower(name)) AS names
+        FROM delivered_fields WHERE position = 1),
+    records AS (
+        SELECT {_BY_NAME} FROM delivered_fields JOIN headers USING (file_id) WHERE position > 1
+        UNION ALL SELECT {_EXPORTED} FROM articles)
+    """,
+    f"""
+    SELECT title, summary, {normalized("documents")} AS documents, categoria, copies
+    FROM (SELECT *, count(*) AS copies FROM records WHERE {COMPLETE} GROUP BY ALL)
+    """,
+)
+
 PUBLISH_CORPUS_TABLE = "SELECT title, summary, documents, categoria FROM articles"
 
 EXPORT_CORPUS_CSV = """

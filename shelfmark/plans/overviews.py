@@ -33,10 +33,12 @@ def explore_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the CSV deliveries to the stored reports, and sum the reports up."""
+    source, max_fields = inputs.delivery_folder(spark, data_dir)
     reports = analysis.run_analysis(
         spark,
-        inputs.delivery_folder(spark, data_dir),
+        source,
         new_folder(spark, "analysis"),
+        max_fields=max_fields,
         profile_stop_words=inputs.profile_stop_list(spark, data_dir),
         model_stop_words=inputs.model_stop_list(spark, data_dir),
     )

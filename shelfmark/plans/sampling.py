@@ -14,7 +14,7 @@ def build_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 40 raw articles per category and write them as a CSV data set for tests."""
     source, destination = table_path(data_dir, "articles"), new_folder(spark, "sample")
     sample = sampling.write_balanced_sample(spark, source, destination)
-    return sample.select(CATEGORY, "draw", ID, TITLE, SUMMARY, TEXT)
+    return sample.rows.select(CATEGORY, "draw", ID, TITLE, SUMMARY, TEXT)
 
 
 def sample_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:

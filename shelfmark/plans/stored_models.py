@@ -1,4 +1,7 @@
-"""Jobs that apply and inspect the linear models in ``model_classes`` and ``model_terms``."""
+"""Jobs that apply and inspect the linear models in ``model_classes`` and ``model_terms``.
+
+The jobs that score take those tables from ``model_dir`` if it is given, and else from ``data_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +9,12 @@ from pyspark.sql import functions as F
 from shelfmark.columns import CATEGORY, CONTENT, ID, SUMMARY, TEXT, TITLE
 from shelfmark.functions.text import join_fields
 from shelfmark.models import inspection
-from shelfmark.models.stored import MODEL_ID, newest_version
+from shelfmark.models.stored import MODEL_ID, StoredModel, newest_version
 from shelfmark.operators.cleaning import article_facts
 from shelfmark.operators.evaluation import accuracy_by_confidence
 from shelfmark.operators.sizes import compare_shares
 from shelfmark.plans import inputs
-from shelfmark.sources.storage import new_folder
+from shelfmark.sources.storage import new_folder, store
 from shelfmark.sources.tables import read_table, write_table
 
 
@@ -19,38 +22,59 @@ def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_terms")
 
 
-def _scored_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = inputs.stored_model(spark, data_dir)
+def _scored_submissions(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    model = StoredModel.load(spark, model_dir or data_dir)
     return model.score(inputs.submissions(spark, data_dir), ["submission_id"])
 
 
-def _scored_corpus(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+def _scored_corpus(
+    spark: SparkSession, data_dir: str, model_dir: str | None, *fields: str
+) -> DataFrame:
     articles = inputs.cleaned_corpus(spark, data_dir)
     examples = articles.withColumn(CONTENT, join_fields(SUMMARY, TEXT))
-    return inputs.stored_model(spark, data_dir).score(examples, [ID, *fields])
+    return StoredModel.load(spark, model_dir or data_dir).score(examples, [ID, *fields])
 
 
-def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_stored_model(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Categorise all submissions with the newest stored model, and store the result."""
-    return write_table(_scored_submissions(spark, data_dir), new_folder(spark, "categorized"))
+    scored = _scored_submissions(spark, data_dir, model_dir)
+    return write_table(scored, new_folder(spark, "categorized"))
+
+
+def explain_article_predictions(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Show for each submission the 20 tokens that most favour its category over the runner-up."""
+    submissions = inputs.submissions(spark, data_dir).select("submission_id", CONTENT)
+    model = StoredModel.load(spark, model_dir or data_dir)
+    return model.explain(store(submissions, "submissions"), ["submission_id"])
 
 
-def submission_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_category_mix(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Set the submissions' predicted categories against the corpus, to see where it grows."""
-    predicted = _scored_submissions(spark, data_dir).select(F.col("predicted").alias(CATEGORY))
+    scored = _scored_submissions(spark, data_dir, model_dir)
+    predicted = scored.select(F.col("predicted").alias(CATEGORY))
     return compare_shares(article_facts(inputs.raw_corpus(spark, data_dir), CATEGORY), predicted)
 
 
-def off_topic_audit(spark: SparkSession, data_dir: str, *, confidence: float = 0.8) -> DataFrame:
+def off_topic_audit(
+    spark: SparkSession, data_dir: str, *, confidence: float = 0.8, model_dir: str | None = None
+) -> DataFrame:
     """Find the articles that the newest stored model confidently places in another category."""
-    scored = _scored_corpus(spark, data_dir, TITLE, CATEGORY)
+    scored = _scored_corpus(spark, data_dir, model_dir, TITLE, CATEGORY)
     misfiled = (F.col("probability") >= confidence) & (F.col("predicted") != F.col(CATEGORY))
     return scored.where(misfiled).drop("prediction").withColumnRenamed("predicted", "suggested")
 
 
-def confidence_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence_thresholds(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Show from which probability on the newest stored model can file articles unattended."""
-    scored = _scored_corpus(spark, data_dir, CATEGORY)
+    scored = _scored_corpus(spark, data_dir, model_dir, CATEGORY)
     return accuracy_by_confidence(scored, label_col=CATEGORY, prediction_col="predicted")
 
 

@@ -19,6 +19,32 @@ SCORE_WITH_STORED_MODEL = statement(
     """,
 )
 
+EXPLAIN_ARTICLE_PREDICTIONS = statement(
+    SUBMISSIONS,
+    stored_model_verdicts("submissions", "submission_id"),
+    """
+    duels AS (
+        SELECT submission_id, label AS best, lead(label) OVER by_score AS second,
+               categoria AS predicted, lead(categoria) OVER by_score AS runner_up,
+               score - lead(score) OVER by_score AS margin
+        FROM scores WINDOW by_score AS (PARTITION BY submission_id ORDER BY score DESC, label)
+        QUALIFY row_number() OVER by_score = 1 AND runner_up IS NOT NULL),
+    contributions AS (
+        SELECT submission_id, predicted, runner_up, margin, token, n AS occurrences,
+               n * (coalesce(coefficients[best + 1], 0) - coalesce(coefficients[second + 1], 0))
+                   / nullif(std_dev, 0) AS contribution
+        FROM duels JOIN uses USING (submission_id) JOIN model_terms USING (token)
+        WHERE model_id = (SELECT max(model_id) FROM classes))
+    """,
+    """
+    SELECT submission_id,
+           (row_number() OVER (PARTITION BY submission_id ORDER BY contribution DESC, token))::INT
+               AS token_rank,
+           * EXCLUDE (submission_id)
+    FROM contributions WHERE contribution > 0 QUALIFY token_rank <= 20
+    """,
+)
+
 SUBMISSION_CATEGORY_MIX = statement(
     CLEAN,
     SUBMISSIONS,

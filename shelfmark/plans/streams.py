@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.models.stored import StoredModel
 from shelfmark.operators.tokens import rank_tokens
 from shelfmark.plans import inputs
 from shelfmark.sources.deliveries import stream_deliveries
@@ -15,7 +16,8 @@ from shelfmark.streaming.refilings import LiveRefilingCounts
 def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder for CSV deliveries and append their new, cleaned articles to the corpus."""
     corpus = LiveCleanCorpus(spark, new_folder(spark, "live-corpus"))
-    return corpus.catch_up(stream_deliveries(spark, inputs.delivery_folder(spark, data_dir)))
+    folder, max_fields = inputs.delivery_folder(spark, data_dir)
+    return corpus.catch_up(stream_deliveries(spark, folder, max_fields=max_fields))
 
 
 def stream_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +33,11 @@ def stream_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_tokens(counts.catch_up(stream_table(spark, data_dir, "articles")))
 
 
-def stream_categorize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_categorize_articles(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Categorise submissions as they come in, with the newest stored model."""
-    model = inputs.stored_model(spark, data_dir)
+    model = StoredModel.load(spark, model_dir or data_dir)
     categorized = LiveCategorization(spark, new_folder(spark, "live-categorized"), model)
     return categorized.catch_up(stream_table(spark, data_dir, "new_articles"))
 

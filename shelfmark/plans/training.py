@@ -1,5 +1,7 @@
 """Jobs that train the category classifier, then apply, measure or explain it."""
 
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,15 @@ from shelfmark.models.classifier import TextClassifier
 from shelfmark.models.experiments import train_and_measure
 from shelfmark.models.features import VOCAB_SIZE
 from shelfmark.models.inspection import influential_tokens
-from shelfmark.models.stored import add_version, newest_version
+from shelfmark.models.prediction_log import write_prediction_log
+from shelfmark.models.stages import standard_stages
+from shelfmark.models.stored import MODEL_ID, add_version, copy_models
 from shelfmark.models.training import MAX_ITERATIONS, TrainingSet, split_corpus
 from shelfmark.operators.cleaning import clean_articles
 from shelfmark.operators.evaluation import confusion_by_name
-from shelfmark.operators.sampling import assign_split, train_and_test
+from shelfmark.operators.sampling import store_split, train_and_test
 from shelfmark.plans import inputs
-from shelfmark.sources.storage import materialize, new_folder
+from shelfmark.sources.storage import new_folder, store
 from shelfmark.sources.tables import read_parquet, read_table, table_path, write_table
 
 
@@ -31,7 +35,7 @@ def _training_rows(
 
 
 def _all_rows(spark: SparkSession, data_dir: str) -> TrainingSet:
-    examples = materialize(inputs.examples(spark, data_dir))
+    examples = store(inputs.examples(spark, data_dir), "examples")
     return TrainingSet.learn(examples, inputs.model_stop_list(spark, data_dir))
 
 
@@ -79,18 +83,45 @@ def categorize_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def register_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, store the model tables with the result as their newest version, and give its terms."""
-    folder = new_folder(spark, "models")
-    classes, terms = add_version(
-        read_table(spark, data_dir, "model_classes"),
-        read_table(spark, data_dir, "model_terms"),
-        _trained_model(spark, data_dir),
+def swap_classifier_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the standard classifier into naive Bayes on TF-IDF, and categorise the submissions."""
+    standard = standard_stages(inputs.model_stop_list(spark, data_dir))
+    edited = standard.replace("scaling", IDF()).replace("model", NaiveBayes())
+    model = edited.fit(store(inputs.examples(spark, data_dir), "examples"))
+    named = model.categorize(inputs.submissions(spark, data_dir))
+    return named.select("submission_id", "prediction", "predicted", "probability")
+
+
+def register_trained_model(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Train, add the result to the model tables as their newest version, and give its terms.
+
+    The tables are those of ``model_dir``, which the scoring jobs accept as well. By default it is a
+    new shared folder, whose path is logged. A new folder starts with the models of ``data_dir``.
+    """
+    model_dir = model_dir or new_folder(spark, "models")
+    copy_models(spark, data_dir, model_dir)
+    version = add_version(spark, model_dir, _trained_model(spark, data_dir))
+    return read_table(spark, model_dir, "model_terms").where(F.col(MODEL_ID) == version)
+
+
+def log_held_out_predictions(
+    spark: SparkSession, data_dir: str, *, model_id: int = 0, log_dir: str | None = None
+) -> DataFrame:
+    """Train, and log the indices and scores of the held-out articles under ``model_id``.
+
+    ``log_dir``, by default a new shared folder, can then be the data folder of the monitoring jobs.
+    """
+    examples = inputs.split_examples(spark, data_dir)
+    model = _training_rows(spark, data_dir, examples).fit()
+    _, test = train_and_test(examples)
+    scored = model.with_labels(model.predict(test).drop(CONTENT)).select(
+        ID, CATEGORY, "label", "prediction", "predicted", "raw_prediction", "probabilities"
     )
-    # The classes say which version is in use, so they are written last.
-    stored_terms = write_table(terms, table_path(folder, "model_terms"))
-    write_table(classes, table_path(folder, "model_classes"))
-    return newest_version(stored_terms)
+    scored = store(scored, "held-out")
+    write_prediction_log(scored, model_id, log_dir or new_folder(spark, "log"))
+    return scored
 
 
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +139,7 @@ def two_class_classifier(
 ) -> DataFrame:
     """Train a binary model to tell two easily confused categories apart."""
     pair = inputs.examples(spark, data_dir).where(F.col(CATEGORY).isin(target, other))
-    examples = materialize(assign_split(pair))
+    examples = store_split(pair)
     model = _training_rows(spark, data_dir, examples).fit(binary=True)
     known = target in model.labels
     chance = F.get("probabilities", model.labels.index(target)) if known else F.lit(0.0)
@@ -135,6 +166,6 @@ def classify_any_corpus(
         id_col, label_col, F.col(text_col).alias(CONTENT)
     )
     clean = clean_articles(raw, id_col=id_col, text_col=CONTENT, required=[CONTENT, label_col])
-    examples = materialize(assign_split(clean, id_col=id_col))
+    examples = store_split(clean, id_col=id_col)
     model = _training_rows(spark, data_dir, examples, label_col=label_col).fit()
     return model.predict(examples).select(id_col, label_col, "split", "predicted", "probability")

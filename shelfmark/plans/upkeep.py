@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.models.stored import StoredModel
 from shelfmark.plans import inputs
-from shelfmark.sources.deliveries import read_deliveries
 from shelfmark.sources.storage import new_folder
 from shelfmark.sources.tables import read_table
 from shelfmark.stores.clean_corpus import CleanCorpusStore
+from shelfmark.stores.intake import MIN_PROBABILITY, Intake
 from shelfmark.stores.revised_corpus import RevisedCorpus, revision_batches
 from shelfmark.stores.token_counts import TokenCountStore
 
@@ -21,10 +22,24 @@ def merge_dumps_into_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean corpus, then add the delivered articles that it does not hold yet."""
     store = CleanCorpusStore(spark, new_folder(spark, "clean"))
     store.merge(inputs.raw_corpus(spark, data_dir), origin="corpus")
-    store.merge(read_deliveries(spark, inputs.delivery_folder(spark, data_dir)), origin="dump")
+    store.merge(inputs.delivered_records(spark, data_dir), origin="dump")
     return store.read()
 
 
+def file_new_articles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_probability: float = MIN_PROBABILITY,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """File the submissions that the model is sure of, queue other new ones, turn the rest away."""
+    intake = Intake(spark, new_folder(spark, "intake"))
+    intake.load(inputs.raw_corpus(spark, data_dir))
+    model = StoredModel.load(spark, model_dir or data_dir)
+    return intake.file(inputs.raw_submissions(spark, data_dir), model, min_probability)
+
+
 def upsert_revisions(spark: SparkSession, data_dir: str, *, batches: int = 2) -> DataFrame:
     """Store the raw corpus and merge all edits, new articles and deletions into it, in batches."""
     corpus = _stored_corpus(spark, data_dir)

@@ -4,11 +4,13 @@ from shelfmark.plans.inputs_sql import (
     CLEAN,
     COMPLETE,
     DELIVERED,
+    SUBMISSIONS,
     TOKEN_COUNTS,
     WINNING_REVISIONS,
     normalized,
     statement,
     stop_list,
+    stored_model_verdicts,
 )
 
 _REVISED = """
@@ -32,9 +34,41 @@ MERGE_DUMPS_INTO_CORPUS = statement(
     """,
 )
 
+FILE_NEW_ARTICLES = statement(
+    CLEAN,
+    SUBMISSIONS,
+    stored_model_verdicts("submissions", "submission_id"),
+    """
+    texts AS (SELECT DISTINCT submission_id, title, summary, documents FROM new_articles),
+    unseen AS (
+        SELECT min(submission_id) AS submission_id
+        FROM texts ANTI JOIN (FROM articles WHERE categoria IS NOT NULL)
+            USING (title, summary, documents)
+        WHERE title || summary || documents IS NOT NULL GROUP BY title, summary, documents),
+    judged AS (
+        SELECT submission_id,
+               CASE WHEN title || summary || documents IS NULL THEN 'incomplete'
+                    WHEN predicted IS NULL THEN 'duplicate'
+                    WHEN probability >= 0.8 THEN 'filed' ELSE 'review' END AS outcome,
+               predicted, probability
+        FROM texts LEFT JOIN (FROM unseen JOIN verdicts USING (submission_id))
+            USING (submission_id)),
+    sizes AS (
+        SELECT predicted, count(*) AS size
+        FROM (SELECT predicted FROM judged WHERE outcome = 'filed'
+              UNION ALL SELECT categoria FROM clean)
+        GROUP BY ALL)
+    """,
+    """
+    SELECT judged.*, if(predicted IS NULL, NULL, coalesce(size, 0)) AS documents_cnt
+    FROM judged LEFT JOIN sizes USING (predicted)
+    """,
+)
+
 UPSERT_REVISIONS = statement(WINNING_REVISIONS, _REVISED, "SELECT * FROM revised")
 
 REFRESH_TOKEN_COUNTS = statement(
+    SUBMISSIONS,
     TOKEN_COUNTS,
     WINNING_REVISIONS,
     _REVISED,

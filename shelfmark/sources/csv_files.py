@@ -4,11 +4,17 @@ One task reads one such file, since a reader cannot find a record's start in the
 Large corpora should come as many files and be converted to Parquet once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.sources.storage import require_path, require_replaceable
 
+# Spark's parser reserves room for this many fields per record, and fails on a record with more.
+MAX_FIELDS = 20_480
+
 # The quote is the only character that escapes anything. Backslashes and NULs are ordinary text.
 READ_OPTIONS = {
     "header": True,
@@ -18,6 +24,10 @@ READ_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
 }
 
+# Spark expects one line ending per file, but a delivery may mix LF and CRLF. With these options,
+# records are cut at LF and an empty CRLF line is skipped as a comment. See without_last_return().
+MIXED_ENDINGS = {**READ_OPTIONS, "lineSep": "\n", "comment": "\r", "recursiveFileLookup": True}
+
 _WRITE_OPTIONS = {
     "header": True,
     "quote": '"',
@@ -29,12 +39,24 @@ _WRITE_OPTIONS = {
 }
 
 
+def without_last_return(fields: Sequence[str]) -> list[Column]:
+    """The fields of a record, with the CR of a CRLF ending taken off whichever one ends it."""
+    columns = []
+    for position, name in enumerate(fields, start=1):
+        ends_record = "".join(f" AND {later} IS NULL" for later in fields[position:])
+        without_return = f"nullif(left({name}, length({name}) - 1), '')"
+        value = rf"if(endswith({name}, '\r'){ends_record}, {without_return}, {name})"
+        columns.append(F.expr(value).alias(name))
+    return columns
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     *,
     line_ending: str | None = None,
+    max_fields: int = MAX_FIELDS,
 ) -> DataFrame:
     """Read a CSV file or folder. Empty fields are null and nothing is trimmed.
 
@@ -42,7 +64,7 @@ def read_csv(
     it is detected for each file from the first line.
     """
     require_path(spark, path)
-    return spark.read.csv(path, schema=schema, lineSep=line_ending, **READ_OPTIONS)
+    return spark.read.csv(path, schema, lineSep=line_ending, maxColumns=max_fields, **READ_OPTIONS)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

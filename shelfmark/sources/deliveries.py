@@ -4,15 +4,14 @@ A delivery has the header ``,title,summary,documents,categoria``; its first fiel
 """
 
 import logging
-import uuid
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.columns import ARTICLE_FIELDS
-from shelfmark.sources.csv_files import READ_OPTIONS
-from shelfmark.sources.storage import is_finished, mounted_path, require_apart, require_path
+from shelfmark.sources.csv_files import MAX_FIELDS, MIXED_ENDINGS, without_last_return
+from shelfmark.sources.named_csv import read_by_header
+from shelfmark.sources.storage import count_paths, is_finished, require_apart, require_path
 from shelfmark.sources.tables import ARTICLE_SCHEMA, file_stream, spread, write_table
 
 log = logging.getLogger(__name__)
@@ -23,11 +22,6 @@ LANDED_SCHEMA = f"file_id bigint, source_index string, {ARTICLE_SCHEMA}"
 # The index is unnamed as in the header. Spark would otherwise log a mismatch for every file.
 _FILE_SCHEMA = f"`` string, {ARTICLE_SCHEMA}"
 
-# Spark expects one line ending per file, but a delivery may mix LF and CRLF. Records are
-# therefore cut at LF, an empty CRLF line is skipped as a comment, and _records() takes the
-# remaining CR off each record's last field.
-_OPTIONS = {**READ_OPTIONS, "lineSep": "\n", "comment": "\r", "recursiveFileLookup": True}
-
 # A delivery's number is in the name of its folder (file_id=7/...) or ends its own (dump_7.csv).
 _FILE_ID = r"(?<=/file_id=)-?\d+(?=/[^/]*$)|(?:(?<=/)-)?\d+(?=\.csv$)"
 
@@ -45,18 +39,30 @@ _LONG_RECORD = r"\A(?:[^,]*+,){5}"
 _COMPLETE_RECORD = r'\A[^,]*+(?:,(?!""(?:,|\z))[^,]++){4}'
 
 
+def _masked_lines() -> Column:
+    """The records of ``content``. With quoted fields masked, every comma left is a separator."""
+    masked = F.regexp_replace("content", _FILLED_QUOTED_FIELD, "x")
+    return F.array_remove(F.split(masked, r"\r?\n"), "")
+
+
+def fields_needed(files: DataFrame) -> int:
+    """The ``max_fields`` with which every record of each file's ``content`` can be read."""
+    commas = F.transform(_masked_lines(), lambda line: F.regexp_count(line, F.lit(",")))
+    large = files.where(F.octet_length("content") >= MAX_FIELDS)
+    [[widest]] = large.agg(F.max(F.array_max(commas)) + 1).collect()
+    return max(widest or 0, MAX_FIELDS)
+
+
 def check_deliveries(files: DataFrame) -> DataFrame:
     """Check the header of each (``file_id``, ``content``) and count its records by shape.
 
     The CSV reader pads short records and cuts long ones without a trace, so the shapes are taken
-    from the text. Once quoted fields are masked, every comma and line break left is a separator.
+    from the text.
     """
-    masked = F.regexp_replace("content", _FILLED_QUOTED_FIELD, "x")
-    lines = F.array_remove(F.split(masked, r"\r?\n"), "")
     shapes = files.select(
         "file_id",
         F.col("content").rlike(_EXPECTED_HEADER).alias("header_ok"),
-        F.filter(lines, lambda _, position: position > 0).alias("lines"),
+        F.filter(_masked_lines(), lambda _, position: position > 0).alias("lines"),
     )
 
     def count_matching(pattern: str) -> Column:
@@ -75,67 +81,63 @@ def check_deliveries(files: DataFrame) -> DataFrame:
 def unpack_deliveries(files: DataFrame, folder: str) -> str:
     """Write each (``file_id``, ``content``) as one file under the new ``folder``, and return it.
 
-    Spark's own writer needs a subfolder per file. On a mounted file system, where Hadoop may start
-    a process for every file and folder it creates, the tasks write ``<file_id>.csv`` directly.
+    A folder that executors do not share would silently lose files, so they are counted afterwards.
     """
-    deliveries = files.select("file_id", "content")
-    mount = mounted_path(files.sparkSession, folder)
-    if mount is None:
-        spread(deliveries).write.partitionBy("file_id").text(folder)
-        return folder
-
-    def write_files(rows: Iterable[Row]) -> None:
-        # Readers skip hidden files, so neither a lost nor a repeated task shows them half a file.
-        for file_id, content in rows:
-            unfinished = mount / f".{file_id}-{uuid.uuid4().hex}"
-            unfinished.write_bytes(content.encode())
-            unfinished.replace(mount / f"{file_id}.csv")
-
-    mount.mkdir(parents=True)
-    deliveries.foreachPartition(write_files)
+    spread(files.select("file_id", "content")).write.partitionBy("file_id").text(folder)
+    given, found = files.count(), count_paths(files.sparkSession, f"{folder}/file_id=*/part-*")
+    if found != given:
+        raise OSError(f"{given} deliveries were unpacked, but {folder} holds {found}.")
     return folder
 
 
+def _file_id(path: str) -> Column:
+    return F.regexp_extract(path, _FILE_ID, 0).try_cast("bigint").alias("file_id")
+
+
 def _records(files: DataFrame, *leading: Column) -> DataFrame:
-    """Name the fields, and take the CR of a CRLF ending off whichever field ends the record."""
-    fields = []
-    for position, name in enumerate(RECORD_FIELDS, start=1):
-        ends_record = "".join(f" AND {later} IS NULL" for later in RECORD_FIELDS[position:])
-        without_return = f"nullif(left({name}, length({name}) - 1), '')"
-        value = rf"if(endswith({name}, '\r'){ends_record}, {without_return}, {name})"
-        fields.append(F.expr(value).alias(name))
-    return files.toDF(*RECORD_FIELDS).select(*leading, *fields)
+    return files.toDF(*RECORD_FIELDS).select(*leading, *without_last_return(RECORD_FIELDS))
 
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, source: str, *, max_fields: int = MAX_FIELDS) -> DataFrame:
     """One row per record of the files at ``source``, with the ``file_id`` that its path gives.
 
     Fields are taken by position. Empty and missing ones are null and extra ones are dropped.
+    ``max_fields`` must cover the widest record; see :func:`fields_needed`.
     """
     require_path(spark, source)
-    files = spark.read.schema(_FILE_SCHEMA).options(**_OPTIONS).csv(source)
-    file_id = F.regexp_extract("_metadata.file_path", _FILE_ID, 0).try_cast("bigint")
-    return _records(files, file_id.alias("file_id"))
+    reader = spark.read.schema(_FILE_SCHEMA).options(**MIXED_ENDINGS, maxColumns=max_fields)
+    return _records(reader.csv(source), _file_id("_metadata.file_path"))
 
 
 def stream_deliveries(
-    spark: SparkSession, folder: str, *, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, *, files_per_batch: int = 10_000, max_fields: int = MAX_FIELDS
 ) -> DataFrame:
     """The records of the files in ``folder``, those present and those still to come."""
     reader = file_stream(spark, _FILE_SCHEMA, files_per_batch)
-    return _records(reader.options(**_OPTIONS).csv(folder))
+    return _records(reader.options(**MIXED_ENDINGS, maxColumns=max_fields).csv(folder))
 
 
 def land_deliveries(
-    spark: SparkSession, source: str, destination: str, *, force: bool = False
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    *,
+    force: bool = False,
+    by_header: bool = False,
+    max_fields: int = MAX_FIELDS,
 ) -> DataFrame:
     """Convert the files at ``source`` to a raw Parquet table once, and return that table.
 
     A finished load is reused without looking at the source, unless ``force`` is set. A load that
-    stopped midway is done again.
+    stopped midway is done again. With ``by_header``, each file's header says where its fields are,
+    and no index is kept.
     """
     if not force and is_finished(spark, destination):
         log.info("Reusing the finished load at %s", destination)
         return spark.read.schema(LANDED_SCHEMA).parquet(destination)
     require_apart(spark, source, destination)
-    return write_table(read_deliveries(spark, source), destination)
+    if by_header:
+        named = read_by_header(spark, source, max_fields=max_fields).records
+        no_index = F.lit(None).cast("string").alias("source_index")
+        return write_table(named.select(_file_id("file"), no_index, *ARTICLE_FIELDS), destination)
+    return write_table(read_deliveries(spark, source, max_fields=max_fields), destination)

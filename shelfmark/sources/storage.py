@@ -3,7 +3,6 @@
 import re
 import tempfile
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,13 +67,6 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
-def mounted_path(spark: SparkSession, path: str) -> Path | None:
-    """``path`` as an ordinary path if it lies on a mounted file system, and None otherwise."""
-    file_system, hadoop_path = _resolve(spark, path)
-    location = file_system.makeQualified(hadoop_path).toUri()
-    return Path(location.getPath()) if location.getScheme() == "file" else None
-
-
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host that Spark would assume for it."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -93,9 +85,15 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(hadoop_path) or []]
 
 
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a path or glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return len(file_system.globStatus(hadoop_path) or [])
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless something is stored at ``path``."""
-    if not find_paths(spark, path):
+    if not count_paths(spark, path):
         raise FileNotFoundError(f"Nothing to read at {path}")
 
 

@@ -5,14 +5,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IDF
 from pyspark.sql import functions as F
 
 from shelfmark.models import features
 from shelfmark.models.classifier import TextClassifier
 from shelfmark.models.inspection import influential_tokens
-from shelfmark.models.stored import StoredModel, add_version
+from shelfmark.models.stages import standard_stages
+from shelfmark.models.stored import StoredModel, add_version, copy_models
 from shelfmark.models.training import TrainingSet
-from shelfmark.plans import features_sql, inputs, sampling_sql, training
+from shelfmark.operators.evaluation import confusion_by_index
+from shelfmark.plans import features_sql, inputs, monitoring, sampling_sql, stored_models, training
 from shelfmark.sources.tables import read_table
 from tests import corpora
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -120,12 +124,12 @@ def test_saving_and_loading_changes_nothing(model, examples, tmp_path):
     assert rows_of(loaded.predict(examples)) == rows_of(model.predict(examples))
 
 
-def test_the_exported_tables_score_like_the_pipeline(spark, themed_dir, model, examples):
-    tables = [read_table(spark, themed_dir, name) for name in ("model_classes", "model_terms")]
-    stored = StoredModel.newest(*add_version(*tables, model))
+def test_the_exported_tables_score_like_the_pipeline(spark, themed_dir, model, examples, tmp_path):
+    copy_models(spark, themed_dir, str(tmp_path))
+    assert [add_version(spark, str(tmp_path), model) for _ in range(2)] == [4, 5]
     assert_same_rows(
-        stored.score(examples, ["row_id"]).drop("prediction"),
-        model.predict(examples).select("row_id", "predicted", "probability"),
+        StoredModel.load(spark, str(tmp_path)).score(examples, ["row_id"]),
+        model.predict(examples).select("row_id", "prediction", "predicted", "probability"),
     )
 
 
@@ -135,6 +139,62 @@ def test_a_registered_model_is_the_next_version(spark, themed_dir):
     assert {"nurse", "kitten"} <= {row.token for row in terms}
 
 
+def test_a_registered_model_outranks_leftover_terms_and_is_used(spark, tmp_path):
+    tables = corpora.odd_tables() | {"articles": corpora.themed_articles()}
+    tables["model_terms"].append((9, "leftover", 1.0, [1.0]))
+    tables["new_articles"] = [(1, None, "t", "spine splint", "bone joint cast")]
+    folder, models = corpora.write_tables(tmp_path, **tables), str(tmp_path / "models")
+    terms = training.register_trained_model(spark, folder, model_dir=models).collect()
+    assert {row.model_id for row in terms} == {10}
+    assert "leftover" not in {row.token for row in terms}
+    for model_dir, category in ((None, "pets"), (models, "medicine")):
+        scored = stored_models.score_with_stored_model(spark, folder, model_dir=model_dir)
+        assert scored.first().predicted == category
+
+
+def test_thousands_of_classes_can_be_trained_stored_and_scored(spark, labelled, odd_dir, tmp_path):
+    rows = labelled(*[(f"x{n // 45} y{n % 45}", f"class {n}") for n in range(2_001)])
+    model = TrainingSet.learn(rows, []).fit(max_iterations=5)
+    copy_models(spark, odd_dir, str(tmp_path))
+    add_version(spark, str(tmp_path), model)
+    some = rows.where("endswith(categoria, '00')")
+    scored = StoredModel.load(spark, str(tmp_path)).score(some, ["categoria"])
+    assert_same_rows(scored, model.predict(some).select(scored.columns))
+    assert scored.where("predicted = categoria").count() == 20
+
+
+def test_logged_predictions_feed_the_monitoring_jobs(spark, themed_dir, scored, tmp_path):
+    logged = training.log_held_out_predictions(spark, themed_dir, model_id=7, log_dir=str(tmp_path))
+    rows = logged.collect()
+    assert_same_rows(logged.select("row_id", "predicted"), [(r[0], r[3]) for r in held_out(scored)])
+    trained = {row.categoria for row in scored if row.split == "train"}
+    for row in rows:
+        odds = np.exp(np.array(row.raw_prediction) - max(row.raw_prediction))
+        assert row.probabilities == pytest.approx(odds / odds.sum())
+        assert row.prediction == odds.argmax()
+        assert (row.label == row.prediction) == (row.categoria == row.predicted)
+        assert (row.label is None) == (row.categoria not in trained)
+    matrix = monitoring.confusion_matrix(spark, str(tmp_path))
+    assert_same_rows(matrix, [(7, *cell) for cell in confusion_by_index(logged).collect()])
+    right = [row.label == row.prediction for row in rows if row.label is not None]
+    metrics = monitoring.prediction_metrics(spark, str(tmp_path)).first()
+    assert metrics.accuracy == pytest.approx(np.mean(right))
+
+
+def test_edited_stages_leave_the_standard_classifier_as_it_was(model, examples):
+    standard = standard_stages()
+    edited = standard.add("rarity", IDF(), after="counts").replace("model", NaiveBayes())
+    assert list(edited.stages) == ["tokens", "counts", "rarity", "scaling", "model"]
+    train = examples.where("split = 'train'")
+    assert accuracy(edited.fit(train).predict(examples).collect()) > 0.8
+
+    plain = standard.fit(train)
+    assert (plain.labels, plain.vocabulary) == (model.labels, model.vocabulary)
+    assert plain.losses[:5] == pytest.approx(model.losses[:5])
+    with pytest.raises(KeyError):
+        standard.replace("rarity", IDF())
+
+
 def test_the_model_scores_a_stream(spark, model, examples, tmp_path):
     examples.write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema(examples.schema).parquet(str(tmp_path / "in"))

@@ -39,6 +39,15 @@ def test_export_sample_and_publish(spark, work):
     assert spark.table("from_command").columns == ["title", "summary", "documents", "categoria"]
 
 
+def test_a_written_sample_can_be_cleaned_and_analysed(spark, work, tmp_path):
+    run("sample", work / "raw", tmp_path / "sample", "--rows-per-category", 20)
+    run("clean", tmp_path / "sample", tmp_path / "clean", "--format", "csv")
+    run("analyze", tmp_path / "sample", tmp_path / "analysis")
+    for table in ("clean", "analysis/reports/category_counts"):
+        categories = {row.categoria for row in spark.read.parquet(str(tmp_path / table)).collect()}
+        assert categories == {"medicine", "pets", "research"}
+
+
 def test_train_and_categorize(spark, work, capsys):
     run("train", work / "raw", work / "model", "--vocab-size", 30)
     assert "weighted_precision" in capsys.readouterr().out

@@ -1,12 +1,15 @@
 """Jobs that train several classifiers, and the run from CSV files to reports."""
 
+from itertools import product
+
 import pytest
 
 from shelfmark import analysis
-from shelfmark.models.experiments import Setting, tune
+from shelfmark.models.classifier import TextClassifier
+from shelfmark.models.experiments import Setting, measure, tune
 from shelfmark.plans import experiments, inputs, overviews, overviews_sql
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.corpora import HEADER, themed_articles
+from tests.corpora import HEADER, themed_articles, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -37,14 +40,18 @@ def test_recall_is_null_exactly_without_test_rows(spark, themed_dir, sizes):
         assert sum(row[recall] * row.test_rows for row in rows if row.test_rows) > 0.85 * sizes[1]
 
 
-def test_only_the_best_setting_is_tested(spark, themed_dir):
-    rows = sorted(experiments.tune_classifier(spark, themed_dir).collect())
+def test_only_the_best_setting_is_tested(spark, themed_dir, tmp_path):
+    path = str(tmp_path / "model")
+    rows = sorted(experiments.tune_classifier(spark, themed_dir, model_path=path).collect())
     grid = [(1, 1_000, 0.0), (2, 1_000, 0.1), (3, 10_000, 0.0), (4, 10_000, 0.1)]
     best = max(rows, key=lambda row: row.cv_f1)
     assert [row[:3] for row in rows] == grid
     assert [row for row in rows if row.chosen] == [best]
     assert [row for row in rows if row.test_accuracy is not None] == [best]
     assert best.test_accuracy > 0.85
+    test = inputs.split_examples(spark, themed_dir).where("split = 'test'")
+    reloaded = measure(TextClassifier.load(path), test).first().accuracy
+    assert [row.test_accuracy for row in rows if row.chosen] == [reloaded]
 
 
 def test_tuning_prefers_a_vocabulary_that_can_tell_the_classes_apart(spark, themed_dir):
@@ -63,6 +70,18 @@ def test_the_full_run_sums_up_the_delivered_corpus(spark, data_dir):
     assert all(row.test_correct <= min(row.test_rows, row.predicted_rows) for row in rows)
 
 
+def test_articles_that_only_cleaning_makes_equal_are_split_one_by_one(spark, tmp_path):
+    variants = ["".join(letters) for letters in product(*zip("abcdefghi", "ABCDEFGHI"))][:400]
+    test_rows = set()
+    for n_files in (1, 3):
+        lines = [[f"0,t,s,{text},c" for text in variants[n::n_files]] for n in range(n_files)]
+        files = [(n, "dump.csv", "\n".join([HEADER, *own])) for n, own in enumerate(lines)]
+        folder = write_tables(tmp_path, dump_files=files, stop_words=[])
+        test_rows.add(overviews.full_analysis_run(spark, folder).first().test_rows)
+    [count] = test_rows
+    assert 40 <= count <= 120
+
+
 def test_a_restart_reuses_the_load_and_delivers_the_same_reports(spark, tmp_path):
     lines = [",".join(map(str, row)) for row in themed_articles()]
     records = [HEADER, *lines, *lines, "1,t,s,once,rare", "2,t"]

@@ -23,10 +23,17 @@ STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 # This job uses the built-in stop list, which the hand-made stop_words table does not mirror.
 ON_ANY_TABLES = [name for name in STATEMENTS if name != "profiled_categories"]
 
+# Training on an empty corpus is an error.
+WITHOUT_TRAINING = [name for name in STATEMENTS if name != "swap_classifier_stages"]
+
 WITH_LOOKUPS = [
     "build_balanced_sample",
+    "clean_csv_by_header",
     "duplicates_after_cleaning",
+    "explain_article_predictions",
+    "file_new_articles",
     "length_outliers",
+    "model_tokens",
     "off_topic_audit",
     "refresh_token_counts",
     "stream_categorize_articles",
@@ -48,7 +55,7 @@ def test_on_odd_rows(spark, odd_dir, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", WITHOUT_TRAINING)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, STATEMENTS[name])
 

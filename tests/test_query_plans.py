@@ -7,6 +7,8 @@ import pytest
 from shelfmark import plans
 from shelfmark.operators.bounds import join_lookup
 from shelfmark.operators.ranking import top_per_group
+from shelfmark.operators.sampling import train_and_test
+from shelfmark.plans import inputs
 from tests.comparing import assert_same_rows
 
 JOBS = plans.jobs()
@@ -79,6 +81,18 @@ def test_null_filters_and_column_choices_reach_the_scan(plan):
     )
 
 
+def test_the_test_side_and_the_category_list_read_only_what_they_need(spark, odd_dir):
+    examples = inputs.split_examples(spark, odd_dir)
+    _, test = train_and_test(examples)
+    assert re.search(r"PartitionFilters: \[.*split#\d+ = test", plan_of(test).toString())
+    categories = plan_of(examples.select("categoria").distinct()).toString()
+    assert "ReadSchema: struct<categoria:string>" in categories
+
+
+def test_a_square_of_classes_is_dealt_out_before_it_grows(plan):
+    assert re.search(r"Generate.*\n.*Exchange hashpartitioning\(label", plan("confusion_matrix"))
+
+
 def test_a_small_lookup_is_broadcast(spark):
     rows, lookup = spark.range(9).selectExpr("id", "id % 3 AS key"), spark.range(2).toDF("key")
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, ["key"])).toString()

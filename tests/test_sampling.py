@@ -43,11 +43,12 @@ def test_copies_are_drawn_like_any_other_row_without_ids_too(spark):
     assert set(titles.values()) == {1}
 
 
-def test_the_written_sample_is_sorted_and_replaces_an_earlier_one(spark, tmp_path):
+def test_the_written_sample_is_sorted_and_replaces_an_earlier_one(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "shelfmark")
     lines = [f"{at},t{at},s,d,{'beta' if at < 3 else 'alpha'}" for at in range(8)]
     (tmp_path / "full.csv").write_text("\n".join(["idx,title,summary,documents,categoria", *lines]))
     for size in (4, 2):
-        sampling.write_balanced_sample(
+        sample = sampling.write_balanced_sample(
             spark,
             str(tmp_path / "full.csv"),
             str(tmp_path / "sample"),
@@ -59,6 +60,8 @@ def test_the_written_sample_is_sorted_and_replaces_an_earlier_one(spark, tmp_pat
     written = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert list(written[0]) == ["title", "summary", "documents", "categoria"]
     assert [row["categoria"] for row in written] == ["alpha", "alpha", "beta", "beta"]
+    assert sample.sizes.collect() == [("alpha", 2), ("beta", 2)]
+    assert "Sampled 3 rows of 'beta'" in caplog.text
 
 
 def test_sampling_a_missing_source_fails_clearly(spark, tmp_path):

@@ -8,13 +8,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from shelfmark import plans
 from shelfmark.sources import deliveries, storage
 from shelfmark.sources.batch_tables import BatchTable, KeyedTable
 from shelfmark.sources.catalog import publish_corpus
 from shelfmark.sources.csv_files import read_csv, write_csv
+from shelfmark.sources.named_csv import read_by_header
 from shelfmark.sources.tables import write_table
 from tests.comparing import assert_same_rows, rows_of
-from tests.corpora import HEADER, to_arrow
+from tests.corpora import HEADER, to_arrow, write_tables
 
 # Made-up scraps of everything that tends to damage CSV.
 SCRAPS = ["a", " ", "\t", "\n", '"', ",", "\\", "#", "'", "\0", "é", "🌍", "\ufeff", "NA", "null"]
@@ -59,6 +61,8 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     expected = [tuple(value or None for value in row) for row in rows]
     write_csv(table.limit(7), str(tmp_path / "out"))
     assert_same_rows(write_csv(table, str(tmp_path / "out")), expected)
+    by_header = read_by_header(spark, str(tmp_path / "out"), table.columns)
+    assert_same_rows(by_header.records.drop("file"), expected)
 
 
 def test_csv_columns_come_from_the_header_as_strings(spark, tmp_path):
@@ -67,10 +71,7 @@ def test_csv_columns_come_from_the_header_as_strings(spark, tmp_path):
     assert rows_of(table) == [("1", "NA", "two\nlines", 'say "hi"', None)]
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_deliveries_read_like_the_csv_module(spark, tmp_path, monkeypatch, scrap_files, mounted):
-    if not mounted:
-        monkeypatch.setattr(deliveries, "mounted_path", lambda *_: None)
+def test_deliveries_read_like_the_csv_module(spark, tmp_path, scrap_files):
     files = spark.createDataFrame(to_arrow("dump_files", scrap_files))
     folder = deliveries.unpack_deliveries(files, str(tmp_path / "in"))
     expected = [
@@ -79,6 +80,38 @@ def test_deliveries_read_like_the_csv_module(spark, tmp_path, monkeypatch, scrap
         for record in records_of(content)
     ]
     assert_same_rows(deliveries.read_deliveries(spark, folder), expected)
+    by_header = read_by_header(spark, folder).records.drop("file")
+    assert_same_rows(by_header, [record[2:] for record in expected])
+
+
+def test_unpacked_files_that_are_missing_raise_an_error(spark, tmp_path, monkeypatch, scrap_files):
+    # As if the executors had written to disks of their own.
+    monkeypatch.setattr(deliveries, "spread", lambda files: files.limit(1))
+    files = spark.createDataFrame(to_arrow("dump_files", scrap_files))
+    with pytest.raises(OSError, match="30 deliveries"):
+        deliveries.unpack_deliveries(files, str(tmp_path / "in"))
+
+
+@pytest.mark.parametrize("job", ["ingest_dump_once", "stream_dump_ingest", "clean_csv_by_header"])
+def test_a_record_with_very_many_extra_fields_loads(spark, tmp_path, job):
+    content = f"{HEADER}\n1,wide,s,d,c{',x' * 21_000}\n2,plain,s,d,c"
+    folder = write_tables(tmp_path, dump_files=[(1, "dump.csv", content)], articles=[])
+    assert rows_of(plans.jobs()[job](spark, folder).select("title")) == [("plain",), ("wide",)]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
+    files = {
+        "indexed.csv": f"{HEADER}\r\n7,t1,s,d,c\r\n",
+        "turned around.csv": '\ufeffCATEGORIA,"Documents",title,summary\nc,d,t2,"s\r"\nc,d\n',
+        "lacking.csv": "title,categoria\nt3,c\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    records, refused = read_by_header(spark, str(tmp_path))
+    expected = [("t1", "s", "d", "c"), ("t2", "s\r", "d", "c"), (None, None, "d", "c")]
+    assert_same_rows(records.drop("file"), expected)
+    assert [row.lacks for row in refused.collect()] == [["summary", "documents"]]
+    assert "lacking.csv, whose header lacks summary, documents" in caplog.text
 
 
 def test_record_shapes_are_counted_like_the_csv_module(spark, scrap_files):

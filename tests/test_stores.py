@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.cleaning import clean_articles
 from shelfmark.operators.tokens import count_tokens
+from shelfmark.models.stored import StoredModel
 from shelfmark.plans import upkeep_sql
 from shelfmark.sources.tables import read_table
 from shelfmark.stores.clean_corpus import CleanCorpusStore
+from shelfmark.stores.intake import Intake
 from shelfmark.stores.revised_corpus import RevisedCorpus, revision_batches
 from shelfmark.stores.token_counts import TokenCountStore
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -66,6 +68,34 @@ def test_compacting_keeps_rows_versions_and_the_memory_of_deletions(corpus, revi
     assert_matches_sql(corpus.read().drop("fingerprint"), odd_dir, upkeep_sql.UPSERT_REVISIONS)
 
 
+def test_merges_are_compacted_as_they_pile_up(spark, revisions, odd_dir, tmp_path):
+    corpus = RevisedCorpus(spark, str(tmp_path), compact_every=2)
+    corpus.load(read_table(spark, odd_dir, "articles"))
+    for start in range(3):
+        corpus.merge(revisions(REVISIONS[start::3]))
+    folders = {"/".join(file.split("/")[-3:-1]) for file in corpus.read().inputFiles()}
+    assert folders == {"bases/batch=2", "merges/batch=3"}
+    assert_matches_sql(corpus.read().drop("fingerprint"), odd_dir, upkeep_sql.UPSERT_REVISIONS)
+
+
+def test_submissions_are_filed_queued_or_turned_away_once(spark, articles, odd_dir, tmp_path):
+    intake = Intake(spark, str(tmp_path))
+    intake.load(articles(("t", "s", "known", "pets")))
+    texts = ["Cat <b>cat</b>", "Cat <b>cat</b>", "known", "unclear", None]
+    rows = [(number, None, "t", "s", text) for number, text in enumerate(texts)]
+    submissions = spark.createDataFrame(to_arrow("new_articles", rows))
+    for _ in range(2):
+        intake.file(submissions, StoredModel.load(spark, odd_dir))
+    stored = intake.corpus.read().select("documents", "categoria")
+    assert rows_of(stored) == [("cat cat", "pets"), ("known", "pets")]
+    assert rows_of(intake.review.read().select("submission_id", "predicted")) == [(3, "pets")]
+    assert rows_of(intake.turned_away.read([1]).select("submission_id", "outcome")) == [
+        (1, "duplicate"),
+        (2, "duplicate"),
+        (4, "incomplete"),
+    ]
+
+
 def test_a_stopped_or_replayed_merge_changes_nothing(corpus, revisions):
     corpus.merge(revisions(REVISIONS[:8]))
     before = rows_of(corpus.read())

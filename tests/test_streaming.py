@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfmark.models.stored import StoredModel
 from shelfmark.operators.tokens import rank_tokens
 from shelfmark.plans import inputs, streams_sql
 from shelfmark.sources.deliveries import stream_deliveries
@@ -12,8 +13,8 @@ from shelfmark.sources.tables import stream_table
 from shelfmark.streaming.corpus import LiveCategoryProfile, LiveCleanCorpus, LiveTokenCounts
 from shelfmark.streaming.predictions import LiveCategorization, LiveDailyAccuracy
 from shelfmark.streaming.refilings import LiveRefilingCounts
-from tests.comparing import assert_matches_sql
-from tests.corpora import add_file, odd_tables
+from tests.comparing import assert_matches_sql, rows_of
+from tests.corpora import add_file, at, odd_tables
 
 
 def crash_after_storing(table):
@@ -79,7 +80,7 @@ def test_token_counts(spark, follow_table, odd_dir):
 
 
 def test_categorization(spark, follow_table, odd_dir):
-    named = follow_table("new_articles", LiveCategorization, inputs.stored_model(spark, odd_dir))
+    named = follow_table("new_articles", LiveCategorization, StoredModel.load(spark, odd_dir))
     assert_matches_sql(named, odd_dir, streams_sql.STREAM_CATEGORIZE_ARTICLES)
 
 
@@ -94,6 +95,18 @@ def test_refilings(spark, follow_table, odd_dir):
     assert_matches_sql(counts, odd_dir, streams_sql.STREAM_REFILING_COUNTS)
 
 
+def test_a_row_is_looked_up_in_the_corpus_only_at_its_first_revision(spark, articles, tmp_path):
+    def revise(corpus, *moves):
+        rows = [(n, row_id, at(n), False, "t", "s", "d", category) for n, row_id, category in moves]
+        add_file(tmp_path, "article_revisions", rows)
+        counts = LiveRefilingCounts(spark, str(tmp_path / "live"), corpus)
+        return rows_of(counts.catch_up(stream_table(spark, str(tmp_path), "article_revisions")))
+
+    corpus = articles(*[("t", "s", "d", "a")] * 3)
+    assert revise(corpus, (1, 0, "b"), (2, 1, "b"), (3, 2, "b")) == [("a", "b", 3)]
+    assert revise(articles(), (4, 0, "a"), (5, 1, "c")) == [("a", "b", 1), ("a", "c", 1)]
+
+
 def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
     table = LiveCleanCorpus(spark, str(tmp_path / "live"))
     add_file(tmp_path, "articles", [(1, "recent", "s", "d", "c")])
