@@ -56,7 +56,8 @@ class BytePairCodec:
         ids = definition["model"]["vocab"]
         tokens = {_spelling(token): token_id for token, token_id in ids.items()}
         self._added = {each["content"].encode(): each["id"] for each in definition["added_tokens"]}
-        by_id = {token_id: spelling for spelling, token_id in [*tokens.items(), *self._added.items()]}
+        by_id = {token_id: spelling for spelling, token_id in tokens.items()}
+        by_id |= {token_id: spelling for spelling, token_id in self._added.items()}
         spellings = [by_id.get(token_id, b"") for token_id in range(max(by_id) + 1)]
         self._spellings = Ragged.of_strings(pa.array(spellings))
         self._byte_tokens = np.array([tokens[bytes([byte])] for byte in range(256)], np.int32)

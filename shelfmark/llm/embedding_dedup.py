@@ -177,7 +177,8 @@ def near_duplicate_vectors(
             for left, right in zip(batch["left"], batch["right"], strict=True):
                 yield _compare_tiles(left, right, min_cosine).findings()
 
-    findings = store(_tile_pairs(tiles, min_cosine).mapInArrow(compare, FINDINGS), "vector-findings")
+    pairs = _tile_pairs(tiles, min_cosine)
+    findings = store(pairs.mapInArrow(compare, FINDINGS), "vector-findings")
     component_id = F.coalesce("component_id", "vec_id")
     return (
         vectors.select("vec_id", key)

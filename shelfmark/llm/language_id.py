@@ -133,7 +133,8 @@ def _count_features(word_counts: DataFrame, max_order: int) -> DataFrame:
                 features = _features(batch["word"], order)
                 rows = pa.table(batch.select(["lang", "n"])).take(features.owners)
                 rows = rows.append_column("feature", pa.array(features.values))
-                sums = rows.group_by(["lang", "feature"], use_threads=False).aggregate([("n", "sum")])
+                groups = rows.group_by(["lang", "feature"], use_threads=False)
+                sums = groups.aggregate([("n", "sum")])
                 sums = sums.append_column("order", pa.repeat(order, len(sums)))
                 yield from sums.select([*keys, "n_sum"]).to_batches()
 

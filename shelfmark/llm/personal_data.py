@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.llm.spans import bind, find_matches
+from shelfmark.llm.spans import find_matches
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return bind(_digits(value), lambda digits: F.length(digits).between(16, 19) & _passes_luhn(digits))
+    return F.length(_digits(value)).between(16, 19) & _passes_luhn(_digits(value))
 
 
 def _is_phone(value: Column) -> Column:

@@ -35,11 +35,12 @@ def _sample(documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes:
     """Distinct whole texts, drawn by hash. Each label gets half of either bound."""
     lots = labels.withColumn("lot", F.xxhash64("doc_id"))
     drawn = top_per_group(lots, ["toxic"], ["lot"], max_texts // 2).drop("rank")
-    texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = documents.select("doc_id", whole_text().alias("text"))
     size = F.octet_length("text")
     bytes_so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy("lot", "text"))
     return (
-        texts.where(size <= max_bytes // 2)
+        texts.join(F.broadcast(drawn), "doc_id")
+        .where(size <= max_bytes // 2)
         .groupBy("toxic", "text")
         .agg(F.min("lot").alias("lot"))
         .withColumn("bytes_so_far", bytes_so_far)
@@ -131,11 +132,11 @@ def calibrate(scored: DataFrame, labels: DataFrame, *, min_examples: int = 10) -
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add the ``threshold`` of each row's ``lang``, or the default, and whether it is ``flagged``."""
+    """Add each row's ``threshold``, that of its ``lang`` or the default, and ``flagged``."""
 
     def flag(rows: DataFrame, entry: Column) -> DataFrame:
         threshold = F.coalesce(entry["threshold"], F.lit(DEFAULT_THRESHOLD))
         return rows.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
 
-    lookup = store(thresholds.select(F.col("lang").alias("key"), "threshold"), "toxicity-thresholds")
+    lookup = store(thresholds.selectExpr("lang AS key", "threshold"), "toxicity-thresholds")
     return using_lookup(scored, F.col("lang"), lookup, flag)

@@ -21,7 +21,7 @@ from shelfmark.llm.words import every_character
 from tests.comparing import assert_same_rows
 
 # Made-up pieces that meet at every rule of the pre-tokeniser.
-PIECES = [*"'stremvld S1é٣.!\n\t  \x1c\x85🙂", "  ", "'ll", "<|endoftext|>", "<|", " the"]
+PIECES = [*"'stremvld S1é٣.!\n\t\u00a0\u2003\x1c\x85🙂", "  ", "'ll", "<|endoftext|>", "<|", " the"]
 
 
 @pytest.fixture(scope="module")

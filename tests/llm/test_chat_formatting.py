@@ -80,7 +80,8 @@ def test_random_logs_read_back_as_a_plain_replay_gives_them(table, many_partitio
         )
 
     events = [event() for _ in range(2_500)]
-    events += events[:300] + [(99, 0, seq, "delta", "assistant", "long " * 20) for seq in range(3_000)]
+    events += events[:300]
+    events += [(99, 0, seq, "delta", "assistant", "long " * 20) for seq in range(3_000)]
 
     def digests(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -105,7 +106,9 @@ def test_an_empty_log(table):
     assert audit_chats(format_chats(table(EVENTS, []))).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<<A>>", "</a>"), ("#", "</a>"), ("<a", "<ab"), ("[ROLE]", "!!")])
+@pytest.mark.parametrize(
+    "markers", [("<<A>>", "</a>"), ("#", "</a>"), ("<a", "<ab"), ("[ROLE]", "</a>")]
+)
 def test_markers_that_cannot_be_escaped_are_refused(markers):
     with pytest.raises(ValueError, match="marker"):
         ChatTemplate({"user": markers})

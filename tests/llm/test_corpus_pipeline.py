@@ -37,7 +37,7 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, table, folder)
         8: f"{prose(8)} someone@mail.example",
         None: prose(10),
     }
-    rows = [(n, text, "ka" if n else None, len(text or ""), "s", "k", 0) for n, text in texts.items()]
+    rows = [(n, text, n and "ka", len(text or ""), "s", "k", 0) for n, text in texts.items()]
     docs = table(DOCUMENTS, rows + rows[:1])
     survivors = [[1, 1, 4, 5, 6, 7, 8, None], [1, 6, 7, 8, None], *[[1, 7, 8, None]] * 3]
     results = []

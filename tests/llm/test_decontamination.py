@@ -46,7 +46,7 @@ def random_tables() -> tuple[list[tuple], list[tuple]]:
     draw = random.Random(1)
 
     def text(n_words: int) -> str:
-        words = draw.choices(["a", "A", "b", "c", "É", "é", "x y", "7"], k=n_words)
+        words = draw.choices(["a", "A", "b", "c", "É", "é", "x\u00a0y", "7"], k=n_words)
         return "".join(word + draw.choice([" ", ", ", "\n", "_"]) for word in words)
 
     items = [(size, text(size)) for size in (0, 3, 4, 5, 9, 12, 13, 14, 30, 100)]
@@ -83,9 +83,10 @@ def test_a_twentieth_of_the_words_contaminates(documents, table):
 
 
 def test_spans_are_cut_out_and_the_rest_keeps_its_form(documents, table):
-    texts = ["(Keep this: SECRET, answer! And\tthis.) secret answer", "Secret answer.", "Fine", None]
+    texts = ["(Keep this: SECRET, answer! And\tthis.) secret answer", "Secret answer.", "Ok", None]
     found = find_contamination(documents(texts), table(BENCHMARK, [(1, "secret answer")]))
-    assert_same_rows(found.without_spans(), enumerate(["(Keep this: And\tthis.) ", "", "Fine", None]))
+    expected = ["(Keep this: And\tthis.) ", "", "Ok", None]
+    assert_same_rows(found.without_spans(), enumerate(expected))
 
 
 def test_empty_tables(documents, table):

@@ -63,7 +63,7 @@ def test_odd_rows(table, many_partitions):
     usable = [[1.0, 2.0], [1e200, 2e200], [1e-200, 2e-200], [1.0, 2.0, 0.0], [-1.0, -2.0]]
     rows = [(number, vector, 0) for number, vector in enumerate(unusable * 2 + usable)]
     rows += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None), (32, [1.0, 2.0], 1)]
-    rows += [(None, [1.0, 2.01], 0), (None, [5.0, 1.0], 0), (33, [0.0, 1.0], 1), (33, [0.0, 1.0], 1)]
+    rows += [(None, [1.0, 2.01], 0), (None, [5.0, 1.0], 0), *[(33, [0.0, 1.0], 1)] * 2]
     rows += [(40, [1.0] * 1_100, 0), (41, [1.0] * 1_099 + [2.0], 0), (42, [1.0] * 1_099 + [9.0], 0)]
     rows += [(100 + number, [3.0, -1.0], 2) for number in range(200)]
     vectors = table(VECTORS, rows).withColumns(dict.fromkeys(["key", "scope", "kept"], F.lit(0)))

@@ -67,7 +67,9 @@ def test_the_tree_finds_what_all_pairs_find(percent):
     assert (PrefixTree(sets, sizes, weights).similar(sets, sizes, percent) == expected).all()
 
 
-@pytest.mark.parametrize(("width", "percent", "block_sets"), [(5, 75, 512), (5, 75, 7), (2, 50, 20)])
+@pytest.mark.parametrize(
+    ("width", "percent", "block_sets"), [(5, 75, 512), (5, 75, 7), (2, 50, 20)]
+)
 def test_families_of_near_copies(table, many_partitions, width, percent, block_sets):
     rows = mutated_families(block_sets)
     found = similar_documents(
@@ -83,7 +85,7 @@ def test_the_threshold_is_included(documents):
 
 
 ODD_ROWS = [
-    *enumerate([None, None, "", " \n", "A b", "a\x0bB ", "É", "é", "a b", "x " * 9, "x " * 5]),
+    *enumerate([None, None, "", " \n", "A b", "a\x0bB ", "É", "é", "a\u00a0b", "x " * 9, "x " * 5]),
     (20, words(0, 30_000)),
     (21, words(1_000, 31_000)),
     (None, "no id but a twin"),

@@ -56,7 +56,7 @@ def test_a_known_word_outweighs_its_spelling(profiles, documents):
 
 
 def test_odd_rows(profiles, table):
-    unreadable = [None, "", "12 + 3 = 15 🙂", "́", "漢字"]
+    unreadable = [None, "", "12 + 3 = 15 🙂", "\u0301", "漢字"]
     readable = ["KALA", "KALA", "kala " * 50_000 + "züri " * 90_000]
     rows = [(None, text, "wrong", "clash", 1) for text in unreadable + readable]
     docs = table("doc_id long, text string, lang string, score string, _work0 int", rows)

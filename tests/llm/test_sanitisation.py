@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.llm.personal_data import Detector
 from shelfmark.llm.queries import personal_data_spans
@@ -49,7 +50,8 @@ def texts_of(documents) -> list[str]:
 
 def test_entities_are_those_of_the_plain_patterns(documents):
     draw = random.Random(0)
-    pieces = [*"@.+-_ (1🙂é\n", "a@b.c", "ab", "1.2.3.4", "256", "007.", CARD, "+49 30 1234567", "00"]
+    pieces = [*"@.+-_ (1🙂é\n", "a@b.c", "ab", "1.2.3.4", "256", "007.", "00"]
+    pieces += [CARD, "+49 30 1234567"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(3_000)] + [None]
     for row in sensitive_spans(documents(texts)).collect():
         found = [tuple(span)[:3] for span in row.spans if span.kind != "term"]
@@ -58,7 +60,7 @@ def test_entities_are_those_of_the_plain_patterns(documents):
 
 def test_entities_are_masked_even_where_they_overlap(documents):
     cases = {
-        f"🙂 ann@mail.example﻿, {CARD}.": "🙂 [EMAIL]﻿, [CARD].",
+        f"🙂 ann@mail.example\ufeff, {CARD}.": "🙂 [EMAIL]\ufeff, [CARD].",
         "+10.20.30.40 5": "[PHONE]",
         "+1 555 0100 99@mail.example!": "[PHONE][EMAIL]!",
         "999.1.1.1 and 4111111111111112 stay": "999.1.1.1 and 4111111111111112 stay",
@@ -69,7 +71,8 @@ def test_entities_are_masked_even_where_they_overlap(documents):
 
 
 def test_very_long_runs_and_very_many_entities(documents):
-    texts = ["1" * 200_000, "a" * 300_000 + " @", "a@" + "b." * 50_000 + "c", "é 10.0.0.1; " * 5_000]
+    texts = ["1" * 200_000, "a" * 300_000 + " @", "a@" + "b." * 50_000 + "c"]
+    texts.append("é 10.0.0.1; " * 5_000)
     expected = [*texts[:2], "[EMAIL]", "é [IP]; " * 5_000]
     assert texts_of(sanitise_texts(documents(texts))) == expected
 

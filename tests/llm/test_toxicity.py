@@ -88,8 +88,8 @@ def test_nothing_to_learn_from(documents, table):
 
 def test_each_language_gets_its_own_threshold(table):
     examples = {"strict": (0.555, 0.9), "lax": (0.02, 0.125), "plain": (0.1, 0.9), None: (0.6, 0.9)}
-    rows = [(lang, score, y) for lang, pair in examples.items() for y, score in enumerate(pair)] * 10
-    rows += [("rare", 0.6, 0), ("rare", 0.9, 1)]
+    rows = [(lang, score, y) for lang, pair in examples.items() for y, score in enumerate(pair)]
+    rows = rows * 10 + [("rare", 0.6, 0), ("rare", 0.9, 1)]
     numbered = [(number, *row) for number, row in enumerate(rows)]
     scored = table("doc_id long, lang string, score double, toxic int", numbered)
     thresholds = calibrate(scored, scored.select("doc_id", "toxic"))
@@ -101,7 +101,8 @@ def test_each_language_gets_its_own_threshold(table):
 def test_held_out_documents_are_told_apart(spark, data_dir):
     larger = data_dir.replace("sf0.01", "sf0.1")
     report = toxicity_scores(spark, larger)
-    assert report.where("score BETWEEN 0 AND 1").count() == read_table(spark, larger, "documents").count()
+    n_documents = read_table(spark, larger, "documents").count()
+    assert report.where("score BETWEEN 0 AND 1").count() == n_documents
     tested = report.where("held_out").join(read_table(spark, larger, "labels"), "doc_id")
     rates = dict(tested.groupBy("toxic").avg("predicted").collect())
     assert rates[1] > 0.85 and rates[0] < 0.02

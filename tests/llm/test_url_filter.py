@@ -24,11 +24,12 @@ def dated(rows: list[tuple]) -> list[tuple]:
 def test_entries_become_intervals(table):
     history = [("remove", 1), ("block", 2), ("block", 3), ("allow", 5), ("remove", 6), ("block", 9)]
     entries = [("spam", "Bad.example.", *change) for change in history * 2]
-    entries += [("spam", "http://bad.example/", "remove", 9), ("old", "a.example/x/", "block", None)]
-    entries += [("spam", None, "block", 1), ("spam", "/x", "block", 1), ("spam", "a.example", None, 1)]
+    entries += [("spam", "http://bad.example/", "remove", 9)]
+    entries += [("old", "a.example/x/", "block", None), ("spam", "a.example", None, 1)]
+    entries += [("spam", None, "block", 1), ("spam", "/x", "block", 1)]
     intervals = validity_intervals(table(ENTRIES, dated(entries)))
     assert_same_rows(
-        intervals.select("rule", "action", F.unix_seconds("valid_from"), F.unix_seconds("valid_to")),
+        intervals.select("rule", "action", *map(F.unix_seconds, ["valid_from", "valid_to"])),
         [
             ("bad.example", "block", 2, 5),
             ("bad.example", "allow", 5, 6),
@@ -65,14 +66,12 @@ def test_every_capture_is_judged_as_of_its_fetch_time(table, request, fixture):
     draw = random.Random(0)
     hosts, paths = ["test", "a.test", "m.a.test", "b.test"], ["", "/x", "/x/y", "/z"]
     times = [None, *range(12)]
-    entries = [
-        (draw.choice("pq"), draw.choice(hosts), draw.choice(paths), *map(draw.choice, (ACTIONS, times)))
-        for _ in range(70)
-    ]
+    choices = ("pq", hosts, paths, ACTIONS, times)
+    entries = [tuple(map(draw.choice, choices)) for _ in range(70)]
+    in_order = sorted(entries, key=lambda entry: (times.index(entry[4]), ACTIONS.index(entry[3])))
 
     def verdict(host: str, path: str, time: int | None) -> tuple:
         state = {}
-        in_order = sorted(entries, key=lambda e: (-1 if e[4] is None else e[4], ACTIONS.index(e[3])))
         for name, on_host, on_path, action, since in in_order:
             covers = f".{host}".endswith(f".{on_host}") and f"{path}/".startswith(f"{on_path}/")
             if covers and (None in (since, time) or since <= time):
@@ -85,9 +84,9 @@ def test_every_capture_is_judged_as_of_its_fetch_time(table, request, fixture):
         return max(in_force, default=(0, 0, False, None, None))[2:]
 
     cases = [(host, path, time) for host in hosts for path in paths for time in times]
-    captures = table(CAPTURES, dated([(f"http://{host}{path}", time) for host, path, time in cases]))
-    lists = table(ENTRIES, dated([(name, host + path, *rest) for name, host, path, *rest in entries]))
-    judged = judge_captures(captures, lists)
+    captures = dated([(f"http://{host}{path}", time) for host, path, time in cases])
+    lists = dated([(name, host + path, *rest) for name, host, path, *rest in entries])
+    judged = judge_captures(table(CAPTURES, captures), table(ENTRIES, lists))
     assert_same_rows(
         judged.select("url", F.unix_seconds("fetched_at"), "blocked", "list_name", "rule"),
         [(f"http://{host}{path}", time, *verdict(host, path, time)) for host, path, time in cases],
