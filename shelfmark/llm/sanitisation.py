@@ -39,15 +39,17 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and how much a term may reveal of it.
 
-    A term is near an entity if it lies within ``context_chars`` characters of a mention. It must be
-    so in ``min_texts`` different texts, since any rare word seems to single out whatever it stood
-    beside once. ``generalise`` maps a lower-case term to a broader one.
+    A term is near an entity if it lies within ``context_chars`` characters of a mention. Any rare
+    word seems to single out whatever it was near once, so it is judged only if it is near in
+    ``min_texts`` different texts, or is among the ``adjacent_terms`` on either side of a mention,
+    where names stand. ``generalise`` maps a lower-case term to a broader one.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
     context_chars: int = 200
     min_texts: int = 2
+    adjacent_terms: int = 2
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -69,14 +71,27 @@ def _blanked(text: Column, mentions: Column) -> Column:
 
 
 def _contexts(documents: DataFrame, policy: Policy) -> DataFrame:
-    """A row per mention: the ``key`` of its text, its ``entity``, and the ``terms`` near it."""
+    """A row per mention: the ``key`` of its text, its ``entity``, and the ``terms`` near it.
+
+    Each ``term`` comes with its ``distance``, the number of terms between it and the mention.
+    """
     # One character more is cut on either side. A term that touches it is not wholly within reach.
     reach = policy.context_chars + 1
     margin = F.lit(" " * reach)
 
+    def placed(term: Column, distance: Column) -> Column:
+        return F.struct(term.alias("term"), distance.alias("distance"))
+
+    def outwards(pieces: Column) -> Column:
+        whole = bind(pieces, lambda found: F.array_remove(F.slice(found, 1, F.size(found) - 1), ""))
+        return F.transform(whole, placed)
+
     def context(mention: Column, cut: Cut) -> Column:
-        pieces = F.split(F.lower(cut(mention["start"], mention["end"] + 2 * reach)), _BETWEEN_TERMS)
-        terms = bind(pieces, lambda found: F.slice(found, 2, F.size(found) - 2))
+        before, after = (
+            F.split(F.lower(cut(start, start + reach)), _BETWEEN_TERMS)
+            for start in (mention["start"], mention["end"] + reach)
+        )
+        terms = F.concat(outwards(F.reverse(before)), outwards(after))
         return F.struct(mention["entity"].alias("entity"), terms.alias("terms"))
 
     def contexts(text: Column, mentions: Column) -> Column:
@@ -104,17 +119,15 @@ def _disclosure(near: str, total: str, n_words: int) -> Column:
 
 def _revealing_terms(contexts: DataFrame, term_counts: DataFrame, policy: Policy) -> DataFrame:
     [[n_words]] = term_counts.agg(F.coalesce(F.sum("total"), F.lit(0))).collect()
-    n_texts = F.count_distinct("key").alias("n_texts")
-    supported = F.col("n_texts") >= policy.min_texts
+    recurs = F.count_distinct("key") >= policy.min_texts
+    is_adjacent = F.min("distance") < policy.adjacent_terms
     broader = policy.generalise(F.col("term")).alias("broader")
 
-    entity_words = F.sum(F.size("terms")).alias("entity_words")
-    entities = contexts.groupBy("entity").agg(entity_words, n_texts).where(supported)
+    entities = contexts.groupBy("entity").agg(F.sum(F.size("terms")).alias("entity_words"))
     pairs = store(
-        contexts.join(entities, "entity")
-        .select("key", "entity", "entity_words", F.explode("terms").alias("term"))
-        .groupBy("entity", "entity_words", "term")
-        .agg(F.count("*").alias("near"), n_texts)
+        contexts.select("key", "entity", F.inline("terms"))
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("near"), (recurs | is_adjacent).alias("judged"))
         .select("*", broader),
         "entity-terms",
     )
@@ -124,7 +137,8 @@ def _revealing_terms(contexts: DataFrame, term_counts: DataFrame, policy: Policy
         _disclosure("broader_near", "broader_total", n_words) < policy.max_disclosure
     )
     return (
-        pairs.where(supported)
+        pairs.where("judged")
+        .join(entities, "entity")
         .join(term_counts, "term", "left")
         .withColumn("disclosure", _disclosure("near", "total", n_words))
         .where(F.col("disclosure") >= policy.max_disclosure)
@@ -172,7 +186,7 @@ def _using_spans(
     revealing = _revealing_terms(contexts, _term_counts(documents), policy)
     entries = F.collect_set(F.struct("term", "replacement"))
     by_text = store(
-        contexts.select("key", "entity", F.explode("terms").alias("term"))
+        contexts.select("key", "entity", F.explode("terms.term").alias("term"))
         .join(revealing, ["entity", "term"])
         .groupBy("key")
         .agg(F.map_from_entries(entries).alias("replacements")),

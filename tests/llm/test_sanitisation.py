@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from shelfmark.llm.sanitisation import Policy, revealing_terms, sanitise_texts,
 from tests.comparing import assert_same_rows
 
 CARD = "4111 1111-1111 1111"
-FILLER = [f"please write to us about the zone, note {number}" for number in range(10)] * 60
+FILLER = [f"please write to us about the zone, it is {number}" for number in range(10)] * 60
 
 
 def digits_of(value: str) -> list[int]:
@@ -93,11 +94,19 @@ def test_revealing_terms_are_generalised_or_removed(documents):
 
 def test_disclosure_is_mutual_information_over_information_content(documents):
     texts = ["Ann one 10.0.0.1", "ann two 10.0.0.1", "Ann ann " + "other " * 86]
-    [found] = revealing_terms(documents(texts), Policy(max_disclosure=0.5)).collect()
+    policy = Policy(max_disclosure=0.5, adjacent_terms=0)
+    [found] = revealing_terms(documents(texts), policy).collect()
     near_entity, near_given_term = 4 / 100, 2 / 4
     expected = math.log(near_given_term / near_entity) / -math.log(near_entity)
     assert (found.term, found.disclosure) == ("ann", pytest.approx(expected))
-    assert revealing_terms(documents(texts), Policy(max_disclosure=expected + 0.01)).count() == 0
+    laxer = replace(policy, max_disclosure=expected + 0.01)
+    assert revealing_terms(documents(texts), laxer).count() == 0
+
+
+def test_one_text_and_its_copies_convict_only_the_terms_beside_a_mention(documents):
+    texts = ["gazebo Wimple Quixley 10.0.0.1 is the pergola"] * 3 + FILLER
+    expected = "gazebo [REMOVED] [REMOVED] [IP] is the pergola"
+    assert texts_of(sanitise_texts(documents(texts)))[:3] == [expected] * 3
 
 
 def test_a_policy_can_protect_other_entities(documents):
@@ -107,10 +116,10 @@ def test_a_policy_can_protect_other_entities(documents):
     assert texts_of(sanitise_texts(documents(texts), policy))[:2] == expected
 
 
-def test_copies_are_no_evidence_and_other_columns_pass_through(table, no_broadcast):
+def test_repeated_rows_stay_and_other_columns_pass_through(table, no_broadcast):
     schema = "doc_id long, text string, n_chars long, key string, spans int, _work0 int"
     rows = [(1, "Quixley 10.0.0.1", 16, "k", 0, 0)] * 3 + [(None, None, 7, None, None, None)]
-    expected = [(1, "Quixley [IP]", 12, "k", 0, 0)] * 3 + rows[3:]
+    expected = [(1, "[REMOVED] [IP]", 14, "k", 0, 0)] * 3 + rows[3:]
     assert_same_rows(sanitise_texts(table(schema, rows), length_column="n_chars"), expected)
 
 
@@ -122,7 +131,7 @@ def test_the_report_has_the_plain_spans_and_adds_terms(spark, documents, given_r
     texts = REVEALING + [row["text"] for row in given_rows("documents")]
     documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
     report = personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
-    assert [row.n_term for row in report[:2]] == [2, 3]
+    assert [row.n_term for row in report[:2]] == [3, 3]
     for row, text in zip(report, texts, strict=True):
         written = ",".join("{}:{}:{}".format(*span) for span in plain_spans(text))
         assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
