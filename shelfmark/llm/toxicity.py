@@ -32,7 +32,7 @@ def _one_label_each(labels: DataFrame) -> DataFrame:
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
-    """Distinct whole texts, drawn by hash. Each label gets half of either bound."""
+    """Distinct whole texts, one per id, drawn by hash. Each label gets half of either bound."""
     lots = labels.withColumn("lot", F.xxhash64("doc_id"))
     drawn = top_per_group(lots, ["toxic"], ["lot"], max_texts // 2).drop("rank")
     texts = documents.select("doc_id", whole_text().alias("text"))
@@ -41,6 +41,8 @@ def _sample(documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes:
     return (
         texts.join(F.broadcast(drawn), "doc_id")
         .where(size <= max_bytes // 2)
+        .groupBy("toxic", "lot")
+        .agg(F.min("text").alias("text"))
         .groupBy("toxic", "text")
         .agg(F.min("lot").alias("lot"))
         .withColumn("bytes_so_far", bytes_so_far)
