@@ -102,6 +102,11 @@ class Ragged:
         """The row of every value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def followed_by(self, other: Self) -> Self:
+        """These rows and then those of ``other``."""
+        offsets = np.concatenate([self.offsets[:-1], other.offsets + self.offsets[-1]])
+        return type(self)(np.concatenate([self.values, other.values]), offsets)
+
     def take(self, rows: np.ndarray) -> Self:
         """The chosen rows, in the order given."""
         taken = self.of_strings(self.to_binary().take(rows))

@@ -3,13 +3,11 @@
 They return counts and digests in place of texts and ids, which makes two runs easy to compare.
 """
 
-import zlib
+import math
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import Ragged
 from shelfmark.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from shelfmark.llm.decontamination import find_contamination
 from shelfmark.llm.embedding_dedup import near_duplicate_vectors
@@ -26,32 +24,32 @@ from shelfmark.llm.toxicity import (
     score_toxicity,
     train_toxicity,
 )
-from shelfmark.sources.storage import new_folder, store
+from shelfmark.sources.storage import new_folder, store, stored_bytes
+from shelfmark.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
+STORED_BYTES_PER_SHARD = 2**27
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed ids, and report each one as the files have it."""
-
-    @F.arrow_udf("long")
-    def crc32(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.astype("<u4")) for row in Ragged.of_lists(ids)], pa.int64())
-
+    size = stored_bytes(spark, table_path(data_dir, "documents"))
+    n_shards = max(math.ceil(size / STORED_BYTES_PER_SHARD), spark.sparkContext.defaultParallelism)
     corpus = pack_corpus(
         read_table(spark, data_dir, "documents"),
         new_folder(spark, "packed-tokens"),
         tokenizer_file(WORD_TOKENIZER),
         end_id=END_OF_DOCUMENT,
+        n_shards=n_shards,
         word_by_word=True,
     )
-    return corpus.documents().select(
+    return corpus.documents(as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        crc32("ids").alias("ids_crc32"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -16,6 +16,7 @@ in the index. What a lost executor leaves behind is therefore never read.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
@@ -30,37 +31,26 @@ from tokenizers import Tokenizer
 
 from shelfmark.llm.arrays import Ragged, begins_run, offsets_of, portions
 from shelfmark.llm.frames import whole_text
+from shelfmark.llm.library_encoding import TextEncoder, WordEncoder
 from shelfmark.llm.token_shards import ShardReader, ShardWriter, bits_needed
-from shelfmark.llm.words import spaced_words, text_portions
+from shelfmark.llm.words import text_portions
 from shelfmark.operators.bounds import broadcast_if_small
 from shelfmark.sources.storage import find_paths, is_finished, qualified_uri
 
 _INDEX = "doc_id long, shard string, position long, n_tokens long"
 _SHARDS = "shard string, shard_start long, shard_tokens long"
 
-_BYTES_AT_ONCE = 2**24
-_BYTES_PER_CALL = 2**16
+_BYTES_AT_ONCE = 2**22
 _IDS_PER_READ = 2**20
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
-    ids = []
-    for part in text_portions(texts, _BYTES_PER_CALL):
-        encoded = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-        ids.append(pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32())))
-    return Ragged.of_lists(pa.chunked_array(ids, pa.list_(pa.int32())))
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
-    words = spaced_words(texts)
-    return _encode_texts(tokenizer, words.vocabulary).spell(words.codes)
-
-
 def _shard_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", f"{uri}/tokens"))
 
 
-def _read_ranges(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_ranges(
+    batches: Iterator[pa.RecordBatch], uri: str, as_bytes: bool
+) -> Iterator[pa.RecordBatch]:
     """Fetch the ids of index rows. Rows that follow each other in a shard share one read."""
     file_system, folder = _shard_folder(uri)
     for batch in batches:
@@ -74,7 +64,8 @@ def _read_ranges(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                     rows = slice(first + part.start, first + part.stop)
                     start = int(positions[rows.start])
                     ids = shard.read(start, start + int(lengths[rows].sum()))
-                    found = Ragged.of_lengths(ids, lengths[rows]).to_lists()
+                    ids = Ragged.of_lengths(ids.astype("<i4", copy=False), lengths[rows])
+                    found = ids.to_binary().cast(pa.binary()) if as_bytes else ids.to_lists()
                     yield batch[rows].select(["doc_id", "start"]).append_column("ids", found)
 
 
@@ -95,13 +86,14 @@ class PackedCorpus:
         start = F.col("shard_start") + F.col("position")
         return cls(qualified_uri(spark, folder), index.withColumn("start", start))
 
-    def documents(self, where: Column | None = None) -> DataFrame:
+    def documents(self, where: Column | None = None, *, as_bytes: bool = False) -> DataFrame:
         """``doc_id``, ``start`` and ``ids`` of all documents, or of those that meet ``where``.
 
         ``start`` counts the ids of all earlier documents. The condition is applied to the index,
         on ``doc_id``, ``start`` or ``n_tokens``, so only the blocks of its documents are read.
+        With ``as_bytes``, ``ids`` is no list but a buffer of little-endian 32-bit integers.
         """
-        return self._read(self.index if where is None else self.index.where(where))
+        return self._read(self.index if where is None else self.index.where(where), as_bytes)
 
     def window(self, start: int, stop: int) -> DataFrame:
         """The ids from ``start`` up to ``stop`` of the whole sequence, one row per document."""
@@ -110,15 +102,12 @@ class PackedCorpus:
         cut = {"position": begin - F.col("shard_start"), "n_tokens": end - begin, "start": begin}
         return self._read(self.index.where(begin < end).withColumns(cut))
 
-    def _read(self, wanted: DataFrame) -> DataFrame:
-        uri = self.uri
+    def _read(self, wanted: DataFrame, as_bytes: bool = False) -> DataFrame:
+        schema = f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
         return (
             wanted.select("doc_id", "start", "shard", "position", "n_tokens")
             .sortWithinPartitions("start")
-            .mapInArrow(
-                lambda batches: _read_ranges(uri, batches),
-                "doc_id long, start long, ids array<int>",
-            )
+            .mapInArrow(partial(_read_ranges, uri=self.uri, as_bytes=as_bytes), schema)
         )
 
 
@@ -128,6 +117,7 @@ def pack_corpus(
     tokenizer_path: str,
     *,
     end_id: int,
+    n_shards: int | None = None,
     word_by_word: bool = False,
 ) -> PackedCorpus:
     """Tokenise each ``text``, append ``end_id``, and write all ids in ascending ``doc_id`` order.
@@ -135,12 +125,12 @@ def pack_corpus(
     Each id takes the fewest bits that the vocabulary allows. ``folder`` must be new, and on storage
     that both Spark and PyArrow reach from every executor: a shared mount, HDFS or an object store.
 
-    ``word_by_word`` sends each distinct word of a batch through the tokenizer once. It is several
-    times faster, and gives the same ids if the tokenizer splits at white space and drops it.
+    There are at most ``n_shards`` shards, by default as many as shuffle partitions. For tokenizers
+    that allow it, ``word_by_word`` is many times faster; see :class:`WordEncoder`.
 
     A null or empty text is stored as the end id alone. Null ids come first, rows with the same id
-    are ordered by text, and repeated rows are each stored. Texts are never cut. An empty table
-    gives a corpus without shards. Other columns are ignored.
+    are ordered by a hash of their text, and repeated rows are each stored. Texts are never cut. An
+    empty table gives a corpus without shards. Other columns are ignored.
     """
     spark = documents.sparkSession
     if find_paths(spark, f"{folder}/*"):
@@ -148,16 +138,13 @@ def pack_corpus(
     uri = qualified_uri(spark, folder)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     bits = bits_needed(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
-    encode = _encode_words if word_by_word else _encode_texts
+    new_encoder = WordEncoder if word_by_word else TextEncoder
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        task = TaskContext.get()
+        encoder, task = new_encoder(definition), TaskContext.get()
         name = f"shard-{task.partitionId():07d}-{task.taskAttemptId()}.bin"
         file_system, path = _shard_folder(uri)
         file_system.create_dir(path)
@@ -165,8 +152,9 @@ def pack_corpus(
             shard = ShardWriter(stream, bits)
             for batch in chain([first], batches):
                 for part in text_portions(batch["text"], _BYTES_AT_ONCE):
-                    ids = encode(tokenizer, batch["text"][part])
-                    ids = ids.padded(ids.lengths + 1, end_id)
+                    ids = encoder.encode(batch["text"][part])
+                    ended = np.insert(ids.values, ids.offsets[1:], end_id)
+                    ids = Ragged.of_lengths(ended, ids.lengths + 1)
                     yield pa.record_batch(
                         {
                             "doc_id": batch["doc_id"][part],
@@ -178,7 +166,9 @@ def pack_corpus(
             shard.finish()
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    n_shards = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     ordered.mapInArrow(write_shard, _INDEX).write.parquet(f"{folder}/index")
 
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")

@@ -1,5 +1,6 @@
 """Cutting a batch of texts into words, so that the work on a word is done once per batch."""
 
+import string
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -72,19 +73,31 @@ def index_words(words: Ragged, text_offsets: np.ndarray) -> Words:
     return Words(vocabulary, Ragged(np.asarray(encoded.indices), text_offsets))
 
 
-def _runs(texts: Ragged, inside: np.ndarray) -> Words:
+def _runs(texts: Ragged, inside: np.ndarray, *cuts: np.ndarray) -> Words:
     follows_word = np.concatenate([[False], inside])
-    follows_word[texts.offsets] = False
+    follows_word[np.concatenate([texts.offsets, *cuts])] = False
     begins = inside & ~follows_word[:-1]
     letters = texts.values[inside]
     words = Ragged(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
     return index_words(words, np.searchsorted(np.flatnonzero(begins), texts.offsets))
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """The runs of anything but ASCII white space."""
+def _is_among(utf8: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(chr(code) in characters for code in range(256))
+    return np.frombuffer(utf8.tobytes().translate(table), bool)
+
+
+def spaced_words(texts: pa.Array, detached: str = "") -> Words:
+    """The runs of anything but ASCII white space.
+
+    Each ASCII character of ``detached`` also starts a new word if it follows an ASCII letter.
+    """
     utf8 = Ragged.of_strings(texts)
-    return _runs(utf8, (utf8.values != 0x20) & ((utf8.values < 0x09) | (utf8.values > 0x0D)))
+    data, cuts = utf8.values, []
+    if detached:
+        before = np.flatnonzero(_is_among(data[1:], detached))
+        cuts.append(before[_is_among(data[before], string.ascii_letters)] + 1)
+    return _runs(utf8, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), *cuts)
 
 
 def letter_words(texts: pa.Array, letters: np.ndarray) -> Words:

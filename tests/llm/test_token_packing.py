@@ -1,14 +1,18 @@
 """Bit packing, the shard file, and a corpus written and read back."""
 
+import random
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from shelfmark.llm.library_encoding import TextEncoder, WordEncoder
 from shelfmark.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, packed_token_ids
 from shelfmark.llm.tables import tokenizer_file
 from shelfmark.llm.token_packing import PackedCorpus, pack_corpus
@@ -27,15 +31,19 @@ ODD_TEXTS = [
     None,
     "",
     " \t\n",
-    "It's ΟΔΟΣ İstanbul é ́x 12345 漢字　🙂\x0b'll",
+    "It's ΟΔΟΣ İstanbul\u00a0e\u0301 \u0301x 12345 漢字\u3000🙂\x0b'll",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>",
     "long word " * 20_000,
 ]
 
 
+def spark_hash(text: str) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), signed=True)
+
+
 def expected_documents(rows: list[tuple], tokenizer_path: str, end_id: int) -> list[tuple]:
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], spark_hash(row[1] or "")))
     ids = [
         [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in ordered
     ]
@@ -92,7 +100,9 @@ def test_damage_is_noticed_and_spares_other_blocks():
         ShardReader(pa.BufferReader(bytes(damaged[:5_000])))
 
 
-@pytest.mark.parametrize(("name", "word_by_word"), [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)])
+@pytest.mark.parametrize(
+    ("name", "word_by_word"), [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)]
+)
 def test_odd_rows_come_back_in_order(table, many_partitions, tmp_path, name, word_by_word):
     rows = [(40 - number, text) for number, text in enumerate(ODD_TEXTS * 2)]
     rows += [(None, "no id"), (7, "b"), (7, "a"), (7, "a"), (-3, "negative"), (2**40, "large")]
@@ -103,6 +113,17 @@ def test_odd_rows_come_back_in_order(table, many_partitions, tmp_path, name, wor
     assert len(list(tmp_path.glob("a b/tokens/*.bin"))) > 1
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 2**20])
+def test_word_by_word_gives_the_ids_of_whole_texts(memory_bytes):
+    definition, draw = Path(tokenizer_file(WORD_TOKENIZER)).read_text(), random.Random(0)
+    pieces = [*"'stJΣé1.,<|\n \u00a0\u0301\u030c\x00\x1c🙂", "'ll", "<|endoftext|>", "the"]
+    whole, by_word = TextEncoder(definition), WordEncoder(definition, memory_bytes)
+    for size in (0, 1, 2_000, 2_000):
+        texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(size)]
+        texts = pa.array(texts, pa.string())
+        assert by_word.encode(texts).to_lists() == whole.encode(texts).to_lists()
+
+
 def test_a_small_vocabulary_takes_few_bits_and_allows_random_access(
     spark, documents, many_partitions, tmp_path
 ):
