@@ -12,16 +12,16 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import Ragged, portions
 from shelfmark.llm.bpe_merges import MergeTable, TokenTrie
-from shelfmark.llm.frames import whole_text
+from shelfmark.llm.frames import using, whole_text
 from shelfmark.llm.pretokens import character_classes, split_pretokens
 from shelfmark.llm.words import text_portions
 
-_BYTES_AT_ONCE = 2**23
+_BYTES_AT_ONCE = 2**21
 _IDS_AT_ONCE = 2**20
 
 # Vocabulary files write these bytes as the same Latin-1 character, and the others from U+0100 on.
@@ -138,3 +138,20 @@ def decode_documents(
                 yield codec.decode(Ragged.of_lists(ids[part]))
 
     return documents.withColumn(output, decode("ids"))
+
+
+def encode_and_decode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Add ``ids`` and ``decoded`` as the two functions above would, in one Python worker."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_portions(texts, _BYTES_AT_ONCE):
+                ids = codec.encode(texts[part])
+                columns = [ids.to_lists(), codec.decode(ids)]
+                yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+    def unpack(rows: DataFrame, result: Column) -> DataFrame:
+        return rows.withColumns({"ids": result["ids"], "decoded": result["decoded"]})
+
+    return using(documents, both_ways(whole_text()), unpack)

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from shelfmark.llm.bpe import BytePairCodec, encode_and_decode
 from shelfmark.llm.decontamination import find_contamination
 from shelfmark.llm.embedding_dedup import near_duplicate_vectors
 from shelfmark.llm.jaccard_join import similar_documents
@@ -130,8 +130,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip(documents: DataFrame) -> DataFrame:
     """Each document's byte-level BPE ``ids``, with digests of them and of what they decode to."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_TOKENIZER))
-    decoded = decode_documents(encode_documents(documents, codec).select("doc_id", "ids"), codec)
-    return decoded.select(
+    return encode_and_decode(documents, codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
