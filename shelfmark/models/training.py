@@ -54,15 +54,15 @@ def labelled_content(examples: DataFrame, label_col: str) -> DataFrame:
 
 
 def size_of_classes(examples: DataFrame, n_features: int) -> dict[str, int]:
-    """The number of examples of each class, in index order.
+    """The number of examples of each class, the largest first and then by name.
 
     The classes are part of the model, so the only limit on them is Spark ML's on a model's size.
     """
     most = _JVM_ARRAY_LENGTH // (n_features + 2)
-    classes = collect_bounded(features.index_labels(examples), most, "classes in a Spark ML model")
+    classes = collect_bounded(examples.groupBy(CATEGORY).count(), most, "classes in one model")
     if not classes:
         raise ValueError("There are no labelled rows to train on.")
-    return {row[CATEGORY]: row.documents_cnt for row in sorted(classes)}
+    return dict(sorted(classes, key=lambda row: (-row["count"], row[CATEGORY])))
 
 
 def _solver_tasks(spark: SparkSession, rows: int) -> int:
