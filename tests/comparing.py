@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from shelfmark.sources.tables import SCHEMAS, table_path
-
 
 def _sort_key(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
@@ -39,11 +37,9 @@ def assert_same_rows(
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
