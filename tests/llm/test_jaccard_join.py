@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.llm import shingles
 from shelfmark.llm.arrays import Ragged
 from shelfmark.llm.jaccard_join import drop_near_duplicates, similar_documents
 from shelfmark.llm.prefix_tree import PrefixTree
 from shelfmark.llm.queries import jaccard_components
-from tests.comparing import assert_same_rows
+from shelfmark.llm.queries_sql import JACCARD_COMPONENTS
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.graphs import links_and_components
 
 DOCUMENTS = "doc_id long, text string"
@@ -33,8 +35,8 @@ def all_pairs(rows: list[tuple], width: int = 5, percent: int = 75) -> list[tupl
     ]
     outcome = links_and_components([doc_id for doc_id, _ in rows], links)
     return [
-        (doc_id, len(shingles), component_id, n_links)
-        for (doc_id, _), shingles, (n_links, component_id) in zip(rows, sets, outcome, strict=True)
+        (doc_id, len(own), component_id, n_links)
+        for (doc_id, _), own, (n_links, component_id) in zip(rows, sets, outcome, strict=True)
     ]
 
 
@@ -118,6 +120,6 @@ def test_tables_without_words(documents, texts):
     assert_same_rows(similar_documents(documents(texts)), all_pairs(list(enumerate(texts))))
 
 
-def test_the_report_equals_all_pairs(spark, data_dir, given_rows):
-    expected = all_pairs([(row["doc_id"], row["text"]) for row in given_rows("documents")])
-    assert_same_rows(jaccard_components(spark, data_dir), expected)
+def test_the_report_equals_all_pairs(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(shingles, "_BYTES_AT_ONCE", 50_000)
+    assert_matches_sql(jaccard_components(spark, data_dir), data_dir, JACCARD_COMPONENTS)
