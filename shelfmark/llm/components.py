@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.sources.storage import store
 
 FINDINGS = "node long, n_links long, parent long"
+_EDGES = "node long, parent long"
 
 
 def _join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -67,20 +68,22 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with ``root``, the smallest of its component. Roots themselves have no row.
 
-    ``edges`` lead from ``node`` to a smaller ``parent``. Rounds alternate the two steps of Kiveris
-    et al. (2014): the parents of a node are united, here across a whole partition, and then every
-    edge skips to its parent's parent. Edges are dealt by their larger end, so the centre of a huge
-    component is never a partition key; it occurs only in a join that adaptive execution splits.
+    ``edges`` join a ``node`` and a ``parent``, and are first contracted where they lie. Rounds then
+    alternate the two steps of Kiveris et al. (2014): every edge skips to its parent's parent, and
+    the parents of a node are united, here across a whole partition. Edges are dealt by their larger
+    end, so the centre of a huge component is a key only in a join that adaptive execution splits.
     """
-    edges = edges.select("node", "parent").where(F.col("node") != F.col("parent"))
+    edges = edges.select("node", "parent").mapInArrow(_contract, _EDGES)
     while True:
-        contracted = edges.repartition("node").mapInArrow(_contract, "node long, parent long")
-        edges = store(contracted, "component-edges")
+        edges = store(edges, "component-edges")
         if _are_stars(edges):
             return edges.groupBy("node").agg(F.min("parent").alias("root"))
         above = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        edges = edges.join(above, "parent", "left").select(
-            "node", F.coalesce("grandparent", "parent").alias("parent")
+        edges = (
+            edges.join(above, "parent", "left")
+            .select("node", F.coalesce("grandparent", "parent").alias("parent"))
+            .repartition("node")
+            .mapInArrow(_contract, _EDGES)
         )
 
 

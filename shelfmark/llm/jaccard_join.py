@@ -23,6 +23,7 @@ from shelfmark.llm.components import FINDINGS, LinkTally, linked_classes
 from shelfmark.llm.frames import content_key, free_name, using_lookup, whole_text
 from shelfmark.llm.prefix_tree import PrefixTree
 from shelfmark.llm.shingles import share_shingles
+from shelfmark.operators.bounds import join_lookup
 from shelfmark.sources.storage import store
 
 SHINGLE_WORDS = 5
@@ -89,8 +90,9 @@ def _deal_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
     sizes = placed.groupBy("group").agg(
         F.count("*").alias("n_sets"), F.ceil(F.sum(room) / block_sets).alias("n_blocks")
     )
+    sizes = store(sizes.where(F.col("n_sets") > 1).drop("n_sets"), "jaccard-groups")
     return (
-        placed.join(sizes.where(F.col("n_sets") > 1), "group")
+        join_lookup(placed, sizes, ["group"])
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(

@@ -38,7 +38,7 @@ _DOCUMENT = pa.struct(dict.fromkeys(["row", "doc_id", "text_hash", "n_shingles"]
 # part of. Holders are numbered from ``base``; even ones are single documents and odd ones groups.
 _MESSAGES = pa.schema(
     {
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "base": pa.int64(),
         "holders": pa.list_(pa.int32()),
         "shingles": pa.list_(pa.int64()),
@@ -172,10 +172,18 @@ class SharedShingles:
     tokens: DataFrame
 
 
+def _tasks_and_buckets(documents: DataFrame) -> tuple[int, int]:
+    """Size the shuffle so that all tasks get equally many buckets, each of bounded size."""
+    [[text_bytes]] = documents.agg(F.sum(F.octet_length("text"))).collect()
+    spark, needed = documents.sparkSession, math.ceil((text_bytes or 0) / _TEXT_BYTES_PER_BUCKET)
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(max(needed, spark.sparkContext.defaultParallelism), most_tasks)
+    return n_tasks, n_tasks * math.ceil(max(needed, _MIN_BUCKETS) / n_tasks)
+
+
 def share_shingles(documents: DataFrame, width: int) -> SharedShingles:
     """Reduce each ``text`` to its number of distinct shingles and its weighted shared tokens."""
-    [[text_bytes]] = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).collect()
-    n_buckets = max(_MIN_BUCKETS, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    n_tasks, n_buckets = _tasks_and_buckets(documents)
     texts = documents.select(
         F.col("doc_id").cast("long"),
         F.xxhash64(whole_text()).alias("text_hash"),
@@ -185,6 +193,7 @@ def share_shingles(documents: DataFrame, width: int) -> SharedShingles:
         # Sorting lets a repeated task form the same batches, and so number its holders alike.
         texts.sortWithinPartitions("doc_id", "text_hash")
         .mapInArrow(partial(_send, width=width, n_buckets=n_buckets), from_arrow_schema(_MESSAGES))
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_match, from_arrow_schema(_ENTRIES))
         .groupBy("holder", "token", "document")
