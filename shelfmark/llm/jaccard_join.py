@@ -13,13 +13,15 @@
 No link is lost to sampling or caps. Shingles are compared by 64-bit hash.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import Ragged, begins_run
-from shelfmark.llm.components import FINDINGS, LinkTally, linked_classes
+from shelfmark.llm.components import FINDINGS, LinkTally, connected_components, linked_classes
 from shelfmark.llm.frames import content_key, free_name, using_lookup, whole_text
 from shelfmark.llm.prefix_tree import PrefixTree
 from shelfmark.llm.shingles import share_shingles
@@ -83,18 +85,34 @@ def _ordered_sets(classes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _deal_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Each set once for every pair of blocks that it is part of, in each of its groups."""
-    placed = sets.select("*", F.posexplode("groups").alias("place", "group"))
-    room = F.greatest(F.size("tokens") / _TOKENS_PER_SET, F.lit(1.0))
-    sizes = placed.groupBy("group").agg(
-        F.count("*").alias("n_sets"), F.ceil(F.sum(room) / block_sets).alias("n_blocks")
+def _count_blocks(placed: DataFrame, block_sets: int) -> DataFrame:
+    """Per group with work to do: its ``n_blocks``, of which the first ``n_loose`` hold loose sets.
+
+    Sets that are not ``loose`` are known to be connected, and need not be compared with each other.
+    """
+    room = F.greatest(F.size("tokens") / _TOKENS_PER_SET, F.lit(1.0)) / block_sets
+
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, room).otherwise(0)))
+
+    n_loose, n_connected = blocks(F.col("loose")), blocks(~F.col("loose"))
+    counts = placed.groupBy("group").agg(
+        F.count("*").alias("n_sets"),
+        n_loose.alias("n_loose"),
+        (n_loose + n_connected).alias("n_blocks"),
     )
-    sizes = store(sizes.where(F.col("n_sets") > 1).drop("n_sets"), "jaccard-groups")
+    return store(counts.where("n_sets > 1 AND n_loose > 0").drop("n_sets"), "jaccard-groups")
+
+
+def _deal_blocks(placed: DataFrame, counts: DataFrame, n_trees: Column) -> DataFrame:
+    """Each set once for every pair of blocks that it is in. The first ``n_trees`` meet all."""
+    lot, n_loose, n_blocks = F.xxhash64("node"), F.col("n_loose"), F.col("n_blocks")
+    block = F.when(F.col("loose"), F.pmod(lot, n_loose))
+    n_partners = F.when(F.col("block") < n_trees, n_blocks).otherwise(n_trees)
     return (
-        join_lookup(placed, sizes, ["group"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        join_lookup(placed, counts, ["group"])
+        .withColumn("block", block.otherwise(n_loose + F.pmod(lot, n_blocks - n_loose)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
             "group",
             F.least("block", "partner").alias("tree_block"),
@@ -143,7 +161,49 @@ def _join_blocks(sets: pa.Table, percent: int) -> pa.Table:
     return pa.table(tally.findings())
 
 
-def _join(documents: DataFrame, shingle_words: int, percent: int, block_sets: int) -> DataFrame:
+def _search(dealt: DataFrame, percent: int) -> DataFrame:
+    tasks = dealt.groupBy("group", "tree_block", "probe_block")
+    findings = tasks.applyInArrow(lambda sets: _join_blocks(sets, percent), FINDINGS)
+    return store(findings, "jaccard-findings")
+
+
+def _all_links(placed: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Findings that count every link once."""
+    counts = _count_blocks(placed, block_sets)
+    return _search(_deal_blocks(placed, counts, F.col("n_blocks")), percent)
+
+
+def _connecting_links(placed: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Findings with the same components as all links, in about linear time for a huge family.
+
+    Each group's first block meets all of its blocks, which connects most of a family of near
+    copies. Only the sets still outside the group's largest component are then compared with all.
+    """
+    counts = _count_blocks(placed, block_sets)
+    first = _search(_deal_blocks(placed, counts, F.lit(1)), percent)
+    unfinished = counts.where("n_blocks > 1").select("group")
+    if unfinished.isEmpty():
+        return first
+
+    placed = join_lookup(placed.drop("loose"), unfinished, ["group"])
+    rooted = placed.select("group", "node").join(connected_components(first), "node", "left")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "node")), "jaccard-roots")
+    sizes = rooted.groupBy("group", "root").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    judged = join_lookup(rooted, store(largest, "jaccard-largest"), ["group"])
+    loose = judged.select("group", "node", (F.col("root") != F.col("largest")).alias("loose"))
+    placed = store(placed.join(loose, ["group", "node"]), "jaccard-rest")
+    rest = _deal_blocks(placed, _count_blocks(placed, block_sets), F.col("n_loose"))
+    return first.union(_search(rest, percent))
+
+
+def _join(
+    documents: DataFrame,
+    find_links: Callable[[DataFrame, int, int], DataFrame],
+    shingle_words: int,
+    percent: int,
+    block_sets: int,
+) -> DataFrame:
     """Every row, with ``n_links``, ``component_id`` and ``root`` if it has a link."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100.")
@@ -151,12 +211,8 @@ def _join(documents: DataFrame, shingle_words: int, percent: int, block_sets: in
     candidates = store(_candidates(shared.tokens, percent), "jaccard-candidates")
     classes = store(_classes(candidates, percent), "jaccard-classes")
     sets = store(_ordered_sets(classes, percent), "jaccard-sets")
-    findings = store(
-        _deal_blocks(sets, block_sets)
-        .groupBy("group", "tree_block", "probe_block")
-        .applyInArrow(lambda blocks: _join_blocks(blocks, percent), FINDINGS),
-        "jaccard-findings",
-    )
+    placed = sets.select("*", F.posexplode("groups").alias("place", "group"))
+    findings = find_links(placed.withColumn("loose", F.lit(True)), percent, block_sets)
     linked = candidates.select("row", "key").join(linked_classes(classes, findings), "key")
     return shared.documents.join(linked.drop("key"), "row", "left")
 
@@ -181,7 +237,7 @@ def similar_documents(
     smallest unless the component has no other. Other columns are ignored, and an empty table gives
     an empty one.
     """
-    return _join(documents, shingle_words, percent, block_sets).select(
+    return _join(documents, _all_links, shingle_words, percent, block_sets).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -201,14 +257,20 @@ def _surplus(joined: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(
-    documents: DataFrame, *, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
+    documents: DataFrame,
+    *,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILAR_PERCENT,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Keep one row of every component of :func:`similar_documents`, that with the smallest id.
 
+    Links are not counted here, so documents that are already connected need not be compared.
+
     Different texts of one id are ranked by hash, and of rows equal in id and text, one stays. Rows
     without links all stay, also those without words. All columns pass through unchanged.
     """
-    joined = _join(documents, shingle_words, percent, BLOCK_SETS)
+    joined = _join(documents, _connecting_links, shingle_words, percent, block_sets)
     surplus = store(_surplus(joined), "surplus-documents")
     key = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")

@@ -80,6 +80,12 @@ def test_families_of_near_copies(table, many_partitions, width, percent, block_s
     assert_same_rows(found, all_pairs(rows, width, percent))
 
 
+def test_skipping_connected_documents_keeps_the_components(table):
+    rows = mutated_families(3)
+    kept = drop_near_duplicates(table(DOCUMENTS, rows), block_sets=4).select("doc_id")
+    assert_same_rows(kept, {(component_id,) for _, _, component_id, _ in all_pairs(rows)})
+
+
 def test_the_threshold_is_included(documents):
     texts = [words(0, 7), words(0, 8), words(100, 178), words(100, 203)]
     expected = [(0, 3, 0, 1), (1, 4, 0, 1), (2, 74, 2, 0), (3, 99, 3, 0)]
