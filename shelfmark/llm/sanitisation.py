@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.frames import content_key, using, using_lookup, whole_text
 from shelfmark.llm.personal_data import DETECTORS, Detector, find_mentions
-from shelfmark.llm.spans import Cut, bind, cutting, find_matches, replace_spans
+from shelfmark.llm.spans import Cut, bind, cutting, find_entry, find_matches, replace_spans
 from shelfmark.sources.storage import store
 
 TERM_KIND = "term"
@@ -169,8 +169,8 @@ def _all_spans(text: Column, mentions: Column, replacements: Column) -> Column:
         return _span(mention["kind"], mention, placeholder)
 
     def judge(term: Column) -> Column:
-        replacement = F.try_element_at(replacements, F.lower(term["value"]))
-        return _span(F.lit(TERM_KIND), term, replacement)
+        entry = find_entry(replacements, "term", F.lower(term["value"]))
+        return _span(F.lit(TERM_KIND), term, entry["replacement"])
 
     terms = bind(_blanked(text, mentions), lambda rest: find_matches(rest, _TERM))
     revealing = F.filter(F.transform(terms, judge), lambda span: span["replacement"].isNotNull())
@@ -189,7 +189,7 @@ def _using_spans(
         contexts.select("key", "entity", F.explode("terms.term").alias("term"))
         .join(revealing, ["entity", "term"])
         .groupBy("key")
-        .agg(F.map_from_entries(entries).alias("replacements")),
+        .agg(F.sort_array(entries).alias("replacements")),
         "term-replacements",
     )
 

@@ -20,13 +20,35 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _powers_of_two(values: Column) -> Column:
+    """1, 2, 4 and so on, up to the number of ``values``."""
+    powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
+    return F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+
+
+def find_entry(entries: Column, field: str, wanted: Column) -> Column:
+    """The struct whose ``field`` is ``wanted``, or null, by bisection of an array sorted on it.
+
+    Spark would search a map from end to end for every lookup.
+    """
+
+    def search(key: Column) -> Column:
+        def advance(index: Column, step: Column) -> Column:
+            return F.when(F.get(entries, index + step)[field] <= key, index + step).otherwise(index)
+
+        def fetch(index: Column) -> Column:
+            return F.when(F.get(entries, index)[field] == key, F.get(entries, index))
+
+        return F.aggregate(F.reverse(_powers_of_two(entries)), F.lit(0), advance, fetch)
+
+    return bind(wanted, search)
+
+
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of non-negative numbers, in passes that double their reach."""
 
     def scan(values: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
-        reaches = F.transform(passes, lambda power: F.pow(2, power).cast("int"))
-        return F.aggregate(reaches, values, widen)
+        return F.aggregate(_powers_of_two(values), values, widen)
 
     def widen(totals: Column, reach: Column) -> Column:
         def step(total: Column, index: Column) -> Column:

@@ -109,6 +109,13 @@ def test_one_text_and_its_copies_convict_only_the_terms_beside_a_mention(documen
     assert texts_of(sanitise_texts(documents(texts)))[:3] == [expected] * 3
 
 
+def test_a_long_directory_loses_every_name(documents):
+    listing = "".join(f"Näme{number} user{number}@mail.example; " for number in range(3_000))
+    policy = Policy(context_chars=12, generalise=F.lower)
+    sanitised = texts_of(sanitise_texts(documents([listing, *FILLER]), policy))
+    assert sanitised[0] == "[REMOVED] [EMAIL]; " * 3_000
+
+
 def test_a_policy_can_protect_other_entities(documents):
     policy = Policy([Detector("illness", "(?i)dragon pox")], generalise=lambda _: F.lit("thing"))
     texts = ["the dragon pox, greenskin", "Greenskin: Dragon Pox", *FILLER]
