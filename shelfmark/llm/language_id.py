@@ -118,7 +118,8 @@ def _count_words(labelled: DataFrame) -> DataFrame:
                     columns = [pa.repeat(language, len(counts)), words.vocabulary, counts]
                     yield pa.record_batch(columns, ["lang", "word", "n"]).filter(counts > 0)
 
-    texts = labelled.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    texts = labelled.where(F.col("lang").isNotNull())
+    texts = texts.select(F.col("lang").cast("string"), whole_text().alias("text"))
     counts = texts.mapInArrow(count, "lang string, word string, n long")
     return counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
