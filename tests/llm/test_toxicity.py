@@ -1,5 +1,6 @@
 """The convolutional classifier and its thresholds. The insults here are made-up words."""
 
+import os
 import random
 
 import numpy as np
@@ -98,8 +99,8 @@ def test_each_language_gets_its_own_threshold(table):
         assert row.flagged == (row.toxic == 1 or row.lang in (None, "rare"))
 
 
-def test_held_out_documents_are_told_apart(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
+def test_held_out_documents_are_told_apart(spark):
+    larger = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     report = toxicity_scores(spark, larger)
     n_documents = read_table(spark, larger, "documents").count()
     assert report.where("score BETWEEN 0 AND 1").count() == n_documents
