@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import Ragged, portions
 from shelfmark.llm.bpe_merges import MergeTable, TokenTrie
-from shelfmark.llm.frames import using, whole_text
+from shelfmark.llm.frames import prefer_small_batches, using, whole_text
 from shelfmark.llm.pretokens import character_classes, split_pretokens
 from shelfmark.llm.words import text_portions
 
@@ -119,6 +119,7 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec, output: str = "
             for part in text_portions(texts, _BYTES_AT_ONCE):
                 yield codec.encode(texts[part]).to_lists()
 
+    prefer_small_batches(documents)
     return documents.withColumn(output, encode(whole_text()))
 
 
@@ -137,6 +138,7 @@ def decode_documents(
             for part in portions(np.asarray(ids.value_lengths().fill_null(0)), _IDS_AT_ONCE):
                 yield codec.decode(Ragged.of_lists(ids[part]))
 
+    prefer_small_batches(documents)
     return documents.withColumn(output, decode("ids"))
 
 
@@ -154,4 +156,5 @@ def encode_and_decode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     def unpack(rows: DataFrame, result: Column) -> DataFrame:
         return rows.withColumns({"ids": result["ids"], "decoded": result["decoded"]})
 
+    prefer_small_batches(documents)
     return using(documents, both_ways(whole_text()), unpack)

@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.bounds import broadcast_if_small
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
+
+def prefer_small_batches(rows: DataFrame) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session has chosen a size.
+
+    Spark's 64 MB are buffered several times over outside the heap, in the JVM and in every worker.
+    The setting has to stay, because it is read when the rows are computed.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import Ragged, begins_run, ranges, scramble, window_hashes
-from shelfmark.llm.frames import using, whole_text
+from shelfmark.llm.frames import prefer_small_batches, using, whole_text
 from shelfmark.llm.words import code_points, hash_words, letter_table, letter_words, text_portions
 from shelfmark.operators.bounds import broadcast_if_small
 from shelfmark.sources.storage import store
@@ -160,6 +160,7 @@ def learn_languages(
     The model holds the ``max_entries`` pairs of feature and language with the highest frequency,
     which bounds what is collected and sent to tasks. Rarer words are scored by their n-grams.
     """
+    prefer_small_batches(labelled)
     counts = store(_count_features(_count_words(labelled), max_order), "language-counts")
     totals = store(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")), "language-sizes")
     frequencies = counts.join(broadcast_if_small(totals), ["lang", "order"]).select(
@@ -205,6 +206,7 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     def unpack(rows: DataFrame, guess: Column) -> DataFrame:
         return rows.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
 
+    prefer_small_batches(documents)
     return using(documents, _guess(profiles), unpack)
 
 
@@ -217,4 +219,5 @@ def keep_identified(
     """
     if not profiles.languages:
         return documents.where(whole_text().rlike(r"\p{L}"))
+    prefer_small_batches(documents)
     return documents.where(_guess(profiles)["score"] > min_score)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.llm.arrays import Ragged, begins_run, ranges, scramble, window_hashes
-from shelfmark.llm.frames import whole_text
+from shelfmark.llm.frames import prefer_small_batches, whole_text
 from shelfmark.llm.words import hash_words, spaced_words, text_portions
 from shelfmark.sources.storage import store
 
@@ -183,6 +183,7 @@ def _tasks_and_buckets(documents: DataFrame) -> tuple[int, int]:
 
 def share_shingles(documents: DataFrame, width: int) -> SharedShingles:
     """Reduce each ``text`` to its number of distinct shingles and its weighted shared tokens."""
+    prefer_small_batches(documents)
     n_tasks, n_buckets = _tasks_and_buckets(documents)
     texts = documents.select(
         F.col("doc_id").cast("long"),
