@@ -31,6 +31,7 @@ _BYTES_AT_ONCE = 2**22
 _TEXT_BYTES_PER_BUCKET = 2**24
 _MIN_BUCKETS = 256
 _HOLDER_BITS_PER_TASK = 36
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _DOCUMENT = pa.struct(dict.fromkeys(["row", "doc_id", "text_hash", "n_shingles"], pa.int64()))
 
@@ -181,6 +182,17 @@ def _tasks_and_buckets(documents: DataFrame) -> tuple[int, int]:
     return n_tasks, n_tasks * math.ceil(max(needed, _MIN_BUCKETS) / n_tasks)
 
 
+def _store_and_release(entries: DataFrame) -> DataFrame:
+    """Store the entries, and have Spark drop their large shuffle now, not at some later time."""
+    settings = entries.sparkSession.conf
+    before = settings.get(_RELEASE_SETTING)
+    settings.set(_RELEASE_SETTING, True)
+    try:
+        return store(entries, "shared-shingles")
+    finally:
+        settings.set(_RELEASE_SETTING, before)
+
+
 def share_shingles(documents: DataFrame, width: int) -> SharedShingles:
     """Reduce each ``text`` to its number of distinct shingles and its weighted shared tokens."""
     prefer_small_batches(documents)
@@ -190,7 +202,7 @@ def share_shingles(documents: DataFrame, width: int) -> SharedShingles:
         F.xxhash64(whole_text()).alias("text_hash"),
         whole_text().alias("text"),
     )
-    entries = store(
+    entries = _store_and_release(
         # Sorting lets a repeated task form the same batches, and so number its holders alike.
         texts.sortWithinPartitions("doc_id", "text_hash")
         .mapInArrow(partial(_send, width=width, n_buckets=n_buckets), from_arrow_schema(_MESSAGES))
@@ -198,8 +210,7 @@ def share_shingles(documents: DataFrame, width: int) -> SharedShingles:
         .groupBy("bucket")
         .applyInArrow(_match, from_arrow_schema(_ENTRIES))
         .groupBy("holder", "token", "document")
-        .agg(F.sum("weight").alias("weight")),
-        "shared-shingles",
+        .agg(F.sum("weight").alias("weight"))
     )
     members = entries.where(F.col("token").isNull()).select("holder", "document.*")
     tokens = entries.where(F.col("token").isNotNull()).drop("document")
