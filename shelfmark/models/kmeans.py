@@ -88,12 +88,18 @@ def _refill(vectors: DataFrame, means: np.ndarray, emptied: np.ndarray) -> None:
 
 
 def settle(
-    vectors: DataFrame, seeds: np.ndarray, unsettled_share: float, max_passes: int
+    vectors: DataFrame,
+    seeds: np.ndarray,
+    unsettled_share: float,
+    max_passes: int,
+    *,
+    by_cosine: bool = False,
 ) -> Grouping:
     """Run Lloyd's passes on stored vectors until every category has settled.
 
     A category settles once its means would draw at most ``unsettled_share`` of its articles to
-    another group. From then on it is frozen, and its vectors are no longer read.
+    another group. From then on it is frozen, and its vectors are no longer read. ``by_cosine``
+    scales the centres to length 1, so that a vague group's short mean does not attract everything.
     """
     in_use = seeds.any(axis=2)
     result = Grouping(np.zeros_like(seeds), np.zeros_like(seeds), np.zeros(in_use.shape))
@@ -102,14 +108,17 @@ def settle(
     for passes in range(1, max_passes + 1):
         remaining = vectors.where(F.col("category_index").isin(np.flatnonzero(unsettled).tolist()))
         sizes = totals[..., MEMBERS]
-        means = totals[..., :MEMBERS] / np.maximum(sizes, 1)[..., None]
+        sums = totals[..., :MEMBERS]
+        divisors = np.linalg.norm(sums, axis=2) if by_cosine else sizes
+        means = sums / np.maximum(divisors, 1)[..., None]
         emptied = in_use & (sizes == 0) & unsettled[:, None]
         if emptied.any():
             _refill(remaining, means, emptied)
         totals = _sum_members(remaining, means, centres)
         is_calm = totals[..., NEWCOMERS].sum(axis=1) <= unsettled_share * sizes.sum(axis=1)
         settled = unsettled & is_calm & ~emptied.any(axis=1)
-        for frozen, current in zip(result, (centres, means, sizes), strict=True):
+        averages = sums / np.maximum(sizes, 1)[..., None]
+        for frozen, current in zip(result, (centres, averages, sizes), strict=True):
             frozen[settled] = current[settled]
         unsettled &= ~settled
         log.info("After pass %d, %d categories have not settled", passes, unsettled.sum())

@@ -89,9 +89,9 @@ def _assign_topics(tokenized: DataFrame, topics: int, features: int, seed: int)
         return worded.select(ID, F.lit(0).alias("topic"))
     vectors = _vectors(worded, features)
     seeds = kmeans.seed_centres(vectors, (1, _GROUPS_PER_TOPIC * topics, features), seed)
-    fine = kmeans.settle(vectors, seeds, _UNSETTLED_SHARE, _MAX_PASSES)
-    merged = _merge_groups(fine.means[0], fine.sizes[0], topics)
-    grouping = kmeans.settle(vectors, merged[None], _UNSETTLED_SHARE / 10, _MAX_PASSES)
+    fine = kmeans.settle(vectors, seeds, _UNSETTLED_SHARE, _MAX_PASSES, by_cosine=True)
+    merged = _merge_groups(fine.means[0], fine.sizes[0], topics)[None]
+    grouping = kmeans.settle(vectors, merged, _UNSETTLED_SHARE / 10, _MAX_PASSES, by_cosine=True)
     kmeans.write_places(vectors, grouping, path := new_folder(spark, "topics"))
     return spark.read.schema(kmeans.PLACED_SCHEMA).parquet(path).selectExpr(ID, "slot AS topic")
 
