@@ -7,7 +7,7 @@ With ``a`` and ``b`` such coordinates::
 
 The product is accumulated from the leading axes on. The rest of it is at most the product of the
 lengths of the two remaining parts, so a pair is given up as soon as that cannot reach the
-threshold. Vectors are sorted along the first axis and cut into tiles, and tiles too far apart on
+threshold. Vectors are ranked along the first axis and cut into tiles, and tiles too far apart on
 it never meet. Every bound is exact: no link is lost. A label of any size spreads over many tasks.
 """
 
@@ -17,18 +17,17 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import begins_run
 from shelfmark.llm.components import FINDINGS, LinkTally, linked_classes
 from shelfmark.llm.frames import content_key
 from shelfmark.llm.principal_axes import PrincipalAxes, fit_axes
+from shelfmark.operators.bounds import join_lookup
 from shelfmark.sources.storage import materialize, store
 
 MIN_COSINE = 0.98
-TILE_VECTORS = 2_048
+TILE_NUMBERS = 2**19
 
 _TILES = (
     "tile long, scope string, low double, high double, "
@@ -37,6 +36,7 @@ _TILES = (
 _FIRST_AXES = 16
 _PATCH_VECTORS = 256
 _CELLS_PER_UNIT = 16
+_BINS_PER_UNIT = 1_024
 
 # The rounding error of a rotation and a product. A cosine of exactly the threshold must link.
 _ROUNDING = 1e-14
@@ -84,35 +84,40 @@ def _compare_tiles(left: pa.StructScalar, right: pa.StructScalar, min_cosine: fl
     return tally
 
 
-def _cut_tiles(classes: DataFrame, axes: PrincipalAxes, tile_vectors: int) -> DataFrame:
-    """One row per tile: neighbours on the first axis, from ``low`` to ``high``, of one scope."""
+def _cut_tiles(classes: DataFrame, axes: PrincipalAxes, tile_numbers: int) -> DataFrame:
+    """One row per tile: neighbours on the first axis, from ``low`` to ``high``, of one scope.
+
+    A histogram of that axis gives each vector its rank, by hash within a bin. So tiles come out
+    full without a sort, however the vectors crowd together.
+    """
 
     @F.arrow_udf("double")
     def lead(embeddings: pa.Array) -> pa.Array:
         return pa.array(axes.lead(embeddings))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            scopes = np.asarray(batch["scope"].dictionary_encode().indices)
-            for first, last in pairwise([*np.flatnonzero(begins_run(scopes)), len(batch)]):
-                for start in range(first, last, tile_vectors):
-                    rows, number = batch[start : min(start + tile_vectors, last)], number + 1
-                    matrix = axes.coordinates(rows["embedding"], len(rows["embedding"][0]))
-                    yield pa.record_batch(
-                        {
-                            "tile": [number],
-                            "scope": rows["scope"][:1],
-                            "low": rows["lead"][:1],
-                            "high": rows["lead"][-1:],
-                            "nodes": [np.asarray(rows["node"])],
-                            "copies": [np.asarray(rows["copies"])],
-                            "coordinates": [matrix.tobytes()],
-                        }
-                    )
-
-    placed = classes.select("scope", "node", "copies", "embedding", lead("embedding").alias("lead"))
-    return placed.orderBy("scope", "lead", "node").mapInArrow(cut, _TILES)
+    def pack(rows: pa.Table) -> pa.Table:
+        matrix = axes.coordinates(rows["embedding"], len(rows["embedding"][0]))
+        nodes = np.asarray(rows["node"])
+        return pa.table(
+            {
+                "tile": [nodes.min()],
+                "scope": rows["scope"][:1],
+                "low": [matrix[:, 0].min()],
+                "high": [matrix[:, 0].max()],
+                "nodes": [nodes],
+                "copies": [np.asarray(rows["copies"])],
+                "coordinates": [matrix.tobytes()],
+            }
+        )
+
+    place = F.floor(lead("embedding") * _BINS_PER_UNIT).alias("bin")
+    binned = classes.select("scope", "node", "copies", "embedding", place)
+    so_far = F.sum("count").over(Window.partitionBy("scope").orderBy("bin"))
+    bins = store(binned.groupBy("scope", "bin").count().withColumn("end", so_far), "vector-bins")
+    rank = F.col("end") - 1 - F.pmod(F.xxhash64("node"), "count")
+    per_tile = F.ceil(tile_numbers / F.greatest(F.size("embedding"), F.lit(len(axes.centre))))
+    tiled = join_lookup(binned, bins, ["scope", "bin"]).withColumn("tile", F.floor(rank / per_tile))
+    return tiled.groupBy("scope", "tile").applyInArrow(pack, _TILES)
 
 
 def _tile_pairs(tiles: DataFrame, min_cosine: float) -> DataFrame:
@@ -124,10 +129,13 @@ def _tile_pairs(tiles: DataFrame, min_cosine: float) -> DataFrame:
 
     limit = F.col("high") + reach
     cells = F.explode(F.sequence(cell(F.col("low")), cell(limit))).alias("cell")
-    earlier = tiles.select("scope", cells, F.col("tile").alias("left_tile"), limit.alias("limit"))
+    order = F.struct("low", "tile")
+    earlier = tiles.select("scope", cells, order.alias("first"), limit.alias("limit"))
     later = tiles.select("scope", cell(F.col("low")).alias("cell"), "tile", "low")
-    pairs = earlier.join(later, ["scope", "cell"]).where(
-        (F.col("left_tile") <= F.col("tile")) & (F.col("low") <= F.col("limit"))
+    pairs = (
+        earlier.join(later, ["scope", "cell"])
+        .where((F.col("first") <= order) & (F.col("low") <= F.col("limit")))
+        .select(F.col("first.tile").alias("left_tile"), "tile")
     )
     contents = tiles.select("tile", F.struct("tile", "nodes", "copies", "coordinates"))
     return (
@@ -143,14 +151,14 @@ def _is_comparable(embedding: Column) -> Column:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, *, min_cosine: float = MIN_COSINE, tile_vectors: int = TILE_VECTORS
+    vectors: DataFrame, *, min_cosine: float = MIN_COSINE, tile_numbers: int = TILE_NUMBERS
 ) -> DataFrame:
     """Link rows of the same ``label`` whose ``embedding`` has a cosine of ``min_cosine`` or more.
 
     The result has a row per input row: ``vec_id``, ``n_links`` (the other rows linked directly),
     ``component_id`` (the smallest id reachable by links) and ``kept`` (the id is that one). The
-    arithmetic is in double precision. ``tile_vectors`` bounds a task's memory and does not change
-    the result.
+    arithmetic is in double precision. ``tile_numbers``, the coordinates in a tile, bounds a task's
+    memory and does not change the result.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null
     or non-finite component. Vectors of different lengths do not link. Every row counts, so repeated
@@ -170,7 +178,7 @@ def near_duplicate_vectors(
         .withColumns({"inner_links": F.col("copies") - 1, "node": F.monotonically_increasing_id()}),
         "vector-classes",
     )
-    tiles = materialize(_cut_tiles(classes, fit_axes(classes), tile_vectors))
+    tiles = materialize(_cut_tiles(classes, fit_axes(classes), tile_numbers))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

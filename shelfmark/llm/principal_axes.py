@@ -36,8 +36,9 @@ class PrincipalAxes:
     axes: np.ndarray
 
     def lead(self, embeddings: pa.Array) -> np.ndarray:
-        """The first coordinate of each vector."""
-        return (unit_rows(embeddings, len(self.centre)) - self.centre) @ self.axes[:, 0]
+        """The first coordinate of each vector, to the last bit the same in any batch."""
+        centred = unit_rows(embeddings, len(self.centre)) - self.centre
+        return (centred * self.axes[:, 0]).sum(axis=1)
 
     def coordinates(self, embeddings: pa.Array, dimension: int) -> np.ndarray:
         """All coordinates of vectors of one ``dimension``. Distances are those of unit vectors."""

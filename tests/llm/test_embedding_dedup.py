@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfmark.llm.embedding_dedup import near_duplicate_vectors
 from shelfmark.llm.principal_axes import fit_axes
 from shelfmark.llm.queries import embedding_duplicates
-from tests.comparing import assert_same_rows
+from shelfmark.llm.queries_sql import EMBEDDING_DUPLICATES
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.graphs import links_and_components
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -53,7 +54,7 @@ def random_walks(dimension: int) -> list[tuple]:
 def test_no_link_is_lost(table, dimension, min_cosine, tile_vectors):
     rows = random_walks(dimension)
     found = near_duplicate_vectors(
-        table(VECTORS, rows), min_cosine=min_cosine, tile_vectors=tile_vectors
+        table(VECTORS, rows), min_cosine=min_cosine, tile_numbers=tile_vectors * dimension
     )
     assert_same_rows(found, all_pairs(rows, min_cosine))
 
@@ -86,6 +87,5 @@ def test_the_first_axis_has_the_most_variance(table):
     assert np.abs(axes.axes).argmax(axis=0).tolist() == [2, 1, 0]
 
 
-def test_the_report_equals_all_pairs(spark, data_dir, given_rows):
-    rows = [(row["vec_id"], row["embedding"], row["label"]) for row in given_rows("embeddings")]
-    assert_same_rows(embedding_duplicates(spark, data_dir), all_pairs(rows))
+def test_the_report_equals_all_pairs(spark, data_dir):
+    assert_matches_sql(embedding_duplicates(spark, data_dir), data_dir, EMBEDDING_DUPLICATES)
