@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmark.llm.arrays import Ragged, begins_run, offsets_of, ranges
+from shelfmark.llm.arrays import Ragged, begins_run, offsets_of, portions, ranges
 from shelfmark.llm.words import hash_words
 
 _TABLES = 3
@@ -23,6 +23,7 @@ _KEY_BITS = 21
 _STEM_CHARS = 5
 _PASSAGE_WORDS = 32
 _PASSAGES_AT_ONCE = 1_024
+_WORDS_AT_ONCE = 2**18
 
 # A word's evidence starts from this many imagined texts in which it says nothing about the label.
 _PRIOR_TEXTS = 30
@@ -160,10 +161,13 @@ def _start_from_evidence(
     """
     n_rows = settings.table_rows
     for table, rows in zip(network.embeddings, network.rows(keys), strict=True):
-        pairs = np.sort(codes.owners * n_rows + rows[codes.values])
-        texts, held = np.divmod(pairs[begins_run(pairs)], n_rows)
-        negative, positive = (np.bincount(held[labels[texts] == y], None, n_rows) for y in (0, 1))
-        share = (positive.sum() + 1) / (len(held) + 2)
+        negative, positive = holders = np.zeros((2, n_rows), np.int64)
+        for part in portions(codes.lengths, _WORDS_AT_ONCE):
+            some = codes.take(np.arange(part.start, part.stop))
+            pairs = np.sort(some.owners * n_rows + rows[some.values])
+            texts, held = np.divmod(pairs[begins_run(pairs)], n_rows)
+            np.add.at(holders.reshape(-1), labels[part][texts] * n_rows + held, 1)
+        share = (positive.sum() + 1) / (holders.sum() + 2)
         odds = (positive / share + _PRIOR_TEXTS) / (negative / (1 - share) + _PRIOR_TEXTS)
         table[:, 0] = np.log(odds)
     # Each filter starts as the mean evidence of its window, above a threshold of its own.
@@ -198,8 +202,10 @@ class _Optimiser:
             self._network.embeddings[table, rows] -= rates[:, None] * gradient
 
 
-def train(texts: Ragged, labels: np.ndarray, weights: np.ndarray, settings: Settings) -> TextCnn:
-    """Fit a network to texts of :func:`word_keys`, labels of 0 or 1, and weights of mean 1.
+def train(
+    keys: np.ndarray, codes: Ragged, labels: np.ndarray, weights: np.ndarray, settings: Settings
+) -> TextCnn:
+    """Fit a network to texts, their labels of 0 or 1, and weights of mean 1.
 
     Words are dropped at random, so that no text is learned by heart through one of its rare words.
     Without examples of both labels, the network gives every text the same smoothed rate.
@@ -211,8 +217,6 @@ def train(texts: Ragged, labels: np.ndarray, weights: np.ndarray, settings: Sett
         network.output[:] = 0
         return network
 
-    encoded = pa.array(texts.values).dictionary_encode()
-    keys, codes = np.asarray(encoded.dictionary), Ragged(np.asarray(encoded.indices), texts.offsets)
     _start_from_evidence(network, keys, codes, labels, settings)
     size = min(settings.texts_per_step, len(labels))
     n_steps = max(settings.min_steps, settings.epochs * len(labels) // size)

@@ -8,14 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import Ragged
 from shelfmark.llm.frames import using_lookup, whole_text
 from shelfmark.llm.text_cnn import Settings, TextCnn, train, word_keys
 from shelfmark.llm.words import letter_table, letter_words, text_portions
-from shelfmark.operators.ranking import top_per_group
 from shelfmark.sources.storage import store
 
 DEFAULT_THRESHOLD = 0.3
@@ -32,23 +31,42 @@ def _one_label_each(labels: DataFrame) -> DataFrame:
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
-    """Distinct whole texts, one per id, drawn by hash. Each label gets half of either bound."""
+    """Distinct whole texts, one per id, drawn by ``lot``. Each class gets half of either bound."""
     lots = labels.withColumn("lot", F.xxhash64("doc_id"))
-    drawn = top_per_group(lots, ["toxic"], ["lot"], max_texts // 2).drop("rank")
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    size = F.octet_length("text")
-    bytes_so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy("lot", "text"))
-    return (
-        texts.join(F.broadcast(drawn), "doc_id")
-        .where(size <= max_bytes // 2)
+    clean, toxic = (
+        lots.where(F.col("toxic") == label).orderBy("lot").limit(max_texts // 2) for label in (0, 1)
+    )
+    drawn = store(
+        documents.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
         .groupBy("toxic", "lot")
         .agg(F.min("text").alias("text"))
         .groupBy("toxic", "text")
-        .agg(F.min("lot").alias("lot"))
-        .withColumn("bytes_so_far", bytes_so_far)
-        .where(F.col("bytes_so_far") <= max_bytes // 2)
-        .select("toxic", "lot", "text")
+        .agg(F.min("lot").alias("lot")),
+        "toxicity-sample",
     )
+    room, fitting = [max_bytes // 2] * 2, []
+    for lot, label, size in sorted(drawn.select("lot", "toxic", F.octet_length("text")).collect()):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(lot)
+    chosen = drawn.sparkSession.createDataFrame(pa.table({"lot": pa.array(fitting, pa.int64())}))
+    return drawn.join(F.broadcast(chosen), "lot")
+
+
+def _keyed(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+    """The distinct word keys of some texts, and each text as indexes into them."""
+    vocabularies, codes = [], []
+    for part in text_portions(texts, _BYTES_AT_ONCE):
+        words = letter_words(texts[part], letter_table())
+        vocabularies.append(word_keys(words.vocabulary))
+        codes.append(words.codes)
+    keys = np.unique(np.concatenate([np.zeros(0, np.int64), *vocabularies]))
+    joined = Ragged.of_lengths(np.zeros(0, np.int32), [])
+    for vocabulary, own in zip(vocabularies, codes, strict=True):
+        places = np.searchsorted(keys, vocabulary).astype(np.int32)
+        joined = joined.followed_by(Ragged(places[own.values], own.offsets))
+    return keys, joined
 
 
 def train_toxicity(
@@ -69,20 +87,12 @@ def train_toxicity(
     """
     labels = store(_one_label_each(labels), "toxicity-labels")
     class_sizes = dict(labels.groupBy("toxic").count().collect())
-    sample = _sample(documents, labels, max_texts, max_bytes).toArrow()
-    sample = sample.sort_by([("lot", "ascending"), ("text", "ascending")])
-
-    texts, keyed = sample["text"].combine_chunks(), []
-    for part in text_portions(texts, _BYTES_AT_ONCE):
-        words = letter_words(texts[part], letter_table())
-        keys = word_keys(words.vocabulary)[words.codes.values]
-        keyed.append(Ragged(keys, words.codes.offsets).to_lists())
-    keyed = Ragged.of_lists(pa.chunked_array(keyed, pa.list_(pa.int64())))
-
+    sample = _sample(documents, labels, max_texts, max_bytes).toArrow().sort_by("lot")
+    keys, codes = _keyed(sample["text"].combine_chunks())
     toxic = np.asarray(sample["toxic"])
     shares = np.array([class_sizes.get(label, 0) for label in (0, 1)])[toxic]
     shares = shares / np.bincount(toxic)[toxic]
-    return train(keyed, toxic, shares * len(toxic) / max(shares.sum(), 1), settings)
+    return train(keys, codes, toxic, shares * len(toxic) / max(shares.sum(), 1), settings)
 
 
 def score_toxicity(documents: DataFrame, network: TextCnn) -> DataFrame:
