@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm.frames import join_summary
 from shelfmark.sources.storage import store
 
 FINDINGS = "node long, n_links long, parent long"
@@ -80,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.groupBy("node").agg(F.min("parent").alias("root"))
         above = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         edges = (
-            edges.join(above, "parent", "left")
+            join_summary(edges, above, "parent", "left")
             .select("node", F.coalesce("grandparent", "parent").alias("parent"))
             .repartition("node")
             .mapInArrow(_contract, _EDGES)
@@ -107,4 +108,4 @@ def linked_classes(classes: DataFrame, findings: DataFrame) -> DataFrame:
     )
     linked = store(linked, "linked-classes")
     names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return linked.join(names, "root").select("key", "n_links", "root", "component_id")
+    return join_summary(linked, names, "root").select("key", "n_links", "root", "component_id")

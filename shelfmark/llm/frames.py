@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.bounds import broadcast_if_small
+from shelfmark.sources.storage import store
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4_000_000
@@ -35,6 +36,15 @@ def content_key(*values: Column | str) -> Column:
     )
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows whose ``key`` may be hot to an aggregate by that key.
+
+    Adaptive execution cannot split a hot partition while the aggregate shares the join's shuffle,
+    so the aggregate is stored first.
+    """
+    return rows.join(store(summary, f"by-{key}"), key, how)
+
+
 def free_name(rows: DataFrame) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

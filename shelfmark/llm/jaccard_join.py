@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import Ragged, begins_run
 from shelfmark.llm.components import FINDINGS, LinkTally, connected_components, linked_classes
-from shelfmark.llm.frames import content_key, free_name, using_lookup, whole_text
+from shelfmark.llm.frames import content_key, free_name, join_summary, using_lookup, whole_text
 from shelfmark.llm.prefix_tree import PrefixTree
 from shelfmark.llm.shingles import share_shingles
 from shelfmark.operators.bounds import join_lookup
@@ -73,7 +73,7 @@ def _ordered_sets(classes: DataFrame, percent: int) -> DataFrame:
     in_order = Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("token"))
     is_rare = 100 * F.sum("weight").over(in_order) >= percent * F.col("n_shingles")
     return (
-        held.join(counts.where(F.col("frequency") > 1), "token")
+        join_summary(held, counts.where(F.col("frequency") > 1), "token")
         .withColumn("group", F.when(is_rare, F.col("group")))
         .groupBy("node", "n_shingles", "copies")
         .agg(
@@ -252,7 +252,7 @@ def _surplus(joined: DataFrame) -> DataFrame:
     counts = store(linked.groupBy(key, "root").count(), "near-duplicates")
     rank = F.struct(F.col("key.doc_id").isNull(), "key")
     winners = counts.groupBy("root").agg(F.min_by("key", rank).alias("winner"))
-    judged = counts.join(winners, "root").withColumn("wins", F.col("key") == F.col("winner"))
+    judged = join_summary(counts, winners, "root").withColumn("wins", F.expr("key = winner"))
     return judged.where(~F.col("wins") | (F.col("count") > 1)).select("key", "wins")
 
 

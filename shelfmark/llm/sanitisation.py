@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.frames import content_key, using, using_lookup, whole_text
+from shelfmark.llm.frames import content_key, join_summary, using, using_lookup, whole_text
 from shelfmark.llm.personal_data import DETECTORS, Detector, find_mentions
 from shelfmark.llm.spans import Cut, bind, cutting, find_entry, find_matches, replace_spans
 from shelfmark.sources.storage import store
@@ -136,14 +136,15 @@ def _revealing_terms(contexts: DataFrame, term_counts: DataFrame, policy: Policy
     broader_is_safe = F.col("broader").isNotNull() & (
         _disclosure("broader_near", "broader_total", n_words) < policy.max_disclosure
     )
-    return (
-        pairs.where("judged")
-        .join(entities, "entity")
+    revealing = (
+        join_summary(pairs.where("judged"), entities, "entity")
         .join(term_counts, "term", "left")
         .withColumn("disclosure", _disclosure("near", "total", n_words))
         .where(F.col("disclosure") >= policy.max_disclosure)
         .join(broader_near, ["entity", "broader"], "left")
-        .join(broader_total, "broader", "left")
+    )
+    return (
+        join_summary(revealing, broader_total, "broader", "left")
         .withColumn("replacement", F.when(broader_is_safe, F.col("broader")).otherwise(REMOVED))
         .select("entity", "term", "disclosure", "replacement")
     )
