@@ -7,10 +7,14 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmark.llm.chat_formatting import PART_TURNS, format_chats, part_number
 from shelfmark.llm.chat_template import DEFAULT_TEMPLATE, ChatTemplate, unescape
+from shelfmark.llm.frames import prefer_small_batches, set_apart
+from shelfmark.sources.storage import store
 
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -40,13 +44,8 @@ def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
     }
 
 
-def audit_chats(rendered: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Parse each conversation's ``formatted`` text and ``loss_spans``, and digest what they hold.
-
-    ``turns_sha256`` covers role, newline, text and newline of all ``n_turns`` turns. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the mask. A digest can only be computed in
-    order, so the parts of a conversation stream through one task, a batch at a time.
-    """
+def _read_back(rendered: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Digest conversations whose parts follow each other in one partition."""
     schema = StructType([rendered.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -59,9 +58,35 @@ def audit_chats(rendered: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE)
         while rows := list(islice(digests, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return (
-        rendered.select("conv_id", "part", "formatted", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part")
-        .mapInArrow(read_back, schema)
+    prefer_small_batches(rendered)
+    return rendered.select("conv_id", "formatted", "loss_spans").mapInArrow(read_back, schema)
+
+
+def audit_chats(rendered: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Parse each conversation's ``formatted`` text and ``loss_spans``, and digest what they hold.
+
+    ``turns_sha256`` covers role, newline, text and newline of all ``n_turns`` turns. ``loss_chars``
+    and ``loss_sha256`` cover the unescaped text under the mask. A digest can only be computed in
+    order, so the parts of a conversation stream through one task, a batch at a time.
+    """
+    in_order = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _read_back(in_order, template)
+
+
+def audit_log(
+    events: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Format a log and give :func:`audit_chats` of the result, with less shuffling.
+
+    A conversation of one part is read back by the task that rendered it. Only those of several
+    parts, which a first pass over ids and turns finds, are shuffled again. Odd events are treated
+    as by :func:`shelfmark.llm.chat_formatting.fold_events`, and an empty log gives no rows.
+    """
+    # As structs, a null id and a null part are values like any other.
+    key, part = F.struct("conv_id"), F.struct(part_number(part_turns))
+    sizes = events.groupBy(key.alias("key")).agg(F.count_distinct(part).alias("n_parts"))
+    divided = store(sizes.where(F.col("n_parts") > 1).select("key"), "long-conversations")
+    long, short = (
+        format_chats(side, template, part_turns) for side in set_apart(events, key, divided)
     )
+    return _read_back(short, template).union(audit_chats(long, template))

@@ -15,7 +15,7 @@ number of turns, which are folded and rendered on their own, so no task holds mo
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.chat_template import DEFAULT_TEMPLATE, ChatTemplate
@@ -34,6 +34,11 @@ PART_TURNS = 256
 _PART = ("conv_id", "part")
 
 
+def part_number(part_turns: int) -> Column:
+    """The part of its conversation that an event belongs to. Null turns form one part."""
+    return F.floor(F.col("turn") / part_turns)
+
+
 def fold_events(events: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 
@@ -46,7 +51,7 @@ def fold_events(events: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     log = (
         events.where(F.col("kind").isin(*KINDS))
         .select("conv_id", "turn", "seq", "kind", "role", whole_text().alias("text"))
-        .withColumn("part", F.floor(F.col("turn") / part_turns))
+        .withColumn("part", part_number(part_turns))
         .repartition(*_PART)
         .distinct()
     )

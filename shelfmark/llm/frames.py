@@ -75,3 +75,15 @@ def using_lookup(
     entries = broadcast_if_small(lookup.select(F.struct("*").alias(name)))
     joined = rows.join(entries, key == F.col(name)["key"], "left")
     return step(joined, F.col(name)).drop(name)
+
+
+def set_apart(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is in ``listed``, and the rest. See :func:`using_lookup`."""
+    name = free_name(rows)
+    marked = using_lookup(
+        rows.withColumn(name, F.lit(False)),
+        key,
+        listed,
+        lambda joined, entry: joined.withColumn(name, entry.isNotNull()),
+    )
+    return marked.where(F.col(name)).drop(name), marked.where(~F.col(name)).drop(name)

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.llm.chat_audit import audit_chats
+from shelfmark.llm.chat_audit import audit_chats, audit_log
 from shelfmark.llm.chat_formatting import KINDS, fold_events, format_chats
 from shelfmark.llm.chat_template import DEFAULT_TEMPLATE, ChatTemplate
 from tests.comparing import assert_same_rows
@@ -90,8 +90,19 @@ def test_random_logs_read_back_as_a_plain_replay_gives_them(table, many_partitio
         return conv_id, len(turns), whole_sha, len(loss), loss_sha
 
     log = table(EVENTS, events).withColumns(dict.fromkeys(["part", "age", "formatted"], F.lit(1)))
-    audit = audit_chats(format_chats(log, part_turns=part_turns)).drop("formatted_chars")
-    assert_same_rows(audit, [digests(*each) for each in replay(events).items()])
+    expected = [digests(*each) for each in replay(events).items()]
+    rendered = format_chats(log, part_turns=part_turns)
+    for audit in (audit_chats(rendered), audit_log(log, part_turns=part_turns)):
+        assert_same_rows(audit.drop("formatted_chars"), expected)
+
+
+def test_short_and_long_conversations_without_a_broadcast(table, no_broadcast):
+    turns = {1: [0, 1], 2: [8, 9], 3: [None], 4: [None, 0], 5: range(9), None: [0, 5]}
+    rows = [(conv_id, turn) for conv_id, own in turns.items() for turn in own]
+    log = table(EVENTS, [(*row, 0, "message", "assistant", str(row)) for row in rows])
+    expected = audit_chats(format_chats(log, part_turns=2)).collect()
+    assert len(expected) == len(turns)
+    assert_same_rows(audit_log(log, part_turns=2), [tuple(row) for row in expected])
 
 
 def test_a_huge_conversation_is_split_and_shuffled_once(table):
@@ -104,6 +115,7 @@ def test_a_huge_conversation_is_split_and_shuffled_once(table):
 def test_an_empty_log(table):
     assert fold_events(table(EVENTS, [])).collect() == []
     assert audit_chats(format_chats(table(EVENTS, []))).collect() == []
+    assert audit_log(table(EVENTS, [])).collect() == []
 
 
 @pytest.mark.parametrize(
