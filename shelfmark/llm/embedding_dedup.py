@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.components import FINDINGS, LinkTally, linked_classes
 from shelfmark.llm.frames import content_key
 from shelfmark.llm.principal_axes import PrincipalAxes, fit_axes
-from shelfmark.operators.bounds import join_lookup
+from shelfmark.operators.bounds import broadcast_if_small, join_lookup
 from shelfmark.sources.storage import materialize, store
 
 MIN_COSINE = 0.98
@@ -120,8 +120,8 @@ def _cut_tiles(classes: DataFrame, axes: PrincipalAxes, tile_numbers: int) -> Da
     return tiled.groupBy("scope", "tile").applyInArrow(pack, _TILES)
 
 
-def _tile_pairs(tiles: DataFrame, min_cosine: float) -> DataFrame:
-    """``left`` and ``right`` tiles within reach of each other, by a band join on the first axis."""
+def _neighbours(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """Pairs of different tiles within each other's reach, by a band join on the first axis."""
     reach = math.sqrt(2 - 2 * (min_cosine - 2 * _ROUNDING))
 
     def cell(position: Column) -> Column:
@@ -132,19 +132,26 @@ def _tile_pairs(tiles: DataFrame, min_cosine: float) -> DataFrame:
     order = F.struct("low", "tile")
     earlier = tiles.select("scope", cells, order.alias("first"), limit.alias("limit"))
     later = tiles.select("scope", cell(F.col("low")).alias("cell"), "tile", "low")
-    pairs = (
-        earlier.join(later, ["scope", "cell"])
-        .where((F.col("first") <= order) & (F.col("low") <= F.col("limit")))
-        .select(F.col("first.tile").alias("left_tile"), "tile")
-    )
-    contents = tiles.select("tile", F.struct("tile", "nodes", "copies", "coordinates"))
     return (
-        pairs.join(contents.toDF("left_tile", "left").hint("merge"), "left_tile")
-        .join(contents.toDF("tile", "right").hint("merge"), "tile")
-        .select("left", "right")
+        earlier.join(later, ["scope", "cell"])
+        .where((F.col("first") < order) & (F.col("low") <= F.col("limit")))
+        .select(F.col("first.tile").alias("left_tile"), F.col("tile").alias("right_tile"))
     )
 
 
+def _tile_pairs(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``left`` and ``right`` tiles to compare. Only those with a neighbour are shuffled."""
+    content = F.struct("tile", "nodes", "copies", "coordinates")
+    with_itself = tiles.select(content.alias("left"), content.alias("right"))
+    pairs = neighbours = store(_neighbours(tiles, min_cosine), "tile-neighbours")
+    for side in ("left", "right"):
+        number = f"{side}_tile"
+        wanted = broadcast_if_small(neighbours.select(F.col(number).alias("tile")).distinct())
+        contents = tiles.join(wanted, "tile", "left_semi").select("tile", content)
+        pairs = pairs.join(contents.toDF(number, side).hint("merge"), number)
+    return with_itself.union(pairs.select("left", "right"))
+
+
 def _is_comparable(embedding: Column) -> Column:
     finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
     return finite & F.exists(embedding, lambda value: value != 0)
