@@ -39,17 +39,14 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and how much a term may reveal of it.
 
-    A term is near an entity if it lies within ``context_chars`` characters of a mention. Any rare
-    word seems to single out whatever it was near once, so it is judged only if it is near in
-    ``min_texts`` different texts, or is among the ``adjacent_terms`` on either side of a mention,
-    where names stand. ``generalise`` maps a lower-case term to a broader one.
+    A term is near an entity if it lies within ``context_chars`` characters of a mention, and every
+    such term is judged. Counts cannot tell a name that occurs once from a rare word that is near by
+    chance, so both go. ``generalise`` maps a lower-case term to a broader one.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
     context_chars: int = 200
-    min_texts: int = 2
-    adjacent_terms: int = 2
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -71,20 +68,13 @@ def _blanked(text: Column, mentions: Column) -> Column:
 
 
 def _contexts(documents: DataFrame, policy: Policy) -> DataFrame:
-    """A row per mention: the ``key`` of its text, its ``entity``, and the ``terms`` near it.
-
-    Each ``term`` comes with its ``distance``, the number of terms between it and the mention.
-    """
+    """A row per mention: the ``key`` of its text, its ``entity``, and the ``terms`` near it."""
     # One character more is cut on either side. A term that touches it is not wholly within reach.
     reach = policy.context_chars + 1
     margin = F.lit(" " * reach)
 
-    def placed(term: Column, distance: Column) -> Column:
-        return F.struct(term.alias("term"), distance.alias("distance"))
-
     def outwards(pieces: Column) -> Column:
-        whole = bind(pieces, lambda found: F.array_remove(F.slice(found, 1, F.size(found) - 1), ""))
-        return F.transform(whole, placed)
+        return bind(pieces, lambda found: F.array_remove(F.slice(found, 1, F.size(found) - 1), ""))
 
     def context(mention: Column, cut: Cut) -> Column:
         before, after = (
@@ -119,15 +109,13 @@ def _disclosure(near: str, total: str, n_words: int) -> Column:
 
 def _revealing_terms(contexts: DataFrame, term_counts: DataFrame, policy: Policy) -> DataFrame:
     [[n_words]] = term_counts.agg(F.coalesce(F.sum("total"), F.lit(0))).collect()
-    recurs = F.count_distinct("key") >= policy.min_texts
-    is_adjacent = F.min("distance") < policy.adjacent_terms
     broader = policy.generalise(F.col("term")).alias("broader")
 
     entities = contexts.groupBy("entity").agg(F.sum(F.size("terms")).alias("entity_words"))
     pairs = store(
-        contexts.select("key", "entity", F.inline("terms"))
+        contexts.select("entity", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("near"), (recurs | is_adjacent).alias("judged"))
+        .agg(F.count("*").alias("near"))
         .select("*", broader),
         "entity-terms",
     )
@@ -137,7 +125,7 @@ def _revealing_terms(contexts: DataFrame, term_counts: DataFrame, policy: Policy
         _disclosure("broader_near", "broader_total", n_words) < policy.max_disclosure
     )
     revealing = (
-        join_summary(pairs.where("judged"), entities, "entity")
+        join_summary(pairs, entities, "entity")
         .join(term_counts, "term", "left")
         .withColumn("disclosure", _disclosure("near", "total", n_words))
         .where(F.col("disclosure") >= policy.max_disclosure)
@@ -187,7 +175,7 @@ def _using_spans(
     revealing = _revealing_terms(contexts, _term_counts(documents), policy)
     entries = F.collect_set(F.struct("term", "replacement"))
     by_text = store(
-        contexts.select("key", "entity", F.explode("terms.term").alias("term"))
+        contexts.select("key", "entity", F.explode("terms").alias("term"))
         .join(revealing, ["entity", "term"])
         .groupBy("key")
         .agg(F.sort_array(entries).alias("replacements")),
@@ -211,8 +199,8 @@ def sensitive_spans(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     occurrence of a term that stands near, and gives away, an entity of the same text.
 
     A text that is null or mentions no entity has no spans. Repeated rows stay and are treated
-    alike; they count as occurrences but not as different texts. No other column is read, and all
-    pass through, except that ``spans`` is replaced. An empty table gives an empty one.
+    alike, and each counts as an occurrence. No other column is read, and all pass through, except
+    that ``spans`` is replaced. An empty table gives an empty one.
     """
     return _using_spans(documents, policy, lambda rows, spans: rows.withColumn("spans", spans))
 

@@ -87,28 +87,38 @@ REVEALING = [
 def test_revealing_terms_are_generalised_or_removed(documents):
     sanitised = texts_of(sanitise_texts(documents(REVEALING + FILLER)))
     # "zo*" also stands for the common "zone", while "qu*" would reveal as much as the name.
-    assert sanitised[0] == "please write to zo* [REMOVED]: [EMAIL] about the gazebo"
+    assert sanitised[0] == "please write to zo* [REMOVED]: [EMAIL] about the [REMOVED]"
     assert sanitised[1] == "[EMAIL] is [REMOVED], zo*" + " the" * 100 + " [REMOVED]"
     assert sanitised[2:] == FILLER
 
 
 def test_disclosure_is_mutual_information_over_information_content(documents):
     texts = ["Ann one 10.0.0.1", "ann two 10.0.0.1", "Ann ann " + "other " * 86]
-    policy = Policy(max_disclosure=0.5, adjacent_terms=0)
-    [found] = revealing_terms(documents(texts), policy).collect()
+    policy = Policy(max_disclosure=0.5)
+
+    def disclosures(policy: Policy) -> dict[str, float]:
+        found = revealing_terms(documents(texts), policy).collect()
+        return {row.term: row.disclosure for row in found}
+
     near_entity, near_given_term = 4 / 100, 2 / 4
     expected = math.log(near_given_term / near_entity) / -math.log(near_entity)
-    assert (found.term, found.disclosure) == ("ann", pytest.approx(expected))
-    laxer = replace(policy, max_disclosure=expected + 0.01)
-    assert revealing_terms(documents(texts), laxer).count() == 0
+    assert disclosures(policy) == pytest.approx({"ann": expected, "one": 1, "two": 1})
+    assert disclosures(replace(policy, max_disclosure=expected + 0.01)) == {"one": 1, "two": 1}
 
 
-def test_one_text_and_its_copies_convict_only_the_terms_beside_a_mention(documents):
+def test_one_text_and_its_copies_lose_every_revealing_term(documents):
     texts = ["gazebo Wimple Quixley 10.0.0.1 is the pergola"] * 3 + FILLER
-    expected = "gazebo [REMOVED] [REMOVED] [IP] is the pergola"
+    expected = "[REMOVED] [REMOVED] [REMOVED] [IP] is the [REMOVED]"
     assert texts_of(sanitise_texts(documents(texts)))[:3] == [expected] * 3
 
 
+@pytest.mark.parametrize("between", ["is to write to us", " ".join(["the"] * 45)])
+def test_a_unique_name_goes_though_words_part_it_from_a_single_mention(documents, between):
+    texts = [f"Wimple Quixley {between} zq@mail.example", *FILLER]
+    expected = [f"[REMOVED] [REMOVED] {between} [EMAIL]", *FILLER]
+    assert texts_of(sanitise_texts(documents(texts))) == expected
+
+
 def test_a_long_directory_loses_every_name(documents):
     listing = "".join(f"Näme{number} user{number}@mail.example; " for number in range(3_000))
     policy = Policy(context_chars=12, generalise=F.lower)
@@ -138,7 +148,7 @@ def test_the_report_has_the_plain_spans_and_adds_terms(spark, documents, given_r
     texts = REVEALING + [row["text"] for row in given_rows("documents")]
     documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
     report = personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
-    assert [row.n_term for row in report[:2]] == [3, 3]
+    assert [row.n_term for row in report[:2]] == [6, 3]
     for row, text in zip(report, texts, strict=True):
         written = ",".join("{}:{}:{}".format(*span) for span in plain_spans(text))
         assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
