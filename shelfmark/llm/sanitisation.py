@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.frames import content_key, join_summary, using, using_lookup, whole_text
 from shelfmark.llm.personal_data import DETECTORS, Detector, find_mentions
 from shelfmark.llm.spans import Cut, bind, cutting, find_entry, find_matches, replace_spans
+from shelfmark.operators.bounds import join_lookup
 from shelfmark.sources.storage import store
 
 TERM_KIND = "term"
@@ -67,8 +68,15 @@ def _blanked(text: Column, mentions: Column) -> Column:
     return replace_spans(text, mentions, lambda _, length: F.repeat(F.lit(" "), length))
 
 
-def _contexts(documents: DataFrame, policy: Policy) -> DataFrame:
-    """A row per mention: the ``key`` of its text, its ``entity``, and the ``terms`` near it."""
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
+
+def _mentioning_texts(documents: DataFrame, policy: Policy) -> DataFrame:
+    """A row per text with a mention: its ``key``, all of its ``terms``, and its ``contexts``.
+
+    Each context has the ``entity`` of one mention and the ``terms`` near it.
+    """
     # One character more is cut on either side. A term that touches it is not wholly within reach.
     reach = policy.context_chars + 1
     margin = F.lit(" " * reach)
@@ -84,18 +92,21 @@ def _contexts(documents: DataFrame, policy: Policy) -> DataFrame:
         terms = F.concat(outwards(F.reverse(before)), outwards(after))
         return F.struct(mention["entity"].alias("entity"), terms.alias("terms"))
 
-    def contexts(text: Column, mentions: Column) -> Column:
+    def describe(text: Column, mentions: Column) -> Column:
+        def read(framed: Column) -> Column:
+            near = cutting(framed, lambda cut: F.transform(mentions, lambda at: context(at, cut)))
+            return F.array(F.struct(_terms(framed).alias("terms"), near.alias("contexts")))
+
         framed = F.concat(margin, _blanked(text, mentions), margin)
-        found = cutting(framed, lambda cut: F.transform(mentions, lambda each: context(each, cut)))
-        return F.when(F.size(mentions) > 0, found)
+        return F.when(F.size(mentions) > 0, bind(framed, read))
 
     key = content_key(whole_text()).alias("key")
-    found = documents.select(key, "text").select("key", F.inline(_with_mentions(policy, contexts)))
+    found = documents.select(key, "text").select("key", F.inline(_with_mentions(policy, describe)))
     return store(found, "entity-contexts")
 
 
 def _term_counts(documents: DataFrame) -> DataFrame:
-    terms = F.explode(F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0))
+    terms = F.explode(_terms(whole_text()))
     counts = documents.select(terms.alias("term")).groupBy("term").agg(F.count("*").alias("total"))
     return store(counts, "term-counts")
 
@@ -107,7 +118,8 @@ def _disclosure(near: str, total: str, n_words: int) -> Column:
     return F.coalesce(1 + F.try_divide(F.log(given_term), information), F.lit(0.0))
 
 
-def _revealing_terms(contexts: DataFrame, term_counts: DataFrame, policy: Policy) -> DataFrame:
+def _revealing_terms(texts: DataFrame, term_counts: DataFrame, policy: Policy) -> DataFrame:
+    contexts = texts.select(F.inline("contexts"))
     [[n_words]] = term_counts.agg(F.coalesce(F.sum("total"), F.lit(0))).collect()
     broader = policy.generalise(F.col("term")).alias("broader")
 
@@ -140,7 +152,28 @@ def _revealing_terms(contexts: DataFrame, term_counts: DataFrame, policy: Policy
 
 def revealing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """For review: each ``term`` that gives an ``entity`` away, its ``disclosure`` and its fate."""
-    return _revealing_terms(_contexts(documents, policy), _term_counts(documents), policy)
+    return _revealing_terms(_mentioning_texts(documents, policy), _term_counts(documents), policy)
+
+
+def _replacements(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """By ``key``, the sorted ``replacements`` of all terms that reveal an entity of that text.
+
+    Texts are matched by term first. A term can reveal only a few entities, whereas a hot entity
+    would bring the rare terms of all its texts to each of them.
+    """
+    terms = texts.select("key", F.explode("terms").alias("term")).distinct()
+    mentioned = texts.select("key", F.explode("contexts.entity").alias("entity")).distinct()
+    lookup = store(revealing.drop("disclosure"), "revealing-terms")
+    # A broader form has to be safe for every entity of the text that the term reveals.
+    strictest = F.max_by("replacement", F.col("replacement") == REMOVED)
+    return (
+        join_lookup(terms, lookup, ["term"])
+        .join(mentioned, ["key", "entity"], "semi")
+        .groupBy("key", "term")
+        .agg(strictest.alias("replacement"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("term", "replacement"))).alias("replacements"))
+    )
 
 
 def _span(kind: Column, place: Column, replacement: Column) -> Column:
@@ -171,16 +204,9 @@ def _using_spans(
     documents: DataFrame, policy: Policy, step: Callable[[DataFrame, Column], DataFrame]
 ) -> DataFrame:
     """Call ``step`` on the documents and the sensitive spans of each."""
-    contexts = _contexts(documents, policy)
-    revealing = _revealing_terms(contexts, _term_counts(documents), policy)
-    entries = F.collect_set(F.struct("term", "replacement"))
-    by_text = store(
-        contexts.select("key", "entity", F.explode("terms").alias("term"))
-        .join(revealing, ["entity", "term"])
-        .groupBy("key")
-        .agg(F.sort_array(entries).alias("replacements")),
-        "term-replacements",
-    )
+    texts = _mentioning_texts(documents, policy)
+    revealing = _revealing_terms(texts, _term_counts(documents), policy)
+    by_text = store(_replacements(texts, revealing), "term-replacements")
 
     def locate(rows: DataFrame, entry: Column) -> DataFrame:
         spans = _with_mentions(
@@ -196,7 +222,7 @@ def sensitive_spans(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 
     Spans have ``kind``, ``start``, ``end`` and ``replacement``. Entities come first, by detector
     and start, with placeholders such as ``[EMAIL]``. Spans of kind ``term`` follow: every
-    occurrence of a term that stands near, and gives away, an entity of the same text.
+    occurrence of a term that gives away an entity of the same text, however far apart they stand.
 
     A text that is null or mentions no entity has no spans. Repeated rows stay and are treated
     alike, and each counts as an occurrence. No other column is read, and all pass through, except

@@ -119,6 +119,22 @@ def test_a_unique_name_goes_though_words_part_it_from_a_single_mention(documents
     assert texts_of(sanitise_texts(documents(texts))) == expected
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_a_revealing_term_goes_anywhere_in_a_text_with_its_entity(documents, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("no_broadcast")
+    body = " the" * 100
+    texts = ["Quixley zq@mail.example", "Quixley is zq@mail.example"] * 3
+    texts += [f"Quixley{body} zq@mail.example", f"Quixley{body} other@mail.example"]
+    sanitised = texts_of(sanitise_texts(documents(texts + FILLER)))
+    assert sanitised[6:8] == [f"[REMOVED]{body} [EMAIL]", f"Quixley{body} [EMAIL]"]
+
+
+def test_a_broader_form_must_be_safe_for_every_entity_of_the_text(documents):
+    texts = ["10.0.0.1 Quixley 10.0.0.2", "quince " * 20 + "10.0.0.2", *FILLER]
+    assert texts_of(sanitise_texts(documents(texts)))[0] == "[IP] [REMOVED] [IP]"
+
+
 def test_a_long_directory_loses_every_name(documents):
     listing = "".join(f"Näme{number} user{number}@mail.example; " for number in range(3_000))
     policy = Policy(context_chars=12, generalise=F.lower)
