@@ -8,18 +8,19 @@ its 3-grams, and so on down to single letters. A text goes to the language with
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import Ragged, begins_run, ranges, scramble, window_hashes
-from shelfmark.llm.frames import prefer_small_batches, using, whole_text
+from shelfmark.llm.frames import content_key, prefer_small_batches, using, using_lookup, whole_text
 from shelfmark.llm.words import code_points, hash_words, letter_table, letter_words, text_portions
 from shelfmark.operators.bounds import broadcast_if_small
 from shelfmark.sources.storage import store
@@ -52,11 +53,25 @@ def _features(words: pa.Array, order: int) -> Ragged:
     return _ngrams(words, order)
 
 
+def _tally(scores: np.ndarray, codes: Ragged) -> np.ndarray:
+    """A row per text: the total of each language, the number of scored words, and that of all."""
+    tallies = np.zeros((len(codes), len(scores) + 2))
+    worded = np.flatnonzero(codes.lengths)
+    starts = codes.offsets[worded]
+    for column, by_word in enumerate([*scores, scores.any(axis=0)]):
+        tallies[worded, column] = np.add.reduceat(by_word.astype(float)[codes.values], starts)
+    tallies[:, -1] = codes.lengths
+    return tallies
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
     """For each known feature, the languages that have it and its log frequency in them.
 
     ``gains`` holds those log frequencies less that of an absent feature, so absence counts as 0.
+    If the arrays hold only the frequent features, ``table`` has the ``gain`` of every ``feature``
+    by ``order`` and ``lang``. The methods read the arrays alone; :func:`identify_languages` and
+    :func:`keep_identified` use the whole model.
     """
 
     languages: list[str]
@@ -65,12 +80,18 @@ class LanguageProfiles:
     speakers: Ragged
     gains: np.ndarray
     letters: np.ndarray
+    table: DataFrame | None = None
+
+    @property
+    def orders(self) -> list[int]:
+        """The kinds of feature, in the order in which they are tried."""
+        return [_WHOLE_WORD, *range(self.max_order, 0, -1)]
 
-    def score_words(self, words: pa.Array) -> np.ndarray:
+    def score_words(self, words: pa.Array, back_off: bool = True) -> np.ndarray:
         """A languages-by-words table of scores. A word of unknown letters has 0 throughout."""
         scores = np.zeros((len(self.languages), len(words)), np.float32)
         unseen = np.arange(len(words))
-        for order in (_WHOLE_WORD, *range(self.max_order, 0, -1)):
+        for order in self.orders if back_off else [_WHOLE_WORD]:
             features = _features(words.take(unseen), order)
             rows = self.features.get_indexer(features.values)
             known = Ragged(rows, features.offsets).keep(rows >= 0)
@@ -86,21 +107,19 @@ class LanguageProfiles:
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The best language of each text, and the confidence in it."""
         words = letter_words(texts, self.letters)
-        names = np.full(len(texts), UNDETERMINED, object)
-        confidence = np.zeros(len(texts))
-        worded = np.flatnonzero(words.codes.lengths)
-        if len(worded) and self.languages:
-            n_words, starts = words.codes.lengths[worded], words.codes.offsets[worded]
-
-            def total(by_word: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(by_word.astype(float)[words.codes.values], starts)
+        return self.decide(_tally(self.score_words(words.vocabulary), words.codes))
 
-            scores = self.score_words(words.vocabulary)
-            totals = np.array([total(language) for language in scores])
+    def decide(self, tallies: np.ndarray) -> pa.StructArray:
+        """The best language and the confidence in it, for each row of a :func:`_tally`."""
+        names = np.full(len(tallies), UNDETERMINED, object)
+        confidence = np.zeros(len(tallies))
+        worded = np.flatnonzero(tallies[:, -1])
+        if len(worded) and self.languages:
+            totals, (n_judged, n_words) = tallies[worded, :-2].T, tallies[worded, -2:].T
             # Words of one text are far from independent, so evidence grows with their square root.
             odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(n_words))
             names[worded] = np.array(self.languages, object)[totals.argmax(axis=0)]
-            confidence[worded] = total(scores.any(axis=0)) / n_words / odds.sum(axis=0)
+            confidence[worded] = n_judged / n_words / odds.sum(axis=0)
         columns = [pa.array(names, pa.string()), pa.array(confidence)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
@@ -143,36 +162,48 @@ def _count_features(word_counts: DataFrame, max_order: int) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n_sum").alias("n"))
 
 
-def _most_frequent(frequencies: DataFrame, limit: int) -> DataFrame:
+def _most_frequent(frequencies: DataFrame, by: str, limit: int) -> DataFrame:
     """The entries above the lowest frequency that admits at most ``limit``, found by histogram."""
-    level = F.floor(-F.col("log_frequency") * _LEVELS_PER_NAT)
+    level = F.floor(-F.col(by) * _LEVELS_PER_NAT)
     histogram = sorted(frequencies.groupBy(level).count().collect())
     sizes = accumulate(count for _, count in histogram)
     admitted = [row[0] for row, size in zip(histogram, sizes, strict=True) if size <= limit]
     return frequencies.where(level <= max(admitted, default=-1))
 
 
+def _frequent_features(frequencies: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` entries: those of all languages for the features most frequent in any."""
+    candidates = _most_frequent(frequencies, "log_frequency", limit).select("feature")
+    best = F.max("log_frequency").over(Window.partitionBy("feature"))
+    entries = frequencies.join(F.broadcast(candidates), "feature", "semi").withColumn("best", best)
+    return _most_frequent(store(entries, "language-frequent"), "best", limit)
+
+
 def learn_languages(
     labelled: DataFrame, *, max_order: int = 4, max_entries: int = 500_000
 ) -> LanguageProfiles:
     """Count words and n-grams in the whole ``text`` of all rows whose ``lang`` is not null.
 
-    The model holds the ``max_entries`` pairs of feature and language with the highest frequency,
-    which bounds what is collected and sent to tasks. Rarer words are scored by their n-grams.
+    The model keeps every pair of feature and language. At most ``max_entries`` of them are
+    collected and sent to tasks, and the rest are looked up by joins, with the same results.
     """
     prefer_small_batches(labelled)
     counts = store(_count_features(_count_words(labelled), max_order), "language-counts")
     totals = store(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")), "language-sizes")
     frequencies = counts.join(broadcast_if_small(totals), ["lang", "order"]).select(
-        "feature", "lang", F.log(F.col("n") / F.col("total")).alias("log_frequency")
+        "order", "feature", "lang", F.log(F.col("n") / F.col("total")).alias("log_frequency")
     )
-    entries = _most_frequent(frequencies, max_entries).toArrow().sort_by("feature")
-
-    languages = sorted(pc.unique(entries["lang"]).to_pylist())
+    n_entries, rarest = frequencies.agg(F.count("*"), F.min("log_frequency")).first()
+    absent = (rarest or 0) - _ABSENCE_PENALTY
+    gain = (F.col("log_frequency") - absent).cast("float").alias("gain")
+    fits = n_entries <= max_entries
+    held = frequencies if fits else _frequent_features(frequencies, max_entries)
+    entries = held.select("feature", "lang", "log_frequency").toArrow().sort_by("feature")
+
+    languages = sorted(row.lang for row in totals.where(F.col("order") == _WHOLE_WORD).collect())
     speakers = np.asarray(pc.index_in(entries["lang"], pa.array(languages, pa.string())), np.int64)
     features, log_frequencies = np.asarray(entries["feature"]), np.asarray(entries["log_frequency"])
     starts = np.flatnonzero(begins_run(features))
-    absent = log_frequencies.min(initial=0) - _ABSENCE_PENALTY
     return LanguageProfiles(
         languages=languages,
         max_order=max_order,
@@ -180,6 +211,7 @@ def learn_languages(
         speakers=Ragged(speakers, np.append(starts, len(features))),
         gains=(log_frequencies - absent).astype(np.float32),
         letters=letter_table(),
+        table=None if fits else frequencies.select("order", "feature", "lang", gain),
     )
 
 
@@ -193,8 +225,85 @@ def _guess(profiles: LanguageProfiles) -> Column:
     return identify(whole_text())
 
 
+def _tally_frequent_words(documents: DataFrame, held: LanguageProfiles) -> DataFrame:
+    """Each row's text ``key``, the ``tally`` of its frequent words, and its ``rare`` words."""
+
+    @F.arrow_udf("tally array<double>, rare array<string>")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_portions(texts, _BYTES_AT_ONCE):
+                words = letter_words(texts[part], held.letters)
+                scores = held.score_words(words.vocabulary, back_off=False)
+                tallies = pa.array(list(_tally(scores, words.codes)), pa.list_(pa.float64()))
+                codes = words.codes.keep(~scores.any(axis=0)[words.codes.values]).to_lists()
+                rare = pa.ListArray.from_arrays(codes.offsets, words.vocabulary.take(codes.values))
+                yield pa.StructArray.from_arrays([tallies, rare], ["tally", "rare"])
+
+    rows = documents.select(content_key(whole_text()).alias("key"), whole_text().alias("text"))
+    rows = rows.select("key", read("text").alias("words")).select("key", "words.*")
+    return store(rows.withColumn("row", F.monotonically_increasing_id()), "language-texts")
+
+
+def _score_by_order(words: DataFrame, profiles: LanguageProfiles, order: int) -> DataFrame:
+    """Each word's mean ``scores`` over its known features of one order, or null if it has none."""
+
+    @F.arrow_udf("array<long>")
+    def hashes(spelled: pa.Array) -> pa.Array:
+        return _features(spelled, order).to_lists()
+
+    entries = profiles.table.where(F.col("order") == order).drop("order")
+    features = words.select("word", F.posexplode_outer(hashes("word")).alias("place", "feature"))
+    n_known = F.size(F.collect_set(F.when(F.col("gain").isNotNull(), F.col("place"))))
+    means = [
+        F.sum(F.when(F.col("lang") == language, F.col("gain")).otherwise(0)) / n_known
+        for language in profiles.languages
+    ]
+    scores = F.when(n_known > 0, F.array(*means).cast("array<float>")).alias("scores")
+    matched = features.join(broadcast_if_small(entries), "feature", "left")
+    return store(matched.groupBy("word").agg(scores), "language-words")
+
+
+def _score_rare_words(words: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """The ``scores`` of each distinct ``word`` that the whole model can judge."""
+    scored = []
+    for order in profiles.orders:
+        tried = _score_by_order(words, profiles, order)
+        scored.append(tried.where(F.col("scores").isNotNull()))
+        words = tried.where(F.col("scores").isNull())
+        if words.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, scored)
+
+
+def _guess_by_joins(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """``lang_pred`` and ``score`` by the ``key`` of each text. Only rare words are shuffled."""
+    held, n_languages = replace(profiles, table=None), len(profiles.languages)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def decide(tallies: pa.Array) -> pa.Array:
+        return held.decide(Ragged.of_lists(tallies).values.reshape(-1, n_languages + 2))
+
+    texts = _tally_frequent_words(documents, held)
+    rare = texts.select("row", F.explode("rare").alias("word"))
+    scores = _score_rare_words(rare.select("word").distinct(), profiles)
+    # A rare word adds to the scored words of its text, whose number of words is already complete.
+    addition = F.concat("scores", F.array(F.lit(1.0), F.lit(0.0))).alias("tally")
+    total = F.array(*(F.sum(F.col("tally")[at]) for at in range(n_languages + 2)))
+    tallies = (
+        rare.join(scores, "word")
+        .select("row", addition)
+        .unionByName(texts.select("row", "tally"))
+        .groupBy("row")
+        .agg(total.alias("tally"))
+        .join(texts.select("row", "key"), "row")
+        .dropDuplicates(["key"])
+    )
+    guesses = tallies.select("key", decide("tally").alias("guess")).select("key", "guess.*")
+    return store(guesses, "language-guesses")
+
+
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Add ``lang_pred`` and its ``score``, from the whole ``text`` alone and without a shuffle.
+    """Add ``lang_pred`` and its ``score``, from the whole ``text`` alone.
 
     The score, from 0 to 1, is the winner's share of the odds times the share of words that the
     model could judge. Ties go to the first language by name, so a text in an unknown script gets
@@ -206,8 +315,13 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     def unpack(rows: DataFrame, guess: Column) -> DataFrame:
         return rows.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
 
+    def look_up(rows: DataFrame, key: Column) -> DataFrame:
+        return using_lookup(rows, key, _guess_by_joins(documents, profiles), unpack)
+
     prefer_small_batches(documents)
-    return using(documents, _guess(profiles), unpack)
+    if profiles.table is None:
+        return using(documents, _guess(profiles), unpack)
+    return using(documents, content_key(whole_text()), look_up)
 
 
 def keep_identified(
@@ -220,4 +334,9 @@ def keep_identified(
     if not profiles.languages:
         return documents.where(whole_text().rlike(r"\p{L}"))
     prefer_small_batches(documents)
-    return documents.where(_guess(profiles)["score"] > min_score)
+    if profiles.table is None:
+        return documents.where(_guess(profiles)["score"] > min_score)
+    rejected = _guess_by_joins(documents, profiles).where(F.col("score") <= min_score).select("key")
+    return using_lookup(
+        documents, content_key(whole_text()), rejected, lambda rows, hit: rows.where(hit.isNull())
+    )

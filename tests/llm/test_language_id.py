@@ -75,6 +75,20 @@ def test_the_model_keeps_to_its_bound(table, documents):
     assert identify_languages(documents(["rizzi"]), small).first().lang_pred == "zü"
 
 
+@pytest.mark.parametrize("max_entries, shuffled", [(25, False), (0, True)])
+def test_the_bound_changes_no_result(profiles, table, documents, request, max_entries, shuffled):
+    if shuffled:
+        request.getfixturevalue("no_broadcast")
+    labelled = table(LABELLED, [(text, lang) for lang, text in SAMPLES.items()])
+    small = learn_languages(labelled, max_entries=max_entries)
+    words = ["kala", "both", "pirri", "kalakala", "xakax", "xzüx", "xmx", "a", "漢"]
+    docs = documents([*words, "pirri", " ".join(words * 2), None, "123"])
+    found, whole = (sorted(identify_languages(docs, each).collect()) for each in (small, profiles))
+    assert [row[:-1] for row in found] == [row[:-1] for row in whole]
+    assert [row.score for row in found] == pytest.approx([row.score for row in whole], rel=1e-5)
+    assert_same_rows(keep_identified(docs, small), [row[:2] for row in whole if row.score > 0.3])
+
+
 def test_nothing_to_learn_from(table, documents):
     profiles, docs = learn_languages(table(LABELLED, [])), documents(["words", "123"])
     assert {row.lang_pred for row in identify_languages(docs, profiles).collect()} == {"und"}
