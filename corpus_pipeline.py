@@ -11,7 +11,7 @@ from shelfmark.llm.jaccard_join import drop_near_duplicates
 from shelfmark.llm.language_id import keep_identified, learn_languages
 from shelfmark.llm.queries import round_trip
 from shelfmark.llm.sanitisation import sanitise_texts
-from shelfmark.llm.tables import held_out, read_documents, read_table
+from shelfmark.llm.tables import read_documents, read_table
 from shelfmark.sources.storage import store
 
 
@@ -20,7 +20,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     If no document has a ``lang`` to learn from, every text with a letter stays.
     """
-    return keep_identified(docs, learn_languages(docs.where(~held_out())))
+    return keep_identified(docs, learn_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfmark.llm.queries import BYTE_TOKENIZER
-from shelfmark.llm.tables import tokenizer_file
+from shelfmark.llm.tables import held_out, tokenizer_file
 from shelfmark.sources.storage import store
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long, score string, key string, ids int"
@@ -54,6 +54,14 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, table, folder)
     assert [row.ids for row in results[4]] == [tokenizer.encode(row.text).ids for row in results[3]]
 
 
+def test_languages_are_learned_from_every_labelled_row(spark, table, folder):
+    [aside] = spark.range(2, 99).toDF("doc_id").where(held_out()).first()
+    rows = [(1, prose(1), "ka"), (aside, "καλο μιτυ", "el"), (None, "кало миту", "ru")]
+    docs = table("doc_id long, text string, lang string", rows)
+    kept = corpus_pipeline.identify_language(spark, docs, folder)
+    assert sorted(row.lang for row in kept.collect()) == ["el", "ka", "ru"]
+
+
 def test_an_empty_corpus(spark, table, folder):
     table(DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
