@@ -8,13 +8,17 @@ import logging
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Self, TypeVar
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StandardScalerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,18 @@ CLASS, WINNER, SCORES, CHANCES = "_class", "_winner", "_scores", "_chances"
 Stage = TypeVar("Stage", bound=Transformer)
 
 
+def regression_from(weights: np.ndarray) -> LogisticRegressionModel:
+    """The multinomial stage with these rows of coefficients, each followed by its intercept."""
+    context = SparkContext.getOrCreate()
+    coefficients = DenseMatrix(*weights[:, :-1].shape, weights[:, :-1].ravel(), True)
+    parts = [_py2java(context, part) for part in (coefficients, DenseVector(weights[:, -1]))]
+    # PySpark has no constructor that takes coefficients.
+    build = context._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    stage = LogisticRegressionModel(build(f"logreg_{uuid4().hex}", *parts, len(weights), True))
+    stage.setFeaturesCol(features.SCALED).setPredictionCol(WINNER)
+    return stage.setRawPredictionCol(SCORES).setProbabilityCol(CHANCES)
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """A fitted pipeline from ``content`` to the name of a class.
@@ -69,6 +85,18 @@ class TextClassifier:
         """The terms in index order."""
         return features.terms_of(self._stage(CountVectorizerModel))
 
+    @property
+    def weights(self) -> np.ndarray:
+        """The regression's rows of coefficients, each followed by its intercept."""
+        parts = (self.regression.coefficientMatrix, self.regression.interceptVector)
+        return np.ascontiguousarray(np.column_stack([part.toArray() for part in parts]))
+
+    def with_weights(self, weights: np.ndarray, losses: list[float]) -> Self:
+        """This multinomial model after further iterations, which led to ``weights``."""
+        earlier, later = self.regression, regression_from(weights)
+        stages = [later if stage is earlier else stage for stage in self.pipeline.stages]
+        return type(self)(PipelineModel(stages), [*self.losses, *losses])
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the winning index ``prediction``, its name ``predicted`` and its ``probability``.
 

@@ -5,6 +5,7 @@ then iterates over the stored vectors alone.
 """
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -12,14 +13,15 @@ import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StandardScalerModel, StringIndexerModel, Tokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT, ID, SUMMARY, TEXT, TITLE
 from shelfmark.models import features
 from shelfmark.models.classifier import CHANCES, CLASS, SCORES, WINNER, TextClassifier
-from shelfmark.models.features import SCALED, TOKENS, VOCAB_SIZE, assemble_content
+from shelfmark.models.features import COUNTS, SCALED, TOKENS, VOCAB_SIZE, assemble_content
+from shelfmark.models.loss import penalized_loss
+from shelfmark.models.optimum import Objective, descend
 from shelfmark.operators.bounds import collect_bounded
 from shelfmark.operators.cleaning import clean_articles, drop_incomplete, identified
 from shelfmark.operators.sampling import store_split
@@ -29,7 +31,10 @@ from shelfmark.sources.storage import materialize
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
+_ITERATIONS_TO_OPTIMUM = 2_000
+
 _MIN_ROWS_PER_TASK = 1_500
+_MIN_PACKED_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _GRADIENTS_PER_MERGE = 32
 
@@ -65,16 +70,20 @@ def size_of_classes(examples: DataFrame, n_features: int) -> dict[str, int]:
     return dict(sorted(classes, key=lambda row: (-row["count"], row[CATEGORY])))
 
 
-def _solver_tasks(spark: SparkSession, rows: int) -> int:
+def _solver_tasks(spark: SparkSession, rows: int, least: int = _MIN_ROWS_PER_TASK) -> int:
     """How many tasks share the vectors: one per core, unless they would be tiny or huge.
 
     In every iteration each task returns a dense gradient of classes x terms numbers, so tasks
     beyond what keeps the cores busy only add traffic.
     """
-    busy = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    busy = min(math.ceil(rows / least), spark.sparkContext.defaultParallelism)
     return max(busy, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
+def _merge_depth(tasks: int) -> int:
+    return math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))
+
+
 def take_losses(fitted: Transformer) -> list[float]:
     """Read the losses of the training summary, if any, then detach it from the model.
 
@@ -164,7 +173,7 @@ class TrainingSet:
             regParam=penalty,
             maxIter=max_iterations,
             tol=tolerance,
-            aggregationDepth=max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))),
+            aggregationDepth=max(2, _merge_depth(tasks)),
         )
         scaled = self._scaled().coalesce(tasks)
         if balanced:
@@ -184,36 +193,38 @@ class TrainingSet:
         ]
         return TextClassifier(PipelineModel(stages), losses)
 
+    def _scales(self) -> np.ndarray:
+        """What the scaler multiplies each term's count by."""
+        deviations = self.scaler.std.toArray()
+        return np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+
+    def _objective(self, penalty: float) -> AbstractContextManager[Objective]:
+        tasks = _solver_tasks(self.counts.sparkSession, self.size, _MIN_PACKED_ROWS_PER_TASK)
+        rows = self._scaled().select(CLASS, *features.sparse_parts(COUNTS))
+        return penalized_loss(
+            rows.coalesce(tasks),
+            size=self.size,
+            classes=len(self.class_sizes),
+            scales=self._scales(),
+            penalty=penalty,
+            depth=max(1, _merge_depth(tasks)),
+        )
+
     def steepest_slope(self, model: TextClassifier, penalty: float) -> float:
         """The largest absolute partial derivative of the unweighted, penalised mean loss."""
-        indices, values = features.sparse_parts(SCALED)
-        # The intercept is a feature at index -1 that is 1 in every row.
-        entries = F.arrays_zip(F.array_append(indices, -1), F.array_append(values, 1.0))
-        errors = F.transform(
-            vector_to_array(CHANCES), lambda chance, at: chance - (F.col(CLASS) == at).cast("int")
-        )
-        slopes = (
-            model.regression.transform(self._scaled())
-            .withColumn("errors", errors)
-            .select("errors", F.inline(entries).alias("term_index", "value"))
-            .select("term_index", "value", F.posexplode("errors").alias("label", "error"))
-            .groupBy("term_index", "label")
-            .agg(F.sum(F.col("value") * F.col("error")))
-        )
-        coefficients = model.regression.coefficientMatrix.toArray().T
-        gradient = np.vstack([penalty * coefficients, np.zeros(len(model.labels))])
-        terms, labels, totals = map(np.asarray, slopes.toArrow().columns)
-        gradient[terms, labels] += totals / self.size
+        with self._objective(penalty) as objective:
+            _, gradient = objective(model.weights)
         return float(np.abs(gradient).max())
 
     def fit_to_optimum(self, *, penalty: float, max_slope: float = 1e-3) -> TextClassifier:
         """Fit until no partial derivative of the objective exceeds ``max_slope``.
 
-        The solver stops on a flat loss, which says little about the gradient. A loose tolerance
-        mostly suffices and takes a fraction of the passes, so it is tried and checked first.
+        Spark ML's solver stops on a flat loss, which says little about the gradient, or on one
+        that overflows. The descent goes on from there with :mod:`shelfmark.models.loss`.
         """
-        for tolerance in (max_slope * 1e-1, max_slope * 1e-3, max_slope * 1e-7):
-            model = self.fit(penalty=penalty, max_iterations=2_000, tolerance=tolerance)
-            if self.steepest_slope(model, penalty) <= max_slope:
-                return model
-        raise RuntimeError(f"The fit did not get within a slope of {max_slope} of its optimum.")
+        model = self.fit(
+            penalty=penalty, max_iterations=_ITERATIONS_TO_OPTIMUM, tolerance=max_slope * 1e-1
+        )
+        with self._objective(penalty) as objective:
+            weights, losses = descend(objective, model.weights, max_slope, _ITERATIONS_TO_OPTIMUM)
+        return model.with_weights(weights, losses) if losses else model

@@ -270,6 +270,32 @@ def test_an_unfinished_fit_shows_in_its_slope(examples):
     assert training_set.steepest_slope(exact, 0.1) <= 1e-6
 
 
+def test_the_optimum_is_reached_despite_long_misfiled_articles(labelled, tmp_path):
+    # Made-up articles. At the optimum the long ones' own class has a probability below 1e-324.
+    text = {name: " ".join(f"{name}{n}" for n in range(100)) for name in "ab"}
+    short = [(text[name], name) for name in "ab"]
+    long = [(" ".join([text[name]] * 700), other) for name, other in ("ab", "ba")]
+    model = TrainingSet.learn(labelled(*short * 5_000, *long), []).fit_to_optimum(penalty=0.1)
+
+    copies = np.array([5_000, 5_000, 1, 1])
+    uses = np.array([[token[0] == name for token in model.vocabulary] for name in "ab"])
+    counts = np.vstack([uses, 700 * uses])
+    values = np.c_[counts / np.repeat(counts, copies, axis=0).std(axis=0, ddof=1), np.ones(4)]
+    regression = model.regression
+    weights = np.c_[regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()].T
+    scores = values @ weights
+    chances = np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
+    gradient = values.T * copies @ (chances - np.eye(2)[[0, 1, 1, 0]]) / copies.sum()
+    gradient[:-1] += 0.1 * weights[:-1]
+    assert chances[2, 1] == chances[3, 0] == 0
+    assert np.abs(gradient).max() <= 1e-3
+    assert weights[-1].sum() == pytest.approx(0, abs=1e-9)
+
+    model.save(str(tmp_path / "model"))
+    scored = TextClassifier.load(str(tmp_path / "model")).predict(labelled(short[0]))
+    assert scored.first().probabilities == pytest.approx(chances[0])
+
+
 def test_balancing_removes_the_pull_of_the_larger_class(labelled):
     rows = labelled(*[("same", "large")] * 9, ("same", "small"))
     training_set = TrainingSet.learn(rows)
