@@ -113,6 +113,12 @@ class TextClassifier:
         scored = self.pipeline.transform(rows.fillna("", [CONTENT]))
         return scored.withColumns(results).select(*rows.columns, *results)
 
+    def predict_counts(self, counts: DataFrame) -> DataFrame:
+        """Add ``predicted`` to rows that hold the ``counts`` of this model's terms already."""
+        stages = self.pipeline.stages
+        later = stages[stages.index(self._stage(CountVectorizerModel)) + 1 :]
+        return PipelineModel(later).transform(counts).select(*counts.columns, "predicted")
+
     def with_labels(self, rows: DataFrame, label_col: str = CATEGORY) -> DataFrame:
         """Add ``label``, this model's index of each row's class, or null if it has not seen it."""
         indices = pa.array(range(len(self.labels)), pa.int32())

@@ -88,6 +88,11 @@ def learn_vocabulary(
     """The at most ``size`` most frequent tokens that are no stop words, in index order."""
     tokens = explode_tokens(examples, text_col=text_col, split=split)
     counts = tokens.groupBy("token").agg(F.count("*").alias("occurrences"))
+    return choose_vocabulary(counts, stop_words, size)
+
+
+def choose_vocabulary(counts: DataFrame, stop_words: StopWords, size: int) -> list[str]:
+    """Like :func:`learn_vocabulary`, given the ``occurrences`` of every ``token``."""
     return [row.token for row in sorted(_most_frequent(counts, stop_words, size).collect())]
 
 

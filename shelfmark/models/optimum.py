@@ -12,6 +12,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _REMEMBERED_STEPS = 10
 _MAX_TRIALS = 30
+_FLAT_STEPS = 20
 
 # The strong Wolfe conditions: the share of the promised gain that a step must bring, and the share
 # of the slope that may be left after it.
@@ -107,3 +108,35 @@ def descend(
         if np.abs(point.gradient).max() <= max_slope:
             return point.weights, losses[1:]
     raise RuntimeError(f"The fit did not get within a slope of {max_slope} of its optimum.")
+
+
+def settle(
+    objective: Objective,
+    weights: np.ndarray,
+    means: np.ndarray,
+    tolerance: float,
+    max_iterations: int,
+) -> tuple[np.ndarray, list[float]]:
+    """Move a regression's ``weights`` until its loss is flat or its gradient has vanished.
+
+    Return them with the loss at the start and after each step. The steps are taken as if the
+    features had their ``means`` taken off, which needs fewer of them and is what Spark ML does.
+    """
+
+    def shifted(weights: np.ndarray, sign: int) -> np.ndarray:
+        result = weights.copy()
+        result[:, -1] += sign * (weights[:, :-1] * means).sum(axis=1)
+        return result
+
+    def centred(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = objective(shifted(weights, -1))
+        gradient[:, :-1] -= gradient[:, -1:] * means
+        return loss, gradient
+
+    losses = []
+    for point in islice(_path(centred, shifted(weights, 1)), max_iterations + 1):
+        losses.append(point.loss)
+        flat = len(losses) > _FLAT_STEPS and losses[-_FLAT_STEPS] - point.loss <= tolerance
+        if flat or _dot(point.gradient, point.gradient) <= tolerance**2:
+            break
+    return shifted(point.weights, -1), losses

@@ -1,7 +1,8 @@
 """Training the bag-of-words classifier: logistic regression on scaled term counts.
 
-Training reads the text twice, once for the vocabulary and once to vectorise it. Spark ML's solver
-then iterates over the stored vectors alone.
+Training reads the text twice, once for the vocabulary and once to vectorise it. The solver then
+iterates over the stored vectors alone. It is Spark ML's, except that a large multinomial fit takes
+the same steps with the cheaper passes of :mod:`shelfmark.models.loss`.
 """
 
 import math
@@ -18,10 +19,17 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import CATEGORY, CONTENT, ID, SUMMARY, TEXT, TITLE
 from shelfmark.models import features
-from shelfmark.models.classifier import CHANCES, CLASS, SCORES, WINNER, TextClassifier
+from shelfmark.models.classifier import (
+    CHANCES,
+    CLASS,
+    SCORES,
+    WINNER,
+    TextClassifier,
+    regression_from,
+)
 from shelfmark.models.features import COUNTS, SCALED, TOKENS, VOCAB_SIZE, assemble_content
 from shelfmark.models.loss import penalized_loss
-from shelfmark.models.optimum import Objective, descend
+from shelfmark.models.optimum import Objective, descend, settle
 from shelfmark.operators.bounds import collect_bounded
 from shelfmark.operators.cleaning import clean_articles, drop_incomplete, identified
 from shelfmark.operators.sampling import store_split
@@ -33,6 +41,9 @@ TOLERANCE = 1e-6
 
 _ITERATIONS_TO_OPTIMUM = 2_000
 
+# Below this size, starting Python tasks costs more than passes over packed counts save.
+_MIN_ROWS_TO_PACK = 30_000
+
 _MIN_ROWS_PER_TASK = 1_500
 _MIN_PACKED_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -52,10 +63,10 @@ def split_corpus(raw: DataFrame, *, label_col: str = CATEGORY) -> DataFrame:
     return store_split(assemble_content(clean))
 
 
-def labelled_content(examples: DataFrame, label_col: str) -> DataFrame:
-    """The ``content`` and the label, as a category name, of the examples that have both."""
+def labelled_content(examples: DataFrame, label_col: str, *keep: str) -> DataFrame:
+    """The ``content``, the label as a category name, and ``keep`` of complete examples."""
     complete = drop_incomplete(examples, [CONTENT, label_col])
-    return complete.select(CONTENT, F.col(label_col).cast("string").alias(CATEGORY))
+    return complete.select(CONTENT, F.col(label_col).cast("string").alias(CATEGORY), *keep)
 
 
 def size_of_classes(examples: DataFrame, n_features: int) -> dict[str, int]:
@@ -125,7 +136,12 @@ class TrainingSet:
         labelled = labelled_content(examples, label_col)
         stop_words = language_stop_words() if stop_words is None else stop_words
         vocabulary = features.learn_vocabulary(labelled, stop_words, size=vocab_size)
-        counts = materialize(features.count_terms(labelled, vocabulary))
+        return cls.from_counts(features.count_terms(labelled, vocabulary), vocabulary)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, vocabulary: list[str]) -> Self:
+        """Store labelled examples' ``counts`` of a vocabulary, and learn classes and scaling."""
+        counts = materialize(counts)
         class_sizes = size_of_classes(counts, len(vocabulary))
         return cls(counts, class_sizes, vocabulary, features.fit_scaler(counts))
 
@@ -161,8 +177,9 @@ class TrainingSet:
         ``balanced`` weights the examples so that every class counts the same. ``binary`` fits
         one set of coefficients for two classes instead of one set per class.
         """
-        spark = self.counts.sparkSession
-        tasks = _solver_tasks(spark, self.size)
+        if self.size >= _MIN_ROWS_TO_PACK and not (balanced or binary):
+            return self._fit_packed(penalty, max_iterations, tolerance)
+        tasks = _solver_tasks(self.counts.sparkSession, self.size)
         regression = LogisticRegression(
             featuresCol=SCALED,
             labelCol=CLASS,
@@ -183,10 +200,22 @@ class TrainingSet:
             # Left to itself the solver would penalise by the weighted deviations, not by ours.
             regression.setWeightCol(_WEIGHT).setStandardization(False)
         fitted = regression.fit(scaled)
-        losses = take_losses(fitted)
+        return self._classifier(fitted, take_losses(fitted))
+
+    def _fit_packed(self, penalty: float, max_iterations: int, tolerance: float) -> TextClassifier:
+        if min(penalty, max_iterations, tolerance) < 0:
+            raise ValueError("penalty, max_iterations and tolerance must not be negative.")
+        means = self.scaler.mean.toArray() * self._scales()
+        priors = np.log1p(list(self.class_sizes.values()))
+        start = np.column_stack([np.zeros((len(priors), len(means))), priors - priors.mean()])
+        with self._objective(penalty) as objective:
+            weights, losses = settle(objective, start, means, tolerance, max_iterations)
+        return self._classifier(regression_from(weights), losses)
+
+    def _classifier(self, fitted: Transformer, losses: list[float]) -> TextClassifier:
         stages = [
             Tokenizer(inputCol=CONTENT, outputCol=TOKENS),
-            features.term_counter(spark, self.vocabulary),
+            features.term_counter(self.counts.sparkSession, self.vocabulary),
             self.scaler,
             fitted,
             IndexToString(inputCol=WINNER, outputCol="predicted", labels=list(self.class_sizes)),
@@ -219,8 +248,8 @@ class TrainingSet:
     def fit_to_optimum(self, *, penalty: float, max_slope: float = 1e-3) -> TextClassifier:
         """Fit until no partial derivative of the objective exceeds ``max_slope``.
 
-        Spark ML's solver stops on a flat loss, which says little about the gradient, or on one
-        that overflows. The descent goes on from there with :mod:`shelfmark.models.loss`.
+        :meth:`fit` stops on a flat loss, which says little about the gradient, or where Spark ML's
+        loss overflows. The descent goes on from there with :mod:`shelfmark.models.loss`.
         """
         model = self.fit(
             penalty=penalty, max_iterations=_ITERATIONS_TO_OPTIMUM, tolerance=max_slope * 1e-1

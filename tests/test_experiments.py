@@ -3,10 +3,14 @@
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark import analysis
+from shelfmark.models import training
 from shelfmark.models.classifier import TextClassifier
 from shelfmark.models.experiments import Setting, measure, tune
+from shelfmark.models.training import TrainingSet
+from shelfmark.operators.sampling import assign_folds
 from shelfmark.plans import experiments, inputs, overviews, overviews_sql
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.corpora import HEADER, themed_articles, write_tables
@@ -61,6 +65,40 @@ def test_tuning_prefers_a_vocabulary_that_can_tell_the_classes_apart(spark, them
     assert len(tuning.model.vocabulary) == 60
 
 
+def test_more_settings_do_not_read_the_text_more_often(spark, themed_dir):
+    examples = inputs.split_examples(spark, themed_dir)
+    reads = spark.sparkContext.accumulator(0)
+    watched = examples.withColumn("content", F.udf(lambda text: reads.add(1) or text)("content"))
+    tune(watched, [], vocab_sizes=[9], penalties=[1.0], folds=2)
+    for_one_setting = reads.value
+    tuning = tune(watched, [], vocab_sizes=[5, 9], penalties=[1.0], folds=2)
+    assert reads.value == 2 * for_one_setting
+
+    halves = [assign_folds(examples, 2).where(f"fold = {fold}") for fold in range(2)]
+    f1 = [
+        measure(TrainingSet.learn(own, [], vocab_size=5).fit(penalty=1.0), other).first().f1
+        for own, other in (halves, halves[::-1])
+    ]
+    assert tuning.scores[Setting(5, 1.0)] == pytest.approx(sum(f1) / 2)
+
+
+@pytest.mark.parametrize(("penalty", "iterations"), [(0.0, 12), (0.1, 100)])
+def test_a_large_fit_takes_the_steps_of_spark_ml(
+    spark, themed_dir, monkeypatch, penalty, iterations
+):
+    examples = inputs.split_examples(spark, themed_dir)
+    training_set = TrainingSet.learn(examples.repartition(3))
+    expected = training_set.fit(penalty=penalty, max_iterations=iterations)
+    monkeypatch.setattr(training, "_MIN_ROWS_TO_PACK", 1)
+    monkeypatch.setattr(training, "_MIN_PACKED_ROWS_PER_TASK", 1)
+    monkeypatch.delattr(training, "LogisticRegression")
+    packed = training_set.fit(penalty=penalty, max_iterations=iterations)
+    assert packed.losses == pytest.approx(expected.losses)
+    assert packed.weights == pytest.approx(expected.weights, abs=1e-6)
+    named = [model.predict(examples).select("row_id", "predicted") for model in (packed, expected)]
+    assert_same_rows(*named)
+
+
 def test_the_full_run_sums_up_the_delivered_corpus(spark, data_dir):
     summary = overviews.full_analysis_run(spark, data_dir)
     profile = summary.select(summary.columns[:4])
