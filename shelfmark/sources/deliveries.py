@@ -4,14 +4,22 @@ A delivery has the header ``,title,summary,documents,categoria``; its first fiel
 """
 
 import logging
+import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.columns import ARTICLE_FIELDS
+from shelfmark.operators.bounds import broadcast_if_small
 from shelfmark.sources.csv_files import MAX_FIELDS, MIXED_ENDINGS, without_last_return
 from shelfmark.sources.named_csv import read_by_header
-from shelfmark.sources.storage import count_paths, is_finished, require_apart, require_path
+from shelfmark.sources.storage import (
+    count_paths,
+    is_finished,
+    is_folder,
+    require_apart,
+    require_path,
+)
 from shelfmark.sources.tables import ARTICLE_SCHEMA, file_stream, spread, write_table
 
 log = logging.getLogger(__name__)
@@ -25,6 +33,20 @@ _FILE_SCHEMA = f"`` string, {ARTICLE_SCHEMA}"
 # A delivery's number is in the name of its folder (file_id=7/...) or ends its own (dump_7.csv).
 _FILE_ID = r"(?<=/file_id=)-?\d+(?=/[^/]*$)|(?:(?<=/)-)?\d+(?=\.csv$)"
 
+# Unpacked deliveries lie in bundles, within which Spark's writer numbers the files from 0. A table
+# that readers of the folder skip, by its name, says which delivery lies in which place.
+_FILES_PER_BUNDLE = 1_000
+_PLACE = r"/bundle=(\d+)/part-[^/]*\.c(\d+)\.txt$"
+_PLACES_TABLE = "_unpacked/places"
+
+# Without Hadoop's native library, creating a file on a mounted disk starts a process, and so does
+# the checksum file beside it. The raw file system writes none; other stores are unaffected.
+_FILE_PER_ROW = {
+    "maxRecordsPerFile": 1,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,\n]*+)'
 _FILLED_QUOTED_FIELD = r'"(?<![^,\n]")(?:[^"]++|"")++"'
 _EXPECTED_HEADER = (
@@ -81,17 +103,36 @@ def check_deliveries(files: DataFrame) -> DataFrame:
 def unpack_deliveries(files: DataFrame, folder: str) -> str:
     """Write each (``file_id``, ``content``) as one file under the new ``folder``, and return it.
 
-    A folder that executors do not share would silently lose files, so they are counted afterwards.
+    Many files share a subfolder, because Spark commits and lists subfolders one by one. A folder
+    that executors do not share would silently lose files, so they are counted afterwards.
     """
-    spread(files.select("file_id", "content")).write.partitionBy("file_id").text(folder)
-    given, found = files.count(), count_paths(files.sparkSession, f"{folder}/file_id=*/part-*")
+    given, contents = files.count(), spread(files.select("file_id", "content"))
+    bundles = max(contents.rdd.getNumPartitions(), math.ceil(given / _FILES_PER_BUNDLE))
+    bundled = contents.withColumn("bundle", F.pmod(F.hash("file_id"), bundles))
+    in_order = bundled.repartitionById(bundles, "bundle").sortWithinPartitions("bundle", "file_id")
+    in_order.drop("file_id").write.options(**_FILE_PER_ROW).partitionBy("bundle").text(folder)
+    found = count_paths(files.sparkSession, f"{folder}/bundle=*/part-*")
     if found != given:
         raise OSError(f"{given} deliveries were unpacked, but {folder} holds {found}.")
+    position = F.row_number().over(Window.partitionBy("bundle").orderBy("file_id")) - 1
+    places = bundled.select("bundle", position.alias("position"), "file_id")
+    places.write.parquet(f"{folder}/{_PLACES_TABLE}")
     return folder
 
 
-def _file_id(path: str) -> Column:
-    return F.regexp_extract(path, _FILE_ID, 0).try_cast("bigint").alias("file_id")
+def _with_file_ids(records: DataFrame, source: str) -> DataFrame:
+    """Replace each record's ``file`` with a leading ``file_id``, by its place or else its name."""
+    spark, fields = records.sparkSession, records.drop("file").columns
+    file_id = F.regexp_extract("file", _FILE_ID, 0).try_cast("bigint")
+    if is_folder(spark, source) and is_finished(spark, table := f"{source}/{_PLACES_TABLE}"):
+        places = spark.read.schema("bundle int, position int, file_id bigint").parquet(table)
+        place = {
+            name: F.regexp_extract("file", _PLACE, group).try_cast("int")
+            for group, name in enumerate(("bundle", "position"), start=1)
+        }
+        records = records.withColumns(place).join(broadcast_if_small(places), list(place), "left")
+        file_id = F.coalesce("file_id", file_id)
+    return records.select(file_id.alias("file_id"), *fields)
 
 
 def _records(files: DataFrame, *leading: Column) -> DataFrame:
@@ -106,7 +147,8 @@ def read_deliveries(spark: SparkSession, source: str, *, max_fields: int = MAX_F
     """
     require_path(spark, source)
     reader = spark.read.schema(_FILE_SCHEMA).options(**MIXED_ENDINGS, maxColumns=max_fields)
-    return _records(reader.csv(source), _file_id("_metadata.file_path"))
+    records = _records(reader.csv(source), F.col("_metadata.file_path").alias("file"))
+    return _with_file_ids(records, source)
 
 
 def stream_deliveries(
@@ -139,5 +181,6 @@ def land_deliveries(
     if by_header:
         named = read_by_header(spark, source, max_fields=max_fields).records
         no_index = F.lit(None).cast("string").alias("source_index")
-        return write_table(named.select(_file_id("file"), no_index, *ARTICLE_FIELDS), destination)
+        records = named.select("file", no_index, *ARTICLE_FIELDS)
+        return write_table(_with_file_ids(records, source), destination)
     return write_table(read_deliveries(spark, source, max_fields=max_fields), destination)

@@ -118,6 +118,12 @@ def require_apart(spark: SparkSession, source: str, destination: str) -> None:
         raise ValueError(f"The destination {destination} overlaps the source {source}.")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, rather than a file, a pattern or nothing."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end. A folder that merely exists may be half full."""
     file_system, marker = _resolve(spark, f"{path}/{FINISHED_MARKER}")

@@ -84,6 +84,24 @@ def test_deliveries_read_like_the_csv_module(spark, tmp_path, scrap_files):
     assert_same_rows(by_header, [record[2:] for record in expected])
 
 
+def test_many_deliveries_share_few_folders_and_keep_their_ids(spark, tmp_path):
+    draw = random.Random(4)
+    ids = [draw.randrange(-(2**63), 2**63) for _ in range(400)]
+    given = [(n, "dump.csv", f"{HEADER}\n0,{n},s,d,c") for n in [*ids, *ids[:5]]]
+    files = spark.createDataFrame(to_arrow("dump_files", given))
+    folder = deliveries.unpack_deliveries(files, str(tmp_path / "in"))
+    written = list(Path(folder).rglob("part-*.txt"))
+    assert sorted(file.read_text() for file in written) == sorted(f"{row[2]}\n" for row in given)
+    assert len({file.parent for file in written}) <= spark.sparkContext.defaultParallelism
+
+    deliver(tmp_path / "in", "0,7,s,d,c")
+    expected = [(n, str(n)) for n in [*ids, *ids[:5], 7]]
+    for by_header in (False, True):
+        destination = str(tmp_path / f"raw-{by_header}")
+        landed = deliveries.land_deliveries(spark, folder, destination, by_header=by_header)
+        assert_same_rows(landed.select("file_id", "title"), expected)
+
+
 def test_unpacked_files_that_are_missing_raise_an_error(spark, tmp_path, monkeypatch, scrap_files):
     # As if the executors had written to disks of their own.
     monkeypatch.setattr(deliveries, "spread", lambda files: files.limit(1))
