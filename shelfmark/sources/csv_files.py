@@ -4,6 +4,7 @@ One task reads one such file, since a reader cannot find a record's start in the
 Large corpora should come as many files and be converted to Parquet once.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,10 @@ from shelfmark.sources.storage import require_path, require_replaceable
 # Spark's parser reserves room for this many fields per record, and fails on a record with more.
 MAX_FIELDS = 20_480
 
+# A task is given about this much to read, with every file counting for a little more than its size.
+_BYTES_PER_TASK = 32 * 2**20
+_BYTES_PER_OPENING = 32 * 2**10
+
 # The quote is the only character that escapes anything. Backslashes and NULs are ordinary text.
 READ_OPTIONS = {
     "header": True,
@@ -50,6 +55,18 @@ def without_last_return(fields: Sequence[str]) -> list[Column]:
     return columns
 
 
+def share_by_size(scan: DataFrame) -> DataFrame:
+    """Let the bytes of a scan of CSV files set its number of tasks, however small the files are.
+
+    Spark counts 4 MB for opening a file, so small files make a task, and a file of output, for
+    every few of them. Merged tasks differ in size, so several are left for each core.
+    """
+    size = int(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    work = size + len(scan._jdf.inputFiles()) * _BYTES_PER_OPENING
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(4 * cores, math.ceil(work / _BYTES_PER_TASK)))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.columns import ARTICLE_FIELDS
 from shelfmark.operators.bounds import broadcast_if_small
-from shelfmark.sources.csv_files import MAX_FIELDS, MIXED_ENDINGS, without_last_return
+from shelfmark.sources.csv_files import (
+    MAX_FIELDS,
+    MIXED_ENDINGS,
+    share_by_size,
+    without_last_return,
+)
 from shelfmark.sources.named_csv import read_by_header
 from shelfmark.sources.storage import (
     count_paths,
@@ -148,7 +153,7 @@ def read_deliveries(spark: SparkSession, source: str, *, max_fields: int = MAX_F
     require_path(spark, source)
     reader = spark.read.schema(_FILE_SCHEMA).options(**MIXED_ENDINGS, maxColumns=max_fields)
     records = _records(reader.csv(source), F.col("_metadata.file_path").alias("file"))
-    return _with_file_ids(records, source)
+    return _with_file_ids(share_by_size(records), source)
 
 
 def stream_deliveries(

@@ -152,6 +152,18 @@ def test_checking_copes_with_a_huge_quoted_field(spark):
     assert rows_of(deliveries.check_deliveries(files)) == [(1, True, 1, 0, 0, 1)]
 
 
+def test_many_small_deliveries_do_not_land_as_many_small_files(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    (tmp_path / "in").mkdir()
+    for n in range(12 * cores):
+        (tmp_path / "in" / f"dump_{n}.csv").write_text(f"{HEADER}\n0,t{n},s,d,c")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    landed = deliveries.land_deliveries(session, f"{tmp_path}/in/*.csv", str(tmp_path / "raw"))
+    assert_same_rows(landed.select("file_id", "title"), [(n, f"t{n}") for n in range(12 * cores)])
+    assert len(landed.inputFiles()) <= 4 * cores
+
+
 def test_a_finished_load_is_reused_unless_forced(spark, tmp_path):
     source, landed = deliver(tmp_path / "in", "1,old,s,d,c"), str(tmp_path / "raw")
     first = [(7, "1", "old", "s", "d", "c")]
