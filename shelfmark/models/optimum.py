@@ -13,6 +13,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 _REMEMBERED_STEPS = 10
 _MAX_TRIALS = 30
 _FLAT_STEPS = 20
+_NO_SLOPE = 1e-8
 
 # The strong Wolfe conditions: the share of the promised gain that a step must bring, and the share
 # of the slope that may be left after it.
@@ -136,7 +137,8 @@ def settle(
     losses = []
     for point in islice(_path(centred, shifted(weights, 1)), max_iterations + 1):
         losses.append(point.loss)
-        flat = len(losses) > _FLAT_STEPS and losses[-_FLAT_STEPS] - point.loss <= tolerance
-        if flat or _dot(point.gradient, point.gradient) <= tolerance**2:
+        gain = losses[-_FLAT_STEPS] - point.loss if len(losses) > _FLAT_STEPS else np.inf
+        steepness = _dot(point.gradient, point.gradient) ** 0.5
+        if gain <= tolerance * losses[0] or steepness <= max(tolerance * point.loss, _NO_SLOPE):
             break
     return shifted(point.weights, -1), losses
